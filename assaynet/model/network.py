@@ -8,6 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from assaynet import defaults
 
@@ -55,6 +56,15 @@ class Network:
             weights[:] = random.normal(scale=np.sqrt(2 / len(weights)), size=weights.shape)
         return network
 
+    @classmethod
+    def from_layers(cls, weights: Sequence[ArrayLike], biases: Sequence[ArrayLike]) -> Network:
+        """Adopt a network trained elsewhere: an (inputs, units) matrix and a bias row per layer."""
+        sizes = (len(weights[0]), *(np.shape(matrix)[1] for matrix in weights))
+        if [np.shape(matrix) for matrix in weights] != list(pairwise(sizes)):
+            raise ModelError("the weight matrices do not fit together")
+        blocks = [np.vstack(layer).ravel() for layer in zip(biases, weights, strict=True)]
+        return cls(sizes, np.concatenate(blocks, dtype=np.float64))
+
     @property
     def inputs(self) -> int:
         return self.sizes[0]

@@ -11,7 +11,7 @@ import numpy as np
 from assaynet import defaults
 
 # The automatic batch size: at most this many rows, whose rates add up to at most this step.
-MAX_BATCH_ROWS = 32
+MAX_BATCH_ROWS = 64
 MAX_BATCH_STEP = 0.1
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assaynet.functions.scalars import ColumnOrName, as_column
 from assaynet.functions.vectors import all_finite, assemble
+from assaynet.runtime import evaluated_once
 
 
 def to_examples(
@@ -20,7 +21,7 @@ def to_examples(
 ) -> DataFrame:
     """Fold the feature columns into a vector and add ``label``. Identifiers stay beside it."""
     others = [name for name in table.columns if name not in {*features, "label"}]
-    vector = assemble(features, finite_only=finite_only)
+    vector = evaluated_once(assemble(features, finite_only=finite_only))
     return table.select(*others, as_column(label).alias("label"), vector.alias("features"))
 
 

@@ -59,7 +59,7 @@ def run_summary(log: DataFrame) -> DataFrame:
 
 def best_runs(log: DataFrame, runs: DataFrame, limit: int) -> DataFrame:
     """Each experiment's registered runs with the lowest validation loss, and their settings."""
-    lowest = F.min(F.struct(F.col("val_loss").alias("best_loss"), F.col("epoch").alias("best_epoch")))
+    lowest = F.expr("min(struct(val_loss AS best_loss, epoch AS best_epoch))")
     bests = log.where(is_finite("val_loss")).groupBy("run_id").agg(lowest.alias("best"))
     layers = F.coalesce("hidden_layers", F.lit(list(defaults.HIDDEN_LAYERS)))
     described = bests.join(runs, "run_id").select(

@@ -56,8 +56,8 @@ def confirmed_labels(reports: DataFrame) -> DataFrame:
 
 def predict_with_labels(messages: DataFrame, reports: DataFrame, model: Classifier) -> DataFrame:
     """Each distinct message with its score and prediction, and its sample's label if confirmed."""
-    scored = scoring.predict(messages, model).select("message_id", "sample_id", "score", "prediction")
-    distinct = scored.dropDuplicates(["message_id"])
+    scored = scoring.predict(messages.select("message_id", "sample_id", "features"), model)
+    distinct = scored.drop("features").dropDuplicates(["message_id"])
     labelled = look_up(distinct, confirmed_labels(reports), "sample_id", "message_id")
     return labelled.select("message_id", "sample_id", "label", "score", "prediction")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from assaynet.functions import sql_text
 from assaynet.functions.scalars import ColumnOrName, finite
 from assaynet.model import Scaler
+from assaynet.model.network import MAX_PARAMETERS
 from assaynet.runtime import collect_bounded
 
 
@@ -31,14 +32,14 @@ def feature_ranges(frame: DataFrame, vector: ColumnOrName, width: int) -> DataFr
     return observed_ranges(frame.select(vector).union(blank).toDF("features"), "features")
 
 
-def to_scaler(ranges: DataFrame, width: int) -> Scaler:
-    """Fetch a table of ``width`` ranges."""
-    return Scaler.from_arrow(collect_bounded(ranges, width, "the table of ranges"))
+def to_scaler(ranges: DataFrame) -> Scaler:
+    """Fetch a table with one range per feature."""
+    return Scaler.from_arrow(collect_bounded(ranges, MAX_PARAMETERS, "the table of ranges"))
 
 
 def fit_scaler(frame: DataFrame, vector: ColumnOrName, width: int) -> Scaler:
     """Fit a scaler in one pass."""
-    return to_scaler(feature_ranges(frame, vector, width), width)
+    return to_scaler(feature_ranges(frame, vector, width))
 
 
 def fit_fold_scalers(frame: DataFrame, width: int, folds: int) -> list[Scaler]:

@@ -97,9 +97,10 @@ def split_part() -> Column:
 
 
 def shard_count(rows: int, width: int) -> int:
-    """How many shards a table of this shape gets."""
-    for_memory = math.ceil(rows * width / SHARD_READINGS)
-    return max(1, for_memory, min(_FEW_SHARDS, rows // _MIN_SHARD_ROWS))
+    """How many shards a table of this shape gets. Large counts divide evenly among tasks."""
+    if rows * width <= SHARD_READINGS:
+        return max(1, min(_FEW_SHARDS, rows // _MIN_SHARD_ROWS))
+    return _FEW_SHARDS * math.ceil(rows * width / (_FEW_SHARDS * SHARD_READINGS))
 
 
 @contextmanager

@@ -17,7 +17,7 @@ TOLERANCE = 0.005
 def score_quantiles(
     scored: DataFrame, by: Sequence[str], percents: Sequence[int], tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Per group, class and percent, a score of the group whose rank is right within ``tolerance``."""
+    """Per group, class and percent, one of its scores whose rank is right within ``tolerance``."""
     shares = [percent / 100 for percent in percents]
     sketched = (
         judgeable(scored)

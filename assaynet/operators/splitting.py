@@ -52,7 +52,8 @@ def validation_quotas(sizes: ClassSizes, valid_share: float) -> dict[int, int]:
         raise ValueError(f"a class of one row cannot be split; the class sizes are {dict(sizes)}")
     if min(held_out, total - held_out) < len(sizes):
         raise ValueError(
-            f"splits of {total - held_out} and {held_out} rows cannot each hold {len(sizes)} classes"
+            f"splits of {total - held_out} and {held_out} rows are too small for the {len(sizes)} "
+            "classes"
         )
     quotas = {label: size * held_out // total for label, size in sizes.items()}
     neediest = sorted(sizes, key=lambda label: (-(sizes[label] * held_out % total), label))

@@ -18,7 +18,9 @@ from assaynet.runtime import cached, work_folder
 from assaynet.sources.keyed_table import KeyedTable
 from assaynet.sources.storage import write_table
 
-_SCORES = "sample_id bigint, message_id bigint, measured_at timestamp_ntz, score double, prediction int"
+_SCORES = (
+    "sample_id bigint, message_id bigint, measured_at timestamp_ntz, score double, prediction int"
+)
 
 
 def sample_scores(spark: SparkSession, output_path: str) -> KeyedTable:

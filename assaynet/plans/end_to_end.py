@@ -43,7 +43,9 @@ def prepare_train_tune(
     Each stage works from the files of the one before. A rerun skips the stages that have already
     finished with the same input files and settings.
     """
-    prepared, trained, tuned = (f"{output_path}/{name}" for name in ("prepared", "trained", "tuned"))
+    prepared = f"{output_path}/prepared"
+    trained = f"{output_path}/trained"
+    tuned = f"{output_path}/tuned"
     train_path, valid_path = (prepare.prepared_split(prepared, split) for split in (TRAIN, VALID))
     model_path = train.model_path(trained)
 
@@ -59,7 +61,7 @@ def prepare_train_tune(
         )
 
     def train_network() -> None:
-        scaler = prepare.prepared_scaler(spark, prepared, feature_count)
+        scaler = prepare.prepared_scaler(spark, prepared)
         train.train_from_files(spark, train_path, valid_path, trained, settings, scaler=scaler)
 
     def tune_threshold() -> None:

@@ -86,7 +86,7 @@ def split_and_scale(
     basis = rows.where(F.col("split") == TRAIN) if fit_on_train else labelled
     ranges = scaling.feature_ranges(basis, assemble(features), len(features))
     stored = write_table(ranges, f"{output_path}/scaler")
-    return scaling.scale_columns(rows, features, scaling.to_scaler(stored, len(features)))
+    return scaling.scale_columns(rows, features, scaling.to_scaler(stored))
 
 
 def prepared_split(output_path: str, split: str) -> str:
@@ -94,9 +94,9 @@ def prepared_split(output_path: str, split: str) -> str:
     return prepared_csv.split_path(f"{output_path}/splits", split)
 
 
-def prepared_scaler(spark: SparkSession, output_path: str, feature_count: int) -> Scaler:
+def prepared_scaler(spark: SparkSession, output_path: str) -> Scaler:
     """The scaler of a prepared dataset."""
-    return scaling.to_scaler(spark.read.parquet(f"{output_path}/scaler"), feature_count)
+    return scaling.to_scaler(spark.read.parquet(f"{output_path}/scaler"))
 
 
 def _report(rows: DataFrame, features: Sequence[str], quarantine: DataFrame) -> DataFrame:
@@ -111,7 +111,8 @@ def _report(rows: DataFrame, features: Sequence[str], quarantine: DataFrame) ->
         "struct(count(*) AS n_quarantined, count_if(reason = 'unmapped') AS n_unmapped)"
     )
     return (
-        per_split.withColumns({"n_columns": F.lit(1 + len(features)), "left_out": left_out.scalar()})
+        per_split.withColumn("n_columns", F.lit(1 + len(features)))
+        .withColumn("left_out", left_out.scalar())
         .select("*", "left_out.*")
         .drop("n_other", "left_out")
     )

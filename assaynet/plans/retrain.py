@@ -107,7 +107,10 @@ def retrain_on_failed_gates(
 
 def _check_gates(fresh: DataFrame, model: Classifier, policy: ReleasePolicy) -> dict:
     gates = evaluation.quality_gates(
-        scoring.predict(fresh, model), (), model.threshold, policy.max_misses, policy.min_sensitivity
+        scoring.predict(fresh, model),
+        threshold=model.threshold,
+        max_misses=policy.max_misses,
+        min_sensitivity=policy.min_sensitivity,
     )
     return gates.first().asDict()
 

@@ -17,6 +17,10 @@ curve AS (
 """
 
 
+def _limit(name: str, default: float) -> str:
+    return f"if(NOT isnan({name}), {name}, {default})"
+
+
 def replayed(registered: str = "true", patience: str = "coalesce(patience, 5)") -> str:
     """CTEs with each epoch's ``counters`` and each run's last used epoch in ``ends``.
 
@@ -28,7 +32,7 @@ def replayed(registered: str = "true", patience: str = "coalesce(patience, 5)")
     kinds AS (
         SELECT *, coalesce(best_earlier, 'inf') - val_loss AS gain,
                least(best_earlier, val_loss) AS best_loss,
-               CASE WHEN gain > 0 AND gain > coalesce(nullif(min_improvement, 'nan'), 0.005)
+               CASE WHEN gain > 0 AND gain > {_limit("min_improvement", 0.005)}
                     THEN 'significant' WHEN gain > 0 THEN 'tiny' ELSE 'stalled' END AS kind
         FROM curve LEFT JOIN (SELECT * FROM training_runs WHERE {registered}) USING (run_id)
     ),
@@ -36,7 +40,8 @@ def replayed(registered: str = "true", patience: str = "coalesce(patience, 5)")
         SELECT *, count(*) FILTER (kind = 'significant') OVER so_far AS stretch,
                count(*) OVER so_far AS epochs_used, count(*) OVER run AS n_epochs,
                min(val_loss) OVER run AS lowest_loss
-        FROM kinds WINDOW run AS (PARTITION BY run_id), so_far AS (PARTITION BY run_id ORDER BY epoch)
+        FROM kinds
+        WINDOW run AS (PARTITION BY run_id), so_far AS (PARTITION BY run_id ORDER BY epoch)
     ),
     counters AS (
         SELECT *, (count(*) FILTER (kind <> 'significant') OVER since)::INT AS patience_counter,
@@ -50,9 +55,9 @@ def replayed(registered: str = "true", patience: str = "coalesce(patience, 5)")
             WHEN kind = 'significant' THEN NULL
             WHEN kind = 'tiny' AND tiny_counter >= coalesce(max_tiny_improvements, 10) THEN 'tiny'
             WHEN patience_counter >= {patience} THEN 'patience'
-            WHEN best_loss < coalesce(nullif(excellence_threshold, 'nan'), 0.15) THEN 'excellent'
+            WHEN best_loss < {_limit("excellence_threshold", 0.15)} THEN 'excellent'
             WHEN epoch >= coalesce(min_epochs, 20)
-             AND best_loss < coalesce(nullif(performance_threshold, 'nan'), 0.25) THEN 'good'
+             AND best_loss < {_limit("performance_threshold", 0.25)} THEN 'good'
             WHEN epoch >= coalesce(absolute_max_epochs, 80) THEN 'max_epochs'
             WHEN val_loss IS NULL THEN 'invalid' END AS reason
         FROM counters
@@ -89,7 +94,8 @@ FROM bests JOIN training_runs USING (run_id) QUALIFY place <= 3
 """
 
 STOPPING_COUNTERS = f"""
-WITH {replayed()} SELECT run_id, epoch, kind, patience_counter, tiny_counter, best_loss FROM counters
+WITH {replayed()}
+SELECT run_id, epoch, kind, patience_counter, tiny_counter, best_loss FROM counters
 """
 
 EARLY_STOP_DECISION = f"WITH {replayed()} SELECT run_id, stop_epoch, reason, best_loss FROM ends"

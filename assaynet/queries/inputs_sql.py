@@ -78,7 +78,8 @@ parsed AS (
         CASE WHEN trim(line, ' ') = '' THEN 'blank'
              WHEN len(fields) <> 32 THEN 'wrong_width'
              WHEN id IS NULL THEN 'bad_id'
-             WHEN list_count(readings) + len(list_filter(texts, lambda t: t IN ('', 'NA', 'NaN'))) < 30
+             WHEN len(list_filter(texts, lambda t: t NOT IN ('', 'NA', 'NaN')))
+                  > list_count(readings)
              THEN 'bad_number' END AS reason
     FROM split_lines
 )
@@ -108,7 +109,8 @@ states(model_name, id, layer, is_last, z, activation) AS (
                 ELSE list_transform(z, lambda v: greatest(v, 0)) END
     FROM (
         SELECT s.model_name, s.id, l.layer, l.is_last,
-               list_transform(l.cells, lambda c: c.bias + list_inner_product(c.weights, s.activation)) AS z
+               list_transform(l.cells,
+                   lambda c: c.bias + list_inner_product(c.weights, s.activation)) AS z
         FROM states s JOIN layers l ON l.model_name = s.model_name AND l.layer = s.layer + 1
     )
 ),
@@ -128,7 +130,8 @@ def prepared_through(models: str, condition: str = "true") -> str:
     ),
     {FORWARD_PASS},
     scored AS (
-        SELECT outputs.*, split, diagnosis AS label FROM outputs JOIN prepared_samples ON id = row_id
+        SELECT outputs.*, split, diagnosis AS label
+        FROM outputs JOIN prepared_samples ON id = row_id
     )
     """
 

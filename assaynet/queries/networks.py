@@ -44,7 +44,8 @@ def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released network's first layer, applied to every prepared sample."""
     sums = inspection.affine(stored_network(spark, data_dir, "current"), layer=0)
-    return prepared_examples(spark, data_dir).select("row_id", F.posexplode(sums).alias("unit", "z"))
+    per_unit = F.posexplode(sums).alias("unit", "z")
+    return prepared_examples(spark, data_dir).select("row_id", per_unit)
 
 
 def network_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +108,6 @@ def compare_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored ``screening`` table gives the reason for every model that was skipped.
     """
     parameters = read_table(spark, data_dir, "model_params")
-    screened = write_table(registry.screen_models(parameters, WIDTH), work_folder(spark, "screening"))
+    screened = registry.screen_models(parameters, WIDTH)
+    screened = write_table(screened, work_folder(spark, "screening"))
     return registry.rank_models(parameters, screened, prepared_examples(spark, data_dir, VALID))

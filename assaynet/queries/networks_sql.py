@@ -14,8 +14,10 @@ _LABELLED = "diagnosis IN (0, 1)"
 READ_MODEL = """
 WITH shapes AS (
     SELECT model_name, layer, max(src) + 1 AS n_in, max(dst) + 1 AS n_out, count(*) AS n_params,
-           count(*) FILTER (src >= -1 AND dst >= 0) AS n_cells, bool_and(isfinite(value)) AS is_finite,
-           row_number() OVER stack - 1 AS expected_layer, lag(max(dst) + 1) OVER stack AS expected_in
+           count(*) FILTER (src >= -1 AND dst >= 0) AS n_cells,
+           bool_and(isfinite(value)) AS is_finite,
+           row_number() OVER stack - 1 AS expected_layer,
+           lag(max(dst) + 1) OVER stack AS expected_in
     FROM model_params GROUP BY model_name, layer
     WINDOW stack AS (PARTITION BY model_name ORDER BY layer)
 ),
@@ -36,7 +38,8 @@ FROM judged
 
 WRITE_MODEL = """
 SELECT * FROM (
-    SELECT model_name, if(src = -1, 'bias', 'weight') AS kind, layer, src, dst, value FROM model_params
+    SELECT model_name, if(src = -1, 'bias', 'weight') AS kind, layer, src, dst, value
+    FROM model_params
     UNION ALL SELECT model_name, 'lo', -1, pos, -1, lo FROM model_scalers
     UNION ALL SELECT model_name, 'hi', -1, pos, -1, hi FROM model_scalers
 ) WHERE model_name IN ('compact', 'current', 'candidate')
@@ -142,10 +145,15 @@ _BINARY_MODELS = f"""
 
 COMPARE_STORED_MODELS = f"""
 WITH RECURSIVE {prepared_through(_BINARY_MODELS, f"split = 'valid' AND {_LABELLED}")},
+padded AS (
+    SELECT model_name, label, score FROM scored
+    UNION ALL SELECT unnest({_BINARY_MODELS}), NULL, NULL
+),
 trials AS (
     SELECT *, {OBJECTIVE} AS objective, max({OBJECTIVE}) OVER (PARTITION BY model_name) AS highest
-    FROM (SELECT model_name, pos, threshold, avg({LOG_LOSS}) AS loss, {confusion_counts("threshold")}
-          FROM (SELECT *, {EACH_THRESHOLD} FROM scored) GROUP BY ALL)
+    FROM (SELECT model_name, pos, threshold, avg({LOG_LOSS}) AS loss,
+                 {confusion_counts("threshold")}
+          FROM (SELECT *, {EACH_THRESHOLD} FROM padded) GROUP BY ALL)
 ),
 best AS (
     SELECT DISTINCT ON (model_name) * FROM trials

@@ -84,7 +84,9 @@ def argmax_decision(spark: SparkSession, data_dir: str) -> DataFrame:
     outputs = _outputs(spark, data_dir).where(F.isnotnull("probabilities"))
     prediction = decisions.argmax_decision("probabilities")
     is_correct = prediction == F.col("label")
-    return outputs.select("output_id", prediction.alias("prediction"), is_correct.alias("is_correct"))
+    return outputs.select(
+        "output_id", prediction.alias("prediction"), is_correct.alias("is_correct")
+    )
 
 
 def categorical_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

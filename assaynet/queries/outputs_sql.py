@@ -35,7 +35,9 @@ SIGMOID = _elementwise("logits", _SIGMOID, "activations")
 SIGMOID_GRAD = _elementwise("probabilities", "if(isnan(x), NULL, x * (1 - x))", "gradients")
 RELU = _elementwise("logits", _RELU, "activations")
 RELU_GRAD = _elementwise("logits", _RELU_GRAD, "gradients")
-CLIP_PROBABILITY = _elementwise("probabilities", f"if(NOT isnan(x), {clipped('x')}, NULL)", "clipped")
+CLIP_PROBABILITY = _elementwise(
+    "probabilities", f"if(NOT isnan(x), {clipped('x')}, NULL)", "clipped"
+)
 
 SIGMOID_WITH_GRAD = f"""
 SELECT output_id, pos, {_SIGMOID} AS activation, activation * (1 - activation) AS gradient

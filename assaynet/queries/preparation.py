@@ -116,5 +116,6 @@ def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, output = read_table(spark, data_dir, "prepared_samples"), work_folder(spark, "splits")
     for _ in range(2):
         prepared_csv.write_splits(samples, FEATURES, output)
-    written, features = prepared_csv.read_prepared_csv(spark, output)
-    return profiling.column_totals(written, [prepared_csv.LABEL_COLUMN, *features], ["split"])
+    columns = [prepared_csv.LABEL_COLUMN, *FEATURES]
+    written, _ = prepared_csv.read_prepared_csv(spark, output, columns)
+    return profiling.column_totals(written, columns, ["split"])

@@ -25,7 +25,8 @@ FROM judged GROUP BY file_name
 TABLE_OVERVIEW = f"""
 WITH counted AS (
     SELECT count(*) AS n_rows,
-           [count(id), count(diagnosis), {", ".join(f"count({finite(f)})" for f in FEATURES)}] AS present
+           [count(id), count(diagnosis),
+            {", ".join(f"count({finite(name)})" for name in FEATURES)}] AS present
     FROM specimens
 )
 SELECT unnest(range(32))::INT AS pos, unnest({["id", "diagnosis", *FEATURES]}) AS column_name,
@@ -62,7 +63,8 @@ FROM (SELECT site_id, {LABEL} AS label FROM specimens) GROUP BY ROLLUP (site_id)
 """
 
 ASSEMBLE_FEATURES = f"""
-SELECT row_id, {LABEL} AS label, list_transform({FEATURE_LIST}, lambda v: {finite("v")}) AS features,
+SELECT row_id, {LABEL} AS label,
+       list_transform({FEATURE_LIST}, lambda v: {finite("v")}) AS features,
        (30 - list_count(features))::INT AS n_missing
 FROM specimens
 """

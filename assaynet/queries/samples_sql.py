@@ -64,5 +64,6 @@ FROM (SELECT site_id, count(*) AS n_samples, count(*) - count(label) AS n_pendin
 
 UPSERT_SAMPLE_SCORES = f"""
 WITH RECURSIVE {_LATEST_SCORES}
-SELECT sample_id, message_id, measured_at, score, (score > 0.4::DOUBLE)::INT AS prediction FROM latest
+SELECT sample_id, message_id, measured_at, score, (score > 0.4::DOUBLE)::INT AS prediction
+FROM latest
 """

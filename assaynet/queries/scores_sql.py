@@ -76,7 +76,8 @@ FROM (SELECT run_id, count(label) AS n_rows, count(*) - count(label) AS n_skippe
 QUALITY_GATES = f"""
 WITH {_USED}
 SELECT run_id, month, n_rows, tp, fn, {SENSITIVITY} AS sensitivity, fn > 5 AS too_many_misses,
-       sensitivity < 0.8::DOUBLE AS low_sensitivity, NOT (too_many_misses OR low_sensitivity) AS passed
+       sensitivity < 0.8::DOUBLE AS low_sensitivity,
+       NOT (too_many_misses OR low_sensitivity) AS passed
 FROM (SELECT run_id, month, count(*) AS n_rows, {confusion_counts()} FROM used GROUP BY ALL)
 """
 
@@ -129,7 +130,8 @@ FROM (SELECT run_id, pos, threshold, {confusion_counts("threshold")}
 
 BEST_THRESHOLD = f"""
 SELECT run_id, threshold, is_fallback, objective, tp, fp, fn, tn
-FROM (SELECT *, max(objective) OVER (PARTITION BY run_id) = 0 AS is_fallback FROM ({THRESHOLD_SWEEP}))
+FROM (SELECT *, max(objective) OVER (PARTITION BY run_id) = 0 AS is_fallback
+      FROM ({THRESHOLD_SWEEP}))
 WHERE NOT is_fallback OR threshold = 0.5
 QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY objective DESC, pos) = 1
 """
@@ -160,7 +162,8 @@ FROM monthly LEFT JOIN chosen USING (run_id, month) GROUP BY run_id, month, n_ro
 _POINTS = f"""
 {_USED},
 tallies AS (
-    SELECT run_id, score AS threshold, count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS n
+    SELECT run_id, score AS threshold,
+           count(*) FILTER (label = 1) AS p, count(*) FILTER (label = 0) AS n
     FROM (SELECT run_id, score, label FROM used UNION ALL SELECT DISTINCT run_id, 0, NULL FROM used)
     GROUP BY ALL
 ),

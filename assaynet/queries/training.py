@@ -70,18 +70,22 @@ def resume_training(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = prepared_examples(spark, data_dir)
 
     def history(settings: TrainingSettings, output: str) -> DataFrame:
-        return train_on_examples(examples, Run.fresh(settings, WIDTH), FEATURES, output, KEY).history
+        run = Run.fresh(settings, WIDTH)
+        return train_on_examples(examples, run, FEATURES, output, KEY).history
 
     straight = history(_TEN_EPOCHS, work_folder(spark, "straight"))
     output = work_folder(spark, "resumed")
     history(replace(_TEN_EPOCHS, epochs=5), output)
-    resumed = history(_TEN_EPOCHS, output).select("epoch", "attempt", "n_train", "val_loss", "val_acc")
+    resumed = history(_TEN_EPOCHS, output).select(
+        "epoch", "attempt", "n_train", "val_loss", "val_acc"
+    )
     return resumed.join(straight.selectExpr("epoch", "val_loss AS straight_val_loss"), "epoch")
 
 
 def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation score before and after ten more epochs for the released network."""
-    examples, network = prepared_examples(spark, data_dir), stored_network(spark, data_dir, "current")
+    examples = prepared_examples(spark, data_dir)
+    network = stored_network(spark, data_dir, "current")
     run = Run(replace(_TEN_EPOCHS, merge_every=5), network)
     retrained = train_on_examples(examples, run, FEATURES, work_folder(spark, "retrained"), KEY)
     both = scoring.scores([Classifier(network), retrained.model]).alias("scores")

@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared work folder, scoped caching and size-checked collection."""
+"""Helpers that steer execution: the shared work folder, caching and size-checked collection."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -41,6 +42,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def evaluated_once(value: Column) -> Column:
+    """Select a costly value through a one-row generator.
+
+    The optimiser copies a plain projection into every filter that uses it, but cannot do that with
+    a generator's output.
+    """
+    return F.explode(F.array(value))
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch a frame that ought to be small, and fail rather than fetch more than ``max_rows``."""
     table = frame.limit(max_rows + 1).toArrow()

@@ -138,7 +138,8 @@ def list_numbers(spark: SparkSession, model: Classifier) -> DataFrame:
     the feature position in ``src`` and -1 in ``layer`` and ``dst``.
     """
     cells = model.network.to_arrow()
-    parts = [cells.add_column(0, "kind", pc.if_else(pc.equal(cells["src"], BIAS), "bias", "weight"))]
+    kinds = pc.if_else(pc.equal(cells["src"], BIAS), "bias", "weight")
+    parts = [cells.add_column(0, "kind", kinds)]
     if model.scaler:
         width = model.scaler.width
         for kind, bounds in (("lo", model.scaler.lo), ("hi", model.scaler.hi)):

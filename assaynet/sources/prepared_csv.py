@@ -47,12 +47,15 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return columns
 
 
-def read_prepared_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_prepared_csv(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None
+) -> tuple[DataFrame, list[str]]:
     """The files under ``path`` as a typed table, and the names of its features in file order.
 
-    Reading the parent folder of several splits adds their ``split`` column.
+    Every file must have the given ``columns``, or else those of the first file. Reading the parent
+    folder of several splits adds their ``split`` column.
     """
-    columns = read_header(spark, path)
+    columns = columns or read_header(spark, path)
     schema = StructType([StructField(name, DoubleType()) for name in columns])
     table = spark.read.csv(path, schema=schema, **_READ_OPTIONS)
     # Tools without nullable integers write the label as 1.0; a fraction is no class at all.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assaynet import defaults
 from assaynet.functions.labels import encode_label
-from assaynet.functions.vectors import all_finite, assemble
+from assaynet.runtime import evaluated_once
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import feature_fields, feature_names
 
@@ -48,9 +48,8 @@ def parse_lines(lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT) -
     names = feature_names(feature_count)
     line = F.col("line")
     matches = line.rlike(_line_pattern(_INTEGER, _READING, feature_count))
-    checked = _evaluate_once(lines, "matches", matches)
-    fields = F.when(F.col("matches"), F.from_csv(line, raw_schema(feature_count), _CSV_OPTIONS))
-    return _evaluate_once(checked, "fields", fields).select(
+    fields = F.when(matches, F.from_csv(line, raw_schema(feature_count), _CSV_OPTIONS))
+    return lines.withColumn("fields", evaluated_once(fields)).select(
         *lines.columns,
         F.col("fields.id").try_cast("bigint").alias("id"),
         F.col("fields.diagnosis"),
@@ -65,7 +64,8 @@ def flag_untrainable(
     """Extend ``reason`` to well-formed lines with an unknown diagnosis or a missing reading."""
     reason = F.when(encode_label("diagnosis").isNull(), "unmapped")
     if not allow_missing:
-        reason = reason.when(~all_finite(assemble(feature_names(feature_count))), "incomplete")
+        has_gap = " OR ".join(f"{name} IS NULL" for name in feature_names(feature_count))
+        reason = reason.when(F.expr(has_gap), "incomplete")
     return parsed.withColumn("reason", F.coalesce("reason", reason))
 
 
@@ -132,8 +132,3 @@ def _malformation(feature_count: int) -> Column:
         .when(identifier.try_cast("bigint").isNull(), "bad_id")
         .otherwise("bad_number")
     )
-
-
-def _evaluate_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, so that later filters do not get copies of it."""
-    return frame.select("*", F.explode(F.array(value)).alias(name))

@@ -12,22 +12,22 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from assaynet.model import StoppingLimits
+from assaynet.model.settings import StoppingLimits, Verdict
 from assaynet.operators.stopping import DEFAULT_LIMITS
 from assaynet.sources.keyed_table import KeyedTable
 from assaynet.streaming.launch import start
 
+# Visiting a state entry costs milliseconds, so up to 2 ** 6 runs with neighbouring ids share one.
+_COHORT_BITS = 6
+
+_EPOCH = np.dtype([("run_id", "<i8"), ("epoch", "<i4"), ("val_loss", "<f8")])
+_STATE = "revision bigint, epochs binary"
 _DECISIONS = "run_id bigint, revision bigint, stop_epoch int, reason string, checkpoint_epoch int"
-_STATE = "revision bigint, epochs array<int>, losses array<double>"
-_EXCERPTS = pa.schema(
-    {"run_id": pa.int64(), "epochs": pa.list_(pa.int32()), "losses": pa.list_(pa.float64())}
-)
 
 
 def decision_table(spark: SparkSession, output_path: str) -> KeyedTable:
@@ -41,15 +41,23 @@ def follow_runs(
     limits: StoppingLimits = DEFAULT_LIMITS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Maintain one decision per run, revising it whenever the run logs an epoch."""
+    """Maintain one decision per run, revising it whenever the run logs an epoch.
+
+    Repeats and epochs beyond the horizon are already dropped before the shuffle, so a run that
+    floods the log does not flood a task.
+    """
+
+    def condense(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return (pd.DataFrame(_decisive(limits, _records(frame))) for frame in frames)
 
     def store(revised: DataFrame, _batch_id: int) -> None:
         decision_table(revised.sparkSession, output_path).merge(revised)
 
+    epochs = log.select(*_EPOCH.names)
     decisions = (
-        log.select("run_id", "epoch", "val_loss")
-        .mapInArrow(partial(_excerpts, limits), from_arrow_schema(_EXCERPTS))
-        .groupBy("run_id")
+        epochs.mapInPandas(condense, epochs.schema)
+        .withColumn("cohort", F.shiftright("run_id", _COHORT_BITS))
+        .groupBy("cohort")
         .applyInPandasWithState(
             partial(_revise, limits), _DECISIONS, _STATE, "update", GroupStateTimeout.NoTimeout
         )
@@ -58,40 +66,38 @@ def follow_runs(
     return start(writer, output_path, interval)
 
 
-def _decisive(
-    limits: StoppingLimits, epochs: np.ndarray, losses: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct epochs that can matter, in order, with their losses."""
-    epochs, firsts = np.unique(epochs, return_index=True)
-    losses = losses[firsts]
-    horizon = limits.horizon(epochs, losses)
-    return epochs[:horizon], losses[:horizon]
-
-
-def _excerpts(limits: StoppingLimits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Condense each batch to one row per run before the shuffle, so a chatty run costs little."""
-    for batch in batches:
-        batch = batch.sort_by("run_id")
-        run_ids, starts = np.unique(batch["run_id"].to_numpy(), return_index=True)
-        epochs, losses = (
-            np.split(batch[name].to_numpy(zero_copy_only=False), starts)[1:]
-            for name in ("epoch", "val_loss")
-        )
-        kept = [_decisive(limits, *history) for history in zip(epochs, losses)]
-        columns = [run_ids, [pair[0] for pair in kept], [pair[1] for pair in kept]]
-        yield pa.record_batch(columns, schema=_EXCERPTS)
-
-
 def _revise(
-    limits: StoppingLimits, key: tuple, excerpts: Iterator[pd.DataFrame], state: GroupState
+    limits: StoppingLimits, _cohort: tuple, frames: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    revision, epochs, losses = state.getOption or (0, [], [])
-    for frame in excerpts:
-        epochs, losses = _decisive(
-            limits,
-            np.concatenate([epochs, *frame["epochs"]]).astype(int),
-            np.concatenate([losses, *frame["losses"]]),
-        )
-    state.update((revision + 1, epochs.tolist(), losses.tolist()))
-    verdict = limits.judge(epochs, losses)._asdict()
-    yield pd.DataFrame([{"run_id": key[0], "revision": revision + 1, **verdict}], dtype=object)
+    """Add the new epochs to a cohort's state, and judge again each run that got some."""
+    revision, stored = state.getOption or (0, b"")
+    known, touched = np.frombuffer(stored, _EPOCH), set()
+    for frame in frames:
+        known = _decisive(limits, np.concatenate([known, _records(frame)]))
+        touched.update(frame["run_id"])
+    state.update((revision + 1, known.tobytes()))
+    decisions = [
+        (int(run["run_id"][0]), revision + 1, *limits.judge(run["epoch"], run["val_loss"]))
+        for run in _histories(known)
+        if run["run_id"][0] in touched
+    ]
+    yield pd.DataFrame(decisions, columns=["run_id", "revision", *Verdict._fields], dtype=object)
+
+
+def _records(frame: pd.DataFrame) -> np.ndarray:
+    return np.asarray(np.rec.fromarrays([frame[name] for name in _EPOCH.names], dtype=_EPOCH))
+
+
+def _histories(records: np.ndarray) -> list[np.ndarray]:
+    """Each run's distinct epochs in order."""
+    records = records[np.lexsort((records["epoch"], records["run_id"]))]
+    starts_run, is_new = np.ones((2, len(records)), bool)
+    starts_run[1:] = records["run_id"][1:] != records["run_id"][:-1]
+    is_new[1:] = starts_run[1:] | (records["epoch"][1:] != records["epoch"][:-1])
+    return np.split(records[is_new], np.flatnonzero(starts_run[is_new]))[1:]
+
+
+def _decisive(limits: StoppingLimits, records: np.ndarray) -> np.ndarray:
+    """The distinct epochs that can matter for their run's decision."""
+    kept = [run[: limits.horizon(run["epoch"], run["val_loss"])] for run in _histories(records)]
+    return np.concatenate(kept) if kept else records

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaynet import defaults
-from assaynet.functions import metrics
 from assaynet.operators.evaluation import quality_gates
 from assaynet.sources.keyed_table import KeyedTable
 from assaynet.streaming.launch import event_time, start
@@ -21,7 +20,8 @@ _SECONDS_PER_DAY = 86_400
 
 def period_table(spark: SparkSession, output_path: str) -> KeyedTable:
     """The stored table. A period only gains rows, so its largest version is its newest."""
-    return KeyedTable(spark, f"{output_path}/periods", _PERIODS, ["run_id", "first_day"], ["n_rows"])
+    keys = ["run_id", "first_day"]
+    return KeyedTable(spark, f"{output_path}/periods", _PERIODS, keys, ["n_rows"])
 
 
 def watch_gates(
@@ -48,4 +48,5 @@ def watch_gates(
     gates = quality_gates(timed, ["run_id", period], threshold, max_misses, min_sensitivity)
     day_number = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
     periods = gates.withColumn("first_day", F.date_from_unix_date(day_number))
-    return start(periods.writeStream.outputMode("update").foreachBatch(store), output_path, interval)
+    writer = periods.writeStream.outputMode("update").foreachBatch(store)
+    return start(writer, output_path, interval)

@@ -36,7 +36,8 @@ def ingest_lines(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(raw_csv.drop_accepted_text(raw_csv.parse_lines(batch, feature_count))) as parsed:
+        parsed = raw_csv.drop_accepted_text(raw_csv.parse_lines(batch, feature_count))
+        with cached(parsed):
             malformed = raw_csv.rejected(parsed, "line_id", "file_name")
             write_table(malformed, f"{output_path}/quarantine/batch={batch_id}")
             specimens = raw_csv.accepted(parsed).withColumn("label", encode_label("diagnosis"))

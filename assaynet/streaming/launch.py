@@ -12,7 +12,7 @@ def event_time(stream: DataFrame, column: str, max_lateness: str | None) -> Data
 
     A cast would read the time in the session's zone and shift it with daylight saving.
     """
-    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {column})")
+    micros = F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
     timed = stream.withColumn(column, F.timestamp_micros(micros))
     return timed.withWatermark(column, max_lateness) if max_lateness else timed
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +16,10 @@ from assaynet.operators.samples import labelled_reports, score_complete
 from assaynet.sources.storage import write_table
 from assaynet.streaming.launch import event_time, start
 
-_PAIRS = "message_id bigint, report_id bigint, sample_id bigint, score double, label int, outcome string"
+_SCORED = ("message_id", "sample_id", "received_at", "score")
+_PAIRS = (
+    "message_id bigint, report_id bigint, sample_id bigint, score double, label int, outcome string"
+)
 
 
 def match_outcomes(
@@ -32,25 +36,27 @@ def match_outcomes(
 
     Missed cases also go to ``alerts``. Either side may arrive first, and repeats count once.
 
-    A sample's messages are spread over ``salts`` tasks, each of which gets a copy of its reports.
+    A sample is spread over a grid of ``salts`` by ``salts`` tasks. A message goes to one row of the
+    grid and a report to one column, so each pair meets once and no task gets a whole sample.
+
     By default every late row finds its partners, so the ids and scores seen so far stay in the
-    state; with ``max_lateness`` they are dropped once no partner can come any more.
+    state. With ``max_lateness`` they are dropped once no partner can come any more.
     """
-    scored = score_complete(messages, model).select("message_id", "sample_id", "received_at", "score")
-    scored = _distinct(scored, "message_id", "received_at", max_lateness).withColumn(
-        "salt", F.pmod(F.xxhash64("message_id"), F.lit(salts)).cast("int")
-    )
+
+    def on_grid(stream: DataFrame, key: str, own: str, other: str) -> DataFrame:
+        stream = stream.withColumn(own, F.pmod(F.xxhash64(key), F.lit(salts)).cast("int"))
+        return stream.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
+    scored = score_complete(messages, model).select(*_SCORED)
+    scored = _distinct(scored, "message_id", "received_at", max_lateness)
     labelled = _distinct(labelled_reports(reports), "report_id", "reported_at", max_lateness)
-    labelled = labelled.withColumnRenamed("sample_id", "reported_sample").withColumn(
-        "reported_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    )
-    gap = f"INTERVAL {max_gap_days * 24} HOURS"
-    belong_together = F.expr(
-        "sample_id = reported_sample AND salt = reported_salt "
-        f"AND reported_at >= received_at - {gap} AND reported_at <= received_at + {gap}"
+    matched = (
+        on_grid(scored, "message_id", "row", "column")
+        .join(on_grid(labelled, "report_id", "column", "row"), ["sample_id", "row", "column"])
+        .where(_close_in_time(max_gap_days))
     )
     outcome = decisions.outcome("label", decisions.threshold_decision("score", model.threshold))
-    pairs = scored.join(labelled, belong_together).select(
+    pairs = matched.select(
         "message_id", "report_id", "sample_id", "score", "label", outcome.alias("outcome")
     )
 
@@ -72,6 +78,19 @@ def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.schema(_PAIRS).parquet(f"{output_path}/alerts").drop("batch")
 
 
+def _close_in_time(days: int) -> Column:
+    """Whether message and report are at most ``days`` apart.
+
+    Interval arithmetic follows the session's daylight saving, so it cannot decide the boundary. It
+    is there, a day wider, because it is the form from which Spark learns when to drop state.
+    """
+    micros, reach = timedelta(days) // timedelta(microseconds=1), f"INTERVAL {days + 1} DAYS"
+    return F.expr(
+        f"abs(unix_micros(reported_at) - unix_micros(received_at)) <= {micros} "
+        f"AND reported_at >= received_at - {reach} AND reported_at <= received_at + {reach}"
+    )
+
+
 def _distinct(stream: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
     """Drop repeated deliveries.
 

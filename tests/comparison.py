@@ -36,7 +36,7 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both lists hold the same rows, allowing for rounding in floating-point values."""
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {actual[:10]}"
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _is_close(got, wanted), f"{got} != {wanted}"
 
