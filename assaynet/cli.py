@@ -8,7 +8,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from assaynet import defaults
 from assaynet.model import StoppingLimits, TrainingSettings
@@ -17,6 +19,11 @@ from assaynet.plans import end_to_end, evaluate, prepare, train
 from assaynet.queries import histories, networks, outputs, preparation, samples, scores, training
 from assaynet.sources.model_store import load_model
 from assaynet.sources.tables import read_arrivals
+from assaynet.streaming.early_stop import follow_runs
+from assaynet.streaming.gates import watch_gates
+from assaynet.streaming.ingest import ingest_lines
+from assaynet.streaming.outcomes import match_outcomes
+from assaynet.streaming.ranges import track_ranges
 from assaynet.streaming.scores import score_arrivals
 
 _QUERY_MODULES = (preparation, outputs, scores, histories, networks, training, samples)
@@ -31,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("assaynet").setLevel(logging.INFO)
     try:
         options.command(SparkSession.builder.appName("assaynet").getOrCreate(), options)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     except KeyboardInterrupt:
         parser.exit(130, "Interrupted. Run the same command again to continue.\n")
@@ -100,10 +107,42 @@ def _release(spark: SparkSession, options: Namespace) -> None:
 
 
 def _score(spark: SparkSession, options: Namespace) -> None:
-    """Score the Parquet files of measurements that land in a folder."""
-    messages = read_arrivals(spark, options.input, "incoming_samples")
+    """Stream: score measurements with a saved model."""
+    messages = read_arrivals(spark, options.messages, "incoming_samples")
+    _stream(score_arrivals, options, messages, load_model(spark, options.model))
+
+
+def _ingest(spark: SparkSession, options: Namespace) -> None:
+    """Stream: load uploaded lines into a typed table, applying corrections."""
+    _stream(ingest_lines, options, read_arrivals(spark, options.lines, "raw_lines"))
+
+
+def _track_ranges(spark: SparkSession, options: Namespace) -> None:
+    """Stream: keep each feature's range up to date."""
+    _stream(track_ranges, options, read_arrivals(spark, options.messages, "incoming_samples"))
+
+
+def _watch_gates(spark: SparkSession, options: Namespace) -> None:
+    """Stream: check each deployed run's quality gates over sliding weeks."""
+    logged = read_arrivals(spark, options.scores, "score_log")
+    _stream(watch_gates, options, logged, max_lateness=options.max_lateness)
+
+
+def _follow_runs(spark: SparkSession, options: Namespace) -> None:
+    """Stream: say which training runs should stop, and why."""
+    _stream(follow_runs, options, read_arrivals(spark, options.epochs, "epoch_log"))
+
+
+def _match_outcomes(spark: SparkSession, options: Namespace) -> None:
+    """Stream: match predictions with diagnoses and raise missed cases."""
+    messages = read_arrivals(spark, options.messages, "incoming_samples")
+    reports = read_arrivals(spark, options.reports, "diagnosis_reports")
     model = load_model(spark, options.model)
-    score_arrivals(messages, model, options.output, options.interval).awaitTermination()
+    _stream(match_outcomes, options, messages, reports, model, max_lateness=options.max_lateness)
+
+
+def _stream(job: Callable[..., StreamingQuery], options: Namespace, *inputs, **settings) -> None:
+    job(*inputs, options.output, interval=options.interval, **settings).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -156,7 +195,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *paths: str) -> ArgumentParser:
-        name, purpose = command.__name__.lstrip("_"), command.__doc__
+        name, purpose = command.__name__.lstrip("_").replace("_", "-"), command.__doc__
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for path in paths:
@@ -187,8 +226,20 @@ def _parser() -> ArgumentParser:
     for subparser in (tuning, releasing):
         _add_option(subparser, "thresholds", defaults.THRESHOLDS, "thresholds to try")
 
-    scoring = add(_score, "model", "input", "output")
-    scoring.add_argument("--interval", help="keep running, for example every '1 minute'")
+    windowed = [
+        add(_watch_gates, "scores", "output"),
+        add(_match_outcomes, "model", "messages", "reports", "output"),
+    ]
+    for subparser in windowed:
+        subparser.add_argument("--max-lateness", help="bound the state, for example to '90 days'")
+    for subparser in (
+        *windowed,
+        add(_score, "model", "messages", "output"),
+        add(_ingest, "lines", "output"),
+        add(_track_ranges, "messages", "output"),
+        add(_follow_runs, "epochs", "output"),
+    ):
+        subparser.add_argument("--interval", help="keep running, for example every '1 minute'")
 
     querying, names = add(_query), sorted(_queries())
     querying.add_argument("name", choices=names, metavar="name", help=", ".join(names))

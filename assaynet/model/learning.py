@@ -28,10 +28,9 @@ def gradient(
     network: Network, features: np.ndarray, labels: np.ndarray, class_weight: float
 ) -> np.ndarray:
     """Gradient of the class-weighted loss summed over the rows, in the order of the parameters."""
-    slope = network.with_values(np.empty_like(network.values))
-    weights = row_weights(labels, class_weight)[:, None]
-    network.backpropagate(features, _targets(network, labels), weights, slope)
-    return slope.values
+    sweep = _Backpropagation(network, len(labels))
+    sweep.run(features.T, _targets(network, labels).T, row_weights(labels, class_weight))
+    return sweep.gradient
 
 
 def descend(
@@ -42,17 +41,57 @@ def descend(
     Gradients are summed within a batch, so every row pulls with the full learning rate. Returns
     the new network and the weighted loss sum, each row's loss taken before its update.
     """
-    values, batch_size = network.values.copy(), settings.rows_per_update
-    learner, step = network.with_values(values), network.with_values(np.empty_like(values))
+    values, size = network.values.copy(), min(settings.rows_per_update, len(labels) or 1)
+    learner = network.with_values(values)
     weights = row_weights(labels, settings.class_weight)
-    targets, pulls = _targets(network, labels), settings.learning_rate * weights[:, None]
-    seen = np.empty_like(targets)
-    for start in range(0, len(labels), batch_size):
-        rows = slice(start, start + batch_size)
-        seen[rows] = learner.backpropagate(features[rows], targets[rows], pulls[rows], step)
-        values -= step.values
-    return learner, float((weights * clipped_losses(seen, labels)).sum())
+    inputs, targets = _in_batches(features, size), _in_batches(_targets(network, labels), size)
+    pulls = _in_batches(settings.learning_rate * weights[:, None], size)
+
+    sweep, seen = _Backpropagation(learner, size), np.empty_like(targets)
+    for number, batch in enumerate(zip(inputs, targets, pulls)):
+        seen[number] = sweep.run(*batch)
+        values -= sweep.gradient
+    probabilities = seen.swapaxes(1, 2).reshape(-1, network.classes)
+    return learner, float((weights * clipped_losses(probabilities, labels)).sum())
+
+
+class _Backpropagation:
+    """Differentiates batches of one size, on buffers that are allocated once.
+
+    With small batches the cost lies in the number of NumPy calls. So matrices here have one column
+    per example, and each layer's input has a leading row of ones that stands in for the bias.
+    """
+
+    def __init__(self, network: Network, size: int) -> None:
+        self.gradient = np.empty_like(network.values)
+        self._blocks = network.blocks
+        self._slopes = network.with_values(self.gradient).blocks
+        self._inputs = [np.ones((1 + width, size)) for width in network.sizes[:-1]]
+        self._signals = [matrix[1:] for matrix in self._inputs]
+        self._weights = [block[1:] for block in self._blocks]
+
+    def run(self, features: np.ndarray, targets: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+        """Set ``gradient`` to that of the batch's weighted loss sum; return its probabilities."""
+        blocks, inputs, signals = self._blocks, self._inputs, self._signals
+        signals[0][...] = features
+        for block, fed, passed_on in zip(blocks, inputs, signals[1:]):
+            np.maximum(block.T.dot(fed), 0.0, out=passed_on)
+        logits = blocks[-1].T.dot(inputs[-1])
+        probabilities = np.exp(logits - np.logaddexp.reduce(logits, keepdims=True))
+
+        blame = (probabilities - targets) * pulls
+        for layer in range(len(blocks) - 1, 0, -1):
+            inputs[layer].dot(blame.T, out=self._slopes[layer])
+            blame = self._weights[layer].dot(blame) * np.sign(signals[layer])
+        inputs[0].dot(blame.T, out=self._slopes[0])
+        return probabilities
 
 
 def _targets(network: Network, labels: np.ndarray) -> np.ndarray:
     return np.equal.outer(labels, np.arange(network.classes)).astype(np.float64)
+
+
+def _in_batches(rows: np.ndarray, size: int) -> np.ndarray:
+    """One matrix per batch, with a column per row. Zeros fill up the last and weigh nothing."""
+    padded = np.pad(rows, [(0, -len(rows) % size), (0, 0)])
+    return padded.reshape(-1, size, rows.shape[1]).swapaxes(1, 2)

@@ -29,23 +29,15 @@ class Network:
 
     ``sizes`` lists the input width and then each layer's unit count. ``values`` holds all
     parameters in ``(layer, src, dst)`` order, so networks are averaged and stepped as plain
-    vectors. ``layers`` views the same memory as one ``(bias, weights)`` pair per layer.
+    vectors.
     """
 
     sizes: tuple[int, ...]
     values: np.ndarray = field(repr=False)
-    layers: list[tuple[np.ndarray, np.ndarray]] = field(init=False, repr=False)
 
     def __post_init__(self) -> None:
-        counts = _layer_counts(self.sizes)
-        if len(self.values) != sum(counts):
+        if len(self.values) != sum(_layer_counts(self.sizes)):
             raise ModelError(f"{len(self.values)} parameters do not make a {self.architecture}")
-        pieces = np.split(self.values, np.cumsum(counts)[:-1])
-        blocks = [piece.reshape(-1, units) for piece, units in zip(pieces, self.sizes[1:])]
-        object.__setattr__(self, "layers", [(block[0], block[1:]) for block in blocks])
-
-    def __reduce__(self):
-        return type(self), (self.sizes, self.values)
 
     @classmethod
     def initial(cls, sizes: Sequence[int], seed: int = defaults.SEED) -> Network:
@@ -73,6 +65,17 @@ class Network:
     def classes(self) -> int:
         return self.sizes[-1]
 
+    @property
+    def blocks(self) -> list[np.ndarray]:
+        """Views of ``values`` as one matrix per layer: the bias row, then a row per input."""
+        pieces = np.split(self.values, np.cumsum(_layer_counts(self.sizes))[:-1])
+        return [piece.reshape(-1, units) for piece, units in zip(pieces, self.sizes[1:])]
+
+    @property
+    def layers(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Each layer's bias and weights."""
+        return [(block[0], block[1:]) for block in self.blocks]
+
     @property
     def architecture(self) -> str:
         return "-".join(map(str, self.sizes))
@@ -98,9 +101,9 @@ class Network:
     def propagate(self, features: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's ``(z, activation)`` matrices for a matrix of rows."""
         states, signal = [], features
-        for depth, (bias, weights) in enumerate(self.layers, 1):
-            z = signal.dot(weights) + bias
-            signal = _normalise(z) if depth == len(self.layers) else np.maximum(z, 0.0)
+        for depth, (bias, weights) in enumerate(self.layers, 2):
+            z = signal @ weights + bias
+            signal = _normalise(z) if depth == len(self.sizes) else np.maximum(z, 0.0)
             states.append((z, signal))
         return states
 
@@ -108,24 +111,6 @@ class Network:
         """Class probabilities, one row per input row."""
         return self.propagate(features)[-1][1]
 
-    def backpropagate(
-        self, features: np.ndarray, targets: np.ndarray, row_weights: np.ndarray, into: Network
-    ) -> np.ndarray:
-        """Write the gradient of the rows' summed, weighted loss ``into`` a same-shaped network.
-
-        ``targets`` is one-hot and ``row_weights`` is a column. Returns the rows' probabilities.
-        """
-        *signals, probabilities = [features] + [signal for _, signal in self.propagate(features)]
-        blame = (probabilities - targets) * row_weights
-        while signals:
-            signal = signals.pop()
-            bias_slope, weight_slope = into.layers[len(signals)]
-            np.add.reduce(blame, axis=0, out=bias_slope)
-            signal.T.dot(blame, out=weight_slope)
-            if signals:
-                blame = blame.dot(self.layers[len(signals)][1].T) * np.sign(signal)
-        return probabilities
-
 
 def _layer_counts(sizes: Sequence[int]) -> list[int]:
     """Parameters per layer, refusing shapes that cannot classify or cannot be sent to tasks."""
@@ -140,7 +125,7 @@ def _layer_counts(sizes: Sequence[int]) -> list[int]:
 
 
 def _normalise(logits: np.ndarray) -> np.ndarray:
-    """Row-wise softmax, shifted so that no exponential overflows."""
-    terms = np.exp(logits - np.maximum.reduce(logits, axis=1)[:, None])
-    terms /= np.add.reduce(terms, axis=1)[:, None]
+    """Row-wise softmax, shifted so that nothing overflows. Two tied classes get exactly 0.5."""
+    terms = np.exp(logits - logits.max(axis=1)[:, None])
+    terms /= terms.sum(axis=1)[:, None]
     return terms

@@ -26,7 +26,7 @@ from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.runtime import shuffle_partitions, work_folder
 from assaynet.sources.storage import write_table
 
-SEGMENT_ROWS = 200_000
+SEGMENT_ROWS = 100_000
 
 # Three passes in ``row_id`` order, with an update after every single row.
 ROW_BY_ROW = TrainingSettings(epochs=3, batch_size=1, stopping=None)

@@ -34,8 +34,9 @@ def top_per_group(
         return rows.withColumn(place, ranked).where(F.col(place) <= limit)
 
     if not by:
-        frame = frame.orderBy(*order).limit(limit)
-    elif limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Only the winners are left after the limit, and they lie in one partition.
+        return first_rows(frame.orderBy(*order).limit(limit), [F.spark_partition_id()])
+    if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         frame = first_rows(frame, [*by, F.spark_partition_id()])
     return first_rows(frame, by)
 
@@ -46,11 +47,19 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], recency: Sequence[str]
     return top_per_group(frame, keys, order, 1, place="_place").drop("_place")
 
 
+def with_row_key(frame: DataFrame) -> DataFrame:
+    """Add ``row_key``, a 64-bit identity that no file layout or row order can change.
+
+    It hashes a row's content and its number among identical rows, so copies get different keys.
+    """
+    row_key = F.xxhash64(*frame.columns, "copy").alias("row_key")
+    return number_copies(frame).select(*frame.columns, row_key)
+
+
 def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Add ``copy``, which counts identical rows from 0, so that all columns together form a key.
+    """Add ``copy``, which counts identical rows from 0.
 
-    That gives rows from plain files an identity that no file layout or row order can change. Copies
-    are counted before the shuffle, and a very frequent row is expanded again by many tasks.
+    Copies are counted before the shuffle, and a very frequent row is expanded again by many tasks.
     """
     copies, first = F.col("_copies"), F.col("_first")
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaynet import defaults
@@ -16,8 +16,9 @@ from assaynet.model import Classifier
 from assaynet.model.network import BIAS, MAX_PARAMETERS
 from assaynet.operators import scoring, thresholds
 from assaynet.operators.examples import usable
+from assaynet.operators.groups import top_per_group
 from assaynet.runtime import collect_bounded
-from assaynet.sources.model_store import load_networks
+from assaynet.sources.model_registry import load_networks
 
 # A comparison lists the models by name and ranks them in one task, so it checks their number.
 MAX_COMPARED_MODELS = 1_000_000
@@ -89,9 +90,10 @@ def rank_models(
     together share one pass over the examples.
     """
     passed = screened.where(F.isnull("reason")).select("model_name", "n_params")
+    models = collect_bounded(passed, MAX_COMPARED_MODELS, "the list of models").to_pylist()
     rows = usable(examples)
     no_scores = rows.limit(0).selectExpr("'' AS model_name", "label", "0D AS score")
-    batches = [_score_with(parameters, names, rows) for names in _travelling_groups(passed)]
+    batches = [_score_with(parameters, names, rows) for names in _travelling_groups(models)]
     scored = reduce(DataFrame.unionByName, batches, no_scores)
     loss = F.avg(binary_log_loss("label", "score"))
     best = thresholds.recommend(scored, ["model_name"], candidates, loss=loss)
@@ -99,16 +101,14 @@ def rank_models(
     results = passed.join(best, "model_name", "left").fillna(
         without_rows | dict.fromkeys(metrics.COUNTS, 0)
     )
-    place = F.row_number().over(Window.orderBy(F.desc("objective"), "loss", "model_name"))
-    return results.select(
-        "model_name", place.alias("place"), "threshold", "objective", "loss", *metrics.COUNTS
-    )
+    ranked = top_per_group(results, [], [F.desc("objective"), "loss", "model_name"], len(models))
+    return ranked.select("model_name", "place", "threshold", "objective", "loss", *metrics.COUNTS)
 
 
-def _travelling_groups(models: DataFrame) -> Iterator[list[str]]:
+def _travelling_groups(models: list[dict]) -> Iterator[list[str]]:
     """Model names in groups whose parameters together stay within the limit for one task."""
     group, load = [], 0
-    for model in collect_bounded(models, MAX_COMPARED_MODELS, "the list of models").to_pylist():
+    for model in models:
         if group and load + model["n_params"] > MAX_PARAMETERS:
             yield group
             group, load = [], 0

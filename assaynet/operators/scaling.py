@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaynet.functions import sql_text
-from assaynet.functions.scalars import ColumnOrName, finite
+from assaynet.functions.scalars import ColumnOrName, finite, nan_to_null
 from assaynet.model import Scaler
 from assaynet.model.network import MAX_PARAMETERS
 from assaynet.runtime import collect_bounded
@@ -58,21 +58,22 @@ def fit_fold_scalers(frame: DataFrame, width: int, folds: int) -> list[Scaler]:
 
 def scale_columns(frame: DataFrame, columns: Sequence[str], scaler: Scaler) -> DataFrame:
     """Scale wide feature columns in place. The ranges enter the plan as constants."""
-    scaled = _scaled([sql_text.quoted(name) for name in columns], scaler)
-    return frame.withColumns({name: F.expr(text) for name, text in zip(columns, scaled)})
 
+    def scaled(name: str, lo: float, span: float) -> Column:
+        if math.isnan(lo):
+            return F.lit(None).cast("double")
+        reading = sql_text.finite(sql_text.quoted(name))
+        return F.expr(f"({reading} - {sql_text.double(lo)}) / {sql_text.double(span)}")
 
-def scale_vector(vector: str, scaler: Scaler) -> Column:
+    ranges = zip(columns, scaler.lo, scaler.span, strict=True)
+    return frame.withColumns({name: scaled(name, lo, span) for name, lo, span in ranges})
+
+
+def scale_vector(vector: ColumnOrName, scaler: Scaler) -> Column:
     """A scaled copy of a vector column; null for a vector of another width."""
-    name = sql_text.quoted(vector)
-    scaled = _scaled([f"get({name}, {pos})" for pos in range(scaler.width)], scaler)
-    return F.expr(f"if(size({name}) = {scaler.width}, array({', '.join(scaled)}), NULL)")
-
-
-def _scaled(readings: Sequence[str], scaler: Scaler) -> list[str]:
-    return [
-        "double(NULL)"
-        if math.isnan(lo)
-        else f"({sql_text.finite(reading)} - {sql_text.double(lo)}) / {sql_text.double(span)}"
-        for reading, lo, span in zip(readings, scaler.lo, scaler.span, strict=True)
-    ]
+    lo, span = (
+        F.expr(f"array({', '.join(map(sql_text.double, numbers))})")
+        for numbers in (scaler.lo, scaler.span)
+    )
+    scaled = F.transform(vector, lambda x, pos: nan_to_null((finite(x) - lo[pos]) / span[pos]))
+    return F.when(F.size(vector) == scaler.width, scaled)

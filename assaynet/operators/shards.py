@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaynet.model.run import TRAIN_PART, VALID_PART
 from assaynet.operators.batches import as_matrix
-from assaynet.operators.groups import number_copies
+from assaynet.operators.groups import with_row_key
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.runtime import cached
 
@@ -123,8 +123,7 @@ def sharded(
     sizes, digest = _census(rows)
     count = max(min_shards, shard_count(sum(sizes.values()), width))
     if not key:
-        rows = number_copies(rows)
-        key = rows.columns
+        rows, key = with_row_key(rows), ["row_key"]
 
     def pack(number: tuple, group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")

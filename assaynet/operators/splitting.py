@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from assaynet import defaults
 from assaynet.functions.labels import lookup
 from assaynet.operators.running import GroupOrder, running_sum
-from assaynet.runtime import collect_bounded
+from assaynet.runtime import cached, collect_bounded
 
 TRAIN = "train"
 VALID = "valid"
@@ -144,19 +144,19 @@ def _deal(
 
     Returns the number of cuts that lie before each row, and the class sizes.
     """
-    drawn = frame.select("label", draws.alias("draw"))
-    shift = 64 - _BITS_PER_PASS
-    histograms = _histograms(drawn, shift)
-    sizes = {label: int(histogram["count"].sum()) for label, histogram in histograms.items()}
-    ranks = ranks_for(sizes)
-    searches = [
-        _Search(label, rank).narrowed(histograms[label])
-        for label in ranks
-        for rank in ranks[label]
-        if rank
-    ]
-    while shift and searches:
-        searches, shift = _refine(drawn, searches, shift)
+    with cached(frame.select("label", draws.alias("draw"))) as drawn:
+        shift = 64 - _BITS_PER_PASS
+        histograms = _histograms(drawn, shift)
+        sizes = {label: int(histogram["count"].sum()) for label, histogram in histograms.items()}
+        ranks = ranks_for(sizes)
+        searches = [
+            _Search(label, rank).narrowed(histograms[label])
+            for label in ranks
+            for rank in ranks[label]
+            if rank
+        ]
+        while shift and searches:
+            searches, shift = _refine(drawn, searches, shift)
     if any(search.rank != search.rows for search in searches):
         raise ValueError("an exact draw needs a key that is unique")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaynet.functions.scalars import nan_to_null
-from assaynet.model.settings import StoppingLimits, stopping_rules
+from assaynet.model.settings import DEFAULT_LIMITS, StoppingLimits, stopping_rules
 from assaynet.operators.histories import distinct_epochs, epoch_order
 from assaynet.operators.running import (
     BLOCK_ROWS,
@@ -25,8 +25,6 @@ from assaynet.operators.running import (
     running_sum,
 )
 
-DEFAULT_LIMITS = StoppingLimits()
-
 
 def replay(
     log: DataFrame,

@@ -6,6 +6,8 @@ with the messages that could not be scored.
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,5 +59,5 @@ def _assess(messages: DataFrame, model: Classifier) -> DataFrame:
 
 def _merge(assessed: DataFrame, output_path: str, name: str) -> None:
     rejected = assessed.where(F.isnotnull("reason")).drop("score", "prediction")
-    write_table(rejected, f"{output_path}/quarantine/delivery={name}")
+    write_table(rejected, f"{output_path}/quarantine/delivery={quote(name, safe='')}")
     sample_scores(assessed.sparkSession, output_path).merge(assessed.where(F.isnull("reason")))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaynet import defaults
 from assaynet.model import TrainingSettings
+from assaynet.model.settings import DEFAULT_SETTINGS
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.plans import evaluate, prepare, train
 from assaynet.sources.model_store import load_model, save_model
+from assaynet.sources.prepared_csv import split_path
 from assaynet.sources.storage import read_small_table, write_small_table
 
 _log = logging.getLogger(__name__)
@@ -35,19 +37,20 @@ def prepare_train_tune(
     output_path: str,
     feature_count: int = defaults.FEATURE_COUNT,
     valid_share: float = defaults.VALID_SHARE,
-    settings: TrainingSettings = train.DEFAULT_SETTINGS,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
     candidates: Sequence[float] = defaults.THRESHOLDS,
 ) -> Release:
     """Prepare, train and tune, into the folders ``prepared``, ``trained`` and ``tuned``.
 
-    Each stage works from the files of the one before. A rerun skips the stages that have already
-    finished with the same input files and settings.
+    The result is ``model``: the trained model with its recommended threshold. Each stage works from
+    the files of the one before and never changes them, and a rerun skips the stages that have
+    already finished with the same input files and settings.
     """
     prepared = f"{output_path}/prepared"
     trained = f"{output_path}/trained"
     tuned = f"{output_path}/tuned"
-    train_path, valid_path = (prepare.prepared_split(prepared, split) for split in (TRAIN, VALID))
-    model_path = train.model_path(trained)
+    train_path, valid_path = split_path(prepared, TRAIN), split_path(prepared, VALID)
+    untuned, released = train.model_path(trained), train.model_path(output_path)
 
     def prepare_files() -> None:
         prepare.prepare_dataset(
@@ -65,9 +68,9 @@ def prepare_train_tune(
         train.train_from_files(spark, train_path, valid_path, trained, settings, scaler=scaler)
 
     def tune_threshold() -> None:
-        tuning = evaluate.tune_model(spark, model_path, valid_path, tuned, candidates)
-        model = replace(load_model(spark, model_path), threshold=tuning.evaluation.threshold)
-        save_model(spark, model, model_path)
+        tuning = evaluate.tune_model(spark, untuned, valid_path, tuned, candidates)
+        model = replace(load_model(spark, untuned), threshold=tuning.evaluation.threshold)
+        save_model(spark, model, released)
 
     basis = _file_listing_digest(spark, input_path)
     for stage, inputs in (
@@ -78,7 +81,7 @@ def prepare_train_tune(
         basis = hashlib.sha256(repr((basis, inputs)).encode()).hexdigest()
         _run_unless_finished(spark, stage, basis, f"{output_path}/stages")
     return Release(
-        model_path, spark.read.parquet(f"{trained}/history"), spark.read.parquet(f"{tuned}/sweep")
+        released, spark.read.parquet(f"{trained}/history"), spark.read.parquet(f"{tuned}/sweep")
     )
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from assaynet import defaults
 from assaynet.functions.labels import encode_label
-from assaynet.functions.vectors import assemble
+from assaynet.functions.vectors import assemble, spread
 from assaynet.model import Scaler
 from assaynet.operators import profiling, scaling
-from assaynet.operators.groups import number_copies
+from assaynet.operators.groups import with_row_key
 from assaynet.operators.splitting import TRAIN, stratified_split
 from assaynet.runtime import cached
 from assaynet.sources import prepared_csv, raw_csv
@@ -53,17 +53,18 @@ def prepare_dataset(
     """
     features = feature_names(feature_count)
     lines = raw_csv.parse_lines(raw_csv.read_lines(spark, input_path), feature_count)
-    lines = raw_csv.flag_untrainable(lines, feature_count, allow_missing=allow_missing)
+    lines = raw_csv.flag_untrainable(lines, allow_missing=allow_missing)
     with cached(raw_csv.drop_accepted_text(lines)) as parsed:
         quarantine = write_table(raw_csv.rejected(parsed, "file_name"), f"{output_path}/quarantine")
         label = encode_label("diagnosis").alias("label")
-        with cached(number_copies(raw_csv.accepted(parsed).select("id", label, *features))) as kept:
+        keyed = with_row_key(raw_csv.accepted(parsed).select("id", label, "features"))
+        with cached(keyed.select("row_key", "id", "label", *spread("features", features))) as kept:
             scaled = split_and_scale(
-                kept, kept.columns, features, output_path, valid_share, seed, fit_on_train
+                kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
             )
             traced = scaled.select("id", "split", F.col("label").alias("diagnosis"), *features)
             rows = write_table(traced, f"{output_path}/rows")
-    prepared_csv.write_splits(rows, features, f"{output_path}/splits")
+    prepared_csv.write_splits(rows, features, output_path)
     report = write_table(_report(rows, features, quarantine), f"{output_path}/report")
     return Preparation(rows, report, quarantine)
 
@@ -89,11 +90,6 @@ def split_and_scale(
     return scaling.scale_columns(rows, features, scaling.to_scaler(stored))
 
 
-def prepared_split(output_path: str, split: str) -> str:
-    """The CSV folder of one split of a prepared dataset."""
-    return prepared_csv.split_path(f"{output_path}/splits", split)
-
-
 def prepared_scaler(spark: SparkSession, output_path: str) -> Scaler:
     """The scaler of a prepared dataset."""
     return scaling.to_scaler(spark.read.parquet(f"{output_path}/scaler"))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from assaynet import defaults
 from assaynet.model import Classifier, Run, Scaler, TrainingSettings
+from assaynet.model.settings import DEFAULT_SETTINGS
 from assaynet.operators import training
 from assaynet.operators.examples import to_examples, unusable, usable
 from assaynet.operators.scaling import fit_scaler
@@ -31,8 +32,6 @@ from assaynet.sources.storage import write_table
 
 _log = logging.getLogger(__name__)
 
-DEFAULT_SETTINGS = TrainingSettings()
-
 
 @dataclass(frozen=True)
 class Training:
@@ -87,11 +86,12 @@ def train_on_readings(
     valid_share: float = defaults.VALID_SHARE,
 ) -> Training:
     """Fit scaler and network on unscaled examples that have no split yet, as one model."""
-    n_unusable = set_aside(examples, classes, output_path)
+    n_unusable = _set_aside(examples, classes, output_path)
     rows = stratified_split(usable(examples, classes), key, valid_share, settings.seed)
     scaler = fit_scaler(rows, "features", len(features))
     run = Run.fresh(settings, len(features), classes, scaler=scaler)
-    return Training(*_train_and_save(rows, run, features, output_path, key, scaler), n_unusable)
+    model, history = _train_and_save(rows, run, features, output_path, key, scaler)
+    return Training(model, history, n_unusable)
 
 
 def train_on_examples(
@@ -102,14 +102,18 @@ def train_on_examples(
     key: Sequence[str] = (),
     prepared_with: Scaler | None = None,
 ) -> Training:
-    """Carry out a run on examples that have a ``split``. It may start from any network."""
+    """Carry out a run on examples that have a ``split``. It may start from any network.
+
+    ``prepared_with`` is the scaler to save with the model if the examples are scaled already.
+    """
     classes = run.network.classes
-    n_unusable = set_aside(examples, classes, output_path)
+    n_unusable = _set_aside(examples, classes, output_path)
     rows, scaler = usable(examples, classes), run.scaler or prepared_with
-    return Training(*_train_and_save(rows, run, features, output_path, key, scaler), n_unusable)
+    model, history = _train_and_save(rows, run, features, output_path, key, scaler)
+    return Training(model, history, n_unusable)
 
 
-def set_aside(examples: DataFrame, classes: int, output_path: str) -> int:
+def _set_aside(examples: DataFrame, classes: int, output_path: str) -> int:
     """Store the examples that cannot be learned from, and count them."""
     count = write_table(unusable(examples, classes), f"{output_path}/unusable").count()
     _log.info("set aside %d unusable rows in %s", count, output_path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assaynet.functions.labels import encode_label
 from assaynet.model import Network
 from assaynet.operators.examples import to_examples
-from assaynet.sources.model_store import registered_network
+from assaynet.sources.model_registry import registered_network
 from assaynet.sources.tables import feature_names, read_table
 
 FEATURES = feature_names()

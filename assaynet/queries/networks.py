@@ -13,7 +13,7 @@ from assaynet.operators.examples import usable
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.queries.inputs import FEATURES, KEY, WIDTH, prepared_examples, stored_network
 from assaynet.runtime import work_folder
-from assaynet.sources import model_store
+from assaynet.sources import model_registry, model_store
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import read_table
 
@@ -29,7 +29,7 @@ def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Each folder holds a wider model first, so the list also proves that a save leaves no remains.
     """
     output = work_folder(spark, "models")
-    models = model_store.registered_models(
+    models = model_registry.registered_models(
         spark, data_dir, ["broad", "compact", "current", "candidate"]
     )
     wider, listings = models.pop("broad"), []
@@ -51,7 +51,7 @@ def dense_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prepared sample's class probabilities under three networks of different shapes."""
     parameters = read_table(spark, data_dir, "model_params")
-    networks = model_store.load_networks(parameters, ["compact", "candidate", "three_grades"])
+    networks = model_registry.load_networks(parameters, ["compact", "candidate", "three_grades"])
     for network in networks.values():
         network.require_inputs(WIDTH)
     models = {name: Classifier(network) for name, network in networks.items()}

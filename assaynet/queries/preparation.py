@@ -10,7 +10,7 @@ from assaynet.operators import profiling, scaling, splitting
 from assaynet.operators.examples import to_examples
 from assaynet.plans.prepare import split_and_scale
 from assaynet.queries.inputs import FEATURES, KEY, WIDTH, labelled_specimens
-from assaynet.runtime import work_folder
+from assaynet.runtime import fanned_out, work_folder
 from assaynet.sources import prepared_csv, raw_csv
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import GRADE_COUNT, read_table
@@ -18,7 +18,7 @@ from assaynet.sources.tables import GRADE_COUNT, read_table
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each uploaded file are fit for training, and why the others are not."""
-    return raw_csv.audit_files(read_table(spark, data_dir, "raw_lines"))
+    return raw_csv.audit_files(fanned_out(read_table(spark, data_dir, "raw_lines")))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +116,5 @@ def write_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     samples, output = read_table(spark, data_dir, "prepared_samples"), work_folder(spark, "splits")
     for _ in range(2):
         prepared_csv.write_splits(samples, FEATURES, output)
-    columns = [prepared_csv.LABEL_COLUMN, *FEATURES]
-    written, _ = prepared_csv.read_prepared_csv(spark, output, columns)
-    return profiling.column_totals(written, columns, ["split"])
+    written = prepared_csv.read_splits(spark, output, FEATURES)
+    return profiling.column_totals(written, [prepared_csv.LABEL_COLUMN, *FEATURES], ["split"])

@@ -9,12 +9,8 @@ from assaynet.operators import samples
 from assaynet.plans import deliveries, retrain, train
 from assaynet.queries.inputs import FEATURES, KEY, specimen_examples
 from assaynet.runtime import work_folder
-from assaynet.sources.model_store import (
-    load_model,
-    registered_model,
-    registered_models,
-    registered_scaler,
-)
+from assaynet.sources.model_registry import registered_model, registered_models, registered_scaler
+from assaynet.sources.model_store import load_model
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import read_table
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from assaynet.functions.decisions import argmax_decision
 from assaynet.functions.vectors import spread
 from assaynet.model import Classifier, Run, TrainingSettings
+from assaynet.model.settings import DEFAULT_SETTINGS
 from assaynet.operators import finetuning, gradients, scoring, training
 from assaynet.operators.examples import to_examples, usable
 from assaynet.operators.shards import sharded
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.plans import experiments
-from assaynet.plans.train import DEFAULT_SETTINGS, train_on_examples
+from assaynet.plans.train import train_on_examples
 from assaynet.queries.inputs import (
     FEATURES,
     KEY,

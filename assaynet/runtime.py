@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
@@ -24,7 +27,9 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="assaynet-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("writing to %s", folder)
+    return folder
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -42,6 +47,15 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def fanned_out(frame: DataFrame) -> DataFrame:
+    """Spread a freshly read input over all cores before costly per-row work.
+
+    Only an input too small to have a file split per core is shuffled; a large one stays in place.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() <= cores else frame
+
+
 def evaluated_once(value: Column) -> Column:
     """Select a costly value through a one-row generator.
 

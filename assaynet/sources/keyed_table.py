@@ -17,7 +17,7 @@ class KeyedTable:
 
     The winner does not depend on when a row arrived, so batches may come late, in any order or
     twice. Every merge writes a new ``version=<n>`` folder, which counts once Spark has marked it
-    complete; a failed merge leaves the table as it was.
+    complete; a failed merge leaves the table as it was. There must be one writer at a time.
 
     Rewriting the whole table for every batch would be quadratic, so versions absorb each other like
     the digits of a binary counter: version 12 holds batches 9 to 12, and version 8 holds 1 to 8.
@@ -50,6 +50,8 @@ class KeyedTable:
         return [self._folder(version) for version in sorted(superseded)]
 
     def _rows(self, versions: set[int]) -> DataFrame:
+        if not versions:
+            return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(versions)))
 
     def _latest_version(self) -> int:

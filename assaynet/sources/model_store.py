@@ -1,29 +1,23 @@
-"""Saving and loading models, from a folder of their own or from a registry of many.
+"""Saving a model to a folder of its own, and loading it back.
 
 A model folder holds three Parquet tables, and every save rewrites all of them:
 
 ``parameters.parquet``  layer, src (-1 for a bias), dst, value
 ``features.parquet``    pos, name, lo, hi; the bounds are null for a model without a scaler
 ``manifest.parquet``    architecture, threshold, has_scaler, and a digest of the whole model
-
-A registry is a parameter table and a scaler table with an additional ``model_name`` column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assaynet.model import Classifier, ModelError, Network, Scaler
 from assaynet.model.network import BIAS, MAX_PARAMETERS
 from assaynet.runtime import collect_bounded
 from assaynet.sources.storage import read_small_table, write_small_table
-from assaynet.sources.tables import feature_names, read_table
 
 _CELL = ["layer", "src", "dst"]
 _MODEL_TABLES = ("parameters", "features", "manifest")
@@ -94,43 +88,6 @@ def load_network(parameters: DataFrame) -> Network:
     return network_from_cells(cells, "unnamed")
 
 
-def load_networks(parameters: DataFrame, names: Sequence[str]) -> dict[str, Network]:
-    """Fetch the named networks from a registry's parameter table in one size-checked read."""
-    return {name: network_from_cells(rows, name) for name, rows in _fetch(parameters, names)}
-
-
-def load_scalers(ranges: DataFrame, names: Sequence[str]) -> dict[str, Scaler]:
-    """Fetch the named scalers from a registry's scaler table in one size-checked read."""
-    return {name: Scaler.from_arrow(rows) for name, rows in _fetch(ranges, names)}
-
-
-def registered_network(spark: SparkSession, data_dir: str, name: str) -> Network:
-    """A network of the registry in ``data_dir``. It takes features that are already scaled."""
-    return load_networks(read_table(spark, data_dir, "model_params"), [name])[name]
-
-
-def registered_scaler(spark: SparkSession, data_dir: str, name: str) -> Scaler:
-    """The scaler of a model of the registry in ``data_dir``."""
-    return load_scalers(read_table(spark, data_dir, "model_scalers"), [name])[name]
-
-
-def registered_models(
-    spark: SparkSession, data_dir: str, names: Sequence[str]
-) -> dict[str, Classifier]:
-    """Networks of the registry in ``data_dir`` with their scalers. They take raw readings."""
-    networks = load_networks(read_table(spark, data_dir, "model_params"), names)
-    scalers = load_scalers(read_table(spark, data_dir, "model_scalers"), names)
-    return {
-        name: Classifier(network, scalers[name], tuple(feature_names(network.inputs)))
-        for name, network in networks.items()
-    }
-
-
-def registered_model(spark: SparkSession, data_dir: str, name: str) -> Classifier:
-    """One of the :func:`registered_models`."""
-    return registered_models(spark, data_dir, [name])[name]
-
-
 def list_numbers(spark: SparkSession, model: Classifier) -> DataFrame:
     """Every number of a model as a (kind, layer, src, dst, value) row, for audits and diffs.
 
@@ -146,9 +103,3 @@ def list_numbers(spark: SparkSession, model: Classifier) -> DataFrame:
             columns = [[kind] * width, [-1] * width, range(width), [-1] * width, bounds]
             parts.append(pa.table(columns, schema=parts[0].schema))
     return spark.createDataFrame(pa.concat_tables(parts))
-
-
-def _fetch(table: DataFrame, names: Sequence[str]) -> list[tuple[str, pa.Table]]:
-    wanted = table.where(F.col("model_name").isin(*names))
-    rows = collect_bounded(wanted, MAX_PARAMETERS, f"the registry's share for {list(names)}")
-    return [(name, rows.filter(pc.field("model_name") == name)) for name in names]

@@ -23,45 +23,39 @@ _READ_OPTIONS = {
 }
 
 
-def split_path(path: str, split: str) -> str:
-    """The folder in which :func:`write_splits` puts one split."""
-    return f"{path}/split={split}"
+def split_path(output_path: str, split: str | None = None) -> str:
+    """The folder in which :func:`write_splits` puts one split, or all of them."""
+    return f"{output_path}/splits" + (f"/split={split}" if split else "")
 
 
-def write_splits(frame: DataFrame, features: Sequence[str], path: str) -> None:
-    """Replace ``path`` with one folder of CSV files per ``split``, in a single pass.
+def write_splits(frame: DataFrame, features: Sequence[str], output_path: str) -> None:
+    """Write one folder of CSV files per ``split`` in a single pass, replacing an earlier export.
 
     The files hold the diagnosis and then the features, at full precision and without any
     identifier. Null and NaN become empty fields.
     """
     values = [f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" for name in features]
     writer = frame.selectExpr("split", LABEL_COLUMN, *values).write.partitionBy("split")
-    writer.option("partitionOverwriteMode", "static").csv(path, mode="overwrite", header=True)
+    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.csv(split_path(output_path), header=True)
 
 
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the files under ``path``; refuses files without label or features."""
-    columns = spark.read.csv(path, header=True, recursiveFileLookup=True).columns
-    if LABEL_COLUMN not in columns or len(columns) < 2:
-        raise ValueError(f"{path} needs a '{LABEL_COLUMN}' column and features, but has {columns}")
-    return columns
+def read_splits(spark: SparkSession, output_path: str, features: Sequence[str]) -> DataFrame:
+    """Read back all that :func:`write_splits` wrote, checking the header of every file."""
+    schema = _numeric_schema([LABEL_COLUMN, *features]).add("split", "string")
+    return _read(spark, split_path(output_path), schema)
 
 
-def read_prepared_csv(
-    spark: SparkSession, path: str, columns: Sequence[str] | None = None
-) -> tuple[DataFrame, list[str]]:
+def read_prepared_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """The files under ``path`` as a typed table, and the names of its features in file order.
 
-    Every file must have the given ``columns``, or else those of the first file. Reading the parent
-    folder of several splits adds their ``split`` column.
+    The columns come from the header, which must be the same in all files and name the label.
     """
-    columns = columns or read_header(spark, path)
-    schema = StructType([StructField(name, DoubleType()) for name in columns])
-    table = spark.read.csv(path, schema=schema, **_READ_OPTIONS)
-    # Tools without nullable integers write the label as 1.0; a fraction is no class at all.
-    label = F.col(LABEL_COLUMN).try_cast("int")
-    table = table.withColumn(LABEL_COLUMN, F.when(label == F.col(LABEL_COLUMN), label))
-    return table, [name for name in columns if name != LABEL_COLUMN]
+    columns = spark.read.csv(path, header=True, recursiveFileLookup=True).columns
+    if LABEL_COLUMN not in columns or len(columns) < 2:
+        raise ValueError(f"{path} needs a '{LABEL_COLUMN}' column and features, but has {columns}")
+    features = [name for name in columns if name != LABEL_COLUMN]
+    return _read(spark, path, _numeric_schema(columns)), features
 
 
 def file_position() -> Column:
@@ -71,3 +65,14 @@ def file_position() -> Column:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("sequence"),
     )
+
+
+def _numeric_schema(columns: Sequence[str]) -> StructType:
+    return StructType([StructField(name, DoubleType()) for name in columns])
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    table = spark.read.csv(path, schema=schema, **_READ_OPTIONS)
+    # Tools without nullable integers write the label as 1.0; a fraction is no class at all.
+    label = F.col(LABEL_COLUMN).try_cast("int")
+    return table.withColumn(LABEL_COLUMN, F.when(label == F.col(LABEL_COLUMN), label))

@@ -7,11 +7,14 @@ against a strict pattern, and a line that fails keeps its text and gets a reason
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaynet import defaults
 from assaynet.functions.labels import encode_label
+from assaynet.functions.vectors import all_finite, spread
 from assaynet.runtime import evaluated_once
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import feature_fields, feature_names
@@ -41,31 +44,28 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT) -> DataFrame:
-    """Add ``id``, ``diagnosis``, the features and ``reason`` to a table or stream of lines.
+    """Add ``id``, ``diagnosis``, ``features`` and ``reason`` to a table or stream of lines.
 
     ``reason`` is null for a well-formed line. Missing readings (empty, NA, NaN) become null.
     """
-    names = feature_names(feature_count)
     line = F.col("line")
-    matches = line.rlike(_line_pattern(_INTEGER, _READING, feature_count))
+    matches = line.rlike(_line_pattern(feature_count))
     fields = F.when(matches, F.from_csv(line, raw_schema(feature_count), _CSV_OPTIONS))
-    return lines.withColumn("fields", evaluated_once(fields)).select(
+    readings = ", ".join(f"nanvl(fields.{name}, NULL)" for name in feature_names(feature_count))
+    typed = lines.withColumn("fields", evaluated_once(fields)).select(
         *lines.columns,
         F.col("fields.id").try_cast("bigint").alias("id"),
         F.col("fields.diagnosis"),
-        *[F.expr(f"nanvl(fields.{name}, NULL) AS {name}") for name in names],
-        _malformation(feature_count).alias("reason"),
+        evaluated_once(F.expr(f"array({readings})")).alias("features"),
     )
+    return typed.withColumn("reason", _malformation(feature_count))
 
 
-def flag_untrainable(
-    parsed: DataFrame, feature_count: int = defaults.FEATURE_COUNT, *, allow_missing: bool = False
-) -> DataFrame:
+def flag_untrainable(parsed: DataFrame, *, allow_missing: bool = False) -> DataFrame:
     """Extend ``reason`` to well-formed lines with an unknown diagnosis or a missing reading."""
     reason = F.when(encode_label("diagnosis").isNull(), "unmapped")
     if not allow_missing:
-        has_gap = " OR ".join(f"{name} IS NULL" for name in feature_names(feature_count))
-        reason = reason.when(F.expr(has_gap), "incomplete")
+        reason = reason.when(~all_finite("features"), "incomplete")
     return parsed.withColumn("reason", F.coalesce("reason", reason))
 
 
@@ -87,19 +87,23 @@ def rejected(parsed: DataFrame, *origin: str) -> DataFrame:
 def read_raw_csv(
     spark: SparkSession,
     path: str,
-    quarantine_path: str,
+    output_path: str,
     feature_count: int = defaults.FEATURE_COUNT,
 ) -> DataFrame:
-    """The well-formed lines under ``path`` as a typed table; the others go to quarantine."""
+    """The well-formed lines under ``path`` as a typed table.
+
+    The other lines are stored in the folder ``quarantine`` of ``output_path``.
+    """
     parsed = parse_lines(read_lines(spark, path), feature_count)
-    write_table(rejected(parsed, "file_name"), quarantine_path)
-    return accepted(parsed).select("id", "diagnosis", *feature_names(feature_count))
+    write_table(rejected(parsed, "file_name"), f"{output_path}/quarantine")
+    readings = spread("features", feature_names(feature_count))
+    return accepted(parsed).select("id", "diagnosis", *readings)
 
 
 def audit_files(lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT) -> DataFrame:
     """Per ``file_name``: its lines counted by reason, and the first ``line_id`` that is unfit."""
     reason = F.col("reason")
-    flagged = flag_untrainable(parse_lines(lines, feature_count), feature_count)
+    flagged = flag_untrainable(parse_lines(lines, feature_count))
     return flagged.groupBy("file_name").agg(
         F.count("*").alias("n_lines"),
         *[F.count_if(reason == name).alias(f"n_{name}") for name in REASONS],
@@ -112,18 +116,16 @@ def _maybe_quoted(pattern: str) -> str:
     return f'(?>"{pattern}"|{pattern})'
 
 
-def _line_pattern(identifier: str, reading: str, feature_count: int) -> str:
-    readings = f"(?:,{_maybe_quoted(reading)}){{{feature_count}}}+"
-    return rf"\A{_maybe_quoted(identifier)},{_FIELD}{readings}\z"
+def _line_pattern(feature_count: int) -> str:
+    readings = f"(?:,{_maybe_quoted(_READING)}){{{feature_count}}}+"
+    return rf"\A{_maybe_quoted(_INTEGER)},{_FIELD}{readings}\z"
 
 
 def _malformation(feature_count: int) -> Column:
     """The first thing wrong with a line. The pattern cannot see numbers too large to store."""
     line = F.col("line")
-    overflows = " OR ".join(
-        f"abs(fields.{name}) <=> double('inf')" for name in feature_names(feature_count)
-    )
-    well_formed = F.col("fields.id").try_cast("bigint").isNotNull() & ~F.expr(overflows)
+    overflows = F.array_contains("features", math.inf) | F.array_contains("features", -math.inf)
+    well_formed = F.isnotnull("id") & ~overflows.eqNullSafe(True)
     identifier = F.regexp_extract(line, rf'\A("?)({_INTEGER})\1,', 2)
     return (
         F.when(well_formed, F.lit(None))

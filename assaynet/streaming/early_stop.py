@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from assaynet.model.settings import StoppingLimits, Verdict
-from assaynet.operators.stopping import DEFAULT_LIMITS
+from assaynet.model.settings import DEFAULT_LIMITS, StoppingLimits, Verdict
 from assaynet.sources.keyed_table import KeyedTable
-from assaynet.streaming.launch import start
+from assaynet.streaming.launch import start, state_on_disk
 
 # Visiting a state entry costs milliseconds, so up to 2 ** 6 runs with neighbouring ids share one.
 _COHORT_BITS = 6
@@ -63,7 +62,8 @@ def follow_runs(
         )
     )
     writer = decisions.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, output_path, interval)
+    with state_on_disk(log.sparkSession):
+        return start(writer, output_path, interval)
 
 
 def _revise(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from assaynet import defaults
 from assaynet.operators.evaluation import quality_gates
 from assaynet.sources.keyed_table import KeyedTable
-from assaynet.streaming.launch import event_time, start
+from assaynet.streaming.launch import event_time, start, state_on_disk
 
 _PERIODS = (
     "run_id bigint, first_day date, n_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
@@ -49,4 +49,5 @@ def watch_gates(
     day_number = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
     periods = gates.withColumn("first_day", F.date_from_unix_date(day_number))
     writer = periods.writeStream.outputMode("update").foreachBatch(store)
-    return start(writer, output_path, interval)
+    with state_on_disk(scores.sparkSession):
+        return start(writer, output_path, interval)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaynet import defaults
 from assaynet.functions.labels import encode_label
-from assaynet.runtime import cached
+from assaynet.functions.vectors import spread
+from assaynet.runtime import cached, fanned_out
 from assaynet.sources import raw_csv
 from assaynet.sources.keyed_table import KeyedTable
 from assaynet.sources.storage import write_table
-from assaynet.sources.tables import feature_fields
+from assaynet.sources.tables import feature_fields, feature_names
 from assaynet.streaming.launch import start
 
 
@@ -36,11 +37,16 @@ def ingest_lines(
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        parsed = raw_csv.drop_accepted_text(raw_csv.parse_lines(batch, feature_count))
+        parsed = raw_csv.drop_accepted_text(raw_csv.parse_lines(fanned_out(batch), feature_count))
         with cached(parsed):
             malformed = raw_csv.rejected(parsed, "line_id", "file_name")
             write_table(malformed, f"{output_path}/quarantine/batch={batch_id}")
-            specimens = raw_csv.accepted(parsed).withColumn("label", encode_label("diagnosis"))
+            specimens = raw_csv.accepted(parsed).select(
+                "id",
+                "line_id",
+                encode_label("diagnosis").alias("label"),
+                *spread("features", feature_names(feature_count)),
+            )
             specimen_table(batch.sparkSession, output_path, feature_count).merge(specimens)
 
     return start(lines.writeStream.foreachBatch(store), output_path, interval)

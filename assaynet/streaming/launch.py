@@ -1,11 +1,21 @@
-"""What the streaming jobs have in common: their event time and their start."""
+"""What the streaming jobs have in common: event time, where state is kept, and their start."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def event_time(stream: DataFrame, column: str, max_lateness: str | None) -> DataFrame:
     """Turn a zoneless UTC time into an instant, with a watermark if lateness is limited.
@@ -17,6 +27,22 @@ def event_time(stream: DataFrame, column: str, max_lateness: str | None) -> Data
     return timed.withWatermark(column, max_lateness) if max_lateness else timed
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let queries started in the block keep their state in RocksDB and not on the executors' heap.
+
+    A setting that the session has made itself is respected.
+    """
+    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_ON_DISK[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start(writer: DataStreamWriter, output_path: str, interval: str | None) -> StreamingQuery:
     """Start a query that runs every ``interval``, or once over all that has arrived."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

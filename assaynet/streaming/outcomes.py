@@ -14,7 +14,7 @@ from assaynet.functions import decisions
 from assaynet.model import Classifier
 from assaynet.operators.samples import labelled_reports, score_complete
 from assaynet.sources.storage import write_table
-from assaynet.streaming.launch import event_time, start
+from assaynet.streaming.launch import event_time, start, state_on_disk
 
 _SCORED = ("message_id", "sample_id", "received_at", "score")
 _PAIRS = (
@@ -65,7 +65,8 @@ def match_outcomes(
         missed = stored.where(F.col("outcome") == decisions.FALSE_NEGATIVE)
         write_table(missed, f"{output_path}/alerts/batch={batch_id}")
 
-    return start(pairs.writeStream.foreachBatch(store), output_path, interval)
+    with state_on_disk(messages.sparkSession):
+        return start(pairs.writeStream.foreachBatch(store), output_path, interval)
 
 
 def read_pairs(spark: SparkSession, output_path: str) -> DataFrame:

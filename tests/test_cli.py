@@ -1,11 +1,13 @@
 """The commands, one after the other as a user would run them."""
 
+import shutil
 from datetime import datetime
 
 import pytest
 
 from assaynet.cli import main
 from assaynet.sources.model_store import load_model
+from assaynet.streaming import early_stop, gates, ingest, ranges
 from assaynet.streaming.scores import read_scores
 from tests import odd_tables, toy
 
@@ -30,6 +32,22 @@ def test_prepare_train_tune_and_score(spark, tmp_path, capsys):
     assert read_scores(spark, f"{tmp_path}/s").first().prediction == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "table", "stored"),
+    [
+        ("ingest", "raw_lines", ingest.specimen_table),
+        ("track-ranges", "incoming_samples", ranges.range_table),
+        ("watch-gates", "score_log", gates.period_table),
+        ("follow-runs", "epoch_log", early_stop.decision_table),
+    ],
+)
+def test_a_stream_handles_what_has_arrived(spark, odd_rows, tmp_path, command, table, stored):
+    (tmp_path / "arrivals").mkdir()
+    shutil.copy(f"{odd_rows}/{table}.parquet", tmp_path / "arrivals")
+    main([command, f"{tmp_path}/arrivals", f"{tmp_path}/out"])
+    assert not stored(spark, f"{tmp_path}/out").read().isEmpty()
+
+
 def test_a_query_is_run_by_name(spark, odd_rows, tmp_path):
     main(["query", "table_overview", odd_rows, "--output", f"{tmp_path}/overview"])
     assert spark.read.parquet(f"{tmp_path}/overview").count() == 32

@@ -43,21 +43,22 @@ def test_every_line_is_either_typed_or_quarantined_with_its_reason(spark, tmp_pa
     (tmp_path / "in").mkdir()
     lines = [*WELL_FORMED, *MALFORMED, *WELL_FORMED]
     (tmp_path / "in" / name).write_bytes("\r\n".join(lines).encode("utf-8-sig"))
-    table = raw_csv.read_raw_csv(spark, f"{tmp_path}/in", f"{tmp_path}/bad", feature_count=2)
+    table = raw_csv.read_raw_csv(spark, f"{tmp_path}/in", str(tmp_path), feature_count=2)
     assert table.columns == ["id", "diagnosis", "feature_0", "feature_1"]
     assert_same_rows(rows_of(table), [*WELL_FORMED.values()] * 2)
-    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/bad"))
+    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))
     assert_same_rows(quarantined, [(name, *entry) for entry in MALFORMED.items()])
 
 
 def test_lines_of_thousands_of_readings_are_parsed(spark):
     lines = spark.createDataFrame([('1,"' + 'a""' * 5000 + '"' + ",1.5" * 1500,)], "line string")
-    row = raw_csv.parse_lines(lines, 1500).select("reason", "feature_1499").first()
+    row = raw_csv.parse_lines(lines, 1500).selectExpr("reason", "features[1499]").first()
     assert tuple(row) == (None, 1.5)
 
 
 def test_an_export_keeps_every_digit_and_replaces_the_one_before(spark, tmp_path):
-    schema, path = "id int, split string, diagnosis int, a double, b double", str(tmp_path / "out")
+    schema, path = "id int, split string, diagnosis int, a double, b double", str(tmp_path)
+    (tmp_path / "notes.txt").write_text("not part of any export")
     stale = spark.createDataFrame([(0, "old", 0, 0.0, 0.0)], schema)
     rows = [
         (1, "train", 1, 0.1 + 0.2, 5e-324),
@@ -66,8 +67,8 @@ def test_an_export_keeps_every_digit_and_replaces_the_one_before(spark, tmp_path
     ]
     for frame in (stale, spark.createDataFrame(rows, schema)):
         prepared_csv.write_splits(frame, ["a", "b"], path)
-    table, features = prepared_csv.read_prepared_csv(spark, path)
-    assert features == ["a", "b"]
+    table = prepared_csv.read_splits(spark, path, ["a", "b"])
+    assert (tmp_path / "notes.txt").exists()
     assert sorted(rows_of(table), key=repr) == [
         (-1, -inf, 1e22, "valid"),
         (1, 0.1 + 0.2, 5e-324, "train"),

@@ -1,7 +1,5 @@
 """The arithmetic that runs inside tasks, against brute force."""
 
-import pickle
-
 import numpy as np
 import pytest
 
@@ -42,11 +40,6 @@ def test_known_scores_and_no_overflow():
     assert toy.NETWORK.probabilities(FEATURES * 1e9).sum(axis=1) == pytest.approx(1)
 
 
-def test_layers_still_view_the_values_after_pickling():
-    network = pickle.loads(pickle.dumps(toy.NETWORK))
-    assert np.shares_memory(network.layers[0][1], network.values)
-
-
 @pytest.mark.parametrize(
     "network", [toy.NETWORK, Network.initial((2, 2)), Network.initial((2, 4, 3, 3, 3))]
 )

@@ -9,7 +9,7 @@ import pytest
 
 from assaynet import runtime
 from assaynet.model import Classifier, ModelError, Network, Scaler
-from assaynet.sources import model_store
+from assaynet.sources import model_registry, model_store
 from assaynet.sources.keyed_table import KeyedTable
 from tests import toy
 from tests.comparison import rows_of
@@ -57,7 +57,7 @@ def test_a_missing_truncated_or_half_replaced_model_is_refused(spark, tmp_path):
 )
 def test_broken_registry_models_are_refused(spark, odd_rows, name):
     with pytest.raises(ModelError, match=name):
-        model_store.registered_network(spark, odd_rows, name)
+        model_registry.registered_network(spark, odd_rows, name)
 
 
 def test_a_keyed_table_keeps_the_newest_row_through_late_and_repeated_batches(spark, tmp_path):

@@ -169,7 +169,7 @@ def test_pairs_form_once_whichever_side_comes_first(spark, landing, max_lateness
     assert rows_of(alerts) == expected[:1]
 
 
-def test_limited_lateness_frees_the_state_of_the_join(landing):
+def test_the_join_keeps_its_state_on_disk_and_frees_it_if_lateness_is_limited(spark, landing):
     job = partial(outcomes.match_outcomes, model=MODEL, salts=1, max_lateness="1 day")
     days = [0, 1, 2, 3, 200]
     query = landing.deliver(
@@ -177,7 +177,10 @@ def test_limited_lateness_frees_the_state_of_the_join(landing):
         incoming_samples=[message(day, day, LOW, day) for day in days],
         diagnosis_reports=[report(day, day, "B", day) for day in days],
     )
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 1, 2]
+    states = query.lastProgress.stateOperators
+    assert sorted(state.numRowsTotal for state in states) == [1, 1, 2]
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_online_training_learns_each_batch_exactly_once(spark, landing):
