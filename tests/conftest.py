@@ -9,20 +9,30 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
+# The tests run thousands of tiny jobs, whose time goes into starting tasks and compiling code.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+_QUICK_START = {
+    "spark.default.parallelism": "2",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", _QUICK_JVM)
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "1000")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config(map=_QUICK_START)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
