@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
@@ -199,7 +199,7 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(command=command)
         for path in paths:
-            subparser.add_argument(path, help=f"{path} path")
+            subparser.add_argument(path, type=_path, help=f"{path} path")
         return subparser
 
     preparing = add(_prepare, "input", "output")
@@ -241,13 +241,23 @@ def _parser() -> ArgumentParser:
     ):
         subparser.add_argument("--interval", help="keep running, for example every '1 minute'")
 
-    querying, names = add(_query), sorted(_queries())
-    querying.add_argument("name", choices=names, metavar="name", help=", ".join(names))
-    querying.add_argument("tables", help="folder of <table>.parquet")
-    querying.add_argument("--output", help="write the whole result to this new folder")
+    _add_query_options(add(_query))
     return parser
 
 
+def _path(text: str) -> str:
+    return text.rstrip("/") or text
+
+
+def _add_query_options(parser: ArgumentParser) -> None:
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in _queries().items()}
+    parser.add_argument("name", choices=purposes, metavar="name", help="one of the queries below")
+    parser.add_argument("tables", type=_path, help="folder of <table>.parquet")
+    parser.add_argument("--output", help="write the whole result to this new folder")
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+
+
 def _add_preparation_options(parser: ArgumentParser) -> None:
     _add_option(parser, "features", defaults.FEATURE_COUNT, "readings per line")
     _add_option(parser, "valid_share", defaults.VALID_SHARE, "share of rows held out")

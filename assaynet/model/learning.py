@@ -71,7 +71,7 @@ class _Backpropagation:
         self._weights = [block[1:] for block in self._blocks]
 
     def run(self, features: np.ndarray, targets: np.ndarray, pulls: np.ndarray) -> np.ndarray:
-        """Set ``gradient`` to that of the batch's weighted loss sum; return its probabilities."""
+        """Differentiate the batch's losses, weighted by ``pulls``; return its probabilities."""
         blocks, inputs, signals = self._blocks, self._inputs, self._signals
         signals[0][...] = features
         for block, fed, passed_on in zip(blocks, inputs, signals[1:]):

@@ -100,12 +100,14 @@ class Network:
 
     def propagate(self, features: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Each layer's ``(z, activation)`` matrices for a matrix of rows."""
+        *hidden, (last_bias, last_weights) = self.layers
         states, signal = [], features
-        for depth, (bias, weights) in enumerate(self.layers, 2):
+        for bias, weights in hidden:
             z = signal @ weights + bias
-            signal = _normalise(z) if depth == len(self.sizes) else np.maximum(z, 0.0)
+            signal = np.maximum(z, 0.0)
             states.append((z, signal))
-        return states
+        logits = signal @ last_weights + last_bias
+        return [*states, (logits, _normalise(logits))]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         """Class probabilities, one row per input row."""

@@ -14,6 +14,7 @@ from assaynet.functions.scalars import ColumnOrName
 from assaynet.model import Classifier, ModelError
 from assaynet.operators.batches import map_vectors
 from assaynet.operators.splitting import stratified_sample
+from assaynet.runtime import evaluated_once
 
 # Five times the largest standard error that a share can have, per root of the sample size.
 _MARGIN_FACTOR = 2.5
@@ -54,7 +55,7 @@ def routed_score(
 
 def predict(frame: DataFrame, model: Classifier) -> DataFrame:
     """Add ``score``, and the ``prediction`` at the model's own threshold."""
-    scored = frame.withColumn("score", score(model))
+    scored = frame.withColumn("score", evaluated_once(score(model)))
     return scored.withColumn("prediction", threshold_decision("score", model.threshold))
 
 

@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaynet import defaults
@@ -76,35 +77,46 @@ def retrain_on_failed_gates(
     per month: the gates, each option's objective, the ``action`` and the version then in force.
     """
     spark = messages.sparkSession
-    role = F.pmod(draw(["sample_id"], policy.retraining.seed), F.lit(len(_ROLES))).cast("int")
     timeline = samples.confirmation_timeline(messages, reports, released.network.inputs)
-    timeline = write_table(
-        timeline.withColumn("split", F.get(F.lit(_ROLES), role)),
-        f"{output_path}/confirmed",
-        partition_by=["month"],
-    )
+    timeline = timeline.withColumn("split", _role(policy.retraining.seed))
+    timeline = write_table(timeline, f"{output_path}/confirmed", partition_by=["month"])
 
     log, version = [], 0
     save_model(spark, released, f"{output_path}/models/version={version}")
     for month in samples.distinct_months(timeline, "confirmed_in"):
-        fresh = timeline.where((F.col("month") == month) & (F.col("confirmed_in") == month))
-        entry = _check_gates(fresh, released, policy)
-        entry.update(month=month, version=version, threshold=released.threshold, action="passed")
-        if not entry["passed"]:
-            superseded = F.coalesce(F.col("next_month") <= month, F.lit(False))
-            known = timeline.where((F.col("month") <= month) & ~superseded)
-            options = _options(known, released, policy)
-            objectives = _judge(known, options)
-            entry.update({f"{option}_objective": value for option, value in objectives.items()})
-            entry["action"] = max(options, key=lambda option: objectives.get(option, 0.0))
-            if entry["action"] != "kept":
-                released, version = options[entry["action"]], version + 1
-                save_model(spark, released, f"{output_path}/models/version={version}")
+        entry, winner = _assess_month(timeline, month, released, policy)
+        entry.update(month=month, version=version, threshold=released.threshold)
+        if winner is not released:
+            released, version = winner, version + 1
+            save_model(spark, released, f"{output_path}/models/version={version}")
         log.append({**entry, "released_version": version, "released_threshold": released.threshold})
     releases = spark.createDataFrame(pa.Table.from_pylist(log, _LOG))
     return write_table(releases.coalesce(1), f"{output_path}/releases")
 
 
+def _role(seed: int) -> Column:
+    index = F.pmod(draw(["sample_id"], seed), F.lit(len(_ROLES)))
+    return F.get(F.lit(_ROLES), index.cast("int"))
+
+
+def _assess_month(
+    timeline: DataFrame, month: date, released: Classifier, policy: ReleasePolicy
+) -> tuple[dict, Classifier]:
+    """The month's findings, and the model that should be in force after it."""
+    fresh = timeline.where((F.col("month") == month) & (F.col("confirmed_in") == month))
+    findings = _check_gates(fresh, released, policy)
+    if findings["passed"]:
+        return {**findings, "action": "passed"}, released
+
+    still_holds = F.isnull("next_month") | (F.col("next_month") > month)
+    known = timeline.where((F.col("month") <= month) & still_holds)
+    options = _options(known, released, policy)
+    objectives = _judge(known, options)
+    action = max(options, key=lambda option: objectives.get(option, 0.0))
+    findings |= {f"{option}_objective": value for option, value in objectives.items()}
+    return {**findings, "action": action}, options[action]
+
+
 def _check_gates(fresh: DataFrame, model: Classifier, policy: ReleasePolicy) -> dict:
     gates = evaluation.quality_gates(
         scoring.predict(fresh, model),

@@ -75,7 +75,7 @@ def drop_accepted_text(parsed: DataFrame) -> DataFrame:
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
-    """The lines that nothing speaks against."""
+    """The lines without a reason for rejection."""
     return parsed.where(F.isnull("reason"))
 
 

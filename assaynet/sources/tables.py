@@ -1,4 +1,20 @@
-"""The laboratory's Parquet tables, read at once or as arriving files, with declared schemas."""
+"""The laboratory's Parquet tables, read at once or as arriving files, with declared schemas.
+
+``raw_lines``          uploaded CSV files, one row per line of text
+``specimens``          typed, unscaled readings with their raw diagnosis
+``prepared_samples``   scaled readings with a class number, already split
+``graded_samples``     the same for a narrower test with four grades
+``model_params``       the registry's networks, one row per parameter
+``model_scalers``      the feature ranges that belong to those networks
+``training_runs``      past runs with their settings and stopping limits; null means the default
+``epoch_log``          what those runs logged after each epoch
+``score_log``          the scores that deployed runs gave, with the confirmed class
+``class_outputs``      logged logits or probabilities of networks with any number of classes
+``incoming_samples``   unlabelled measurements as they arrive
+``diagnosis_reports``  the diagnoses that confirm them later
+
+Times are UTC without a zone. Logs may hold late rows and exact repeats.
+"""
 
 from __future__ import annotations
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from assaynet.model import Classifier
+from assaynet.operators import evaluation, scoring
 from assaynet.queries import histories, networks, outputs, preparation, samples, scores
+from tests import toy
 
 NATIVE = [
     preparation.validate_raw_files,
@@ -74,6 +77,12 @@ def test_rows_cross_into_python_only_once(plan_of, query):
     assert plan_of(query).count("ArrowEvalPython") == 1
 
 
+def test_filtering_on_a_score_does_not_compute_it_again(spark, capsys):
+    predicted = scoring.predict(toy.learnable(spark, 10), Classifier(toy.NETWORK))
+    evaluation.quality_gates(predicted).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     sweep = plan_of(scores.threshold_sweep, "formatted")
     assert "In(label, [0,1])" in sweep and "struct<run_id:bigint,label:int,score:double>" in sweep
