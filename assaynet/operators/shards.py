@@ -26,8 +26,10 @@ from assaynet.operators.groups import with_row_key
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.runtime import cached
 
-# A shard holds about this many readings at most: 16 MB.
+# A shard holds about this many readings at most, which is 16 MB. Its rows are limited as well,
+# because each of them needs memory for every hidden unit, however few readings it has.
 SHARD_READINGS = 2_000_000
+SHARD_ROWS = 100_000
 
 # Averaged shards advance only as far as one shard does. A table that needs no more shards for its
 # size is therefore cut into just a few, of at least this many rows.
@@ -98,9 +100,10 @@ def split_part() -> Column:
 
 def shard_count(rows: int, width: int) -> int:
     """How many shards a table of this shape gets. Large counts divide evenly among tasks."""
-    if rows * width <= SHARD_READINGS:
+    capacity = min(SHARD_ROWS, SHARD_READINGS / width)
+    if rows <= capacity:
         return max(1, min(_FEW_SHARDS, rows // _MIN_SHARD_ROWS))
-    return _FEW_SHARDS * math.ceil(rows * width / (_FEW_SHARDS * SHARD_READINGS))
+    return _FEW_SHARDS * math.ceil(rows / (_FEW_SHARDS * capacity))
 
 
 @contextmanager

@@ -51,6 +51,7 @@ class KeyedTable:
 
     def _rows(self, versions: set[int]) -> DataFrame:
         if not versions:
+            # The limit lets the optimiser see that there is nothing to read.
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(versions)))
 

@@ -48,8 +48,9 @@ def shard_sizes(shards):
 
 def test_shards_grow_in_number_but_never_beyond_their_size():
     assert [sharding.shard_count(rows, 30) for rows in (0, 1999, 2000, 500_000)] == [1, 1, 2, 8]
-    for rows, width in ((10**6, 30), (4 * 10**11, 30), (1500, 10**4)):
-        assert rows * width / sharding.shard_count(rows, width) <= sharding.SHARD_READINGS
+    for rows, width in ((10**6, 30), (4 * 10**11, 30), (1500, 10**4), (10**7, 2)):
+        per_shard = rows / sharding.shard_count(rows, width)
+        assert per_shard * width <= sharding.SHARD_READINGS and per_shard <= sharding.SHARD_ROWS
 
 
 def test_copies_of_one_row_spread_over_all_shards(spark, examples):
