@@ -51,8 +51,13 @@ def with_row_key(frame: DataFrame) -> DataFrame:
     """Add ``row_key``, a 64-bit identity that no file layout or row order can change.
 
     It hashes a row's content and its number among identical rows, so copies get different keys.
+    Spark's hash skips nulls, so their places are hashed as well.
     """
-    row_key = F.xxhash64(*frame.columns, "copy").alias("row_key")
+    gaps = [
+        F.transform(name, F.isnull) if kind.startswith("array") else F.isnull(name)
+        for name, kind in frame.dtypes
+    ]
+    row_key = F.xxhash64(*frame.columns, *gaps, "copy").alias("row_key")
     return number_copies(frame).select(*frame.columns, row_key)
 
 

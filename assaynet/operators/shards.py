@@ -100,7 +100,7 @@ def split_part() -> Column:
 
 def shard_count(rows: int, width: int) -> int:
     """How many shards a table of this shape gets. Large counts divide evenly among tasks."""
-    capacity = min(SHARD_ROWS, SHARD_READINGS / width)
+    capacity = max(1, min(SHARD_ROWS, SHARD_READINGS // width))
     if rows <= capacity:
         return max(1, min(_FEW_SHARDS, rows // _MIN_SHARD_ROWS))
     return _FEW_SHARDS * math.ceil(rows / (_FEW_SHARDS * capacity))

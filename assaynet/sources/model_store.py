@@ -49,7 +49,8 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
     tables = [read_small_table(spark, f"{path}/{name}.parquet") for name in _MODEL_TABLES]
     if any(table is None for table in tables):
         raise ModelError(f"{path} holds no complete model")
-    parameters, features, manifest = tables[0], tables[1], tables[2].to_pylist()[0]
+    parameters, features, manifest = tables
+    [manifest] = manifest.to_pylist()
     names = features.sort_by("pos")["name"]
     model = Classifier(
         network_from_cells(parameters, path),

@@ -84,6 +84,12 @@ def test_copies_are_numbered_and_a_frequent_row_is_spread_over_tasks(spark):
     assert max(Counter(task for _, _, task in result).values()) < 400
 
 
+def test_copies_and_rows_that_differ_only_in_their_gaps_get_different_keys(spark):
+    rows = [(1, None, [0.0, None]), (1, None, [None, 0.0]), (None, 1, [None, 0.0])] * 2
+    keyed = groups.with_row_key(spark.createDataFrame(rows, "a int, b int, c array<double>"))
+    assert keyed.select("row_key").distinct().count() == len(rows)
+
+
 def test_a_salted_lookup_is_a_left_join(spark, frame):
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "key string, extra int")
     assert_same_rows(
