@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 
 from assaynet.cli import main
-from assaynet.sources.model_store import load_model
-from assaynet.streaming import early_stop, gates, ingest, ranges
+from assaynet.model import Classifier
+from assaynet.sources.model_store import load_model, save_model
+from assaynet.streaming import early_stop, gates, ingest, outcomes, ranges
 from assaynet.streaming.scores import read_scores
 from tests import odd_tables, toy
 
@@ -48,6 +49,19 @@ def test_a_stream_handles_what_has_arrived(spark, odd_rows, tmp_path, command, t
     assert not stored(spark, f"{tmp_path}/out").read().isEmpty()
 
 
+def test_a_missed_case_is_raised(spark, tmp_path):
+    day = datetime(2025, 1, 1)
+    arrivals = {
+        "incoming_samples": (1, 7, 1, None, day, [1.0, 0.0]),
+        "diagnosis_reports": (1, 7, day, "M"),
+    }
+    for table, row in arrivals.items():
+        odd_tables.write_rows(tmp_path / table / "0.parquet", table, [row])
+    save_model(spark, Classifier(toy.NETWORK), f"{tmp_path}/model")
+    main(["match-outcomes", *(f"{tmp_path}/{name}/" for name in ("model", *arrivals, "out"))])
+    assert outcomes.read_alerts(spark, f"{tmp_path}/out").first().sample_id == 7
+
+
 def test_a_query_is_run_by_name(spark, odd_rows, tmp_path):
     main(["query", "table_overview", odd_rows, "--output", f"{tmp_path}/overview"])
     assert spark.read.parquet(f"{tmp_path}/overview").count() == 32

@@ -96,6 +96,13 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
 
 
+def test_only_an_input_with_few_splits_is_fanned_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    narrow, wide = (spark.range(100, numPartitions=splits) for splits in (1, 3 * cores))
+    assert runtime.fanned_out(narrow).rdd.getNumPartitions() == cores
+    assert runtime.fanned_out(wide) is wide
+
+
 def test_collecting_more_than_expected_is_an_error_and_not_a_truncation(spark):
     assert runtime.collect_bounded(spark.range(3), 3, "the range").num_rows == 3
     with pytest.raises(ValueError, match="the range"):
