@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
+from assaynet.runtime import work_folder
+
 _TRUNCATION_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
@@ -20,6 +23,18 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new work folder for one block, and remove that folder when the block ends."""
+    folder = work_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def stored_numbers(spark: SparkSession, prefix: str, suffix: str = "") -> list[int]:
     """Every n for which the path ``<prefix><n><suffix>`` exists, highest first."""
     literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
