@@ -5,8 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-SPANS = "array<struct<start: int, end: int>>"
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one (the SplitMix64 finaliser)."""
@@ -30,12 +28,6 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
-def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in any of the ranges, whose ends are exclusive."""
-    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
-    return np.cumsum(steps[:size]) > 0
-
-
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without a copy, and its offsets into them."""
     wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)

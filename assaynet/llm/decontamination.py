@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import bytes_of, list_rows, offsets_of, record
-from assaynet.llm.expressions import let, running, text_of
+from assaynet.llm.expressions import let, merged, text_of
 from assaynet.llm.frames import map_texts, scratch, stored, unused_name, with_fields
 
 WINDOW_WORDS = 10
@@ -83,13 +83,13 @@ def _scan_in_parts(
             texts = docs.select(digest.alias("digest"), text.alias("text"))
             hit = with_fields(texts, scan(F.col("text"))).where(F.size("hits") > 0)
             found.append(store(hit.select("digest", "item_ids", "hits").distinct()))
-        merged = F.struct(
+        gathered = F.struct(
             F.flatten(F.collect_list("item_ids")).alias("item_ids"),
             F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
         )
         key, name = unused_name(), unused_name()
         by_text = reduce(DataFrame.union, found).groupBy(F.col("digest").alias(key))
-        quotes = stored(by_text.agg(merged.alias(name)), "benchmark-hits")
+        quotes = stored(by_text.agg(gathered.alias(name)), "benchmark-hits")
     scanned = F.struct(
         F.regexp_count(text, F.lit(_WORD)).cast("long").alias("n_words"),
         F.coalesce(F.col(name).item_ids, F.array()).alias("item_ids"),
@@ -111,24 +111,7 @@ def _verdict(scan: Column) -> Column:
             spans.alias("spans"),
         )
 
-    return let(_merged(scan.hits), summary)
-
-
-def _merged(hits: Column) -> Column:
-    """Sorted hits, with those that overlap or follow each other directly made one."""
-
-    def stretches(reach: Column) -> Column:
-        def apart(i: Column) -> Column:
-            return F.coalesce(F.get(reach, i - 1).end_word < F.get(hits, i).first_word, F.lit(True))
-
-        return F.zip_with(
-            F.filter(hits, lambda _, i: apart(i)),
-            F.filter(reach, lambda _, i: apart(i + 1)),
-            lambda hit, last: hit.withField("end_word", last.end_word).withField("end", last.end),
-        )
-
-    ends = F.transform(hits, lambda hit: hit.dropFields("first_word", "start"))
-    return let(running(ends, F.greatest), stretches)
+    return let(merged(scan.hits, "first_word", ("end_word", "end")), summary)
 
 
 def _scanner(items: DataFrame, window: int) -> Callable[[Column], Column]:

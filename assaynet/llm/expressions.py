@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,3 +45,42 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.aggregate(F.sequence(F.lit(0), highest), array, sweep)
 
     return let(values, sweeps)
+
+
+def merged(spans: Column, start: str = "start", ends: Sequence[str] = ("end",)) -> Column:
+    """Spans sorted by ``start``, with those that overlap or touch made one.
+
+    ``ends`` names the exclusive end, followed by any other fields that describe it.
+    """
+
+    def stretches(ordered: Column, reach: Column) -> Column:
+        def apart(i: Column) -> Column:
+            gap = F.get(reach, i - 1)[ends[0]] < F.get(ordered, i)[start]
+            return F.coalesce(gap, F.lit(True))
+
+        return F.zip_with(
+            F.filter(ordered, lambda _, i: apart(i)),
+            F.filter(reach, lambda _, i: apart(i + 1)),
+            lambda first, last: reduce(lambda span, end: span.withField(end, last[end]), ends, first),
+        )
+
+    def farthest(ordered: Column) -> Column:
+        own = F.transform(ordered, lambda span: F.struct(*(span[end].alias(end) for end in ends)))
+        return running(own, F.greatest)
+
+    return let(spans, lambda ordered: let(farthest(ordered), lambda far: stretches(ordered, far)))
+
+
+def replace_spans(units: Column, spans: Column, mark: str) -> Column:
+    """Concatenate an array of strings, with ``mark`` for each of the sorted, disjoint spans."""
+
+    def rebuilt(units: Column, spans: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            kept = F.transform(F.sequence(start, end - 1), lambda i: F.get(units, i))
+            return F.when(start < end, F.concat_ws("", kept)).otherwise("")
+
+        starts = F.array_prepend(spans.end, F.lit(0))
+        ends = F.array_append(spans.start, F.size(units))
+        return F.concat_ws(mark, F.zip_with(starts, ends, between))
+
+    return let(units, lambda bound: let(spans, lambda cuts: rebuilt(bound, cuts)))

@@ -6,10 +6,21 @@ import hashlib
 import itertools
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assaynet.llm import bpe, decontamination, jaccard_join, quality_rules, token_store
+from assaynet.llm import (
+    bpe,
+    decontamination,
+    jaccard_join,
+    main_text,
+    quality_model,
+    quality_rules,
+    repeats,
+    secret_scan,
+    token_store,
+    toxicity,
+)
 from assaynet.llm.arrays import flattened
 from assaynet.llm.chunks import vocabulary_path
 from assaynet.llm.tables import read_table
@@ -18,11 +29,13 @@ from assaynet.runtime import fanned_out, work_folder
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
+TOXIC_SCORE = 0.3
 
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules, and verdicts under the base and current policy."""
-    ledger = quality_rules.write_ledger(_documents(spark, data_dir), work_folder(spark, "ledger"))
+    docs = read_table(spark, data_dir, "documents")
+    ledger = quality_rules.write_ledger(docs, work_folder(spark, "ledger"))
     return quality_rules.apply_policy(ledger).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality_rules.BASE.keeps()).alias("base_failed"),
@@ -72,5 +85,69 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.jaccard_classes(_documents(spark, data_dir)).drop("n_rows")
 
 
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely enough not to be junk.
+
+    The labels give three grades: 0 for junk, 1 for sound but toxic prose and 2 for clean prose.
+    """
+    docs, labels = _documents(spark, data_dir), _training_labels(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    model = quality_model.fit(docs, labels.withColumn("grade", grade), n_grades=3)
+    return quality_model.with_grades(docs, model, min_grade=1).select(
+        "doc_id", "kept", "expected_grade", "tail_probability", _held_out()
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity under a lexicon learned from the labels that are not held out."""
+    docs = _documents(spark, data_dir)
+    lexicon = toxicity.learn_lexicon(docs, _training_labels(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = toxicity.with_toxicity(docs, lexicon)
+    return scored.select("doc_id", _held_out(), "score", predicted, "n_hits")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern kinds."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spelled = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spelled, ",")
+
+    kinds = ("assign", "access", "hex")
+    return secret_scan.with_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words it keeps."""
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s\s+|[\x09-\x0D]", " "))
+    return repeats.without_repeats(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without everything that surrounds it."""
+    pages = fanned_out(read_table(spark, data_dir, "pages"))
+    return main_text.with_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def _held_out() -> Column:
+    """A fixed quarter of the documents, whose labels no model may see."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~_held_out())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return fanned_out(read_table(spark, data_dir, "documents").select("doc_id", "text"))
