@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import bytes_of, mix, run_starts
 from assaynet.llm.components import local_roots
-from assaynet.llm.frames import Store, broadcast_if_small
+from assaynet.llm.frames import Store
+from assaynet.runtime import broadcast_if_small
 
 SAMPLES = 128
 

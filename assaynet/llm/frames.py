@@ -20,8 +20,6 @@ Store = Callable[[DataFrame], DataFrame]
 
 # Text that a task expands at once. Its working arrays are some tens of times as large.
 SLICE_BYTES = 2 << 20
-# Rows of a few numbers each that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -80,14 +78,6 @@ def map_slices(
     return frame.mapInArrow(apply, schema)
 
 
-def broadcast_if_small(narrow: DataFrame) -> DataFrame:
-    """Mark a stored table of a few numbers per row for broadcast, if counting shows it is small.
-
-    A larger one is joined by shuffle, where adaptive execution splits any dominant key.
-    """
-    return F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow
-
-
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a result to a new shared folder and read it from there, safe from lost executors."""
     return _write_step(frame, work_folder(frame.sparkSession, purpose))

@@ -24,8 +24,9 @@ from assaynet.llm.arrays import binary_rows, bytes_of, list_rows, mix, offsets_o
 from assaynet.llm.chosen_path import SAMPLES, ChosenPaths, candidate_groups
 from assaynet.llm.components import components, local_roots
 from assaynet.llm.expressions import text_of
-from assaynet.llm.frames import Store, broadcast_if_small, map_slices, scratch, stored
+from assaynet.llm.frames import Store, map_slices, scratch, stored
 from assaynet.llm.words import Words
+from assaynet.runtime import broadcast_if_small
 
 SHINGLE_WORDS = 5
 BLOCK_DOCS = 512

@@ -9,6 +9,8 @@ take quadratic time. So the shards are cut such that each window of words needs
    mostly share a route, and travel together as a *passage*.
 3. The distinct passages of some routes form a shard. Every passage is streamed through its shard's
    automaton, and the matching statistics give the spans to remove.
+4. A route too large for one shard is dealt into several parts. Only the windows that are new within
+   their part can have a source elsewhere, and those are matched once more, each routed by itself.
 
 Hashes only decide where words meet. The automata compare the words themselves, so the result is
 exact. Automata are broadcast while the whole reference is small. Beyond that, each shard is sent
@@ -27,27 +29,28 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaynet.llm import suffix_automaton
 from assaynet.llm.arrays import list_rows, offsets_of, run_starts
 from assaynet.llm.expressions import let, merged, replace_spans, text_of
-from assaynet.llm.frames import (
-    Store,
-    broadcast_if_small,
-    map_slices,
-    scratch,
-    stored,
-    unused_name,
-    with_fields,
-)
+from assaynet.llm.frames import Store, map_slices, scratch, stored, unused_name, with_fields
 from assaynet.llm.suffix_automaton import Automaton
 from assaynet.llm.words import Words
+from assaynet.runtime import broadcast_if_small
 
 MIN_WORDS = 13
 
 _RUNS_PER_WINDOW = 6
 _PASSAGES = "id bigint, text_hash bigint, route bigint, start int, n_words int, text string"
-_SPANS = "id bigint, text_hash bigint, start int, end int"
+# A row is a span to remove, unless it has the text of a window that is still undecided.
+_SPANS = pa.schema(
+    {
+        **dict.fromkeys(["id", "text_hash"], pa.int64()),
+        **dict.fromkeys(["start", "end"], pa.int32()),
+        "text": pa.string(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -80,8 +83,8 @@ def without_repeats(
     Runs are judged on the input, and repeats within one document stay. A null text gives an empty
     one. Rows that share an id do not cut each other, and a row without an id neither cuts nor is cut.
     """
-    if min_words < 1:
-        raise ValueError("a repeat needs at least one word")
+    if not 1 <= min_words <= sizes.shard // 10:
+        raise ValueError("a repeat needs at least one word, and a shard room for ten repeats")
     own_id, text = F.col(id_col).cast("long"), text_of(text_col)
     texts = docs.select(own_id.alias("id"), text.alias("text")).where("id IS NOT NULL")
     with scratch(docs.sparkSession, "repeats") as store:
@@ -110,31 +113,35 @@ def _removal(text: Column, spans: Column) -> Column:
 
 
 def _repeated_spans(texts: DataFrame, min_words: int, sizes: ShardSizes, store: Store) -> DataFrame:
-    passages = store(_routed_passages(texts, min_words, store))
-    reference = store(_distinct(passages))
-    loads = reference.groupBy("route").agg(F.sum("n_words").alias("n_words"))
-    crowded = store(loads.where(F.col("n_words") > sizes.shard).select("route"))
-    if not crowded.isEmpty():
-        # A route too large for one shard is dissolved: each of its windows goes by its own hash.
-        crowded = broadcast_if_small(crowded)
-        dissolved = passages.join(crowded, "route", "left_semi")
-        windows = map_slices(dissolved, partial(_single_windows, min_words), _PASSAGES)
-        passages = passages.join(crowded, "route", "left_anti").unionByName(store(windows))
-        reference = store(_distinct(passages))
-
+    passages = store(_routed_passages(texts, min_words, sizes.shard // 4 + 1, store))
+    found = store(_match(passages, min_words, sizes, store))
+    spans, undecided = found.where("text IS NULL"), found.where("text IS NOT NULL")
+    if undecided.isEmpty():
+        return spans
+    windows = undecided.withColumns({"route": F.xxhash64("text"), "n_words": F.lit(min_words)})
+    return spans.union(_match(windows.drop("end"), min_words, sizes, store).where("text IS NULL"))
+
+
+def _match(passages: DataFrame, min_words: int, sizes: ShardSizes, store: Store) -> DataFrame:
+    """Deal passages into shards, and stream each through the automaton of its shard."""
+    reference = store(passages.groupBy("route", "text", "n_words").agg(F.min("id").alias("id")))
     n_words = reference.agg(F.sum("n_words")).first()[0] or 0
-    shard = F.pmod(F.xxhash64("route"), F.lit(n_words // sizes.shard + 1))
-    reference, passages = (rows.withColumn("shard", shard) for rows in (reference, passages))
+    needed = reference.groupBy("route").agg(F.ceil(F.sum("n_words") / sizes.shard).alias("parts"))
+    crowded = broadcast_if_small(store(needed.where("parts > 1")))
+    part = F.pmod(F.xxhash64("text"), F.col("parts"))
+    placement = {
+        "shard": F.pmod(F.xxhash64("route", part), F.lit(n_words // sizes.shard + 1)),
+        "in_part": F.isnotnull("parts"),
+    }
+    reference, passages = (
+        rows.join(crowded, "route", "left").withColumns(placement) for rows in (reference, passages)
+    )
     if n_words <= sizes.broadcast:
         return _match_by_broadcast(reference, passages, min_words)
     return _match_by_shard(reference, passages, min_words, sizes.stream, store)
 
 
-def _distinct(passages: DataFrame) -> DataFrame:
-    return passages.groupBy("route", "text", "n_words").agg(F.min("id").alias("id"))
-
-
-def _routed_passages(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+def _routed_passages(texts: DataFrame, min_words: int, max_windows: int, store: Store) -> DataFrame:
     anchors = map_slices(texts, partial(_distinct_anchors, min_words), "id bigint, anchor bigint")
     shared = (
         anchors.groupBy("anchor")
@@ -145,7 +152,7 @@ def _routed_passages(texts: DataFrame, min_words: int, store: Store) -> DataFram
     routes = F.collect_set(F.struct("anchor", "route")).alias("routes")
     routed = texts.join(store(anchors.join(shared, "anchor").groupBy("id").agg(routes)), "id")
     hashed = routed.withColumn("text_hash", F.xxhash64("text"))
-    return map_slices(hashed, partial(_cut_by_route, min_words), _PASSAGES)
+    return map_slices(hashed, partial(_cut_by_route, min_words, max_windows), _PASSAGES)
 
 
 def _anchored_windows(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,36 +174,17 @@ def _distinct_anchors(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"id": batch["id"].take(rows[new]), "anchor": anchors[new]})
 
 
-def _cut_by_route(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+def _cut_by_route(min_words: int, max_windows: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Spell out each run of up to ``max_windows`` windows that follow each other on one route."""
     words = Words(batch["text"])
     windows, anchors = _anchored_windows(words, min_words)
     known = batch["routes"].flatten()
     entries = pc.index_in(anchors, known.field("anchor"))
     windows = windows[entries.is_valid().to_numpy(zero_copy_only=False)]
     routes = known.field("route").take(entries.drop_null()).to_numpy()
-    return _passages(batch, words, words.position, windows, routes, min_words)
-
 
-def _single_windows(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    words = Words(batch["text"])
-    windows = np.flatnonzero(words.remaining >= min_words)
-    places = words.position + batch["start"].to_numpy()[words.row]
-    routes = words.grams(min_words).view(np.int64)[windows]
-    return _passages(batch, words, places, windows, routes, min_words, join=False)
-
-
-def _passages(
-    batch: pa.RecordBatch,
-    words: Words,
-    places: np.ndarray,
-    windows: np.ndarray,
-    routes: np.ndarray,
-    min_words: int,
-    join: bool = True,
-) -> pa.RecordBatch:
-    """Spell out the windows, and ``join`` those that follow each other on one route."""
-    numbers = np.arange(len(windows))
-    heads = run_starts(windows - numbers, words.row[windows], routes) if join else numbers
+    skipped, stretch = windows - np.arange(len(windows)), words.position[windows] // max_windows
+    heads = run_starts(skipped, words.row[windows], stretch, routes)
     firsts, n_words = windows[heads], np.diff(heads, append=len(windows)) + min_words - 1
     offsets = offsets_of(n_words)
     spelled = words.flat.take(np.arange(offsets[-1]) + (firsts - offsets[:-1]).repeat(n_words))
@@ -205,7 +193,7 @@ def _passages(
             "id": batch["id"].take(words.row[firsts]),
             "text_hash": batch["text_hash"].take(words.row[firsts]),
             "route": routes[heads],
-            "start": places[firsts].astype(np.int32),
+            "start": words.position[firsts].astype(np.int32),
             "n_words": n_words.astype(np.int32),
             "text": pc.binary_join(list_rows(spelled, offsets), " "),
         }
@@ -224,7 +212,7 @@ def _match_by_broadcast(reference: DataFrame, passages: DataFrame, min_words: in
         for batch in batches:
             yield from _stream(shared.value, batch, min_words).to_batches()
 
-    return passages.mapInArrow(stream, _SPANS)
+    return passages.mapInArrow(stream, from_arrow_schema(_SPANS))
 
 
 def _match_by_shard(
@@ -239,9 +227,9 @@ def _match_by_shard(
     one_copy = F.pmod(F.xxhash64("id", "start"), F.col("copies")).alias("copy")
     shards = reference.join(copies, "shard").select("shard", every_copy, "id", "text")
     streams = passages.join(copies, "shard")
-    streams = streams.select("shard", one_copy, "id", "text_hash", "start", "text")
+    streams = streams.select("shard", one_copy, "id", "text_hash", "start", "in_part", "text")
     paired = shards.groupBy("shard", "copy").cogroup(streams.groupBy("shard", "copy"))
-    return paired.applyInArrow(match, _SPANS)
+    return paired.applyInArrow(match, from_arrow_schema(_SPANS))
 
 
 def _words_of(rows: pa.Table | pa.RecordBatch) -> Iterator[list[bytes]]:
@@ -256,11 +244,14 @@ def _automaton(rows: pa.Table) -> Automaton:
 def _stream(
     automata: Mapping[int, Automaton], passages: pa.Table | pa.RecordBatch, min_words: int
 ) -> pa.Table:
-    columns = (passages[name].to_numpy().tolist() for name in ("shard", "id", "text_hash", "start"))
+    places = passages.select(["shard", "id", "text_hash", "start", "in_part"]).to_pydict().values()
     found = []
-    for shard, doc, text_hash, offset, words in zip(*columns, _words_of(passages)):
-        statistics = suffix_automaton.matching_statistics(automata[shard], words, doc)
+    for shard, doc, text_hash, offset, in_part, words in zip(*places, _words_of(passages)):
+        statistics = list(suffix_automaton.matching_statistics(automata[shard], words, doc))
         for start, end in suffix_automaton.maximal_spans(statistics, min_words):
-            found.append((doc, text_hash, offset + start, offset + end))
-    spans = np.array(found, [("id", "i8"), ("text_hash", "i8"), ("start", "i4"), ("end", "i4")])
-    return pa.table({name: spans[name].copy() for name in spans.dtype.names})
+            found.append((doc, text_hash, offset + start, offset + end, None))
+        for end in range(min_words, len(words) + 1) if in_part else ():
+            if statistics[end - 1] < min_words:
+                window = b" ".join(words[end - min_words : end])
+                found.append((doc, text_hash, offset + end - min_words, offset + end, window))
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_SPANS)))

@@ -53,7 +53,8 @@ def cut_offs(
         raise ValueError("the false discovery rate must be at least 0 and below 1")
     passing = {cut_off: F.count_if(F.col("p_value") >= cut_off) for cut_off in _CUT_OFFS}
     upper_half = passing[0.5]
-    random_at_most = 2 * (upper_half + 2 * F.sqrt(upper_half) + 1)
+    # An upper confidence bound, so that a thinly filled band does not lose its secrets to chance.
+    random_at_most = 2 * F.pow(F.sqrt(upper_half + 1) + 1, 2)
     allowed = (
         F.when(
             ((1 - false_discovery_rate) * count <= (1 - cut_off) * random_at_most)
