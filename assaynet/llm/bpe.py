@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import base64
 import heapq
-import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import flattened
-from assaynet.llm.chunks import BATCH_BYTES, SPLIT_PATTERN, encode_by_chunks
+from assaynet.llm.chunks import SPLIT_PATTERN, encode_by_chunks
 from assaynet.llm.expressions import text_of
 from assaynet.llm.frames import map_texts
 
 Ranks = dict[bytes, int]
 Ids = tuple[int, ...]
 
+_SLICE_BYTES = 6 << 20
 _LEAF_BYTES = 4
 _LEAF_IDS = 1024
 # Encodings of short byte strings are remembered, and forgotten when there are too many.
@@ -64,7 +64,7 @@ def encode(
             return encoder.encode_texts
         return lambda texts: encode_by_chunks(texts, encoder.encode_texts)
 
-    ids = map_texts(prepare, text_of(text_col), "array<int>", BATCH_BYTES)
+    ids = map_texts(prepare, text_of(text_col), "array<int>", _SLICE_BYTES)
     return docs.withColumn(ids_col, ids)
 
 
@@ -76,29 +76,33 @@ def decode(
     The result is null for a null list, and for one with a null or unknown id.
     """
     shared = frame.sparkSession.sparkContext.broadcast(ranks)
+    decoded = map_texts(lambda: TreeDecoder(shared.value).decode_lists, F.col(ids_col), "binary")
+    return frame.withColumn(bytes_col, decoded)
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = np.full(max(shared.value.values()) + 2, None, object)
-        spellings[list(shared.value.values())] = np.array(list(shared.value), object)
-        known = np.not_equal(spellings, None)
-        for lists in batches:
-            ids, offsets = flattened(lists)
-            ids = ids.fill_null(-1).to_numpy()
-            rows = (ids[a:b].clip(-1, len(known) - 1) for a, b in itertools.pairwise(offsets))
-            decoded = (
-                _concatenate(spellings, row) if filled and known[row].all() else None
-                for row, filled in zip(rows, lists.is_valid().to_pylist())
-            )
-            yield pa.array(decoded, pa.binary(), size=len(lists))
-
-    return frame.withColumn(bytes_col, F.arrow_udf(apply, "binary")(ids_col))
-
-
-def _concatenate(spellings: np.ndarray, ids: np.ndarray) -> bytes:
-    if len(ids) <= _LEAF_IDS:
-        return b"".join(spellings[ids].tolist())
-    middle = len(ids) // 2
-    return _concatenate(spellings, ids[:middle]) + _concatenate(spellings, ids[middle:])
+
+class TreeDecoder:
+    """The decoder of one task."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self._spellings = np.full(max(ranks.values()) + 2, None, object)
+        self._spellings[list(ranks.values())] = np.array(list(ranks), object)
+        self._known = np.not_equal(self._spellings, None)
+
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, or null."""
+        ids, offsets = flattened(lists)
+        ids = ids.fill_null(-1).to_numpy().clip(-1, len(self._known) - 1)
+        decoded = (
+            self._concatenate(row) if filled and self._known[row].all() else None
+            for row, filled in zip(np.split(ids, offsets[1:-1]), lists.is_valid().to_pylist())
+        )
+        return pa.array(decoded, pa.binary(), size=len(lists))
+
+    def _concatenate(self, ids: np.ndarray) -> bytes:
+        if len(ids) <= _LEAF_IDS:
+            return b"".join(self._spellings[ids].tolist())
+        middle = len(ids) // 2
+        return self._concatenate(ids[:middle]) + self._concatenate(ids[middle:])
 
 
 class TreeEncoder:

@@ -18,8 +18,6 @@ from assaynet.llm.arrays import binary_rows, bytes_of, flattened, list_rows
 
 # The pre-tokenisation pattern of GPT-2 and its descendants.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# The more text is looked at together, the smaller the share of distinct chunks.
-BATCH_BYTES = 16 << 20
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))

@@ -38,8 +38,13 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of whole rows, each holding less than ``max_bytes`` besides its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+    """Ranges of whole rows, each holding less than ``max_bytes`` besides its first text.
+
+    A text is a string, or a list of 32-bit token ids.
+    """
+    is_ids = pa.types.is_list(texts.type)
+    sizes = pc.multiply(texts.value_lengths(), 4) if is_ids else pc.binary_length(texts)
+    ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     firsts = np.flatnonzero(np.diff(ends // max_bytes, prepend=-1)).tolist()
     return itertools.starmap(slice, itertools.pairwise([*firsts, len(texts)]))
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
-import itertools
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ from assaynet.llm import (
     token_store,
     toxicity,
 )
-from assaynet.llm.arrays import flattened
+from assaynet.llm.arrays import binary_rows, flattened, record
 from assaynet.llm.chunks import vocabulary_path
+from assaynet.llm.frames import map_texts
 from assaynet.llm.tables import read_table
 from assaynet.runtime import fanned_out, work_folder
 
@@ -55,21 +57,25 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of each document's token ids, and of the bytes that those ids decode to."""
+    """Digests of each document's token ids, and of the bytes that those ids decode to.
 
-    def digests(lists: pa.Array) -> pa.Array:
+    One function takes all that it needs from the ids, so Spark runs it in the encoder's own worker.
+    """
+    ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
+    shared = spark.sparkContext.broadcast(ranks)
+
+    def digests(decoder: bpe.TreeDecoder, lists: pa.Array) -> pa.Array:
         ids, offsets = flattened(lists)
-        packed = ids.to_numpy().astype("<i4", copy=False)
-        hashes = (hashlib.sha256(packed[a:b]) for a, b in itertools.pairwise(offsets))
-        return pa.array([digest.hexdigest() for digest in hashes], pa.string())
+        return record(
+            n_tokens=np.diff(offsets),
+            ids_sha256=_sha256(binary_rows(ids.to_numpy().astype("<u4"), offsets)),
+            decoded_sha256=_sha256(decoder.decode_lists(lists)),
+        )
 
-    ranks = bpe.read_ranks(vocabulary_path(RANKS_FILE))
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), ranks), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digests, "string")("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    fields = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    both = map_texts(lambda: partial(digests, bpe.TreeDecoder(shared.value)), F.col("ids"), fields)
+    encoded = bpe.encode(_documents(spark, data_dir), ranks)
+    return encoded.select("doc_id", both.alias("digests")).select("doc_id", "digests.*")
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +146,10 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.with_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()])
+
+
 def _held_out() -> Column:
     """A fixed quarter of the documents, whose labels no model may see."""
     return (F.crc32(F.col("doc_id").cast("string")) % 4 == 2).alias("held_out")

@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 
 from assaynet.llm import perfect_hash
 from assaynet.llm.arrays import binary_rows, flattened, offsets_of
-from assaynet.llm.chunks import BATCH_BYTES
 from assaynet.llm.expressions import text_of
 from assaynet.llm.frames import scratch, slices
 from assaynet.llm.tokenizer_files import BatchTokenizer
@@ -44,6 +43,8 @@ BUCKET_KEYS = 100_000
 _ENTRY = np.dtype([("fingerprint", "<i8"), ("shard", "<u4"), ("offset", "<u4"), ("length", "<u4")])
 _BUCKET_PREFIX = "bucket:"
 _READ_TOKENS = 2 << 20
+# The more text is encoded together, the smaller the share of distinct chunks.
+_SLICE_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -169,7 +170,7 @@ def write_tokens(
         tokenizer, writer = None, _ShardWriter(path, TaskContext.get().partitionId())
         for batch in batches:
             tokenizer = tokenizer or BatchTokenizer(shared.value)
-            for rows in slices(batch["text"], min(BATCH_BYTES, shard_tokens)):
+            for rows in slices(batch["text"], min(_SLICE_BYTES, shard_tokens)):
                 ids, offsets = flattened(tokenizer.encode(batch["text"][rows]))
                 ended = np.insert(ids.to_numpy().astype(dtype), offsets[1:], end_id)
                 yield writer.append(batch["key"][rows], ended, np.diff(offsets) + 1)

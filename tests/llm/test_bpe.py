@@ -69,7 +69,10 @@ def test_an_empty_table_and_an_incomplete_vocabulary(spark):
 
 
 def test_the_query_matches_the_library(spark, lab_tables):
-    result = rows_by(queries.bpe_round_trip(spark, lab_tables))
+    round_trip = queries.bpe_round_trip(spark, lab_tables)
+    plan = round_trip._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("apply(apply(") == 1
+    result = rows_by(round_trip)
     for doc_id, text in stored_column(lab_tables, "documents").items():
         ids = np.array(LIBRARY.encode_ordinary(text), "<u4")
         assert result.pop(doc_id) == {
