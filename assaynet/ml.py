@@ -112,8 +112,9 @@ class NetworkClassifier(
     epochs = _param("epochs", "hard budget of epochs", _INT)
     learningRate = _param("learningRate", "rate per row", _FLOAT)
     classWeight = _param("classWeight", "weight of class 1", _FLOAT)
-    batchSize = _param("batchSize", "rows per update; automatic if None", _INT)
-    mergeEvery = _param("mergeEvery", "epochs between two mergers of the shards", _INT)
+    batchSize = _param("batchSize", "rows per update", _INT)
+    shardRows = _param("shardRows", "rows that one task learns from in sequence", _INT)
+    mergeRounds = _param("mergeRounds", "times per epoch that the shards are averaged", _INT)
     patience = _param("patience", "epochs allowed without a significant gain", _INT)
     minImprovement = _param("minImprovement", "a gain above this is significant", _FLOAT)
     minEpochs = _param("minEpochs", "first epoch at which a good loss stops the run", _INT)
@@ -139,7 +140,7 @@ class NetworkClassifier(
         label = F.col(self.getLabelCol()).alias("label")
         examples = usable(dataset.select(label, features, part.alias("part")), classes)
         run = Run.fresh(self._fill(TrainingSettings, stopping=limits), _width(examples), classes)
-        with sharded(examples, run.network.inputs, part=F.col("part")) as shards:
+        with sharded(examples, run.network.inputs, (), F.col("part"), run.settings) as shards:
             [run] = training.train(shards, [run])
         history = training.history_table(dataset.sparkSession, [run])
         return self._copyValues(NetworkClassificationModel(run.model, history))

@@ -31,7 +31,17 @@ class Classifier:
             self.network.require_inputs(len(self.feature_names))
 
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """Class probabilities for a matrix of rows."""
+        """Class probabilities for a matrix of rows.
+
+        Rows whose sums overflow are computed again in extended precision, with its wider range.
+        """
+        result = self._forward(rows)
+        overflowed = np.isnan(result[:, 0])
+        if overflowed.any():
+            result[overflowed] = self._forward(rows[overflowed].astype(np.longdouble))
+        return result
+
+    def _forward(self, rows: np.ndarray) -> np.ndarray:
         return self.network.probabilities(self.scaler.apply(rows) if self.scaler else rows)
 
     def digest(self) -> str:

@@ -41,7 +41,14 @@ def descend(
     Gradients are summed within a batch, so every row pulls with the full learning rate. Returns
     the new network and the weighted loss sum, each row's loss taken before its update.
     """
-    values, size = network.values.copy(), min(settings.rows_per_update, len(labels) or 1)
+    return descend_and_predict(network, features, labels, settings)[:2]
+
+
+def descend_and_predict(
+    network: Network, features: np.ndarray, labels: np.ndarray, settings: TrainingSettings
+) -> tuple[Network, float, np.ndarray]:
+    """:func:`descend`, and also each row's probabilities before its update."""
+    values, size = network.values.copy(), min(settings.batch_size, len(labels) or 1)
     learner = network.with_values(values)
     weights = row_weights(labels, settings.class_weight)
     inputs, targets = _in_batches(features, size), _in_batches(_targets(network, labels), size)
@@ -51,8 +58,8 @@ def descend(
     for number, batch in enumerate(zip(inputs, targets, pulls)):
         seen[number] = sweep.run(*batch)
         values -= sweep.gradient
-    probabilities = seen.swapaxes(1, 2).reshape(-1, network.classes)
-    return learner, float((weights * clipped_losses(probabilities, labels)).sum())
+    probabilities = seen.swapaxes(1, 2).reshape(-1, network.classes)[: len(labels)]
+    return learner, float((weights * clipped_losses(probabilities, labels)).sum()), probabilities
 
 
 class _Backpropagation:

@@ -15,7 +15,7 @@ from assaynet.model.settings import TrainingSettings, Verdict
 
 # Rows carry a part number: one of these two, or their fold during cross-validation.
 TRAIN_PART = 0
-VALID_PART = 1
+VALID_PART = -1
 
 
 class Epoch(NamedTuple):

@@ -10,10 +10,6 @@ import numpy as np
 
 from assaynet import defaults
 
-# The automatic batch size: at most this many rows, whose rates add up to at most this step.
-MAX_BATCH_ROWS = 64
-MAX_BATCH_STEP = 0.1
-
 
 class Verdict(NamedTuple):
     """Where and why a history stops, and which epoch it restores. None where there is none."""
@@ -115,10 +111,14 @@ class TrainingSettings:
     """How to train one network.
 
     ``epochs`` is the hard budget, and ``stopping=None`` always spends it. ``learning_rate``
-    applies to each row. ``batch_size`` rows share one update: 1 is classic row-by-row descent,
-    and None picks a batch small enough to follow the same path at a fraction of the cost. Shards
-    restart from their average every ``merge_every`` epochs, and each such stretch reads the data
-    once, so raising it saves passes when the number of epochs is known in advance.
+    applies to each row, and ``batch_size`` rows share one update, so lower the one if you raise
+    the other much.
+
+    The training rows are dealt into shards of about ``shard_rows``, which bounds a task's memory.
+    An epoch goes through them in up to ``merge_rounds`` rounds. The shards of a round learn side by
+    side, and the next round starts from their average. An epoch thus moves the network as far as
+    all its rows would, up to ``shard_rows * merge_rounds`` of them, and further rows make that path
+    less noisy. More rounds reach further, and cost one Spark job each.
     """
 
     hidden_layers: tuple[int, ...] = defaults.HIDDEN_LAYERS
@@ -127,21 +127,17 @@ class TrainingSettings:
     class_weight: float = defaults.CLASS_WEIGHT
     seed: int = defaults.SEED
     stopping: StoppingLimits | None = StoppingLimits()
-    batch_size: int | None = None
-    merge_every: int = 1
+    batch_size: int = 32
+    shard_rows: int = 50_000
+    merge_rounds: int = 8
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "hidden_layers", tuple(self.hidden_layers))
-        for name in ("epochs", "learning_rate", "class_weight", "batch_size", "merge_every"):
-            value = getattr(self, name)
-            if value is not None and not value > 0:
+        rates = ("learning_rate", "class_weight")
+        for name in (*rates, "epochs", "batch_size", "shard_rows", "merge_rounds"):
+            if not (value := getattr(self, name)) > 0:
                 raise ValueError(f"{name} must be positive, not {value}")
 
-    @property
-    def rows_per_update(self) -> int:
-        automatic = min(MAX_BATCH_ROWS, int(MAX_BATCH_STEP / self.learning_rate))
-        return self.batch_size or max(automatic, 1)
-
 
 DEFAULT_LIMITS = StoppingLimits()
 DEFAULT_SETTINGS = TrainingSettings()

@@ -2,15 +2,16 @@
 
 Sites train in parallel, but within a site every update depends on the one before. So that no task
 has to hold or outlast a large site, its rows are cut into consecutive segments of bounded size.
-Each Spark job advances all sites by one segment and stores their parameters for the next, and a
-lost executor repeats at most one segment. The largest site still sets the running time; where the
-exact order does not matter, :mod:`assaynet.operators.training` spreads a site over the cluster.
+Sites of one segment finish in a single job. Each further job advances the others by one segment and
+stores their parameters for the next, so a lost executor repeats at most one segment. The largest
+site still sets the running time; where the exact order does not matter,
+:mod:`assaynet.operators.training` spreads a site over the cluster.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from assaynet.operators.batches import as_matrix
 from assaynet.operators.examples import usable
 from assaynet.operators.running import GroupOrder, running_sum
 from assaynet.operators.splitting import TRAIN, VALID
-from assaynet.runtime import shuffle_partitions, work_folder
+from assaynet.runtime import broadcast_if_small, shuffle_partitions, work_folder
 from assaynet.sources.storage import write_table
 
 SEGMENT_ROWS = 100_000
@@ -101,9 +102,27 @@ def _store_in_segments(rows: DataFrame, segment_rows: int, path: str) -> DataFra
 def _train(
     rows: DataFrame, segments: int, network: Network, settings: TrainingSettings, folder: str
 ) -> DataFrame:
-    """Each site's state after all passes. Sites that fit one segment finish in a single job."""
-    spark = rows.sparkSession
-    passes_per_job = settings.epochs if segments == 1 else 1
+    """Each site's state after all passes."""
+    state = rows.sparkSession.createDataFrame(_STATE.empty_table())
+    if segments == 1:
+        return write_table(_advance(rows, state, network, settings), f"{folder}/state")
+    large = broadcast_if_small(rows.where("segment = 1").select("site_id").distinct())
+    small = rows.where("segment = 0").join(large, "site_id", "left_anti")
+    finished = write_table(_advance(small, state, network, settings), f"{folder}/state")
+    one_pass = replace(settings, epochs=1)
+    for job in range(segments * settings.epochs):
+        segment = rows.where(F.col("segment") == job % segments)
+        if job % segments == 0:
+            segment = segment.join(large, "site_id", "left_semi")
+        advanced = _advance(segment, state, network, one_pass)
+        state = write_table(advanced, f"{folder}/state-{job % 2}")
+    return finished.union(state)
+
+
+def _advance(
+    rows: DataFrame, states: DataFrame, network: Network, settings: TrainingSettings
+) -> DataFrame:
+    """Each site's state after ``settings.epochs`` passes over one segment of its rows."""
 
     def advance(segment: pa.Table, state: pa.Table) -> pa.Table:
         if not segment.num_rows:
@@ -111,19 +130,14 @@ def _train(
         segment = segment.sort_by("row_id")
         features, labels = as_matrix(segment["features"], network.inputs), segment["label"]
         tuned = _stored_network(state, network) if state.num_rows else network
-        for _ in range(passes_per_job):
+        for _ in range(settings.epochs):
             tuned, loss = learning.descend(tuned, features, labels.to_numpy(), settings)
         count = segment.num_rows
         if segment["segment"][0].as_py() > 0:
             count, loss = count + state["n_train"][0].as_py(), loss + state["loss_sum"][0].as_py()
         return pa.table([segment["site_id"][:1], [count], [loss], [tuned.values]], schema=_STATE)
 
-    state = spark.createDataFrame(_STATE.empty_table())
-    for job in range(segments * settings.epochs // passes_per_job):
-        segment = rows.where(F.col("segment") == job % segments)
-        advanced = _per_group(segment, state, ["site_id"]).applyInArrow(advance, state.schema)
-        state = write_table(advanced, f"{folder}/state-{job % 2}")
-    return state
+    return _per_group(rows, states, ["site_id"]).applyInArrow(advance, states.schema)
 
 
 def _validate(rows: DataFrame, state: DataFrame, network: Network) -> DataFrame:

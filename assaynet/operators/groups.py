@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaynet.functions.scalars import ColumnOrName
-from assaynet.runtime import shuffle_partitions
+from assaynet.runtime import BROADCAST_ROWS, shuffle_partitions
 
 # No task numbers more copies of one row than this.
 COPIES_PER_TASK = 100_000
@@ -47,18 +47,27 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], recency: Sequence[str]
     return top_per_group(frame, keys, order, 1, place="_place").drop("_place")
 
 
-def with_row_key(frame: DataFrame) -> DataFrame:
+def with_row_key(frame: DataFrame, max_alike: int = 1) -> DataFrame:
     """Add ``row_key``, a 64-bit identity that no file layout or row order can change.
 
-    It hashes a row's content and its number among identical rows, so copies get different keys.
-    Spark's hash skips nulls, so their places are hashed as well.
+    It hashes a row's content. Spark's hash skips nulls, so their places are hashed as well. Where
+    more than ``max_alike`` rows are identical, each also hashes its number among them. Those are
+    found by counting the hashes, and only they are shuffled, unless they are too many to broadcast.
     """
     gaps = [
         F.transform(name, F.isnull) if kind.startswith("array") else F.isnull(name)
         for name, kind in frame.dtypes
     ]
-    row_key = F.xxhash64(*frame.columns, *gaps, "copy").alias("row_key")
-    return number_copies(frame).select(*frame.columns, row_key)
+    keyed = frame.withColumn("row_key", F.xxhash64(*frame.columns, *gaps))
+    repeated = keyed.groupBy("row_key").count().where(F.col("count") > max_alike).select("row_key")
+    known = repeated.limit(BROADCAST_ROWS + 1).toArrow()
+    if not known.num_rows:
+        return keyed
+    if known.num_rows <= BROADCAST_ROWS:
+        repeated = F.broadcast(frame.sparkSession.createDataFrame(known))
+    copies = number_copies(keyed.join(repeated, "row_key", "left_semi"))
+    renamed = copies.withColumn("row_key", F.xxhash64("row_key", "copy")).drop("copy")
+    return keyed.join(repeated, "row_key", "left_anti").unionByName(renamed).select(*keyed.columns)
 
 
 def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
@@ -78,12 +87,15 @@ def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
     return rare.unionByName(frequent).select(*frame.columns, F.explode(numbers).alias("copy"))
 
 
-def look_up(facts: DataFrame, table: DataFrame, key: str, fact_id: str) -> DataFrame:
+def look_up(
+    facts: DataFrame, table: DataFrame, key: str, fact_id: str, source: DataFrame | None = None
+) -> DataFrame:
     """Left-join a table that has one row per ``key`` but is too large to broadcast.
 
     Facts are salted by ``fact_id``, and a table row is copied only to the salts that its key really
-    uses. A dominant key is thus spread over many tasks, while a rare one costs a single copy.
+    uses. A dominant key is thus spread over many tasks, while a rare one costs a single copy. If
+    the facts are costly to compute, give their ``source``, from which the salts are then read.
     """
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(fact_id), F.lit(_LOOKUP_SALTS)))
-    copies = salted.select(key, "_salt").distinct().join(table, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    salt = F.pmod(F.xxhash64(fact_id), F.lit(_LOOKUP_SALTS)).alias("_salt")
+    copies = (facts if source is None else source).select(key, salt).distinct().join(table, key)
+    return facts.select("*", salt).join(copies, [key, "_salt"], "left").drop("_salt")

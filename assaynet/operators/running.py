@@ -106,9 +106,9 @@ class GroupOrder:
     def by_span(
         cls, frame: DataFrame, keys: Sequence[str], order: str, block_rows: int = BLOCK_ROWS
     ) -> GroupOrder:
-        """For an integer order, whose span bounds a group's size: cut every ``block_rows``."""
-        low, high = frame.agg(F.min(order), F.max(order)).first()
-        if low is None or high - low < block_rows:
+        """For an integer order: count the groups, and if one is large, cut every ``block_rows``."""
+        (largest,) = frame.groupBy(*keys).count().agg(F.max("count")).first()
+        if not largest or largest <= block_rows:
             return cls(keys, order)
         block = F.floor(F.col(order) / block_rows)
         return cls(keys, order, lambda rows: rows.withColumn(_BLOCK, block))

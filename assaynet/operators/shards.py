@@ -1,15 +1,16 @@
 """A labelled table packed once into dense shards, for jobs that pass over it many times.
 
 A hash of the row key deals the rows into shards, so each shard is a random sample of bounded size
-whose content depends on the data alone and not on the cluster or the files. A shard is one cached
-DataFrame row that holds its matrices as bytes. A pass therefore needs no shuffle of the rows and no
-conversion per value, and a lost executor rebuilds its shards from their lineage.
+whose content depends on the data alone and not on the cluster or the files. Validation rows have
+shards of their own, and so no influence on the others. A shard is one cached DataFrame row that
+holds its matrices as bytes. A pass therefore needs no shuffle of the rows and no conversion per
+value, and a lost executor rebuilds its shards from their lineage.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,28 +22,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from assaynet.model.run import TRAIN_PART, VALID_PART
+from assaynet.model.settings import DEFAULT_SETTINGS, TrainingSettings
 from assaynet.operators.batches import as_matrix
 from assaynet.operators.groups import with_row_key
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.runtime import cached
 
-# A shard holds about this many readings at most, which is 16 MB. Its rows are limited as well,
-# because each of them needs memory for every hidden unit, however few readings it has.
-SHARD_READINGS = 2_000_000
-SHARD_ROWS = 100_000
-
-# Averaged shards advance only as far as one shard does. A table that needs no more shards for its
-# size is therefore cut into just a few, of at least this many rows.
-_FEW_SHARDS = 8
-_MIN_SHARD_ROWS = 1_000
-
+# Settings that would put more readings than this, 400 MB, into one shard are refused.
+_MAX_SHARD_READINGS = 50_000_000
 _MAX_SHARDS_PER_TASK = 16
 
 # No task, and no collect, receives more numbers or more partial results than this.
 _MAX_GATHERED_NUMBERS = 8_000_000
 _MAX_FAN_IN = 1024
 
-_PACKED = "number int, features binary, labels binary, parts binary"
+_PACKED = "number int, round int, features binary, labels binary, parts binary"
 _PARTIAL = pa.schema({"slot": pa.int32(), "origin": pa.int32(), "numbers": pa.binary()})
 
 
@@ -55,18 +49,44 @@ class Shard(NamedTuple):
     parts: np.ndarray
 
 
+class Layout(NamedTuple):
+    """The numbers of shards to learn from and to validate on, and of the rounds of an epoch.
+
+    Shard n belongs to round ``n % rounds``, and validation shards are numbered last.
+    """
+
+    learning: int
+    validation: int
+    rounds: int
+
+    @classmethod
+    def of(cls, rows: Mapping[int, int], settings: TrainingSettings) -> Layout:
+        """The layout for parts of these sizes. The rule is the same for tables of any size."""
+        n_valid = rows.get(VALID_PART, 0)
+        learning = max(1, math.ceil((sum(rows.values()) - n_valid) / settings.shard_rows))
+        validation = math.ceil(n_valid / settings.shard_rows)
+        return cls(learning, validation, min(learning, settings.merge_rounds))
+
+    @property
+    def total(self) -> int:
+        return self.learning + self.validation
+
+
 @dataclass(frozen=True)
 class Shards:
     """The cached shards, the number of ``rows`` in each part, and a ``digest`` of the content."""
 
     packed: DataFrame
-    count: int
+    layout: Layout
     width: int
     rows: dict[int, int]
     digest: str
 
-    def total(self, work: Callable[[Shard], Sequence[np.ndarray]], size: int) -> list[np.ndarray]:
-        """Run ``work`` on every shard and add up its vectors, which hold ``size`` numbers in all.
+    def total(
+        self, work: Callable[[Shard], Sequence[np.ndarray]], size: int, round_: int | None = None
+    ) -> list[np.ndarray]:
+        """Run ``work`` on every shard, or on those of one round, and add up its vectors, which hold
+        ``size`` numbers in all.
 
         Partial results are added in shard order, along a tree whose shape is fixed by the number of
         shards. The totals are thus the same to the last bit on any cluster.
@@ -86,7 +106,8 @@ class Shards:
 
         schema = from_arrow_schema(_PARTIAL)
         fan_in = max(2, min(_MAX_FAN_IN, _MAX_GATHERED_NUMBERS // max(size, 1)))
-        partials, pending = self.packed.mapInArrow(run, schema), self.count
+        packed = self.packed if round_ is None else self.packed.where(F.col("round") == round_)
+        partials, pending = packed.mapInArrow(run, schema), self.layout.total
         while pending > fan_in:
             partials = partials.groupBy(F.expr(f"origin div {fan_in}")).applyInArrow(add, schema)
             pending = math.ceil(pending / fan_in)
@@ -98,41 +119,36 @@ def split_part() -> Column:
     return F.when(F.col("split") == TRAIN, TRAIN_PART).when(F.col("split") == VALID, VALID_PART)
 
 
-def shard_count(rows: int, width: int) -> int:
-    """How many shards a table of this shape gets. Large counts divide evenly among tasks."""
-    capacity = max(1, min(SHARD_ROWS, SHARD_READINGS // width))
-    if rows <= capacity:
-        return max(1, min(_FEW_SHARDS, rows // _MIN_SHARD_ROWS))
-    return _FEW_SHARDS * math.ceil(rows / (_FEW_SHARDS * capacity))
-
-
 @contextmanager
 def sharded(
     examples: DataFrame,
     width: int,
     key: Sequence[str] = (),
     part: Column | None = None,
-    min_shards: int = 1,
+    settings: TrainingSettings = DEFAULT_SETTINGS,
 ) -> Iterator[Shards]:
     """Pack usable examples into shards for the length of a block.
 
-    ``key`` names columns that identify a row; without one, identical rows are numbered so that
-    they too spread over the shards. ``part`` defaults to :func:`split_part`, and rows without a
-    part stay out.
+    ``key`` names columns that identify a row. Without one, rows are dealt by their content, and
+    the copies of a frequent row are numbered so that they too spread over the shards. ``part``
+    defaults to :func:`split_part`, and rows without a part stay out.
     """
     part = split_part() if part is None else part
     rows = examples.select(*key, "label", "features", part.cast("int").alias("part"))
     rows = rows.where(F.isnotnull("part"))
     sizes, digest = _census(rows)
-    count = max(min_shards, shard_count(sum(sizes.values()), width))
+    if min(sum(sizes.values()), settings.shard_rows) * width > _MAX_SHARD_READINGS:
+        raise ValueError(f"{settings.shard_rows} rows of {width} features are too many for a shard")
+    layout = Layout.of(sizes, settings)
     if not key:
-        rows, key = with_row_key(rows), ["row_key"]
+        rows, key = with_row_key(rows, max_alike=settings.shard_rows // 100 + 1), ["row_key"]
 
-    def pack(number: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by("draw")
+    def pack(group: pa.Table) -> pa.Table:
+        group, number = group.sort_by("draw"), group["shard"][0].as_py()
         return pa.table(
             {
-                "number": pa.array(number, pa.int32()),
+                "number": pa.array([number], pa.int32()),
+                "round": pa.array([number % layout.rounds], pa.int32()),
                 "features": [as_matrix(group["features"], width).tobytes()],
                 "labels": [group["label"].to_numpy().tobytes()],
                 "parts": [group["part"].to_numpy().tobytes()],
@@ -140,18 +156,23 @@ def sharded(
         )
 
     draw = F.xxhash64(F.lit("shard"), *key)
+    shard = F.when(F.col("part") != VALID_PART, F.pmod(draw, F.lit(layout.learning))).otherwise(
+        layout.learning + F.pmod(draw, F.lit(layout.validation or 1))
+    )
+    # A task holds consecutive shards, so that it has work in every round.
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(count, max(cores, math.ceil(count / _MAX_SHARDS_PER_TASK)))
+    side_by_side = min(cores, math.ceil(layout.total / layout.rounds))
+    tasks = max(side_by_side, math.ceil(layout.total / _MAX_SHARDS_PER_TASK))
     dealt = rows.select(
-        F.pmod(draw, F.lit(count)).cast("int").alias("shard"),
+        shard.alias("shard"),
         draw.alias("draw"),
         F.col("features").cast("array<double>"),
         F.col("label").cast("int"),
         "part",
-    )
-    packed = dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack, _PACKED)
-    with cached(packed):
-        yield Shards(packed, count, width, sizes, f"{count}:{digest}")
+    ).withColumn("task", F.expr(f"int(shard * {tasks} div {layout.total})"))
+    grouped = dealt.repartitionById(tasks, "task").groupBy("task", "shard")
+    with cached(grouped.applyInArrow(pack, _PACKED)) as packed:
+        yield Shards(packed, layout, width, sizes, digest)
 
 
 def _census(rows: DataFrame) -> tuple[dict[int, int], str]:

@@ -110,10 +110,15 @@ def epoch_orders(
 ) -> DataFrame:
     """Each key's ``place``, from 0 and without gaps, in a fresh shuffle for every ``epoch``."""
     turns = frame.select(F.explode(F.lit(list(range(epochs)))).alias("epoch"), *key)
-    turns = turns.withColumn("_draw", draw(["epoch", *key], seed))
-    order = GroupOrder.by_hash(turns, ["epoch"], "_draw")
-    counted = order.accumulate(turns, turn=running_sum(F.lit(1)))
-    return counted.select("epoch", *key, (F.col("turn") - 1).alias("place"))
+    return with_places(turns, key, seed)
+
+
+def with_places(turns: DataFrame, key: Sequence[str], seed: int = defaults.SEED) -> DataFrame:
+    """Add each row's ``place`` in the shuffle of its ``epoch``."""
+    drawn = turns.withColumn("_draw", draw(["epoch", *key], seed))
+    order = GroupOrder.by_hash(drawn, ["epoch"], "_draw")
+    counted = order.accumulate(drawn, turn=running_sum(F.lit(1)))
+    return counted.select(*turns.columns, (F.col("turn") - 1).alias("place"))
 
 
 def _share_of(count: int, share: float) -> int:

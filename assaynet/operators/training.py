@@ -1,8 +1,9 @@
 """Distributed, class-weighted stochastic gradient descent with early stopping.
 
 Each update depends on the one before, so one sequence of updates cannot be spread over a cluster.
-Instead every shard learns from its own rows, reshuffled each epoch, and the shards' changes are
-averaged by row count (iterative parameter mixing: McDonald, Hall and Mann, 2010).
+Instead an epoch has several rounds. In each, some of the shards learn side by side from their own
+rows, reshuffled each epoch, and the next round starts from their changes averaged by row count
+(iterative parameter mixing: McDonald, Hall and Mann, 2010). Every row is learned once per epoch.
 
 One pass over the shards does two things at once: it validates the networks that the previous pass
 produced, and it learns the next ones. Any number of runs share that pass.
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from assaynet.model import Epoch, Network, Run, learning
-from assaynet.operators.shards import Shard, Shards
+from assaynet.operators.shards import Layout, Shard, Shards
 from assaynet.sources.run_journal import RunJournal
 
 _log = logging.getLogger(__name__)
@@ -43,70 +45,74 @@ class _Learned(NamedTuple):
     train_loss: float
 
 
+class _Sums(NamedTuple):
+    """What a pass adds up: three measures of the pending epoch, and the loss while learning."""
+
+    train_correct: float = 0.0
+    valid_correct: float = 0.0
+    valid_loss: float = 0.0
+    learning_loss: float = 0.0
+
+
 @dataclass(frozen=True)
 class _Stint:
-    """One run's share of a pass: validate the ``pending`` epochs and learn the next ``epochs``."""
+    """One run's share of a pass: validate the ``pending`` epoch and learn the next ``epoch``.
+
+    Either may be None. ``network`` and ``sums`` are as they stand after the rounds so far.
+    """
 
     run: Run
-    pending: Sequence[_Learned]
-    epochs: range
+    pending: _Learned | None
+    epoch: int | None
+    network: Network
+    sums: _Sums = _Sums()
 
     @classmethod
-    def next_for(cls, run: Run, pending: Sequence[_Learned] = ()) -> _Stint:
-        first, settings = len(run.history) + len(pending), run.settings
-        return cls(run, pending, range(first, min(first + settings.merge_every, settings.epochs)))
-
-    @property
-    def start(self) -> Network:
-        return self.pending[-1].network if self.pending else self.run.network
+    def next_for(cls, run: Run, pending: _Learned | None = None) -> _Stint:
+        epoch = len(run.history) + bool(pending)
+        network = (pending or run).network
+        return cls(run, pending, epoch if epoch < run.settings.epochs else None, network)
 
-    def work(self, shard: Shard) -> list[np.ndarray]:
-        """On an executor: the shard's sums for the pending epochs, and its weighted changes."""
+    def work(self, shard: Shard) -> np.ndarray:
+        """On an executor: the shard's sums, the rows it learned from, and its weighted change."""
         scaler, settings = self.run.scaler, self.run.settings
         rows = scaler.apply(shard.features) if scaler else shard.features
         held_out = shard.parts == self.run.holdout
-
-        sums = []
-        for network, _ in self.pending:
-            probabilities = network.probabilities(rows)
+        sums, network, own = _Sums(), self.network, np.flatnonzero(~held_out)
+        if self.pending:
+            probabilities = self.pending.network.probabilities(rows)
             correct = probabilities.argmax(axis=1) == shard.labels
             losses = learning.clipped_losses(probabilities[held_out], shard.labels[held_out])
-            sums.append([correct[~held_out].sum(), correct[held_out].sum(), losses.sum()])
-
-        changes, network, own = [], self.start, np.flatnonzero(~held_out)
-        for epoch in self.epochs:
-            order = np.random.default_rng([settings.seed, epoch, shard.number]).permutation(own)
+            sums = _Sums(correct[own].sum(), correct[held_out].sum(), losses.sum())
+        if self.epoch is not None:
+            draws = np.random.default_rng([settings.seed, self.epoch, shard.number])
+            order = draws.permutation(own)
             network, loss = learning.descend(network, rows[order], shard.labels[order], settings)
-            changes.append(np.r_[loss, len(own) * (network.values - self.start.values)])
-        return [np.ravel(sums), np.ravel(changes)]
-
-    def settle(
-        self, shards: Shards, sums: np.ndarray, changes: np.ndarray
-    ) -> tuple[list[Run], list[_Learned]]:
-        """From the totals: the run after each pending epoch up to a stop, and the new epochs."""
-        n_train, n_valid = _split_sizes(shards, self.run)
-        run, validated = self.run, []
-        for learned, measured in zip(self.pending, sums.reshape(-1, 3).tolist()):
-            train_correct, valid_correct, valid_loss = measured
+            sums = sums._replace(learning_loss=loss)
+        return np.r_[sums, len(own), len(own) * (network.values - self.network.values)]
+
+    def merged(self, totals: np.ndarray) -> _Stint:
+        """The stint after a round whose work added up to ``totals``."""
+        sums, (n_rows,), change = np.split(totals, [len(self.sums), len(self.sums) + 1])
+        network = self.network.with_values(self.network.values + change / max(n_rows, 1))
+        return replace(self, network=network, sums=_Sums(*(sums + self.sums).tolist()))
+
+    def settled(self, shards: Shards) -> tuple[Run, _Learned]:
+        """After the last round: the run with its pending epoch recorded, and the new epoch."""
+        run, (n_train, n_valid) = self.run, _split_sizes(shards, self.run)
+        if self.pending:
             epoch = Epoch(
                 epoch=len(run.history),
                 attempt=run.attempt,
                 n_train=n_train,
                 n_valid=n_valid,
-                train_loss=learned.train_loss,
-                val_loss=valid_loss / n_valid if n_valid else None,
-                train_acc=train_correct / n_train,
-                val_acc=valid_correct / n_valid if n_valid else None,
+                train_loss=self.pending.train_loss,
+                val_loss=self.sums.valid_loss / n_valid if n_valid else None,
+                train_acc=self.sums.train_correct / n_train,
+                val_acc=self.sums.valid_correct / n_valid if n_valid else None,
             )
-            run = run.advanced(learned.network, epoch)
-            validated.append(run)
-            if run.finished:
-                return validated, []
-        start = self.start
-        means = changes.reshape(-1, 1 + len(start.values)) / n_train
-        return validated, [
-            _Learned(start.with_values(start.values + mean[1:]), float(mean[0])) for mean in means
-        ]
+            run = run.advanced(self.pending.network, epoch)
+        return run, _Learned(self.network, self.sums.learning_loss / n_train)
 
 
 def train(shards: Shards, runs: Sequence[Run], journal_path: str | None = None) -> list[Run]:
@@ -126,24 +132,23 @@ def train(shards: Shards, runs: Sequence[Run], journal_path: str | None = None)
 
     stints = {index: _Stint.next_for(run) for index, run in enumerate(runs) if not run.finished}
     while stints:
-        results = _run_pass(shards, list(stints.values()))
-        for index, (validated, learned) in zip(list(stints), results):
-            for run in validated:
+        for index, (run, learned) in zip(list(stints), _run_pass(shards, list(stints.values()))):
+            if run is not runs[index]:
                 runs[index] = run
                 _log.info("run %d: %s", index, run.history[-1])
                 if journals:
                     journals[index].record(run)
-            if runs[index].finished:
+            if run.finished:
                 del stints[index]
             else:
-                stints[index] = _Stint.next_for(runs[index], learned)
+                stints[index] = _Stint.next_for(run, learned)
     return runs
 
 
 def learn_once(shards: Shards, run: Run, epoch: int) -> Network:
     """The run's network after one more epoch, shuffled as epoch ``epoch`` and not validated."""
     _require_trainable(shards, run)
-    [(_, [learned])] = _run_pass(shards, [_Stint(run, (), range(epoch, epoch + 1))])
+    [(_, learned)] = _run_pass(shards, [_Stint(run, None, epoch, run.network)])
     return learned.network
 
 
@@ -162,16 +167,16 @@ def history_table(spark: SparkSession, runs: Sequence[Run]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, _HISTORY)).coalesce(1)
 
 
-def _run_pass(shards: Shards, stints: Sequence[_Stint]) -> list[tuple[list[Run], list[_Learned]]]:
-    def work(shard: Shard) -> list[np.ndarray]:
-        return [vector for stint in stints for vector in stint.work(shard)]
+def _run_pass(shards: Shards, stints: Sequence[_Stint]) -> list[tuple[Run, _Learned]]:
+    size = sum(len(stint.network.values) for stint in stints)
+    for round_ in range(shards.layout.rounds):
+        if totals := shards.total(partial(_work, stints), size, round_):
+            stints = [stint.merged(total) for stint, total in zip(stints, totals)]
+    return [stint.settled(shards) for stint in stints]
 
-    size = sum(len(stint.epochs) * len(stint.start.values) for stint in stints)
-    totals = shards.total(work, size)
-    return [
-        stint.settle(shards, sums, changes)
-        for stint, sums, changes in zip(stints, totals[::2], totals[1::2])
-    ]
+
+def _work(stints: Sequence[_Stint], shard: Shard) -> list[np.ndarray]:
+    return [stint.work(shard) for stint in stints]
 
 
 def _split_sizes(shards: Shards, run: Run) -> tuple[int, int]:
@@ -183,3 +188,5 @@ def _require_trainable(shards: Shards, run: Run) -> None:
     run.network.require_inputs(shards.width)
     if not _split_sizes(shards, run)[0]:
         raise ValueError("there are no usable training rows")
+    if Layout.of(shards.rows, run.settings) != shards.layout:
+        raise ValueError("the shards were packed for another shard_rows or merge_rounds")

@@ -59,7 +59,7 @@ def cross_validate(
             Run.fresh(settings, width, scaler=scaler, holdout=fold)
             for fold, scaler in enumerate(fit_fold_scalers(rows, width, folds))
         ]
-        with sharded(rows, width, key, part=F.col("fold")) as shards:
+        with sharded(rows, width, key, F.col("fold"), settings) as shards:
             models = [run.model for run in training.train(shards, runs)]
         score = scoring.routed_score(models, "fold").alias("score")
         return _store(rows.select(*key, "label", "fold", score), "fold", threshold, output_path)
@@ -80,7 +80,7 @@ def sweep_class_weights(
     """
     rows = usable(examples)
     runs = [Run.fresh(replace(settings, class_weight=weight), width) for weight in weights]
-    with sharded(rows, width, key) as shards:
+    with sharded(rows, width, key, settings=settings) as shards:
         models = [run.model for run in training.train(shards, runs)]
     held_out = rows.where(F.col("split") == VALID).select(*key, "label", "features")
     scored = scoring.score_with_each(held_out, dict(zip(weights, models)), "class_weight")
@@ -102,7 +102,7 @@ def search_hyperparameters(
     """
     spark = examples.sparkSession
     runs = [Run.fresh(settings, len(features), classes) for settings in candidates]
-    with sharded(usable(examples, classes), len(features), key) as shards:
+    with sharded(usable(examples, classes), len(features), key, settings=candidates[0]) as shards:
         runs = training.train(shards, runs, f"{output_path}/journal")
     write_table(training.history_table(spark, runs), f"{output_path}/history")
 

@@ -58,12 +58,12 @@ def prepare_dataset(
         quarantine = write_table(raw_csv.rejected(parsed, "file_name"), f"{output_path}/quarantine")
         label = encode_label("diagnosis").alias("label")
         keyed = with_row_key(raw_csv.accepted(parsed).select("id", label, "features"))
-        with cached(keyed.select("row_key", "id", "label", *spread("features", features))) as kept:
-            scaled = split_and_scale(
-                kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
-            )
-            traced = scaled.select("id", "split", F.col("label").alias("diagnosis"), *features)
-            rows = write_table(traced, f"{output_path}/rows")
+        kept = keyed.select("row_key", "id", "label", *spread("features", features))
+        scaled = split_and_scale(
+            kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
+        )
+        traced = scaled.select("id", "split", F.col("label").alias("diagnosis"), *features)
+        rows = write_table(traced, f"{output_path}/rows")
     prepared_csv.write_splits(rows, features, output_path)
     report = write_table(_report(rows, features, quarantine), f"{output_path}/report")
     return Preparation(rows, report, quarantine)

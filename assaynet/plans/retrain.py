@@ -58,7 +58,7 @@ class ReleasePolicy:
     max_misses: int = defaults.MAX_MISSES
     min_sensitivity: float = defaults.MIN_SENSITIVITY
     thresholds: Sequence[float] = defaults.THRESHOLDS
-    retraining: TrainingSettings = TrainingSettings(epochs=20, merge_every=5)
+    retraining: TrainingSettings = TrainingSettings(epochs=20)
 
 
 DEFAULT_POLICY = ReleasePolicy()
@@ -130,7 +130,7 @@ def _check_gates(fresh: DataFrame, model: Classifier, policy: ReleasePolicy) ->
 def _options(known: DataFrame, kept: Classifier, policy: ReleasePolicy) -> dict[str, Classifier]:
     """The models that could be released. An option is missing if its rows are."""
     untuned = {"retuned": kept}
-    with sharded(known, kept.network.inputs, ["sample_id"]) as shards:
+    with sharded(known, kept.network.inputs, ["sample_id"], settings=policy.retraining) as shards:
         if TRAIN_PART in shards.rows:
             [run] = training.train(shards, [Run(policy.retraining, kept.network, kept.scaler)])
             untuned["retrained"] = replace(kept, network=run.model.network)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 from assaynet import defaults
 from assaynet.model import Classifier, Run, Scaler, TrainingSettings
 from assaynet.model.settings import DEFAULT_SETTINGS
-from assaynet.operators import training
+from assaynet.operators import row_by_row, training
 from assaynet.operators.examples import to_examples, unusable, usable
+from assaynet.operators.groups import with_row_key
 from assaynet.operators.scaling import fit_scaler
-from assaynet.operators.shards import sharded
+from assaynet.operators.shards import Shards, sharded
 from assaynet.operators.splitting import TRAIN, VALID, stratified_split
 from assaynet.runtime import cached
 from assaynet.sources.model_store import save_model
@@ -56,11 +58,12 @@ def train_from_files(
     *,
     classes: int = 2,
     scaler: Scaler | None = None,
+    exact: bool = False,
 ) -> Training:
     """Train a new network on prepared CSV files, whose header gives the input width.
 
     ``scaler`` is the one that the files were prepared with. It is only saved with the model, so
-    that the model can later take raw readings.
+    that the model can later take raw readings. ``exact`` chooses :func:`train_row_by_row`.
     """
     train_rows, features = read_prepared_csv(spark, train_path)
     valid_rows, valid_features = read_prepared_csv(spark, valid_path)
@@ -70,9 +73,18 @@ def train_from_files(
         to_examples(rows, features).select(F.lit(split).alias("split"), "label", "features")
         for rows, split in ((train_rows, TRAIN), (valid_rows, VALID))
     )
-    with cached(train_examples.union(valid_examples)) as examples:
-        run = Run.fresh(settings, len(features), classes)
-        return train_on_examples(examples, run, features, output_path, prepared_with=scaler)
+    run = Run.fresh(settings, len(features), classes)
+    with ExitStack() as while_training:
+        # The parsed files are cached only until they have been packed.
+        with cached(train_examples.union(valid_examples)) as examples:
+            if exact:
+                keyed = with_row_key(examples)
+                return train_row_by_row(keyed, run, features, output_path, ["row_key"], scaler)[0]
+            n_unusable = _set_aside(examples, classes, output_path)
+            packing = sharded(usable(examples, classes), len(features), settings=settings)
+            shards = while_training.enter_context(packing)
+            shards.packed.count()
+        return Training(*_train_and_save(shards, run, features, output_path, scaler), n_unusable)
 
 
 def train_on_readings(
@@ -90,8 +102,8 @@ def train_on_readings(
     rows = stratified_split(usable(examples, classes), key, valid_share, settings.seed)
     scaler = fit_scaler(rows, "features", len(features))
     run = Run.fresh(settings, len(features), classes, scaler=scaler)
-    model, history = _train_and_save(rows, run, features, output_path, key, scaler)
-    return Training(model, history, n_unusable)
+    with sharded(rows, len(features), key, settings=run.settings) as shards:
+        return Training(*_train_and_save(shards, run, features, output_path, scaler), n_unusable)
 
 
 def train_on_examples(
@@ -109,8 +121,29 @@ def train_on_examples(
     classes = run.network.classes
     n_unusable = _set_aside(examples, classes, output_path)
     rows, scaler = usable(examples, classes), run.scaler or prepared_with
-    model, history = _train_and_save(rows, run, features, output_path, key, scaler)
-    return Training(model, history, n_unusable)
+    with sharded(rows, len(features), key, settings=run.settings) as shards:
+        return Training(*_train_and_save(shards, run, features, output_path, scaler), n_unusable)
+
+
+def train_row_by_row(
+    examples: DataFrame,
+    run: Run,
+    features: Sequence[str],
+    output_path: str,
+    key: Sequence[str],
+    prepared_with: Scaler | None = None,
+) -> tuple[Training, DataFrame]:
+    """Like :func:`train_on_examples`, but in one sequence with an update after every row.
+
+    In place of a journal it writes and returns ``turns``, with each row's place and score in every
+    epoch. More machines do not make it faster.
+    """
+    classes = run.network.classes
+    run.network.require_inputs(len(features))
+    n_unusable = _set_aside(examples, classes, output_path)
+    run, turns = row_by_row.train(usable(examples, classes), run, key, f"{output_path}/turns")
+    saved = _save(examples.sparkSession, run, features, output_path, run.scaler or prepared_with)
+    return Training(*saved, n_unusable), turns
 
 
 def _set_aside(examples: DataFrame, classes: int, output_path: str) -> int:
@@ -121,17 +154,15 @@ def _set_aside(examples: DataFrame, classes: int, output_path: str) -> int:
 
 
 def _train_and_save(
-    rows: DataFrame,
-    run: Run,
-    features: Sequence[str],
-    output_path: str,
-    key: Sequence[str],
-    scaler: Scaler | None,
+    shards: Shards, run: Run, features: Sequence[str], output_path: str, scaler: Scaler | None
+) -> tuple[Classifier, DataFrame]:
+    [run] = training.train(shards, [run], f"{output_path}/journal")
+    return _save(shards.packed.sparkSession, run, features, output_path, scaler)
+
+
+def _save(
+    spark: SparkSession, run: Run, features: Sequence[str], output_path: str, scaler: Scaler | None
 ) -> tuple[Classifier, DataFrame]:
-    spark = rows.sparkSession
-    run.network.require_inputs(len(features))
-    with sharded(rows, len(features), key) as shards:
-        [run] = training.train(shards, [run], f"{output_path}/journal")
     model = replace(run.model, scaler=scaler, feature_names=tuple(features))
     save_model(spark, model, model_path(output_path))
     return model, write_table(training.history_table(spark, [run]), f"{output_path}/history")

@@ -16,7 +16,7 @@ from assaynet.operators.examples import to_examples, usable
 from assaynet.operators.shards import sharded
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.plans import experiments
-from assaynet.plans.train import train_on_examples
+from assaynet.plans.train import train_on_examples, train_row_by_row
 from assaynet.queries.inputs import (
     FEATURES,
     KEY,
@@ -28,10 +28,12 @@ from assaynet.queries.inputs import (
 from assaynet.runtime import work_folder
 from assaynet.sources.model_store import save_model
 from assaynet.sources.storage import write_table
-from assaynet.sources.tables import GRADE_COUNT, GRADED_FEATURE_COUNT, feature_names, read_table
+from assaynet.sources.tables import GRADE_COUNT, read_any_width
 
 _TEN_EPOCHS = TrainingSettings(epochs=10, stopping=None)
-_TWENTY_EPOCHS = TrainingSettings(epochs=20, stopping=None, merge_every=5)
+_TWENTY_EPOCHS = TrainingSettings(epochs=20, stopping=None)
+# Small enough for the highest learning rate that the search tries.
+_SEARCH_BATCH = 16
 
 
 def train_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,17 @@ def train_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fit_row_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three reshuffled epochs with an update after every row: each row's turn and score then."""
+    run = Run(finetuning.ROW_BY_ROW, stored_network(spark, data_dir, "warmup"))
+    examples, output = prepared_examples(spark, data_dir), work_folder(spark, "row-by-row")
+    trained, turns = train_row_by_row(examples, run, FEATURES, output, KEY)
+    epochs = trained.history.select("epoch", "n_train", "train_loss", "val_loss")
+    return turns.join(epochs, "epoch").select(
+        "epoch", "row_id", "place", "n_train", "score", "train_loss", "val_loss"
+    )
+
+
 def full_batch_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warm-up network's losses over 20 whole-table steps; the result is saved as a model."""
     network = stored_network(spark, data_dir, "warmup")
@@ -87,7 +100,7 @@ def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each validation score before and after ten more epochs for the released network."""
     examples = prepared_examples(spark, data_dir)
     network = stored_network(spark, data_dir, "current")
-    run = Run(replace(_TEN_EPOCHS, merge_every=5), network)
+    run = Run(_TEN_EPOCHS, network)
     retrained = train_on_examples(examples, run, FEATURES, work_folder(spark, "retrained"), KEY)
     both = scoring.scores([Classifier(network), retrained.model]).alias("scores")
     scored = usable(examples).where(F.col("split") == VALID).select("row_id", "label", both)
@@ -96,8 +109,8 @@ def warm_start_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a four-grade network, and give each validation row its probabilities and grade."""
-    features = feature_names(GRADED_FEATURE_COUNT)
-    examples = to_examples(read_table(spark, data_dir, "graded_samples"), features)
+    table, features = read_any_width(spark, data_dir, "graded_samples")
+    examples = to_examples(table, features)
     run = Run.fresh(DEFAULT_SETTINGS, len(features), GRADE_COUNT)
     model = train_on_examples(examples, run, features, work_folder(spark, "graded"), KEY).model
     held_out = usable(examples, GRADE_COUNT).where(F.col("split") == VALID)
@@ -118,7 +131,7 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two architectures at three learning rates, each with early stopping; the best is saved."""
     candidates = [
-        TrainingSettings(hidden_layers=hidden_layers, learning_rate=learning_rate)
+        TrainingSettings(hidden_layers, learning_rate=learning_rate, batch_size=_SEARCH_BATCH)
         for hidden_layers in ((32, 16), (64, 32, 16))
         for learning_rate in (0.001, 0.003, 0.01)
     ]

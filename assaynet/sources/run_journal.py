@@ -25,16 +25,15 @@ class RunJournal:
     folder: str
 
     def record(self, run: Run) -> None:
-        """Store the run's latest epoch. Only an epoch that merged the shards can be resumed."""
+        """Store the run's latest epoch."""
         if run.at_checkpoint:
             save_model(self.spark, run.model, f"{self.folder}/checkpoint")
-        if len(run.history) % run.settings.merge_every == 0:
-            state = {
-                "parameters": [run.network.values],
-                "checkpoint": [run.checkpoint and run.checkpoint.values],
-                "history": [[epoch._asdict() for epoch in run.history]],
-            }
-            write_small_table(self.spark, pa.table(state), self._path(len(run.history) - 1))
+        state = {
+            "parameters": [run.network.values],
+            "checkpoint": [run.checkpoint and run.checkpoint.values],
+            "history": [[epoch._asdict() for epoch in run.history]],
+        }
+        write_small_table(self.spark, pa.table(state), self._path(len(run.history) - 1))
 
     def restore(self, run: Run) -> Run:
         """Move a new run to its last completely stored epoch within the budget, if there is one."""

@@ -18,6 +18,8 @@ Times are UTC without a zone. Logs may hold late rows and exact repeats.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from assaynet import defaults
@@ -26,6 +28,8 @@ from assaynet import defaults
 GRADED_FEATURE_COUNT = 12
 GRADE_COUNT = 4
 
+_FEATURE = re.compile(r"feature_\d+")
+
 
 def feature_names(count: int = defaults.FEATURE_COUNT) -> list[str]:
     """``feature_0`` to ``feature_<count - 1>``."""
@@ -85,6 +89,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_any_width(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, list[str]]:
+    """Read a table with as many features as its files have, and give their names in order."""
+    table = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    features = feature_names(sum(bool(_FEATURE.fullmatch(column)) for column in table.columns))
+    if not features or not set(features) <= set(table.columns):
+        raise ValueError(f"{name} needs features numbered from 0, but has {table.columns}")
+    return table, features
+
+
 def read_arrivals(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

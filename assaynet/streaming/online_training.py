@@ -51,7 +51,7 @@ def train_online(
             raise RuntimeError(f"the model of batch {batch_id - 1} is missing from {output_path}")
         model, network = before.model, before.model.network
         rows = usable(batch, network.classes)
-        with sharded(rows, network.inputs, key, part=F.lit(TRAIN_PART)) as shards:
+        with sharded(rows, network.inputs, key, F.lit(TRAIN_PART), settings) as shards:
             if shards.rows:
                 network = learn_once(shards, Run(settings, network, model.scaler), batch_id)
         folder = _folder(output_path, batch_id)

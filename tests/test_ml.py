@@ -17,7 +17,11 @@ def test_a_fitted_pipeline_classifies_and_survives_saving(spark, tmp_path):
         "40D AS constant",
     )
     classifier = NetworkClassifier(
-        hiddenLayers=[8], learningRate=0.05, validationIndicatorCol="held_out", patience=1
+        hiddenLayers=[8],
+        learningRate=0.05,
+        batchSize=2,
+        validationIndicatorCol="held_out",
+        patience=1,
     )
     stages = [
         VectorAssembler(inputCols=["area", "constant"], outputCol="readings"),
@@ -38,7 +42,7 @@ def test_a_fitted_pipeline_classifies_and_survives_saving(spark, tmp_path):
 
 def test_more_classes_are_decided_by_the_most_probable_one(spark):
     table = toy.learnable(spark, 900).selectExpr("features", "int(features[1] * 3) AS label")
-    classifier = NetworkClassifier(numClasses=3, learningRate=0.05, mergeEvery=8)
+    classifier = NetworkClassifier(numClasses=3, learningRate=0.05, batchSize=2)
     model = classifier.fit(table, {classifier.epochs: 8})
     assert model.history.count() == 8
     assert model.transform(table).where("prediction = label").count() > 750

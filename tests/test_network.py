@@ -66,22 +66,19 @@ def test_a_batch_sums_its_rows_gradients_and_weights_its_loss():
     assert loss / 4 == pytest.approx(0.897521842)
 
 
-def test_the_automatic_batch_follows_the_row_by_row_path():
+def test_the_default_batch_follows_the_row_by_row_path():
     features = np.random.default_rng(0).random((4000, 2))
     labels, start = (features[:, 1] > 0.6).astype(int), Network.initial((2, 8, 2))
     exact, batched = (
         learning.descend(start, features, labels, TrainingSettings(batch_size=size))[0].values
-        for size in (1, None)
+        for size in (1, TrainingSettings.batch_size)
     )
     assert np.linalg.norm(batched - exact) < 0.05 * np.linalg.norm(exact - start.values)
 
 
-def test_the_automatic_batch_shrinks_as_the_rate_grows():
-    sizes = [TrainingSettings(learning_rate=rate).rows_per_update for rate in (1e-4, 0.01, 0.5)]
-    assert sizes == [64, 10, 1]
-
-
-@pytest.mark.parametrize("name", ["epochs", "learning_rate", "batch_size", "merge_every"])
+@pytest.mark.parametrize(
+    "name", ["epochs", "learning_rate", "batch_size", "shard_rows", "merge_rounds"]
+)
 def test_settings_must_be_positive(name):
     with pytest.raises(ValueError, match=name):
         TrainingSettings(**{name: 0})

@@ -16,8 +16,8 @@ from assaynet.sources.tables import SCHEMAS
 from tests import toy
 from tests.comparison import assert_same_rows, rows_of
 
-QUICK = TrainingSettings(hidden_layers=(8,), epochs=6, learning_rate=0.05)
-FIXED = replace(QUICK, stopping=None, merge_every=3)
+QUICK = TrainingSettings(hidden_layers=(8,), epochs=6, learning_rate=0.05, batch_size=2)
+FIXED = replace(QUICK, stopping=None)
 
 # Corrupted lines, made up for the tests.
 BAD_LINES = {"": "blank", "id,diagnosis,a,b,c": "bad_id", "900,m,1e9,1,40": "unmapped"}
@@ -247,7 +247,7 @@ def release_cycle(spark, path, months, model, policy):
 
 def test_a_failing_model_is_retrained_without_seeing_later_months(spark, tmp_path):
     backwards = Classifier(Network.from_layers([[[0, 0], [2, -2]]], [[0, 0]]))
-    policy = retrain.ReleasePolicy(max_misses=30, retraining=replace(QUICK, merge_every=6))
+    policy = retrain.ReleasePolicy(max_misses=30, retraining=QUICK)
     first, second = release_cycle(spark, tmp_path / "two", 2, backwards, policy)
     assert (first.action, first.low_sensitivity, first.released_version) == ("retrained", True, 1)
     assert first.retrained_objective > 0.9 > first.kept_objective

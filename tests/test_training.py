@@ -8,15 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from assaynet.model import ModelError, Run, StoppingLimits, TrainingSettings
-from assaynet.operators import finetuning, gradients, stopping, training
+from assaynet.model.run import TRAIN_PART, VALID_PART
+from assaynet.operators import finetuning, gradients, row_by_row, splitting, stopping, training
 from assaynet.operators import shards as sharding
-from assaynet.operators.shards import sharded
+from assaynet.operators.shards import Layout, sharded
 from assaynet.sources.model_store import load_model
 from assaynet.sources.run_journal import RunJournal
 from tests import brute_force, toy
 from tests.comparison import assert_same_rows, rows_of
 
-FIXED = TrainingSettings(hidden_layers=(6,), epochs=6, learning_rate=0.01, stopping=None)
+FIXED = TrainingSettings(
+    (6,),
+    epochs=6,
+    learning_rate=0.01,
+    stopping=None,
+    batch_size=10,
+    shard_rows=1000,
+    merge_rounds=1,
+)
 STOPPING = replace(FIXED, epochs=50, stopping=StoppingLimits(patience=2, min_improvement=0.03))
 
 
@@ -27,10 +36,14 @@ def examples(spark):
 
 @pytest.fixture(scope="module")
 def shards(examples):
-    with sharded(examples, 2, ["row_id"]) as packed:
+    with packing(examples) as packed:
         yield packed
 
 
+def packing(examples, key=("row_id",), settings=FIXED):
+    return sharded(examples, 2, key, settings=settings)
+
+
 def trained(shards, settings, journal=None):
     [run] = training.train(shards, [Run.fresh(settings, 2)], journal and str(journal))
     return run
@@ -42,20 +55,26 @@ def assert_same_course(run, other):
 
 
 def shard_sizes(shards):
-    count = shards.count
+    count = shards.layout.total
     return shards.total(lambda shard: [np.eye(count)[shard.number] * len(shard.labels)], count)[0]
 
 
-def test_shards_grow_in_number_but_never_beyond_their_size():
-    assert [sharding.shard_count(rows, 30) for rows in (0, 1999, 2000, 500_000)] == [1, 1, 2, 8]
-    for rows, width in ((10**6, 30), (4 * 10**11, 30), (1500, 10**4), (10**7, 2)):
-        per_shard = rows / sharding.shard_count(rows, width)
-        assert per_shard * width <= sharding.SHARD_READINGS and per_shard <= sharding.SHARD_ROWS
+def test_one_rule_lays_out_tables_of_every_size():
+    settings = replace(FIXED, merge_rounds=8)
+    sizes = (0, 1000, 1001, 8001, 4 * 10**11)
+    layouts = [Layout.of({TRAIN_PART: size, VALID_PART: 2500}, settings) for size in sizes]
+    assert layouts == [(1, 3, 1), (1, 3, 1), (2, 3, 2), (9, 3, 8), (4 * 10**8, 3, 8)]
+
+
+def test_rows_without_a_key_cross_one_shuffle(examples):
+    with packing(examples.union(examples), key=()) as packed:
+        plan = packed.packed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "Aggregate" not in plan
 
 
 def test_copies_of_one_row_spread_over_all_shards(spark, examples):
     copies = spark.range(3000).selectExpr("0L", "'train'", "0", "array(0D, 0D)")
-    with sharded(examples.union(copies), 2) as packed:
+    with packing(examples.union(copies), key=()) as packed:
         sizes = shard_sizes(packed)
     assert sizes.sum() == 8000 and sizes.max() < 1200
 
@@ -81,9 +100,10 @@ def test_one_shard_with_batches_of_one_is_classic_descent(spark):
     assert brute_force.cells_of(run.network) == pytest.approx(cells)
 
 
-def test_shards_are_averaged_by_their_rows(shards):
-    settings = replace(FIXED, epochs=1, learning_rate=1e-4, batch_size=10**6)
-    start, count = Run.fresh(settings, 2).network, shards.count
+@pytest.mark.parametrize("rounds", [1, 3])
+def test_each_round_averages_its_shards_by_their_rows(examples, shards, rounds):
+    settings = replace(FIXED, epochs=1, learning_rate=1e-4, batch_size=10**6, merge_rounds=rounds)
+    start, count = Run.fresh(settings, 2).network, shards.layout.total
 
     def contents(shard):
         slots = np.zeros((count, 1500, 4))
@@ -93,46 +113,63 @@ def test_shards_are_averaged_by_their_rows(shards):
 
     tables = shards.total(contents, count * 6000)[0].reshape(count, -1, 4).tolist()
     groups = [[([a, b], int(label)) for a, b, label, used in table if used] for table in tables]
-    steps = [brute_force.stepped(brute_force.cells_of(start), rows, 1e-4) for rows in groups]
-    expected = np.average([[*cells.values()] for cells in steps], 0, [*map(len, groups)])
-    assert trained(shards, settings).network.values == pytest.approx(expected)
+    cells = brute_force.cells_of(start)
+    for first in range(rounds):
+        own = groups[first : shards.layout.learning : rounds]
+        steps = [[*brute_force.stepped(cells, rows, 1e-4).values()] for rows in own]
+        cells = dict(zip(cells, np.average(steps, 0, [*map(len, own)])))
+    with packing(examples, settings=settings) as packed:
+        assert trained(packed, settings).network.values == pytest.approx([*cells.values()])
+
+
+def test_one_epoch_on_ten_times_the_rows_ends_at_a_lower_loss(spark):
+    settings, losses = replace(FIXED, epochs=1, shard_rows=400, merge_rounds=5), []
+    for n_rows in (500, 5000):
+        rows = toy.learnable(spark, 5000).where(f"split = 'valid' OR row_id < {n_rows}")
+        with packing(rows, settings=settings) as packed:
+            losses.append(trained(packed, settings).history[0].val_loss)
+    assert losses[1] < 0.7 * losses[0]
 
 
 @pytest.mark.parametrize("key", [["row_id"], []])
 def test_the_result_does_not_depend_on_the_layout(examples, key):
     runs = []
     for layout in (examples.coalesce(1), examples.orderBy(F.desc("row_id")).repartition(7)):
-        with sharded(layout, 2, key) as packed:
+        with packing(layout, key) as packed:
             runs.append(trained(packed, replace(FIXED, epochs=2)))
     assert_same_course(*runs)
 
 
 def test_lost_shards_are_rebuilt_identically(examples):
-    with sharded(examples.repartition(3), 2, ["row_id"]) as packed:
+    with packing(examples.repartition(3)) as packed:
         before = trained(packed, replace(FIXED, epochs=1))
         packed.packed.unpersist(blocking=True)
         assert_same_course(trained(packed, replace(FIXED, epochs=1)), before)
 
 
-def test_validation_rows_never_change_the_parameters(examples, shards):
-    flipped = examples.withColumn("label", F.expr("if(split = 'valid', 1 - label, label)"))
-    with sharded(flipped, 2, ["row_id"]) as packed:
-        assert trained(packed, FIXED).model.digest() == trained(shards, FIXED).model.digest()
+@pytest.mark.parametrize("key", [["row_id"], []])
+def test_validation_rows_never_change_the_parameters(spark, examples, key):
+    settings, digests = replace(FIXED, epochs=1, merge_rounds=2), set()
+    others = toy.learnable(spark, 7000, seed=5).withColumn("split", F.lit("valid"))
+    for n_valid in (0, 300, 7000):
+        rows = examples.where("split = 'train'").union(others.where(f"row_id < {n_valid}"))
+        with packing(rows, key, settings) as packed:
+            digests.add(trained(packed, settings).model.digest())
+    assert len(digests) == 1
 
 
 def test_runs_that_share_the_passes_do_not_affect_each_other(shards):
-    deeper = replace(FIXED, hidden_layers=(3, 3), merge_every=4)
+    deeper = replace(FIXED, hidden_layers=(3, 3))
     settings = [STOPPING, deeper, replace(FIXED, seed=1)]
     together = training.train(shards, [Run.fresh(each, 2) for each in settings])
     for run, each in zip(together, settings):
         assert_same_course(run, trained(shards, each))
 
 
-@pytest.mark.parametrize("merge_every", [1, 4])
 def test_a_run_stops_where_the_replay_says_and_keeps_its_checkpoint(
-    spark, examples, shards, tmp_path, merge_every
+    spark, examples, shards, tmp_path
 ):
-    run = trained(shards, replace(STOPPING, merge_every=merge_every), tmp_path)
+    run = trained(shards, STOPPING, tmp_path)
     history = training.history_table(spark, [run])
     decision = stopping.decide(stopping.replay(history, limits=STOPPING.stopping)).first()
     assert run.verdict == (len(run.history) - 1, decision.reason, decision.checkpoint_epoch)
@@ -145,23 +182,23 @@ def test_a_run_stops_where_the_replay_says_and_keeps_its_checkpoint(
 
 
 def test_a_run_without_a_usable_loss_stops_and_keeps_its_last_parameters(examples):
-    with sharded(examples.where("split = 'train'"), 2, ["row_id"]) as packed:
+    with packing(examples.where("split = 'train'")) as packed:
         run = trained(packed, STOPPING)
     assert run.verdict == (0, "invalid", None) and run.model.network is run.network
 
 
 def test_no_training_rows_and_a_wrong_width_are_refused(examples, shards):
-    with sharded(examples.where("split = 'valid'"), 2, ["row_id"]) as packed:
+    with packing(examples.where("split = 'valid'")) as packed:
         with pytest.raises(ValueError, match="no usable training rows"):
             trained(packed, FIXED)
     with pytest.raises(ModelError):
         training.train(shards, [Run.fresh(FIXED, 3)])
+    with pytest.raises(ValueError, match="packed for another"):
+        trained(shards, replace(FIXED, shard_rows=10))
 
 
-@pytest.mark.parametrize(
-    ("settings", "kept"), [(FIXED, 3), (STOPPING, 3), (replace(FIXED, merge_every=2), 2)]
-)
-def test_an_interrupted_run_ends_like_a_straight_one(shards, tmp_path, monkeypatch, settings, kept):
+@pytest.mark.parametrize("settings", [FIXED, STOPPING])
+def test_an_interrupted_run_ends_like_a_straight_one(shards, tmp_path, monkeypatch, settings):
     record = RunJournal.record
 
     def record_until_interrupted(journal, run):
@@ -174,7 +211,7 @@ def test_an_interrupted_run_ends_like_a_straight_one(shards, tmp_path, monkeypat
         trained(shards, settings, tmp_path)
     resumed = trained(shards, settings, tmp_path)
     assert_same_course(resumed, trained(shards, settings))
-    assert [e.attempt for e in resumed.history[: kept + 1]] == [1] * kept + [2]
+    assert [e.attempt for e in resumed.history[:4]] == [1, 1, 1, 2]
 
 
 def test_half_written_state_and_the_state_of_other_runs_are_ignored(spark, shards, tmp_path):
@@ -182,7 +219,7 @@ def test_half_written_state_and_the_state_of_other_runs_are_ignored(spark, shard
     [last] = tmp_path.glob("*/epoch-3.parquet")
     last.write_bytes(last.read_bytes()[:100])
     trained(shards, replace(FIXED, class_weight=3.0), tmp_path)
-    with sharded(toy.learnable(spark, 5000, seed=9), 2, ["row_id"]) as other_data:
+    with packing(toy.learnable(spark, 5000, seed=9)) as other_data:
         trained(other_data, FIXED, tmp_path)
     resumed = trained(shards, FIXED, tmp_path)
     assert [epoch.attempt for epoch in resumed.history] == [1, 1, 1, 2, 2, 2]
@@ -194,7 +231,7 @@ def test_whole_table_descent_matches_brute_force(spark, splits):
     parts = {"train": toy.ROWS, "valid": toy.ROWS[:3]}
     train, valid = (parts[split] if split in splits else [] for split in parts)
     rows = [(0, split, label, features) for split in splits for features, label in parts[split]]
-    with sharded(spark.createDataFrame(rows * 600, toy.EXAMPLES), 2) as packed:
+    with packing(spark.createDataFrame(rows * 600, toy.EXAMPLES), key=()) as packed:
         network, log = gradients.full_batch_descent(packed, toy.NETWORK, steps=3, step_size=0.1)
     states = [brute_force.cells_of(toy.NETWORK)]
     while len(states) < 4:
@@ -236,3 +273,25 @@ def test_site_tuning_is_exact_however_sites_are_cut(spark, segment_rows):
         parameters += [(site, *cell, value) for cell, value in cells.items()]
     assert_same_rows(rows_of(tuning.report), report)
     assert_same_rows(rows_of(tuning.parameters), parameters)
+
+
+def test_row_by_row_training_follows_each_epoch_s_shuffle_across_segments(spark, tmp_path):
+    examples = toy.learnable(spark, 15)
+    settings = TrainingSettings(epochs=2, learning_rate=0.1, stopping=None)
+    run, turns = row_by_row.train(
+        examples, Run(settings, toy.NETWORK), ["row_id"], str(tmp_path), segment_rows=7
+    )
+    orders = splitting.epoch_orders(examples.where("split = 'train'"), ["row_id"], 2)
+    assert_same_rows(rows_of(turns.drop("score")), rows_of(orders))
+    rows = {row.row_id: (row.features, row.label) for row in examples.collect()}
+    turns, cells = turns.orderBy("epoch", "place").collect(), brute_force.cells_of(toy.NETWORK)
+    for record in run.history:
+        losses = []
+        for turn in (turn for turn in turns if turn.epoch == record.epoch):
+            surprise = brute_force.mean_loss(cells, [(rows[turn.row_id][0], 1)])
+            assert turn.score == pytest.approx(np.exp(-surprise))
+            cells, loss = brute_force.row_by_row(cells, [rows[turn.row_id]], 0.1)
+            losses.append(loss)
+        val_loss = brute_force.mean_loss(cells, [rows[row_id] for row_id in (0, 5, 10)])
+        assert record[2:6] == pytest.approx((12, 3, np.mean(losses), val_loss))
+    assert brute_force.cells_of(run.network) == pytest.approx(cells)
