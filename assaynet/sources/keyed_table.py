@@ -1,14 +1,59 @@
-"""A stored table with one current row per key, kept in plain Parquet."""
+"""Stored tables with one current row per key, kept in plain Parquet and updated in batches.
+
+Keys are dealt into buckets, and a bucket consists of a few *parts*, the folders
+``version=<n>/bucket=<b>``. A merge writes one new part for each bucket that its batch touches. That
+part absorbs the bucket's newest parts while they are not much larger than it, so a bucket keeps
+only logarithmically many. Beyond a single bucket, a merge rewrites at most a fixed multiple of its
+batch.
+
+A manifest names the live parts, so nothing is ever listed. It is written last, to one of two files
+in turn, and a failed merge leaves the table as it was. There must be one writer at a time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaynet.operators.groups import latest_per_key
-from assaynet.sources.storage import stored_numbers, write_table
+from assaynet.runtime import BROADCAST_ROWS, cached, collect_bounded, shuffle_partitions
+from assaynet.sources.storage import read_small_table, stored_paths, write_small_table, write_table
+
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 200_000
+_PARTITIONS_PER_BUCKET = 16
+_REWRITES_PER_ROW = 16
+
+
+class _Part(NamedTuple):
+    """``rows`` counts all that went into the part, so it is an upper bound on what it holds."""
+
+    bucket: int
+    version: int
+    rows: int
+
+    @property
+    def folder(self) -> str:
+        return f"version={self.version}/bucket={self.bucket}"
+
+
+class _Manifest(NamedTuple):
+    version: int
+    last_batch: int
+    bucket_by: str
+    parts: list[_Part]
+
+    def by_bucket(self) -> dict[int, list[_Part]]:
+        """Each bucket's parts, oldest first."""
+        buckets = defaultdict(list)
+        for part in sorted(self.parts):
+            buckets[part.bucket].append(part)
+        return buckets
 
 
 @dataclass(frozen=True)
@@ -16,55 +61,122 @@ class KeyedTable:
     """Upserts in which the row with the highest ``recency`` columns wins.
 
     The winner does not depend on when a row arrived, so batches may come late, in any order or
-    twice. Every merge writes a new ``version=<n>`` folder, which counts once Spark has marked it
-    complete; a failed merge leaves the table as it was. There must be one writer at a time.
-
-    Rewriting the whole table for every batch would be quadratic, so versions absorb each other like
-    the digits of a binary counter: version 12 holds batches 9 to 12, and version 8 holds 1 to 8.
-    After n merges, a row has been rewritten, and a read opens folders, at most log2(n) times.
+    twice. ``bucket_by`` is a SQL expression over the keys, fixed by the first merge. By default it
+    is their hash, over a number of buckets that follows the session's shuffle partitions.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    recency: Sequence[str]
+    recency: Sequence[str] = ()
+    bucket_by: str | None = None
 
     def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = _live_versions(self._latest_version())
-        rows = self._rows(live)
-        return latest_per_key(rows, self.keys, self.recency) if len(live) > 1 else rows
-
-    def merge(self, batch: DataFrame) -> None:
-        """Insert the batch's new keys, and replace the rows for which it has newer ones."""
-        latest = self._latest_version()
-        absorbed = self._rows(_live_versions(latest) - _live_versions(latest + 1))
-        rows = absorbed.union(batch.select(*absorbed.columns).to(absorbed.schema))
-        write_table(latest_per_key(rows, self.keys, self.recency), self._folder(latest + 1))
+        """The current row of every key.
+
+        While few rows have come since their buckets' oldest parts, only their keys are shuffled.
+        """
+        buckets = self._manifest().by_bucket().values()
+        settled = self._rows(parts[0] for parts in buckets if len(parts) == 1)
+        oldest = self._rows(parts[0] for parts in buckets if len(parts) > 1)
+        newer_parts = [part for parts in buckets for part in parts[1:]]
+        newer = self._rows(newer_parts)
+        if sum(part.rows for part in newer_parts) <= BROADCAST_ROWS:
+            changed = F.broadcast(newer.select(F.struct(*self.keys).alias("_key")))
+            same_key = F.struct(*self.keys) == F.col("_key")
+            settled = settled.union(oldest.join(changed, same_key, "left_anti"))
+            oldest = oldest.join(changed, same_key, "left_semi")
+        return settled.union(self._combined(oldest.union(newer)))
+
+    def read_buckets(self, buckets: Iterable[int]) -> DataFrame:
+        """The stored rows of some buckets, without a shuffle. Replaced rows may still be there."""
+        parts = self._manifest().by_bucket()
+        return self._rows(part for bucket in set(buckets) for part in parts[bucket])
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch has been merged."""
+        return batch_id <= self._manifest().last_batch
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None) -> None:
+        """Add the batch's rows, unless it has a ``batch_id`` that was merged before."""
+        before = self._manifest()
+        if batch_id is not None and batch_id <= before.last_batch:
+            return
+        schema, bucket = self._rows(()).schema, F.expr(before.bucket_by).cast("int").alias("bucket")
+        version = before.version + 1
+        with cached(batch.select(*schema.names).to(schema)) as rows:
+            counts = collect_bounded(rows.groupBy(bucket).count(), _MAX_BUCKETS, "the bucket list")
+            sizes = dict(zip(counts["bucket"].to_pylist(), counts["count"].to_pylist()))
+            absorbed = _parts_to_absorb(before.by_bucket(), sizes)
+            combined = self._combined(rows.union(self._rows(absorbed))).select("*", bucket)
+            folder = f"{self.path}/version={version}"
+            write_table(combined.hint("rebalance", "bucket"), folder, partition_by=["bucket"])
+        for part in absorbed:
+            sizes[part.bucket] += part.rows
+        written = [_Part(number, version, size) for number, size in sizes.items()]
+        last_batch = before.last_batch if batch_id is None else batch_id
+        after = _Manifest(
+            version, last_batch, before.bucket_by, [*{*before.parts} - absorbed, *written]
+        )
+        table = pa.Table.from_pylist([after._asdict()])
+        write_small_table(self.spark, table, self._manifest_path(version))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. They are left for a retention policy to expire."""
-        versions = self._complete_versions()
-        superseded = versions - _live_versions(max(versions, default=0))
-        return [self._folder(version) for version in sorted(superseded)]
-
-    def _rows(self, versions: set[int]) -> DataFrame:
-        if not versions:
+        manifest = self._manifest()
+        live = {part.folder for part in manifest.parts}
+        stored = stored_paths(self.spark, f"{self.path}/version=", "*/bucket=*")
+        folders = {"/".join(path.split("/")[-2:]) for path in stored} - live
+        in_progress = f"version={manifest.version + 1}/"
+        return sorted(f"{self.path}/{name}" for name in folders if not name.startswith(in_progress))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        if not self.recency:
+            return rows.dropDuplicates(list(self.keys))
+        return latest_per_key(rows, self.keys, self.recency)
+
+    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
+        folders = sorted(f"{self.path}/{part.folder}" for part in parts)
+        if not folders:
             # The limit lets the optimiser see that there is nothing to read.
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(versions)))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _latest_version(self) -> int:
-        return max(self._complete_versions(), default=0)
+    def _manifest(self) -> _Manifest:
+        slots = (read_small_table(self.spark, self._manifest_path(slot)) for slot in range(2))
+        stored = [_Manifest(**slot.to_pylist()[0]) for slot in slots if slot is not None]
+        if stored:
+            latest = max(stored)
+            return latest._replace(parts=[_Part(*part) for part in latest.parts])
+        n_buckets = max(_MIN_BUCKETS, shuffle_partitions(self.spark) // _PARTITIONS_PER_BUCKET)
+        by_hash = f"pmod(xxhash64({', '.join(self.keys)}), {n_buckets})"
+        return _Manifest(0, -1, self.bucket_by or by_hash, [])
 
-    def _complete_versions(self) -> set[int]:
-        return set(stored_numbers(self.spark, self._folder(""), "/_SUCCESS"))
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifest-{version % 2}.parquet"
 
-    def _folder(self, version: int | str) -> str:
-        return f"{self.path}/version={version}"
 
+class CountTable(KeyedTable):
+    """A table whose other columns are summed per key. Give each merge its ``batch_id``."""
 
-def _live_versions(latest: int) -> set[int]:
-    """The versions that together hold every batch: ``latest`` with ever more low bits cleared."""
-    return {latest >> bits << bits for bits in range(latest.bit_length())}
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums).select(*rows.columns)
+
+
+def _parts_to_absorb(buckets: dict[int, list[_Part]], sizes: dict[int, int]) -> set[_Part]:
+    """Choose what a batch with ``sizes`` rows per bucket rewrites.
+
+    The bucket with the most parts is tidied in any case, and the others while the budget lasts.
+    """
+    budget, absorbed = _REWRITES_PER_ROW * sum(sizes.values()), set()
+    neediest = sorted(sizes, key=lambda bucket: (-len(buckets[bucket]), bucket))
+    for rank, bucket in enumerate(neediest):
+        rows = sizes[bucket]
+        for part in reversed(buckets[bucket]):
+            if part.rows > 2 * rows or rank and part.rows > budget:
+                break
+            absorbed.add(part)
+            rows, budget = rows + part.rows, budget - part.rows * bool(rank)
+    return absorbed

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assaynet.model import Classifier, Network, Scaler
 from assaynet.model.network import MAX_PARAMETERS
 from assaynet.runtime import collect_bounded
-from assaynet.sources.model_store import network_from_cells
+from assaynet.sources.model_store import network_from_cells, save_tables
 from assaynet.sources.tables import feature_names, read_table
 
 
@@ -53,6 +53,18 @@ def registered_model(spark: SparkSession, data_dir: str, name: str) -> Classifie
     return registered_models(spark, data_dir, [name])[name]
 
 
+def export_models(spark: SparkSession, data_dir: str, targets: Sequence[tuple[str, str]]) -> None:
+    """Copy models of the registry to folders, given as (name, path); refuses a broken one."""
+    models = registered_models(spark, data_dir, sorted({name for name, _ in targets}))
+    for name, path in targets:
+        parameters, ranges = (
+            read_table(spark, data_dir, table).where(F.col("model_name") == name)
+            for table in ("model_params", "model_scalers")
+        )
+        features = ranges.withColumn("name", F.get(F.lit(list(models[name].feature_names)), "pos"))
+        save_tables(parameters, features, models[name], path)
+
+
 def _fetch(table: DataFrame, names: Sequence[str]) -> list[tuple[str, pa.Table]]:
     wanted = table.where(F.col("model_name").isin(*names))
     rows = collect_bounded(wanted, MAX_PARAMETERS, f"the registry's selection {list(names)}")

@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assaynet.model import Classifier, ModelError, Network, Scaler
 from assaynet.model.network import BIAS, MAX_PARAMETERS
 from assaynet.runtime import collect_bounded
-from assaynet.sources.storage import read_small_table, write_small_table
+from assaynet.sources.storage import read_small_table, write_small_table, write_table
 
 _CELL = ["layer", "src", "dst"]
 _MODEL_TABLES = ("parameters", "features", "manifest")
@@ -33,17 +34,23 @@ def save_model(spark: SparkSession, model: Classifier, path: str) -> None:
         "lo": pa.array(scaler.lo if scaler else absent, pa.float64()),
         "hi": pa.array(scaler.hi if scaler else absent, pa.float64()),
     }
-    manifest = {
-        "architecture": [model.network.architecture],
-        "threshold": [float(model.threshold)],
-        "has_scaler": [scaler is not None],
-        "digest": [model.digest()],
-    }
-    tables = model.network.to_arrow(), pa.table(features), pa.table(manifest)
+    tables = model.network.to_arrow(), pa.table(features), _manifest(model)
     for name, table in zip(_MODEL_TABLES, tables):
         write_small_table(spark, table, f"{path}/{name}.parquet")
 
 
+def save_tables(parameters: DataFrame, features: DataFrame, model: Classifier, path: str) -> None:
+    """Like :func:`save_model` for a model that already exists as tables, which Spark copies.
+
+    ``model`` is what they should hold. Its digest goes into the manifest, so that loading fails if
+    they held anything else.
+    """
+    tables = parameters.select(*_CELL, "value"), features.select("pos", "name", "lo", "hi")
+    for name, table in zip(_MODEL_TABLES, tables):
+        write_table(table, f"{path}/{name}.parquet")
+    write_small_table(parameters.sparkSession, _manifest(model), f"{path}/manifest.parquet")
+
+
 def load_model(spark: SparkSession, path: str) -> Classifier:
     """Load a model from its folder alone; refuses one that is broken or only partly saved."""
     tables = [read_small_table(spark, f"{path}/{name}.parquet") for name in _MODEL_TABLES]
@@ -65,7 +72,8 @@ def load_model(spark: SparkSession, path: str) -> Classifier:
 
 def network_from_cells(cells: pa.Table, name: str) -> Network:
     """Infer a network's layers from its parameter rows; refuses a broken set of rows."""
-    cells = cells.filter((pc.field("src") >= BIAS) & (pc.field("dst") >= 0))
+    if cells.filter((pc.field("src") >= BIAS) & (pc.field("dst") >= 0)).num_rows < cells.num_rows:
+        raise ModelError(f"model '{name}' has parameters that belong to no unit")
     if not cells.num_rows:
         raise ModelError(f"model '{name}' has no parameters")
     cells = cells.sort_by([(column, "ascending") for column in _CELL])
@@ -89,18 +97,25 @@ def load_network(parameters: DataFrame) -> Network:
     return network_from_cells(cells, "unnamed")
 
 
-def list_numbers(spark: SparkSession, model: Classifier) -> DataFrame:
-    """Every number of a model as a (kind, layer, src, dst, value) row, for audits and diffs.
+def list_numbers(spark: SparkSession, path: str) -> DataFrame:
+    """Every number in a model's folder as a (kind, layer, src, dst, value) row, for audits.
 
     The kinds are ``weight`` and ``bias``, and ``lo`` and ``hi`` for the scaler, whose rows carry
     the feature position in ``src`` and -1 in ``layer`` and ``dst``.
     """
-    cells = model.network.to_arrow()
-    kinds = pc.if_else(pc.equal(cells["src"], BIAS), "bias", "weight")
-    parts = [cells.add_column(0, "kind", kinds)]
-    if model.scaler:
-        width = model.scaler.width
-        for kind, bounds in (("lo", model.scaler.lo), ("hi", model.scaler.hi)):
-            columns = [[kind] * width, [-1] * width, range(width), [-1] * width, bounds]
-            parts.append(pa.table(columns, schema=parts[0].schema))
-    return spark.createDataFrame(pa.concat_tables(parts))
+    parameters = spark.read.schema("layer int, src int, dst int, value double")
+    features = spark.read.schema("pos int, lo double, hi double")
+    kind = F.when(F.col("src") == BIAS, "bias").otherwise("weight").alias("kind")
+    cells = parameters.parquet(f"{path}/parameters.parquet").select(kind, *_CELL, "value")
+    bounds = features.parquet(f"{path}/features.parquet").unpivot("pos", None, "kind", "value")
+    return cells.union(bounds.dropna().select("kind", F.lit(-1), "pos", F.lit(-1), "value"))
+
+
+def _manifest(model: Classifier) -> pa.Table:
+    manifest = {
+        "architecture": [model.network.architecture],
+        "threshold": [float(model.threshold)],
+        "has_scaler": [model.scaler is not None],
+        "digest": [model.digest()],
+    }
+    return pa.table(manifest)

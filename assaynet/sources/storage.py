@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaynet.runtime import work_folder
 
+MAX_SMALL_TABLE_BYTES = 256 << 20
+
 _TRUNCATION_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
 
@@ -35,20 +37,31 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def stored_paths(spark: SparkSession, prefix: str, pattern: str) -> list[str]:
+    """Every path that consists of the literal ``prefix`` and a match of the glob ``pattern``."""
+    literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
+    file_system, glob = _locate(spark, literal_prefix + pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
+
+
 def stored_numbers(spark: SparkSession, prefix: str, suffix: str = "") -> list[int]:
     """Every n for which the path ``<prefix><n><suffix>`` exists, highest first."""
-    literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
-    file_system, pattern = _locate(spark, f"{literal_prefix}*{suffix}")
-    paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or ()]
+    paths = stored_paths(spark, prefix, f"*{suffix}")
     numbered = re.compile(rf"/{re.escape(prefix.rpartition('/')[2])}(\d+){re.escape(suffix)}$")
     return sorted((int(match[1]) for match in map(numbered.search, paths) if match), reverse=True)
 
 
 def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
-    """Store parameter-sized rows as one Parquet file, without the cost of a Spark job."""
+    """Store parameter-sized rows as one Parquet file, without the cost of a Spark job.
+
+    Only a table that Spark wrote there as a folder is replaced by way of Spark.
+    """
+    file_system, location = _locate(spark, path)
+    if file_system.isDirectory(location):
+        write_table(spark.createDataFrame(table).coalesce(1), path)
+        return
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer)
-    file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(buffer.getvalue().to_pybytes())
@@ -57,13 +70,18 @@ def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
 
 
 def read_small_table(spark: SparkSession, path: str) -> pa.Table | None:
-    """Read what :func:`write_small_table` stored; None if it is absent or was left half written.
+    """Fetch a small table; None if it is absent or was left half written. Refuses a large one.
 
     A Parquet file ends with its footer, so an interrupted write never passes for a whole one.
     """
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
+    if file_system.getContentSummary(location).getLength() > MAX_SMALL_TABLE_BYTES:
+        raise ValueError(f"{path} holds more than {MAX_SMALL_TABLE_BYTES} bytes")
+    if file_system.isDirectory(location):
+        complete = file_system.exists(location.suffix("/_SUCCESS"))
+        return spark.read.parquet(path).toArrow() if complete else None
     stream = file_system.open(location)
     try:
         return pq.ParquetFile(pa.BufferReader(bytes(stream.readAllBytes()))).read()

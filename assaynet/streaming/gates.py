@@ -1,4 +1,8 @@
-"""Watching each deployed run's quality gates over sliding periods as its scores arrive."""
+"""Watching each deployed run's quality gates over sliding periods as its scores arrive.
+
+Counts add up, so each batch only adds its own to a stored table. The stream keeps no state, and a
+row counts however late it comes.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaynet import defaults
-from assaynet.operators.evaluation import quality_gates
-from assaynet.sources.keyed_table import KeyedTable
-from assaynet.streaming.launch import event_time, start, state_on_disk
-
-_PERIODS = (
-    "run_id bigint, first_day date, n_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, "
-    "sensitivity double, too_many_misses boolean, low_sensitivity boolean"
-)
-_SECONDS_PER_DAY = 86_400
+from assaynet.functions import metrics
+from assaynet.operators.evaluation import confusion_matrix
+from assaynet.sources.keyed_table import CountTable
+from assaynet.streaming.launch import start
 
-
-def period_table(spark: SparkSession, output_path: str) -> KeyedTable:
-    """The stored table. A period only gains rows, so its largest version is its newest."""
-    keys = ["run_id", "first_day"]
-    return KeyedTable(spark, f"{output_path}/periods", _PERIODS, keys, ["n_rows"])
+_PERIODS = "run_id bigint, first_day date, tp bigint, fp bigint, fn bigint, tn bigint"
+_MONTH = "12 * year(first_day) + month(first_day)"
 
 
 def watch_gates(
@@ -29,25 +25,32 @@ def watch_gates(
     output_path: str,
     period_days: int = 7,
     threshold: float = defaults.THRESHOLD,
-    max_misses: int = defaults.MAX_MISSES,
-    min_sensitivity: float = defaults.MIN_SENSITIVITY,
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Maintain counts and gates for each run and each period that starts at a midnight.
-
-    A batch rewrites only the periods that it touches. Every late row counts, so the state keeps
-    four counts per run and day; ``max_lateness``, such as ``"90 days"``, lets older periods go.
-    """
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        period_table(changed.sparkSession, output_path).merge(changed)
-
-    timed = event_time(scores, "scored_at", max_lateness)
-    period = F.window("scored_at", f"{period_days} days", "1 day")
-    gates = quality_gates(timed, ["run_id", period], threshold, max_misses, min_sensitivity)
-    day_number = (F.unix_seconds("window.start") / _SECONDS_PER_DAY).cast("int")
-    periods = gates.withColumn("first_day", F.date_from_unix_date(day_number))
-    writer = periods.writeStream.outputMode("update").foreachBatch(store)
-    with state_on_disk(scores.sparkSession):
-        return start(writer, output_path, interval)
+    """Maintain the confusion counts of each run in each period that starts at a midnight."""
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        day = F.col("scored_at").cast("date").alias("day")
+        daily = confusion_matrix(batch.where(F.isnotnull("scored_at")), ["run_id", day], threshold)
+        first_days = F.array(*(F.date_sub("day", days) for days in range(period_days)))
+        periods = daily.withColumn("first_day", F.explode(first_days))
+        _period_table(batch.sparkSession, output_path).merge(periods, batch_id)
+
+    return start(scores.writeStream.foreachBatch(add), output_path, interval)
+
+
+def read_periods(
+    spark: SparkSession,
+    output_path: str,
+    max_misses: int = defaults.MAX_MISSES,
+    min_sensitivity: float = defaults.MIN_SENSITIVITY,
+) -> DataFrame:
+    """All periods so far, with their counts, their sensitivity and the gates that they fail."""
+    periods = _period_table(spark, output_path).read()
+    measured = periods.withColumn("sensitivity", metrics.rate("sensitivity"))
+    return measured.withColumns(metrics.gates(max_misses, min_sensitivity)).drop("passed")
+
+
+def _period_table(spark: SparkSession, output_path: str) -> CountTable:
+    keys = ["run_id", "first_day"]
+    return CountTable(spark, f"{output_path}/periods", _PERIODS, keys, bucket_by=_MONTH)

@@ -1,12 +1,11 @@
-"""What the streaming jobs have in common: event time, where state is kept, and their start."""
+"""What the streaming jobs have in common: where state is kept, and their start."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_ON_DISK = {
@@ -17,16 +16,6 @@ _STATE_ON_DISK = {
 }
 
 
-def event_time(stream: DataFrame, column: str, max_lateness: str | None) -> DataFrame:
-    """Turn a zoneless UTC time into an instant, with a watermark if lateness is limited.
-
-    A cast would read the time in the session's zone and shift it with daylight saving.
-    """
-    micros = F.expr(f"({column} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 1 MICROSECOND")
-    timed = stream.withColumn(column, F.timestamp_micros(micros))
-    return timed.withWatermark(column, max_lateness) if max_lateness else timed
-
-
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let queries started in the block keep their state in RocksDB and not on the executors' heap.

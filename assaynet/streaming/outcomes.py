@@ -1,22 +1,35 @@
-"""Matching live predictions with diagnoses as both arrive, and raising missed cases at once."""
+"""Matching live predictions with diagnoses as both arrive, and raising missed cases at once.
+
+The stream keeps no state. What has arrived lies in the table ``history``, in buckets of four weeks,
+and a batch reads only the buckets near its own events. A row thus finds its partners however late
+it comes, and the work of a batch does not grow with the years.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import timedelta
+import math
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assaynet.functions import decisions
 from assaynet.model import Classifier
 from assaynet.operators.samples import labelled_reports, score_complete
+from assaynet.runtime import cached, collect_bounded
+from assaynet.sources.keyed_table import KeyedTable
 from assaynet.sources.storage import write_table
-from assaynet.streaming.launch import event_time, start, state_on_disk
-
-_SCORED = ("message_id", "sample_id", "received_at", "score")
+from assaynet.streaming.launch import start
+
+_BUCKET_DAYS = 28
+_MAX_BUCKETS = 200_000
+_BUCKET = f"floor(unix_date(date(at)) / {_BUCKET_DAYS})"
+# An event is a scored message or a labelled report, with nulls in the other's columns.
+_EVENTS = (
+    "message_id bigint, report_id bigint, sample_id bigint, at timestamp_ntz, "
+    "score double, label int"
+)
+_EVENT_KEY = ("message_id", "report_id", "at")
 _PAIRS = (
     "message_id bigint, report_id bigint, sample_id bigint, score double, label int, outcome string"
 )
@@ -29,44 +42,37 @@ def match_outcomes(
     output_path: str,
     max_gap_days: int = 14,
     salts: int = 4,
-    max_lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each message and report of a sample that lie within ``max_gap_days`` to ``pairs``.
 
-    Missed cases also go to ``alerts``. Either side may arrive first, and repeats count once.
+    Missed cases also go to ``alerts``. Either side may arrive first, and repeats count once. A
+    batch enters the history last, so one that is repeated after a failure finds the same pairs
+    again.
 
     A sample is spread over a grid of ``salts`` by ``salts`` tasks. A message goes to one row of the
     grid and a report to one column, so each pair meets once and no task gets a whole sample.
-
-    By default every late row finds its partners, so the ids and scores seen so far stay in the
-    state. With ``max_lateness`` they are dropped once no partner can come any more.
     """
-
-    def on_grid(stream: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        stream = stream.withColumn(own, F.pmod(F.xxhash64(key), F.lit(salts)).cast("int"))
-        return stream.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-
-    scored = score_complete(messages, model).select(*_SCORED)
-    scored = _distinct(scored, "message_id", "received_at", max_lateness)
-    labelled = _distinct(labelled_reports(reports), "report_id", "reported_at", max_lateness)
-    matched = (
-        on_grid(scored, "message_id", "row", "column")
-        .join(on_grid(labelled, "report_id", "column", "row"), ["sample_id", "row", "column"])
-        .where(_close_in_time(max_gap_days))
-    )
     outcome = decisions.outcome("label", decisions.threshold_decision("score", model.threshold))
-    pairs = matched.select(
-        "message_id", "report_id", "sample_id", "score", "label", outcome.alias("outcome")
-    )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        stored = write_table(batch, f"{output_path}/pairs/batch={batch_id}")
-        missed = stored.where(F.col("outcome") == decisions.FALSE_NEGATIVE)
-        write_table(missed, f"{output_path}/alerts/batch={batch_id}")
-
-    with state_on_disk(messages.sparkSession):
-        return start(pairs.writeStream.foreachBatch(store), output_path, interval)
+        spark, folder = batch.sparkSession, f"{output_path}/history"
+        history = KeyedTable(spark, folder, _EVENTS, _EVENT_KEY, bucket_by=_BUCKET)
+        if history.has_batch(batch_id):
+            return
+        with cached(batch), cached(_with_nearby(batch, history, max_gap_days)) as events:
+            pairs = _new_pairs(events, max_gap_days, salts).withColumn("outcome", outcome)
+            stored = write_table(pairs, f"{output_path}/pairs/batch={batch_id}")
+            missed = stored.where(F.col("outcome") == decisions.FALSE_NEGATIVE)
+            write_table(missed, f"{output_path}/alerts/batch={batch_id}")
+            history.merge(events.where("is_new"), batch_id)
+
+    scored = score_complete(messages, model)
+    scored = scored.select("message_id", "sample_id", F.col("received_at").alias("at"), "score")
+    labelled = labelled_reports(reports)
+    labelled = labelled.select("report_id", "sample_id", F.col("reported_at").alias("at"), "label")
+    arrivals = scored.unionByName(labelled, allowMissingColumns=True).where(F.isnotnull("at"))
+    return start(arrivals.writeStream.foreachBatch(store), output_path, interval)
 
 
 def read_pairs(spark: SparkSession, output_path: str) -> DataFrame:
@@ -79,30 +85,30 @@ def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.schema(_PAIRS).parquet(f"{output_path}/alerts").drop("batch")
 
 
-def _close_in_time(days: int) -> Column:
-    """Whether message and report are at most ``days`` apart.
-
-    Interval arithmetic follows the session's daylight saving, so it cannot decide the boundary. It
-    is there, a day wider, because it is the form from which Spark learns when to drop state.
-    """
-    micros, reach = timedelta(days) // timedelta(microseconds=1), f"INTERVAL {days + 1} DAYS"
-    return F.expr(
-        f"abs(unix_micros(reported_at) - unix_micros(received_at)) <= {micros} "
-        f"AND reported_at >= received_at - {reach} AND reported_at <= received_at + {reach}"
+def _with_nearby(batch: DataFrame, history: KeyedTable, max_gap_days: int) -> DataFrame:
+    """The events of the batch and the known ones around them, each once, with ``is_new``."""
+    own = collect_bounded(batch.selectExpr(_BUCKET).distinct(), _MAX_BUCKETS, "the bucket list")
+    reach = math.ceil(max_gap_days / _BUCKET_DAYS)
+    nearby = (bucket + step for bucket in own[0].to_pylist() for step in range(-reach, reach + 1))
+    known = history.read_buckets(nearby).withColumn("is_new", F.lit(False))
+    events = batch.withColumn("is_new", F.lit(True)).unionByName(known)
+    others = (F.min(name).alias(name) for name in events.columns if name not in _EVENT_KEY)
+    return events.groupBy(*_EVENT_KEY).agg(*others)
+
+
+def _new_pairs(events: DataFrame, max_gap_days: int, salts: int) -> DataFrame:
+    def on_grid(kind: str, value: str, own: str, other: str) -> DataFrame:
+        return events.where(F.isnotnull(f"{kind}_id")).select(
+            *(f"{kind}_id", "sample_id", value),
+            F.struct("at", "is_new").alias(kind),
+            F.pmod(F.xxhash64(f"{kind}_id"), F.lit(salts)).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias(other),
+        )
+
+    return (
+        on_grid("message", "score", "row", "column")
+        .join(on_grid("report", "label", "column", "row"), ["sample_id", "row", "column"])
+        .where("message.is_new OR report.is_new")
+        .where(f"abs(report.at - message.at) <= INTERVAL {max_gap_days} DAYS")
+        .select("message_id", "report_id", "sample_id", "score", "label")
     )
-
-
-def _distinct(stream: DataFrame, key: str, time: str, max_lateness: str | None) -> DataFrame:
-    """Drop repeated deliveries.
-
-    Streaming deduplication has no map-side step, so a flood of copies would all meet in one task.
-    Each Arrow batch is therefore made distinct before the shuffle.
-    """
-
-    def locally_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([])
-            yield from rows.to_batches()
-
-    thinned = stream.mapInArrow(locally_distinct, stream.schema)
-    return event_time(thinned, time, max_lateness).dropDuplicates([key, time])

@@ -5,11 +5,12 @@ from dataclasses import replace
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assaynet import runtime
 from assaynet.model import Classifier, ModelError, Network, Scaler
-from assaynet.sources import model_registry, model_store
+from assaynet.sources import keyed_table, model_registry, model_store, storage
 from assaynet.sources.keyed_table import KeyedTable
 from tests import toy
 from tests.comparison import rows_of
@@ -60,6 +61,27 @@ def test_broken_registry_models_are_refused(spark, odd_rows, name):
         model_registry.registered_network(spark, odd_rows, name)
 
 
+def test_spark_exports_a_registry_model_that_loads_and_can_be_replaced(spark, lab_tables, tmp_path):
+    path = str(tmp_path)
+    model_registry.export_models(spark, lab_tables, [("compact", path)])
+    registered = model_registry.registered_model(spark, lab_tables, "compact")
+    assert model_store.load_model(spark, path).digest() == registered.digest()
+    assert len(model_store.list_numbers(spark, path).inputFiles()) == 2
+    model_store.save_model(spark, FULL, path)
+    assert model_store.load_model(spark, path).digest() == FULL.digest()
+
+
+def test_stray_parameters_and_oversized_files_are_refused(spark, tmp_path, monkeypatch):
+    cells = toy.NETWORK.to_arrow()
+    stray = pa.table([[0], [-2], [0], [1.0]], schema=cells.schema)
+    with pytest.raises(ModelError, match="no unit"):
+        model_store.network_from_cells(pa.concat_tables([cells, stray]), "stray")
+    model_store.save_model(spark, FULL, str(tmp_path))
+    monkeypatch.setattr(storage, "MAX_SMALL_TABLE_BYTES", 100)
+    with pytest.raises(ValueError, match="more than 100 bytes"):
+        model_store.load_model(spark, str(tmp_path))
+
+
 def test_a_keyed_table_keeps_the_newest_row_through_late_and_repeated_batches(spark, tmp_path):
     schema = "key int, time int, value string"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], ["time"])
@@ -72,7 +94,28 @@ def test_a_keyed_table_keeps_the_newest_row_through_late_and_repeated_batches(sp
         table.merge(spark.createDataFrame(batch, schema))
         seen = sorted(seen + batch, key=lambda row: -1 if row[1] is None else row[1])
         assert sorted(rows_of(table.read())) == sorted({row[0]: row for row in seen}.values())
-    assert table.superseded_folders() == [f"{tmp_path}/version={n}" for n in (1, 2, 3, 5)]
+    superseded, live = table.superseded_folders(), table.read().inputFiles()
+    assert superseded and not any(f"{folder}/" in file for folder in superseded for file in live)
+
+
+def test_small_batches_neither_rewrite_the_table_nor_list_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "stored_paths", None)
+    table = KeyedTable(spark, str(tmp_path), "key bigint, time int", ["key"], ["time"])
+    for time, n_keys in enumerate([5000, 40, 40, 40]):
+        table.merge(spark.range(n_keys).selectExpr("id AS key", f"{time} AS time"))
+        assert spark.read.parquet(f"{tmp_path}/version={time + 1}").count() == n_keys
+    assert dict(table.read().groupBy("time").count().collect()) == {0: 4960, 3: 40}
+
+
+def test_over_many_merges_parts_stay_few_and_no_merge_rewrites_all():
+    buckets = {bucket: [] for bucket in range(8)}
+    for version in range(1, 3000):
+        absorbed = keyed_table._parts_to_absorb(buckets, dict.fromkeys(buckets, 1))
+        assert sum(part.rows for part in absorbed) <= 16 * 8 + version
+        for bucket, parts in buckets.items():
+            rows = 1 + sum(part.rows for part in parts if part in absorbed)
+            parts[:] = [*sorted({*parts} - absorbed), keyed_table._Part(bucket, version, rows)]
+            assert len(parts) <= 16
 
 
 def test_an_unfinished_merge_is_invisible_and_is_redone(spark, tmp_path):

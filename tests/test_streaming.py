@@ -10,7 +10,6 @@ from assaynet.model import Classifier, StoppingLimits
 from assaynet.operators import stopping
 from assaynet.sources.tables import read_arrivals, read_table
 from assaynet.streaming import early_stop, gates, ingest, online_training, outcomes, ranges, scores
-from assaynet.streaming.launch import event_time
 from tests import brute_force, odd_tables, toy
 from tests.comparison import assert_same_rows, rows_of
 
@@ -59,13 +58,6 @@ def report(number, sample, diagnosis, day=0):
     return number, sample, START + timedelta(day), diagnosis
 
 
-def test_event_time_is_exact_in_the_hour_that_the_session_s_zone_skips(spark):
-    skipped = datetime(2025, 3, 9, 2, 30, 0, 1)
-    timed = event_time(spark.createDataFrame([(skipped,)], "at timestamp_ntz"), "at", None)
-    since_1970 = (skipped - datetime(1970, 1, 1)) // timedelta(microseconds=1)
-    assert timed.selectExpr("unix_micros(at)").first()[0] == since_1970
-
-
 def test_every_arriving_row_is_scored_once(spark, landing):
     job = partial(scores.score_arrivals, model=MODEL)
     landing.deliver(job, incoming_samples=[message(1, 7, LOW), message(2, 8, [1.0])])
@@ -103,19 +95,14 @@ def test_ranges_survive_a_restart(spark, landing):
     assert_same_rows(rows_of(table.read()), [(0, 2, 2.0, 5.0), (1, 1, 3.0, 3.0)])
 
 
-@pytest.mark.parametrize("max_lateness", [None, "30 days"])
-def test_late_scores_update_their_periods_unless_lateness_is_limited(spark, landing, max_lateness):
-    midnight = datetime(2025, 3, 10)
-    job = partial(gates.watch_gates, max_misses=1, max_lateness=max_lateness)
+def test_late_scores_update_their_periods_and_a_repeated_batch_counts_once(spark, landing):
+    midnight, job = datetime(2025, 3, 10), gates.watch_gates
     miss, much_later = (1, 5, 1, midnight, 1, 0.4), (2, 6, 1, datetime(2025, 6, 1), 0, 0.1)
     landing.deliver(job, score_log=[miss, much_later, (3, 5, 1, midnight, 1, nan)])
     landing.forget_last_commit()
     landing.deliver(job, score_log=[miss, (4, 5, 1, midnight - timedelta(microseconds=1), 1, 0.9)])
-    stored = gates.period_table(spark, landing.output).read().where("run_id = 5")
-    if max_lateness:
-        expected = dict.fromkeys(range(4, 11), (0, 1, False))
-    else:
-        expected = {3: (1, 0, False), **dict.fromkeys(range(4, 10), (1, 2, True)), 10: (0, 2, True)}
+    stored = gates.read_periods(spark, landing.output, max_misses=1).where("run_id = 5")
+    expected = {3: (1, 0, False), **dict.fromkeys(range(4, 10), (1, 2, True)), 10: (0, 2, True)}
     assert_same_rows(
         rows_of(stored.select("first_day", "tp", "fn", "too_many_misses")),
         [(date(2025, 3, day), *counts) for day, counts in expected.items()],
@@ -150,9 +137,8 @@ def test_streamed_decisions_equal_the_batch_replay(spark, landing, odd_rows):
     assert_same_rows(rows_of(streamed), rows_of(replayed))
 
 
-@pytest.mark.parametrize("max_lateness", [None, "60 days"])
-def test_pairs_form_once_whichever_side_comes_first(spark, landing, max_lateness):
-    job = partial(outcomes.match_outcomes, model=MODEL, max_lateness=max_lateness)
+def test_pairs_form_once_whichever_side_comes_first(spark, landing):
+    job = partial(outcomes.match_outcomes, model=MODEL)
     messages = [message(1, 7, LOW), message(2, 8, HIGH), message(3, 7, None)]
     reports = [report(1, 7, "M", 14), report(2, 9, "B"), report(3, 7, "B", 14.00001)]
     landing.deliver(job, incoming_samples=messages * 3, diagnosis_reports=reports)
@@ -169,18 +155,28 @@ def test_pairs_form_once_whichever_side_comes_first(spark, landing, max_lateness
     assert rows_of(alerts) == expected[:1]
 
 
-def test_the_join_keeps_its_state_on_disk_and_frees_it_if_lateness_is_limited(spark, landing):
-    job = partial(outcomes.match_outcomes, model=MODEL, salts=1, max_lateness="1 day")
-    days = [0, 1, 2, 3, 200]
-    query = landing.deliver(
-        job,
-        incoming_samples=[message(day, day, LOW, day) for day in days],
-        diagnosis_reports=[report(day, day, "B", day) for day in days],
-    )
-    states = query.lastProgress.stateOperators
-    assert sorted(state.numRowsTotal for state in states) == [1, 1, 2]
-    assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+def test_matching_keeps_no_state_and_reads_only_the_history_near_a_batch(spark, landing):
+    job = partial(outcomes.match_outcomes, model=MODEL)
+    messages = [message(day, day, LOW, day) for day in (0, 400)]
+    landing.deliver(job, incoming_samples=messages, diagnosis_reports=[])
+    for file in max((landing.folder / "out" / "history").glob("*/bucket=*")).glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose, so that reading it would fail")
+    query = landing.deliver(job, incoming_samples=[], diagnosis_reports=[report(1, 0, "B", 3)])
+    assert outcomes.read_pairs(spark, landing.output).count() == 1
+    assert not query.lastProgress.stateOperators
+
+
+def test_gates_keep_no_state_over_twenty_batches(spark, landing):
+    folder = landing.folder / "score_log"
+    for number in range(20):
+        row = (number, 5, 1, START, 1, 0.9)
+        odd_tables.write_rows(folder / f"{number}.parquet", "score_log", [row])
+    arrivals = read_arrivals(spark, str(folder), "score_log", files_per_batch=1)
+    query = gates.watch_gates(arrivals, landing.output)
+    query.awaitTermination()
+    assert [progress.stateOperators for progress in query.recentProgress] == [[]] * 20
+    periods = gates.read_periods(spark, landing.output)
+    assert rows_of(periods.select("tp")) == [(20,)] * 7 and len(periods.inputFiles()) <= 8
 
 
 def test_online_training_learns_each_batch_exactly_once(spark, landing):
