@@ -92,7 +92,8 @@ class ChosenPaths:
         samples = np.empty((n_sets, SAMPLES), np.uint64)
         firsts = run_starts(offsets[:-1] // _CACHED_TOKENS).tolist()
         for first, end in itertools.pairwise([*firsts, n_sets]):
-            part, starts = tokens[offsets[first] : offsets[end]], offsets[first:end] - offsets[first]
+            part = tokens[offsets[first] : offsets[end]]
+            starts = offsets[first:end] - offsets[first]
             for sample, factor in enumerate(seeds[:SAMPLES] | np.uint64(1)):
                 samples[first:end, sample] = np.minimum.reduceat(part * factor, starts)
         roots = seeds[SAMPLES:]
@@ -193,7 +194,9 @@ def _groups(ids: np.ndarray, roots: np.ndarray) -> pa.RecordBatch:
     """Name each group after its members, so that one which many runs find is kept only once."""
     names = np.zeros(len(ids), np.uint64)
     np.add.at(names, roots, mix(ids))
-    groups = pa.record_batch({"group": names[roots].view(np.int64), "leader": ids[roots], "id": ids})
+    groups = pa.record_batch(
+        {"group": names[roots].view(np.int64), "leader": ids[roots], "id": ids}
+    )
     return groups.filter(np.bincount(roots)[roots] > 1)
 
 

@@ -61,7 +61,9 @@ def merged(spans: Column, start: str = "start", ends: Sequence[str] = ("end",))
         return F.zip_with(
             F.filter(ordered, lambda _, i: apart(i)),
             F.filter(reach, lambda _, i: apart(i + 1)),
-            lambda first, last: reduce(lambda span, end: span.withField(end, last[end]), ends, first),
+            lambda first, last: reduce(
+                lambda span, end: span.withField(end, last[end]), ends, first
+            ),
         )
 
     def farthest(ordered: Column) -> Column:

@@ -17,9 +17,10 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, max_rows: int
 ) -> DataFrame:
-    """The ``text`` and ``label`` for at most ``max_rows`` distinct labels, drawn by a hash of the id.
+    """The ``text`` and ``label`` for at most ``max_rows`` labels, drawn by a hash of the id.
 
-    Null labels and ids are left out. The bound lets the labels be broadcast, so no text is shuffled.
+    Null labels and ids are left out. The bound lets the labels be broadcast, so no text is
+    shuffled.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     drawn = known.dropna().distinct().orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)

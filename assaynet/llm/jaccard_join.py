@@ -166,7 +166,7 @@ class _Join:
         """Each candidate with its tiles: its own block paired with those of its group mates."""
         clusters = components(groups.select("id", "leader"), self._store)
         with_roots = clusters.union(clusters.select("root", "root").distinct())
-        members = self.representatives.select("id", "digest", "size", "copies").join(with_roots, "id")
+        members = self.representatives.drop("sketch", "paths").join(with_roots, "id")
         load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_DOC))
         counts = members.groupBy("root").agg(F.ceil(load / self._block_docs).alias("n_blocks"))
         block = F.xxhash64("root", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
@@ -259,9 +259,12 @@ def _count_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndar
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
     leaders = ids[local_roots(len(ids), left, right)]
-    return pa.table({"id": ids, "leader": leaders, "links": links.astype(np.int64)}).filter(links > 0)
+    counted = pa.table({"id": ids, "leader": leaders, "links": links.astype(np.int64)})
+    return counted.filter(links > 0)
 
 
-def _list_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray) -> pa.Table:
+def _list_links(
+    tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray
+) -> pa.Table:
     ends = np.sort(tile["id"].to_numpy()[[left, right]], axis=0)
     return pa.table({"left_id": ends[0], "right_id": ends[1], "jaccard": jaccard})

@@ -56,8 +56,8 @@ _LENGTH_PRIOR = 20
 class Lexicon:
     """Words or phrases with weights, and phrases inside which they do not count.
 
-    An entry that ends in ``*`` matches any continuation of its last word. A text's log odds of being
-    toxic are ``bias`` plus each term's weight times its hits per hundred words.
+    An entry that ends in ``*`` matches any continuation of its last word. A text's log odds of
+    being toxic are ``bias`` plus each term's weight times its hits per hundred words.
     """
 
     weights: Mapping[str, float]
@@ -98,7 +98,7 @@ class Matcher:
         self._automaton.make_automaton()
 
     def match(self, text: str) -> tuple[Counter[int], float]:
-        """The hits of each term by its number, and what one hit adds to a rate per hundred words."""
+        """The hits by term number, and what one hit adds to a rate per hundred words."""
         words = fold(text)
         found = list(self._automaton.iter(f" {' '.join(words)} ")) if len(self._automaton) else []
         excused = sorted((end - size, end) for end, (term, size) in found if term is None)

@@ -91,7 +91,7 @@ def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPa
 
 
 def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
-    """Let a path's score pass to the container that it fills, and from there down to its other paths.
+    """Pass each path's score to its container, and from there down to the container's paths.
 
     That is how the headings, lists and quotations between good paragraphs come to be taken.
     """

@@ -63,8 +63,9 @@ def fit(
     Spark finds the rated texts and hashes them, and the fit then takes some 40 bytes of memory per
     distinct word of each.
 
-    Grades that are null or not in 0 to ``n_grades - 1`` are ignored. One featureless example of each
-    grade is added, so absent grades stay possible and no ratings at all make all equally likely.
+    Grades that are null or not in 0 to ``n_grades - 1`` are ignored. One featureless example of
+    each grade is added, so absent grades stay possible and no ratings at all make all equally
+    likely.
     """
     if n_grades < 2:
         raise ValueError("an ordinal model needs two grades or more")
@@ -80,7 +81,9 @@ def fit(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         model, gaps = _model_at(point)
         positions = np.add.reduceat(model.weights[columns] * values, offsets[:-1])
-        loss, by_position, by_threshold = _likelihood(np.pad(positions, (0, n_grades)), grades, model)
+        loss, by_position, by_threshold = _likelihood(
+            np.pad(positions, (0, n_grades)), grades, model
+        )
         by_cell = by_position[:-n_grades].repeat(np.diff(offsets)) * values
         by_weight = np.bincount(columns, by_cell, N_FEATURES) + penalty * model.weights
         by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps[1:])
@@ -111,7 +114,9 @@ def with_grades(
         tails = model.tail_probabilities(texts)
         chance = tails[:, min_grade].copy()
         expected = tails[:, 1:].sum(axis=1)
-        return record(expected_grade=expected, tail_probability=chance, kept=chance >= min_probability)
+        return record(
+            expected_grade=expected, tail_probability=chance, kept=chance >= min_probability
+        )
 
     fields = "expected_grade double, tail_probability double, kept boolean"
     return with_fields(docs, map_texts(lambda: score, text_of(text_col), fields))

@@ -35,7 +35,7 @@ TOXIC_SCORE = 0.3
 
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measurements, failed rules, and verdicts under the base and current policy."""
+    """Each document's measurements, failed rules, and verdicts under two policies."""
     docs = read_table(spark, data_dir, "documents")
     ledger = quality_rules.write_ledger(docs, work_folder(spark, "ledger"))
     return quality_rules.apply_policy(ledger).select(
@@ -114,7 +114,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the pattern kinds."""
+    """Each document's secrets as ``kind:start:end``, and a summary of the pattern kinds."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))

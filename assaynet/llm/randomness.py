@@ -30,12 +30,16 @@ ALPHABETS = {
 
 _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[^A-Za-z]")
 # Formula 26.2.19 of Abramowitz and Stegun for the normal tail, highest power first.
-_NORMAL_TAIL = (0.0000053830, 0.0000488906, 0.0000380036, 0.0032776263, 0.0211410061, 0.049867347, 1)
+_NORMAL_TAIL = (
+    0.0000053830, 0.0000488906, 0.0000380036, 0.0032776263, 0.0211410061, 0.049867347, 1
+)
 
 
 def encoding_of(token: Column) -> Column:
     """The name of the smallest alphabet that holds the token, or null if none does."""
-    fitting = (F.when(F.btrim(token, F.lit(chars)) == "", name) for name, chars in ALPHABETS.items())
+    fitting = (
+        F.when(F.btrim(token, F.lit(chars)) == "", name) for name, chars in ALPHABETS.items()
+    )
     return F.coalesce(*fitting)
 
 

@@ -58,8 +58,8 @@ class ShardSizes:
     """Sizes in words, which bound memory and never change the result.
 
     An automaton takes about 400 bytes per word. ``shard`` is the usual size of one, ``broadcast``
-    the most that all together may have to be broadcast, and ``stream`` what one task streams through
-    its copy of a shard.
+    the most that all together may have to be broadcast, and ``stream`` what one task streams
+    through its copy of a shard.
     """
 
     shard: int = 100_000
@@ -81,7 +81,8 @@ def without_repeats(
     ``n_words``        the words before the cut, of which ``n_removed`` went
 
     Runs are judged on the input, and repeats within one document stay. A null text gives an empty
-    one. Rows that share an id do not cut each other, and a row without an id neither cuts nor is cut.
+    one. Rows that share an id do not cut each other, and a row without an id neither cuts nor is
+    cut.
     """
     if not 1 <= min_words <= sizes.shard // 10:
         raise ValueError("a repeat needs at least one word, and a shard room for ten repeats")

@@ -125,7 +125,9 @@ def _secrets(text: Column, limits: Mapping[str, float]) -> Column:
     def ranked(rank: int, matches: Column) -> Column:
         return F.transform(
             matches,
-            lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")),
+            lambda m: F.struct(
+                m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")
+            ),
         )
 
     by_kind = (
@@ -137,7 +139,9 @@ def _secrets(text: Column, limits: Mapping[str, float]) -> Column:
     return F.transform(
         F.sort_array(F.concat(*(ranked(rank, matches) for rank, matches in enumerate(by_kind)))),
         lambda m: F.struct(
-            F.get(F.lit(list(KINDS)), m.rank).alias("kind"), m.start.alias("start"), m.end.alias("end")
+            F.get(F.lit(list(KINDS)), m.rank).alias("kind"),
+            m.start.alias("start"),
+            m.end.alias("end"),
         ),
     )
 

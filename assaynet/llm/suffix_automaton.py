@@ -52,7 +52,7 @@ def build(passages: Iterable[tuple[int, Sequence[bytes]]]) -> Automaton:
 
 
 def matching_statistics(automaton: Automaton, words: Iterable[bytes], doc: int) -> Iterator[int]:
-    """For each word, the length of the longest run ending there that a document below ``doc`` has."""
+    """For each word, how long a run ending there also occurs in a document below ``doc``."""
     edges, link, length, first_doc = automaton
     state = matched = 0
     for word in words:

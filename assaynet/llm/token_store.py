@@ -274,7 +274,9 @@ def _index_file(path: str, bucket: int) -> str:
     return f"{path}/index/{bucket:08d}.mph"
 
 
-def _read(file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0) -> np.ndarray:
+def _read(
+    file: pa.NativeFile, dtype: np.dtype, first: int, count: int, skip: int = 0
+) -> np.ndarray:
     data = file.read_at(int(count) * dtype.itemsize, skip + int(first) * dtype.itemsize)
     return np.frombuffer(data, dtype, count)
 

@@ -40,7 +40,7 @@ class Words:
         return self._hashes
 
     def grams(self, width: int) -> np.ndarray:
-        """For each word, a hash of the ``width`` words from it on, or of those its text has left."""
+        """For each word, a hash of the ``width`` words from it on, or of all that are left."""
         hashes = self.hashes()
         grams = hashes.copy()
         for ahead in range(1, width):

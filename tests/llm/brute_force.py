@@ -98,13 +98,17 @@ def lowest_connected(nodes, links) -> dict:
 def classes_and_links(texts: dict, threshold: float = 0.8) -> dict[int, tuple[int, int]]:
     pairs = similar_pairs(texts, threshold)
     degrees = Counter(itertools.chain(*pairs))
-    return {doc_id: (root, degrees[doc_id]) for doc_id, root in lowest_connected(texts, pairs).items()}
+    return {
+        doc_id: (root, degrees[doc_id]) for doc_id, root in lowest_connected(texts, pairs).items()
+    }
 
 
 def pattern_secrets(text: str | None) -> list[tuple[str, int, int]]:
     text = text or ""
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    found = [("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6]
+    found = [
+        ("assign", *m.span()) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6
+    ]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(found, key=lambda secret: secret[1])

@@ -1,4 +1,4 @@
-"""Small made-up corpora for the tests. No text here is real, and the awkward ones are deliberate."""
+"""Small corpora that are made up for the tests, the deliberately awkward texts included."""
 
 from __future__ import annotations
 

@@ -10,7 +10,14 @@ from hypothesis import strategies as st
 from assaynet.llm import bpe, queries
 from assaynet.llm.chunks import SPLIT_PATTERN, encode_by_chunks, vocabulary_path
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 RANKS = bpe.read_ranks(vocabulary_path(queries.RANKS_FILE))
 LIBRARY = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
@@ -39,7 +46,9 @@ def test_joining_is_associative_and_equals_merging_for_any_ranks(tokens, parts):
 
 
 def test_odd_texts_encode_like_the_library_and_decode_to_their_bytes(spark):
-    texts = [*ODD_TEXTS, " " * 5001, "<|endoftext|>", "." * 4097, prose(0, 20_000), "twice", "twice"]
+    texts = [
+        *ODD_TEXTS, " " * 5001, "<|endoftext|>", "." * 4097, prose(0, 20_000), "twice", "twice"
+    ]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "ids")
     rows = bpe.decode(bpe.encode(docs, RANKS), RANKS).collect()
     assert len(rows) == len(texts)

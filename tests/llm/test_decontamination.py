@@ -5,7 +5,14 @@ import pytest
 from assaynet.llm import queries
 from assaynet.llm.decontamination import with_contamination
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 QUESTION, SHARED = prose(1, 25), prose(2, 12)
 ITEMS = [
@@ -41,14 +48,18 @@ def benchmark(spark, items=ITEMS):
 @pytest.mark.parametrize("max_pattern_bytes", [1_000_000, 3_500])
 def test_hits_items_and_offsets_match_brute_force(spark, max_pattern_bytes):
     docs = with_clashing_columns(documents(spark, TEXTS.items()), "spans", "hits", "digest")
-    result = rows_by(with_contamination(docs, benchmark(spark), max_pattern_bytes=max_pattern_bytes))
+    result = rows_by(
+        with_contamination(docs, benchmark(spark), max_pattern_bytes=max_pattern_bytes)
+    )
     for doc_id, expected in brute_force.contamination(TEXTS, ITEMS).items():
         assert {name: result[doc_id][name] for name in expected} == expected
         assert result[doc_id]["hits"] == result[doc_id]["digest"] == "mine"
 
 
 def test_questions_and_answers_are_matched_separately(spark):
-    items = spark.createDataFrame([("q", "what is it", "a thing")], "item_id string, q string, a string")
+    items = spark.createDataFrame(
+        [("q", "what is it", "a thing")], "item_id string, q string, a string"
+    )
     docs = documents(spark, [(0, "So, A thing!"), (1, "is it a")])
     result = rows_by(with_contamination(docs, items, item_cols=["q", "a"]))
     assert result[0]["spans"] == [{"start": 4, "end": 11}] and not result[1]["contaminated"]
@@ -57,7 +68,9 @@ def test_questions_and_answers_are_matched_separately(spark):
 def test_empty_tables_and_repeated_rows(spark):
     docs = documents(spark, [(1, "echo"), (1, "echo"), (None, "echo")])
     assert [row.n_hit for row in with_contamination(docs, benchmark(spark)).collect()] == [1, 1, 1]
-    assert [row.n_hit for row in with_contamination(docs, benchmark(spark, [])).collect()] == [0, 0, 0]
+    assert [
+        row.n_hit for row in with_contamination(docs, benchmark(spark, [])).collect()
+    ] == [0, 0, 0]
     assert with_contamination(documents(spark, []), benchmark(spark)).isEmpty()
 
 

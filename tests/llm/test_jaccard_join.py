@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 
 
 def families() -> dict[int, str | None]:
-    """Exact copies, a large family of near copies, a chain, a shared passage and borderline pairs."""
+    """Exact copies, a family of near copies, a chain, a shared passage and borderline pairs."""
     base, chain, plain = prose(1, 150), [prose(2, 100)], [f"w{i}" for i in range(105)]
     for step in range(8):
         chain.append(edited(chain[-1], 500 + step, 2))
@@ -57,13 +57,22 @@ def test_pairs_of_representatives_expand_to_all_links(spark):
     expected = brute_force.similar_pairs(texts, 0.7)
     assert all(expected[kept, doc_id] == 1 for doc_id, kept in stands_for.items() if kept != doc_id)
     assert sorted(map(tuple, pairs.collect())) == sorted(
-        (a, b, value) for (a, b), value in expected.items() if (stands_for[a], stands_for[b]) == (a, b)
+        (a, b, value)
+        for (a, b), value in expected.items() if (stands_for[a], stands_for[b]) == (a, b)
     )
 
 
 def test_one_row_of_each_class_stays_whatever_else_the_rows_hold(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (8, other), (None, other), (9, None), (10, "")]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, edited(text, 0, 1)),
+        (8, other),
+        (None, other),
+        (9, None),
+        (10, ""),
+    ]
     docs = with_clashing_columns(documents(spark, rows), "id", "class_id", "n_rows")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
@@ -84,7 +93,9 @@ def test_a_run_keeps_a_borderline_pair_together_as_often_as_the_bound_says():
         for _ in range(search.max_depth - 1):
             rows, paths = search.split(sketches, rows, paths)
         found += len(np.intersect1d(paths[rows == 0], paths[rows == 1])) > 0
-    assert search.runs == 1 and found / 300 == pytest.approx(ChosenPaths().recall_after(1), abs=0.08)
+    assert search.runs == 1 and found / 300 == pytest.approx(
+        ChosenPaths().recall_after(1), abs=0.08
+    )
     assert ChosenPaths(recall=0.9).runs < ChosenPaths().runs and ChosenPaths(threshold=1).runs == 1
 
 

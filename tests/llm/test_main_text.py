@@ -21,12 +21,17 @@ LAYOUTS = {
         <h1>Title</h1></header>{BODY}<form><p>Sign up.</p></form></article><section id=comments>
         <article><p>{CHATTER}</p></article></section></main><aside><p>{CHATTER}</aside>
         <footer>All rights, reserved.</footer>""",
-    "class names": f"""<div class="cookieNotice"><p>{CHATTER}</p></div><div class="page has-sidebar">
+    "class names": f"""<div class="cookieNotice"><p>{CHATTER}</p></div>
+        <div class="page has-sidebar">
         <div class=post><h1>Title</h1>{BODY}<div class=ad-slot>Buy, now.</div></div>
         <div id=sidebar><p>{CHATTER}</p></div></div><div class="comment-list"><p>{CHATTER}</div>""",
-    "no hints": f"""<div class=q>{LINKS}</div><div class=w>Sale, today.</div><div class=e><h1>Title</h1>
-        {BODY}</div><div class=r><div><p>Nice one.</p></div><div><p>{prose(4, 20)}</p></div></div>""",
-    "headline apart": f"<div><h1>Title</h1></div><div class=x>{BODY}</div><div class=y>Contact</div>",
+    "no hints": f"""<div class=q>{LINKS}</div><div class=w>Sale, today.</div>
+        <div class=e><h1>Title</h1>{BODY}</div>
+        <div class=r><div><p>Nice one.</p></div><div><p>{
+            prose(4, 20)
+        }</p></div></div>""",
+    "headline apart": f"""<div><h1>Title</h1></div><div class=x>{BODY}</div>
+        <div class=y>Contact</div>""",
     "layout table": f"""<table><tr><td class=a>{LINKS}Elsewhere<td class=b><h1>Title</h1>{BODY}
         <tr><td class=c>Imprint</table>""",
     "form around all": f"<form><nav>{LINKS}</nav><main><h1>Title</h1>{BODY}</main></form>",
@@ -61,7 +66,11 @@ def test_awkward_markup(page, expected):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a href= \" ' & x <article> <h1> <nav> <!-- <td>".split())))
+@given(
+    st.lists(
+        st.sampled_from("< > </ <p> </p> <a href= \" ' & x <article> <h1> <nav> <!-- <td>".split())
+    )
+)
 def test_any_soup_gives_trimmed_blocks(parts):
     assert all(block == " ".join(block.split()) != "" for block in content_blocks(" ".join(parts)))
 

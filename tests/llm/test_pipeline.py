@@ -15,7 +15,9 @@ STAGES = dict(corpus_pipeline.STAGES)
 def test_every_stage_takes_effect(spark, tmp_path):
     clean, item, leaky = prose(1, 200), prose(2, 15), prose(3, 80)
     # The password is made up for the test.
-    texts = [clean, clean, edited(clean, 0, 1), f"{prose(4, 80)} {item}", f"{leaky} password=abcdef1"]
+    texts = [
+        clean, clean, edited(clean, 0, 1), f"{prose(4, 80)} {item}", f"{leaky} password=abcdef1"
+    ]
     texts += [prose(5, 90), prose(6, 90).replace(" ", "### "), *ODD_TEXTS]
     table = pa.table({"doc_id": range(len(texts)), "text": texts})
     pq.write_table(pa.concat_tables([table, table[5:6]]), tmp_path / "documents.parquet")

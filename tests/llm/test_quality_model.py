@@ -5,7 +5,14 @@ import pytest
 
 from assaynet.llm import quality_model, queries
 from assaynet.llm.fitting import labelled_sample, minimise
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 N_GRADES = 4
 

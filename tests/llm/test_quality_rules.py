@@ -5,7 +5,14 @@ import pytest
 from assaynet.llm import queries, quality_rules
 from assaynet.llm.quality_rules import BASE, BITS, CURRENT, POLICIES, Policy
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 JUNK = {
     "too_short": prose(1, 49),
@@ -31,7 +38,9 @@ def test_each_kind_of_junk_sets_its_own_bit_and_prose_sets_none(spark):
     docs = documents(spark, enumerate([*JUNK.values(), prose(7, 50)]))
     ledger = rows_by(quality_rules.apply_policy(quality_rules.with_ledger(docs)))
     assert [ledger[i]["failure_bits"] for i in sorted(ledger)] == [*map(BITS.get, JUNK), 0]
-    assert [ledger[i]["kept"] for i in sorted(ledger)] == [*(r not in CURRENT.rules for r in JUNK), True]
+    assert [ledger[i]["kept"] for i in sorted(ledger)] == [
+        *(r not in CURRENT.rules for r in JUNK), True
+    ]
 
 
 def test_ablations_equal_applying_each_changed_policy_to_the_stored_ledger(spark, tmp_path):
@@ -72,8 +81,12 @@ def test_the_query_matches_brute_force_and_separates_the_labelled_junk(spark, la
     for doc_id, text in texts.items():
         row = result[doc_id]
         assert brute_force.measurements(text).items() <= row.items()
-        assert row["base_failed"] == (row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"])
+        assert row["base_failed"] == (
+            row["n_words"] < 50 or 2 * row["n_repeat_words"] > row["n_words"]
+        )
         assert not (row["kept"] and row["base_failed"])
     labels = stored_column(lab_tables, "labels", "quality")
-    agree = [result[i]["kept"] == label for i, label in labels.items() if not result[i]["base_failed"]]
+    agree = [
+        result[i]["kept"] == label for i, label in labels.items() if not result[i]["base_failed"]
+    ]
     assert sum(agree) >= 0.98 * len(agree)

@@ -21,7 +21,11 @@ from tests.llm.corpus import (
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text("abc", max_size=12), max_size=5), st.text("abc", max_size=15), st.integers(0, 5))
+@given(
+    st.lists(st.text("abc", max_size=12), max_size=5),
+    st.text("abc", max_size=15),
+    st.integers(0, 5),
+)
 def test_matching_statistics_are_the_longest_runs_in_earlier_documents(passages, text, doc):
     automaton = suffix_automaton.build(enumerate(passages))
     earlier = " ".join(passages[:doc])
@@ -33,7 +37,9 @@ def test_matching_statistics_are_the_longest_runs_in_earlier_documents(passages,
 
 
 @pytest.mark.parametrize(
-    "sizes", [ShardSizes(), ShardSizes(shard=400, broadcast=0, stream=1000)], ids=["broadcast", "routed"]
+    "sizes",
+    [ShardSizes(), ShardSizes(shard=400, broadcast=0, stream=1000)],
+    ids=["broadcast", "routed"],
 )
 def test_removal_matches_brute_force(spark, sizes):
     base, words = prose(1, 120), prose(2, 13).split()
@@ -41,7 +47,10 @@ def test_removal_matches_brute_force(spark, sizes):
         *ODD_TEXTS * 2,
         *[base] * 20,
         *(edited(base, seed, 1 + seed % 6) for seed in range(30)),
-        *(f"{prose(10 + n, 9)} {' '.join(words[: 12 + n % 2])}\n{prose(50 + n, 9)}" for n in range(20)),
+        *(
+            f"{prose(10 + n, 9)} {' '.join(words[: 12 + n % 2])}\n{prose(50 + n, 9)}"
+            for n in range(20)
+        ),
         *(prose(seed, 150, vocabulary=2).replace(".", "") for seed in range(12)),
     ]
     texts = dict(zip(random.Random(0).sample(range(-500, 500), len(texts)), texts))
@@ -68,6 +77,8 @@ def test_the_query_matches_brute_force(spark, lab_tables):
     texts = stored_column(lab_tables, "documents")
     result = rows_by(queries.repeated_passages(spark, lab_tables))
     for doc_id, kept in brute_force.words_without_repeats(texts).items():
-        n_words, digest = len(brute_force.words_of(texts[doc_id])), brute_force.sha256(" ".join(kept))
+        n_words, digest = len(brute_force.words_of(texts[doc_id])), brute_force.sha256(
+            " ".join(kept)
+        )
         assert tuple(result.pop(doc_id).values()) == (doc_id, n_words, n_words - len(kept), digest)
     assert not result

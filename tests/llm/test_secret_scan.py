@@ -1,4 +1,4 @@
-"""Patterns, the randomness battery and redaction. Every credential here is made up for the tests."""
+"""Patterns, the randomness battery and redaction. All credentials are made up for the tests."""
 
 import random
 
@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from assaynet.llm import queries, randomness, secret_scan
 from assaynet.llm.randomness import ALPHABETS
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 
 def drawn(seed: int, encoding: str, size: int) -> str:
@@ -33,7 +40,9 @@ def test_pattern_findings_match_brute_force_in_code_points(spark):
     ]
     docs = with_clashing_columns(documents(spark, enumerate(texts)), "secrets", "band")
     for doc_id, secrets in found(secret_scan.with_secrets(docs)).items():
-        assert [s for s in secrets if s[0] != "random"] == brute_force.pattern_secrets(texts[doc_id])
+        assert (
+            [s for s in secrets if s[0] != "random"] == brute_force.pattern_secrets(texts[doc_id])
+        )
 
 
 def test_random_tokens_get_even_p_values_and_each_test_catches_its_kind_of_order(spark):
@@ -55,7 +64,9 @@ def test_random_tokens_get_even_p_values_and_each_test_catches_its_kind_of_order
 
 
 def test_unlabelled_keys_are_found_and_names_are_not(spark):
-    keys = [drawn(seed, name, 40) for name in ("base62", "base64", "upper_hex") for seed in range(60)]
+    keys = [
+        drawn(seed, name, 40) for name in ("base62", "base64", "upper_hex") for seed in range(60)
+    ]
     names = ["internationalisations", "src/main/resources/application", "1" * 30, "ab" * 20 + "Z9"]
     docs = documents(spark, enumerate(f"see {token} there" for token in [*names, *keys]))
     result = found(secret_scan.with_secrets(docs))
@@ -69,7 +80,9 @@ def test_a_band_full_of_names_gets_a_stricter_cut_off(spark):
     bands = secret_scan.cut_offs(docs)
     limits = {band: row["cut_off"] for band, row in rows_by(bands, "band").items()}
     assert limits["base62/8"] > limits["base62/11"]
-    flagged = [i for i, secrets in found(secret_scan.with_secrets(docs, bands=bands)).items() if secrets]
+    flagged = [
+        i for i, secrets in found(secret_scan.with_secrets(docs, bands=bands)).items() if secrets
+    ]
     assert sum(i < 200 for i in flagged) >= 190 and len(flagged) <= 260
 
 

@@ -13,7 +13,14 @@ from assaynet.llm import perfect_hash, queries
 from assaynet.llm.chunks import vocabulary_path
 from assaynet.llm.token_store import TokenStore, write_tokens
 from assaynet.llm.tokenizer_files import BatchTokenizer
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 from tests.llm.test_bpe import TRICKY
 
 FILE = vocabulary_path(queries.TOKENIZER_FILE)

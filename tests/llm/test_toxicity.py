@@ -9,7 +9,14 @@ import pytest
 from assaynet.llm import queries
 from assaynet.llm.lexicon import Lexicon, Matcher, fold
 from assaynet.llm.toxicity import learn_lexicon, with_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, prose, rows_by, stored_column, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    rows_by,
+    stored_column,
+    with_clashing_columns,
+)
 
 LEXICON = Lexicon({"dolt": 3.0, "nitwit*": 2.0, "get lost": 1.0}, ["get lost in", "nitwitch*"])
 
