@@ -7,6 +7,8 @@ first stage drops it and the others pass it on.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a mark and its length brought up to date."""
+    """Keep every document, with its secrets replaced by a mark and its length updated."""
     return secret_scan.redact(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -65,6 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return stored(last_stage(spark, docs, sf_dir), last_name)
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    run(spark, options.tables).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, where no column that an operator adds can replace another."""
     return docs.select(F.struct("*").alias("row"), "text")
@@ -72,3 +84,7 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _rows_where(wrapped: DataFrame, keep: Column) -> DataFrame:
     return wrapped.where(keep).select("row.*")
+
+
+if __name__ == "__main__":
+    main()
