@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assaynet import defaults
 from assaynet.model import StoppingLimits, TrainingSettings
+from assaynet.model.settings import DEFAULT_SETTINGS
 from assaynet.operators.histories import thin_history
-from assaynet.plans import end_to_end, evaluate, prepare, train
+from assaynet.plans import end_to_end, evaluate, prepare, score_files, train
 from assaynet.queries import histories, networks, outputs, preparation, samples, scores, training
 from assaynet.sources.model_store import load_model
 from assaynet.sources.tables import read_arrivals
 from assaynet.streaming.early_stop import follow_runs
-from assaynet.streaming.gates import watch_gates
+from assaynet.streaming.gates import read_periods, watch_gates
 from assaynet.streaming.ingest import ingest_lines
 from assaynet.streaming.outcomes import match_outcomes
 from assaynet.streaming.ranges import track_ranges
@@ -69,6 +70,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
         _settings(options),
         classes=options.classes,
         scaler=options.prepared and prepare.prepared_scaler(spark, options.prepared),
+        exact=options.row_by_row,
     )
     _show(thin_history(result.history).drop("run_id").orderBy("epoch"))
     _show(result.history.where("is_checkpoint OR stop_reason IS NOT NULL").orderBy("epoch"))
@@ -106,6 +108,22 @@ def _release(spark: SparkSession, options: Namespace) -> None:
     print(f"The model is in {result.model_path}")
 
 
+def _predict(spark: SparkSession, options: Namespace) -> None:
+    """Score raw CSV files, or a single record, with a saved model. No diagnosis is needed."""
+    layout = score_files.LineLayout(options.features, labelled=not options.no_diagnosis)
+    if options.record is not None:
+        row = score_files.score_record(
+            spark, options.model, options.record, layout, options.threshold
+        )
+        print(f"id {row.id}: score {row.score}, prediction {row.prediction}")
+        return
+    result = score_files.score_raw_csv(
+        spark, options.model, *options.csv, layout, options.threshold
+    )
+    _show(result.scores.groupBy("prediction").count())
+    _show(result.quarantine.groupBy("reason").count())
+
+
 def _score(spark: SparkSession, options: Namespace) -> None:
     """Stream: score measurements with a saved model."""
     messages = read_arrivals(spark, options.messages, "incoming_samples")
@@ -124,8 +142,9 @@ def _track_ranges(spark: SparkSession, options: Namespace) -> None:
 
 def _watch_gates(spark: SparkSession, options: Namespace) -> None:
     """Stream: check each deployed run's quality gates over sliding weeks."""
-    logged = read_arrivals(spark, options.scores, "score_log")
-    _stream(watch_gates, options, logged, max_lateness=options.max_lateness)
+    _stream(watch_gates, options, read_arrivals(spark, options.scores, "score_log"))
+    failing = read_periods(spark, options.output).where("too_many_misses OR low_sensitivity")
+    _show(failing.orderBy("first_day", "run_id", ascending=False))
 
 
 def _follow_runs(spark: SparkSession, options: Namespace) -> None:
@@ -138,11 +157,11 @@ def _match_outcomes(spark: SparkSession, options: Namespace) -> None:
     messages = read_arrivals(spark, options.messages, "incoming_samples")
     reports = read_arrivals(spark, options.reports, "diagnosis_reports")
     model = load_model(spark, options.model)
-    _stream(match_outcomes, options, messages, reports, model, max_lateness=options.max_lateness)
+    _stream(match_outcomes, options, messages, reports, model)
 
 
-def _stream(job: Callable[..., StreamingQuery], options: Namespace, *inputs, **settings) -> None:
-    job(*inputs, options.output, interval=options.interval, **settings).awaitTermination()
+def _stream(job: Callable[..., StreamingQuery], options: Namespace, *inputs) -> None:
+    job(*inputs, options.output, interval=options.interval).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -186,7 +205,8 @@ def _settings(options: Namespace) -> TrainingSettings:
         seed=options.seed,
         stopping=limits,
         batch_size=options.batch_size,
-        merge_every=options.merge_every,
+        shard_rows=options.shard_rows,
+        merge_rounds=options.merge_rounds,
     )
 
 
@@ -211,9 +231,15 @@ def _parser() -> ArgumentParser:
     _add_training_options(fitting)
     _add_option(fitting, "classes", 2, "number of classes")
     fitting.add_argument("--prepared", help="output of 'prepare', whose scaler the model gets")
+    fitting.add_argument(
+        "--row-by-row", action="store_true", help="one exact sequence of updates, which is slow"
+    )
 
     evaluating, tuning = (add(command, "model", "data", "output") for command in (_evaluate, _tune))
-    evaluating.add_argument("--threshold", type=float, help="default: the model's own")
+    predicting = add(_predict, "model")
+    _add_prediction_options(predicting)
+    for subparser in (evaluating, predicting):
+        subparser.add_argument("--threshold", type=float, help="default: the model's own")
 
     releasing = add(_release, "input", "output")
     _add_preparation_options(releasing)
@@ -226,14 +252,9 @@ def _parser() -> ArgumentParser:
     for subparser in (tuning, releasing):
         _add_option(subparser, "thresholds", defaults.THRESHOLDS, "thresholds to try")
 
-    windowed = [
+    for subparser in (
         add(_watch_gates, "scores", "output"),
         add(_match_outcomes, "model", "messages", "reports", "output"),
-    ]
-    for subparser in windowed:
-        subparser.add_argument("--max-lateness", help="bound the state, for example to '90 days'")
-    for subparser in (
-        *windowed,
         add(_score, "model", "messages", "output"),
         add(_ingest, "lines", "output"),
         add(_track_ranges, "messages", "output"),
@@ -258,6 +279,14 @@ def _add_query_options(parser: ArgumentParser) -> None:
     parser.epilog = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
 
 
+def _add_prediction_options(parser: ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--csv", nargs=2, type=_path, metavar=("INPUT", "OUTPUT"), help="paths")
+    source.add_argument("--record", help="one line, as it would stand in a file")
+    parser.add_argument("--no-diagnosis", action="store_true", help="lines lack that field")
+    _add_option(parser, "features", defaults.FEATURE_COUNT, "readings per line")
+
+
 def _add_preparation_options(parser: ArgumentParser) -> None:
     _add_option(parser, "features", defaults.FEATURE_COUNT, "readings per line")
     _add_option(parser, "valid_share", defaults.VALID_SHARE, "share of rows held out")
@@ -269,8 +298,11 @@ def _add_training_options(parser: ArgumentParser) -> None:
     parser.add_argument("--epochs", type=int, help=f"budget (default: {budgets})")
     _add_option(parser, "learning_rate", defaults.LEARNING_RATE, "rate per row")
     _add_option(parser, "class_weight", defaults.CLASS_WEIGHT, "weight of class 1")
-    parser.add_argument("--batch-size", type=int, help="rows per update (default: automatic)")
-    _add_option(parser, "merge_every", 1, "epochs between two mergers of the shards")
+    _add_option(parser, "batch_size", DEFAULT_SETTINGS.batch_size, "rows per update")
+    _add_option(
+        parser, "shard_rows", DEFAULT_SETTINGS.shard_rows, "rows that a task learns in turn"
+    )
+    _add_option(parser, "merge_rounds", DEFAULT_SETTINGS.merge_rounds, "shard averages per epoch")
     parser.add_argument("--no-early-stopping", action="store_true", help="spend the whole budget")
     for name, default in asdict(StoppingLimits()).items():
         _add_option(parser, name, default, "stopping limit")

@@ -58,17 +58,22 @@ def predict_with_labels(messages: DataFrame, reports: DataFrame, model: Classifi
     """Each distinct message with its score and prediction, and its sample's label if confirmed."""
     scored = scoring.predict(messages.select("message_id", "sample_id", "features"), model)
     distinct = scored.drop("features").dropDuplicates(["message_id"])
-    labelled = look_up(distinct, confirmed_labels(reports), "sample_id", "message_id")
+    labelled = look_up(distinct, confirmed_labels(reports), "sample_id", "message_id", messages)
     return labelled.select("message_id", "sample_id", "label", "score", "prediction")
 
 
+def latest_with_labels(messages: DataFrame, reports: DataFrame, model: Classifier) -> DataFrame:
+    """Each sample's latest complete measurement, scored, with the label of its latest report."""
+    latest = latest_per_key(score_complete(messages, model), ["sample_id"], MESSAGE_RECENCY)
+    return latest.join(confirmed_labels(reports), "sample_id", "left")
+
+
 def evaluate_confirmed(
     messages: DataFrame, reports: DataFrame, model: Classifier, by: Sequence[str]
 ) -> DataFrame:
     """Judge each sample's latest measurement by its latest report; the rest are pending."""
-    latest = latest_per_key(score_complete(messages, model), ["sample_id"], MESSAGE_RECENCY)
     counts = (
-        latest.join(confirmed_labels(reports), "sample_id", "left")
+        latest_with_labels(messages, reports, model)
         .groupBy(*by)
         .agg(
             F.count("*").alias("n_samples"),

@@ -8,12 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from assaynet import defaults
 from assaynet.functions import metrics
 from assaynet.operators.evaluation import judgeable
+from assaynet.runtime import work_folder
+from assaynet.sources.storage import write_table
+
+MIN_CASES = 10
 
 
 def sweep(
@@ -27,6 +31,12 @@ def sweep(
     All thresholds are counted side by side in one aggregation, so rows are not multiplied before
     the shuffle. ``extras`` are further aggregates to compute in the same pass.
     """
+    return _trials(judgeable(scored), by, thresholds, **extras)
+
+
+def _trials(
+    scored: DataFrame, by: Sequence[str], thresholds: Sequence[float], **extras: Column
+) -> DataFrame:
     if not thresholds:
         raise ValueError("a sweep needs at least one threshold")
     trials = [
@@ -38,7 +48,7 @@ def sweep(
         for pos, threshold in enumerate(thresholds)
     ]
     others = [aggregate.alias(name) for name, aggregate in extras.items()]
-    counted = judgeable(scored).groupBy(*by).agg(F.array(*trials).alias("trials"), *others)
+    counted = scored.groupBy(*by).agg(F.array(*trials).alias("trials"), *others)
     return counted.select(*by, *extras, F.inline("trials")).withColumns(metrics.measures())
 
 
@@ -56,6 +66,50 @@ def recommend(
     return trials.groupBy(*by).agg(winner.alias("winner")).select(*by, "winner.*")
 
 
+def best_of(trials: Sequence[Row]) -> float:
+    """The threshold to recommend, from the fetched rows of one group's :func:`sweep`."""
+    useful = (trial for trial in trials if trial.objective > 0)
+    best = max(useful, key=lambda trial: (trial.objective, -trial.pos), default=None)
+    return best.threshold if best else defaults.FALLBACK_THRESHOLD
+
+
+def own_or_common(
+    scored: DataFrame,
+    by: Sequence[str],
+    thresholds: Sequence[float] = defaults.THRESHOLDS,
+    min_cases: int = MIN_CASES,
+) -> DataFrame:
+    """Each group's own best threshold, or that of all groups together if it has too few cases.
+
+    A group needs ``min_cases`` rows of either class, and gets a row even without any. Its counts
+    and ``objective`` are at its ``threshold``, and ``common_objective`` is at the common one. The
+    scores are read once.
+    """
+    labelled = scored.withColumn("label", F.when(metrics.is_judgeable(), F.col("label")))
+    trials = _trials(labelled, by, [defaults.FALLBACK_THRESHOLD, *thresholds])
+    trials = write_table(trials, work_folder(scored.sparkSession, "trials"))
+    pooled = trials.where("pos > 0").groupBy("pos", "threshold")
+    pooled = pooled.agg(*(F.sum(name).alias(name) for name in metrics.COUNTS))
+    common = best_of(pooled.withColumn("objective", metrics.objective()).collect())
+
+    is_common = F.col("threshold") == common
+    sized = trials.withColumns({"n_positive": F.expr("tp + fn"), "n_negative": F.expr("fp + tn")})
+    uses_common = F.least("n_positive", "n_negative") < min_cases
+    chosen = F.struct(
+        *("n_positive", "n_negative", F.lit(common).alias("common_threshold")),
+        *(uses_common.alias("uses_common"), "threshold", *metrics.COUNTS, "objective"),
+    )
+    merit = F.when(is_common | ~uses_common, _merit(F.col("objective")))
+    return (
+        sized.groupBy(*by)
+        .agg(
+            F.max_by(chosen, merit).alias("chosen"),
+            F.max(F.when(is_common, F.col("objective"))).alias("common_objective"),
+        )
+        .select(*by, "chosen.*", "common_objective")
+    )
+
+
 def backtest(
     scored: DataFrame,
     by: Sequence[str],

@@ -73,10 +73,10 @@ def tune_model(
     without being a candidate.
     """
     with cached(_score_files(spark, load_model(spark, model_path), data_path)) as scored:
-        best = thresholds.recommend(scored, thresholds=candidates).first()["threshold"]
+        sweep = spark.createDataFrame(thresholds.sweep(scored, thresholds=candidates).toArrow())
+        best = thresholds.best_of(sweep.collect())
         best_pos = list(candidates).index(best) if best in candidates else None
-        sweep = thresholds.sweep(scored, thresholds=candidates)
-        marked = sweep.withColumn("is_best", F.col("pos").eqNullSafe(best_pos))
+        marked = sweep.coalesce(1).withColumn("is_best", F.col("pos").eqNullSafe(best_pos))
         return Tuning(
             write_table(marked, f"{output_path}/sweep"),
             _evaluate(scored, best, preview_size, output_path),

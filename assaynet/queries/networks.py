@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaynet.model import Classifier
-from assaynet.operators import gradients, inspection, multiclass, registry, scoring
+from assaynet.operators import gradients, importance, inspection, multiclass, registry, scoring
 from assaynet.operators.examples import usable
 from assaynet.operators.splitting import TRAIN, VALID
 from assaynet.queries.inputs import FEATURES, KEY, WIDTH, prepared_examples, stored_network
@@ -29,15 +29,13 @@ def write_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Each folder holds a wider model first, so the list also proves that a save leaves no remains.
     """
     output = work_folder(spark, "models")
-    models = model_registry.registered_models(
-        spark, data_dir, ["broad", "compact", "current", "candidate"]
+    folders = {name: f"{output}/{name}" for name in ("compact", "current", "candidate")}
+    wider = [("broad", folder) for folder in folders.values()]
+    model_registry.export_models(spark, data_dir, [*wider, *folders.items()])
+    listings = (
+        model_store.list_numbers(spark, folder).select(F.lit(name).alias("model_name"), "*")
+        for name, folder in folders.items()
     )
-    wider, listings = models.pop("broad"), []
-    for name, model in models.items():
-        for each in (wider, model):
-            model_store.save_model(spark, each, f"{output}/{name}")
-        numbers = model_store.list_numbers(spark, model_store.load_model(spark, f"{output}/{name}"))
-        listings.append(numbers.select(F.lit(name).alias("model_name"), "*"))
     return reduce(DataFrame.union, listings)
 
 
@@ -95,6 +93,13 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiclass.loss_and_accuracy(outputs, ["split"])
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measurements, ranked by how much the released model suffers without each of them."""
+    model = Classifier(stored_network(spark, data_dir, "current"))
+    train, valid = (usable(prepared_examples(spark, data_dir, split)) for split in (TRAIN, VALID))
+    return importance.feature_importance(train, valid, model)
+
+
 def sampled_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The released network's sensitivity and specificity, estimated from a tenth of each class."""
     model = Classifier(stored_network(spark, data_dir, "current"))

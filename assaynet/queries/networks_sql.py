@@ -2,10 +2,13 @@
 
 from assaynet.queries.inputs_sql import (
     EACH_THRESHOLD,
+    FEATURE_LIST,
+    FORWARD_PASS,
     LOG_LOSS,
     OBJECTIVE,
     clipped,
     confusion_counts,
+    is_complete,
     prepared_through,
 )
 
@@ -163,3 +166,33 @@ SELECT model_name, (row_number() OVER (ORDER BY objective DESC, loss, model_name
        threshold, objective, loss, tp, fp, fn, tn
 FROM best
 """
+
+FEATURE_IMPORTANCE = f"""
+WITH RECURSIVE used AS (
+    SELECT row_id, split, diagnosis AS label, {FEATURE_LIST} AS readings
+    FROM prepared_samples WHERE {_LABELLED} AND {is_complete(FEATURE_LIST)}
+),
+fills AS (
+    SELECT pos::INT AS pos, least(greatest(avg(x), min(x)), max(x)) AS fill_value
+    FROM (SELECT unnest(range(30)) AS pos, unnest(readings) AS x FROM used WHERE split = 'train')
+    GROUP BY pos
+),
+inputs AS (
+    SELECT 'current' AS model_name, {{'row_id': row_id, 'label': label, 'pos': pos}} AS id,
+           list_transform(readings, lambda x, i: if(i = pos + 1, fill_value, x)) AS x
+    FROM used, (FROM fills UNION ALL SELECT -1, 0) WHERE split = 'valid'
+),
+{FORWARD_PASS},
+judged AS (
+    SELECT unnest(id), score > 0.4::DOUBLE AS positive,
+           -ln({clipped("probabilities[id.label + 1]")}) AS loss
+    FROM outputs
+)
+SELECT *, row_number() OVER (ORDER BY loss DESC, pos)::INT AS place
+FROM (SELECT own.pos, count(*) AS n_rows, fill_value, avg(base.loss) AS base_loss,
+             avg(own.loss) AS loss, count(*) FILTER (own.positive != base.positive) AS n_changed,
+             count(*) FILTER (own.label = 1 AND base.positive AND NOT own.positive) AS n_new_misses
+      FROM judged own JOIN fills USING (pos)
+      JOIN judged base ON base.row_id = own.row_id AND base.pos = -1
+      GROUP BY own.pos, fill_value)
+"""

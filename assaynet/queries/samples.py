@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from assaynet.functions.scalars import month_of
-from assaynet.operators import samples
+from assaynet.operators import samples, thresholds
 from assaynet.plans import deliveries, retrain, train
 from assaynet.queries.inputs import FEATURES, KEY, specimen_examples
 from assaynet.runtime import work_folder
@@ -37,6 +37,15 @@ def evaluate_confirmed_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.evaluate_confirmed(messages, reports, model, _SITE)
 
 
+def site_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A threshold for each site from its confirmed samples, or the common one if it has few."""
+    model = registered_model(spark, data_dir, "current")
+    scored = samples.latest_with_labels(
+        _messages(spark, data_dir), _reports(spark, data_dir), model
+    )
+    return thresholds.own_or_common(scored, _SITE)
+
+
 def upsert_sample_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's current score, after merging the messages into a table month by month."""
     model, output = registered_model(spark, data_dir, "current"), work_folder(spark, "samples")

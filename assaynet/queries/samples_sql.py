@@ -1,7 +1,9 @@
 """The results of :mod:`assaynet.queries.samples`, stated in DuckDB's SQL."""
 
 from assaynet.queries.inputs_sql import (
+    EACH_THRESHOLD,
     LABEL,
+    OBJECTIVE,
     SENSITIVITY,
     SPECIFICITY,
     confusion_counts,
@@ -49,19 +51,47 @@ SELECT site_id, count(*) AS n_messages,
 FROM compared GROUP BY site_id
 """
 
-EVALUATE_CONFIRMED_SAMPLES = f"""
-WITH RECURSIVE {_LATEST_SCORES},
+_CONFIRMED = f"""
 confirmed AS (
     SELECT DISTINCT ON (sample_id) sample_id, {LABEL} AS label
     FROM diagnosis_reports WHERE diagnosis IN ('B', 'M')
     ORDER BY sample_id, reported_at DESC, report_id DESC
 )
+"""
+
+EVALUATE_CONFIRMED_SAMPLES = f"""
+WITH RECURSIVE {_LATEST_SCORES}, {_CONFIRMED}
 SELECT *, {SENSITIVITY} AS sensitivity, {SPECIFICITY} AS specificity
 FROM (SELECT site_id, count(*) AS n_samples, count(*) - count(label) AS n_pending,
              {confusion_counts()}
       FROM latest LEFT JOIN confirmed USING (sample_id) GROUP BY site_id)
 """
 
+SITE_THRESHOLDS = f"""
+WITH RECURSIVE {_LATEST_SCORES}, {_CONFIRMED},
+tried AS (
+    SELECT site_id, label, score, {EACH_THRESHOLD} FROM latest LEFT JOIN confirmed USING (sample_id)
+),
+common AS (
+    SELECT coalesce(first(threshold ORDER BY {OBJECTIVE} DESC, pos) FILTER ({OBJECTIVE} > 0), 0.5)
+               AS common_threshold
+    FROM (SELECT pos, threshold, {confusion_counts("threshold")} FROM tried GROUP BY pos, threshold)
+),
+trials AS (
+    SELECT *, {OBJECTIVE} AS objective, least(tp + fn, fp + tn) < 10 AS uses_common
+    FROM (SELECT site_id, pos, threshold, {confusion_counts("threshold")}
+          FROM tried GROUP BY site_id, pos, threshold), common
+)
+SELECT site_id, tp + fn AS n_positive, fp + tn AS n_negative, common_threshold, uses_common,
+       threshold, tp, fp, fn, tn, objective,
+       max(objective) FILTER (threshold = common_threshold) OVER (PARTITION BY site_id)
+           AS common_objective
+FROM trials
+QUALIFY threshold = if(uses_common, common_threshold,
+    first(if(objective > 0, threshold, 0.5))
+        OVER (PARTITION BY site_id ORDER BY objective DESC, pos))
+"""
+
 UPSERT_SAMPLE_SCORES = f"""
 WITH RECURSIVE {_LATEST_SCORES}
 SELECT sample_id, message_id, measured_at, score, (score > 0.4::DOUBLE)::INT AS prediction

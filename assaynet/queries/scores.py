@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assaynet.functions.metrics import COUNTS, RATES
 from assaynet.functions.scalars import month_of
-from assaynet.operators import evaluation, roc, sketches, thresholds
+from assaynet.operators import calibration, evaluation, roc, sketches, thresholds
 from assaynet.sources.tables import read_table
 
 _RUN = ["run_id"]
@@ -130,6 +130,12 @@ def approx_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.near_best_threshold(_scores(spark, data_dir), _RUN)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's scores beside the observed malignant rate, in ten bands."""
+    runs = read_table(spark, data_dir, "training_runs")
+    return calibration.calibration_bands(_scores(spark, data_dir), runs)
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_log")
 

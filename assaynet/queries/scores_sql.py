@@ -207,3 +207,22 @@ highest AS (
 )
 SELECT * FROM (SELECT DISTINCT run_id FROM used WHERE label = 1) LEFT JOIN highest USING (run_id)
 """
+
+SCORE_CALIBRATION = f"""
+WITH banded AS (
+    SELECT run_id, label, score, coalesce({finite("class_weight")}, 2) AS weight,
+           len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]::DOUBLE[],
+                           lambda edge: score > edge))::INT AS band
+    FROM score_log LEFT JOIN training_runs USING (run_id)
+    WHERE label IN (0, 1) AND score BETWEEN 0 AND 1
+),
+bands AS (
+    SELECT run_id, band, count(*) AS n_rows, count(*) FILTER (label = 1) AS n_malignant,
+           avg(label) AS malignant_rate, avg(score) AS mean_score, max(weight) AS class_weight,
+           avg(score / (score + weight * (1 - score))) FILTER (weight > 0) AS mean_corrected_score
+    FROM banded GROUP BY run_id, band
+)
+SELECT *, sum(n_rows * abs(mean_score - malignant_rate)) OVER run / sum(n_rows) OVER run
+              AS calibration_error
+FROM bands WINDOW run AS (PARTITION BY run_id)
+"""

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,13 +29,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="assaynet-"))
-        root = context.getCheckpointDir()
+        root = _local_root()
     folder = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     _log.info("writing to %s", folder)
     return folder
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="assaynet-")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

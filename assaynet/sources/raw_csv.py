@@ -30,9 +30,9 @@ _READING = r" *+(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN|NA)?+ *
 _CSV_OPTIONS = {"escape": '"', "nanValue": "NA"}
 
 
-def raw_schema(feature_count: int = defaults.FEATURE_COUNT) -> str:
+def raw_schema(feature_count: int = defaults.FEATURE_COUNT, labelled: bool = True) -> str:
     """The fields of a line. The id is read as text because it may be padded."""
-    return f"id string, diagnosis string, {feature_fields(feature_count)}"
+    return f"id string, {'diagnosis string, ' * labelled}{feature_fields(feature_count)}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,22 +43,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT, *, labelled: bool = True
+) -> DataFrame:
     """Add ``id``, ``diagnosis``, ``features`` and ``reason`` to a table or stream of lines.
 
-    ``reason`` is null for a well-formed line. Missing readings (empty, NA, NaN) become null.
+    ``reason`` is null for a well-formed line. Missing readings (empty, NA, NaN) become null. Lines
+    that are declared not to be ``labelled`` have no diagnosis field, and get a null one.
     """
     line = F.col("line")
-    matches = line.rlike(_line_pattern(feature_count))
-    fields = F.when(matches, F.from_csv(line, raw_schema(feature_count), _CSV_OPTIONS))
+    matches = line.rlike(_line_pattern(feature_count, labelled))
+    fields = F.when(matches, F.from_csv(line, raw_schema(feature_count, labelled), _CSV_OPTIONS))
     readings = ", ".join(f"nanvl(fields.{name}, NULL)" for name in feature_names(feature_count))
     typed = lines.withColumn("fields", evaluated_once(fields)).select(
         *lines.columns,
         F.col("fields.id").try_cast("bigint").alias("id"),
-        F.col("fields.diagnosis"),
+        F.expr("fields.diagnosis" if labelled else "string(NULL) AS diagnosis"),
         evaluated_once(F.expr(f"array({readings})")).alias("features"),
     )
-    return typed.withColumn("reason", _malformation(feature_count))
+    return typed.withColumn("reason", _malformation(feature_count + labelled))
 
 
 def flag_untrainable(parsed: DataFrame, *, allow_missing: bool = False) -> DataFrame:
@@ -92,12 +95,25 @@ def read_raw_csv(
 ) -> DataFrame:
     """The well-formed lines under ``path`` as a typed table.
 
-    The other lines are stored in the folder ``quarantine`` of ``output_path``.
+    All lines are parsed once and stored as ``lines`` in ``output_path`` by :func:`write_by_status`.
     """
     parsed = parse_lines(read_lines(spark, path), feature_count)
-    write_table(rejected(parsed, "file_name"), f"{output_path}/quarantine")
-    readings = spread("features", feature_names(feature_count))
-    return accepted(parsed).select("id", "diagnosis", *readings)
+    readings = feature_names(feature_count)
+    typed = parsed.select("*", *spread("features", readings)).drop("features")
+    kept, _ = write_by_status(typed, f"{output_path}/lines")
+    return kept.select("id", "diagnosis", *readings)
+
+
+def write_by_status(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store lines in one pass, and return the accepted ones and the quarantine.
+
+    They lie in the folders ``status=accepted`` and ``status=quarantined``. Only the latter keep
+    their text.
+    """
+    status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    lines = write_table(drop_accepted_text(parsed).withColumn("status", status), path, ["status"])
+    quarantine = lines.where("status = 'quarantined'").select("file_name", "line", "reason")
+    return lines.where("status = 'accepted'").drop("line", "reason", "status"), quarantine
 
 
 def audit_files(lines: DataFrame, feature_count: int = defaults.FEATURE_COUNT) -> DataFrame:
@@ -116,12 +132,13 @@ def _maybe_quoted(pattern: str) -> str:
     return f'(?>"{pattern}"|{pattern})'
 
 
-def _line_pattern(feature_count: int) -> str:
+def _line_pattern(feature_count: int, labelled: bool) -> str:
     readings = f"(?:,{_maybe_quoted(_READING)}){{{feature_count}}}+"
-    return rf"\A{_maybe_quoted(_INTEGER)},{_FIELD}{readings}\z"
+    diagnosis = f",{_FIELD}" if labelled else ""
+    return rf"\A{_maybe_quoted(_INTEGER)}{diagnosis}{readings}\z"
 
 
-def _malformation(feature_count: int) -> Column:
+def _malformation(fields_after_id: int) -> Column:
     """The first thing wrong with a line. The pattern cannot see numbers too large to store."""
     line = F.col("line")
     overflows = F.array_contains("features", math.inf) | F.array_contains("features", -math.inf)
@@ -130,7 +147,7 @@ def _malformation(feature_count: int) -> Column:
     return (
         F.when(well_formed, F.lit(None))
         .when(F.trim(F.coalesce(line, F.lit(""))) == "", "blank")
-        .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{feature_count + 1}}}+\z"), "wrong_width")
+        .when(~line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{fields_after_id}}}+\z"), "wrong_width")
         .when(identifier.try_cast("bigint").isNull(), "bad_id")
         .otherwise("bad_number")
     )

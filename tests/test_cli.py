@@ -21,7 +21,7 @@ def test_prepare_train_tune_and_score(spark, tmp_path, capsys):
     (tmp_path / "upload.csv").write_text("\n".join(toy.raw_lines(300)))
     assert "|valid|75 " in run("prepare @upload.csv @p --features 3 --valid-share 0.25")
     valid = "@p/splits/split=valid"
-    options = "--hidden 8 4 --learning-rate 0.05 --patience 1 --prepared @p"
+    options = "--hidden 8 4 --learning-rate 0.05 --batch-size 2 --patience 1 --prepared @p"
     assert "patience" in run(f"train @p/splits/split=train {valid} @t {options}")
     assert load_model(spark, f"{tmp_path}/t/model").network.architecture == "3-8-4-2"
     assert "| 0.25 " in run(f"evaluate @t/model {valid} @e --threshold 0.25 --preview 0")
@@ -32,21 +32,27 @@ def test_prepare_train_tune_and_score(spark, tmp_path, capsys):
     run("score @t/model @arrivals @s")
     assert read_scores(spark, f"{tmp_path}/s").first().prediction == 1
 
+    predict = "predict @t/model --features 3"
+    assert "prediction 1" in run(f"{predict} --no-diagnosis --record 7,500,-2.05,40")
+    assert "|0         |300 " in run(f"{predict} --threshold 1 --csv @upload.csv @c")
+    run(f"train {valid} {valid} @r --row-by-row --no-early-stopping --epochs 1")
+    assert spark.read.parquet(f"{tmp_path}/r/turns").count() == 75
+
 
 @pytest.mark.parametrize(
     ("command", "table", "stored"),
     [
-        ("ingest", "raw_lines", ingest.specimen_table),
-        ("track-ranges", "incoming_samples", ranges.range_table),
-        ("watch-gates", "score_log", gates.period_table),
-        ("follow-runs", "epoch_log", early_stop.decision_table),
+        ("ingest", "raw_lines", lambda *place: ingest.specimen_table(*place).read()),
+        ("track-ranges", "incoming_samples", lambda *place: ranges.range_table(*place).read()),
+        ("watch-gates", "score_log", gates.read_periods),
+        ("follow-runs", "epoch_log", lambda *place: early_stop.decision_table(*place).read()),
     ],
 )
 def test_a_stream_handles_what_has_arrived(spark, odd_rows, tmp_path, command, table, stored):
     (tmp_path / "arrivals").mkdir()
     shutil.copy(f"{odd_rows}/{table}.parquet", tmp_path / "arrivals")
     main([command, f"{tmp_path}/arrivals", f"{tmp_path}/out"])
-    assert not stored(spark, f"{tmp_path}/out").read().isEmpty()
+    assert not stored(spark, f"{tmp_path}/out").isEmpty()
 
 
 def test_a_missed_case_is_raised(spark, tmp_path):

@@ -46,8 +46,10 @@ def test_every_line_is_either_typed_or_quarantined_with_its_reason(spark, tmp_pa
     table = raw_csv.read_raw_csv(spark, f"{tmp_path}/in", str(tmp_path), feature_count=2)
     assert table.columns == ["id", "diagnosis", "feature_0", "feature_1"]
     assert_same_rows(rows_of(table), [*WELL_FORMED.values()] * 2)
-    quarantined = rows_of(spark.read.parquet(f"{tmp_path}/quarantine"))
+    quarantined = spark.read.parquet(f"{tmp_path}/lines/status=quarantined")
+    quarantined = rows_of(quarantined.select("file_name", "line", "reason"))
     assert_same_rows(quarantined, [(name, *entry) for entry in MALFORMED.items()])
+    assert all(file.endswith(".parquet") for file in table.inputFiles())
 
 
 def test_lines_of_thousands_of_readings_are_parsed(spark):

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from assaynet.model import Classifier
-from assaynet.operators import evaluation, scoring
+from assaynet.operators import evaluation, groups, scoring, stopping
+from assaynet.operators.samples import predict_with_labels
 from assaynet.queries import histories, networks, outputs, preparation, samples, scores
+from assaynet.sources.tables import read_table
 from tests import toy
 
 NATIVE = [
@@ -19,6 +21,7 @@ NATIVE = [
     scores.weighted_log_loss,
     scores.threshold_backtest,
     scores.roc_curve,
+    scores.score_calibration,
     scores.approx_best_threshold,
     histories.early_stop_decision,
     histories.patience_tradeoff,
@@ -89,3 +92,33 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(split,train)" in plan_of(networks.network_gradients, "formatted")
     split = plan_of(preparation.stratified_split, "formatted")
     assert "struct<row_id:bigint,diagnosis:string>" in split
+
+
+def test_messages_are_scored_once_on_their_way_to_their_labels(plan_of):
+    def query(spark, tables):
+        inputs = (
+            read_table(spark, tables, name) for name in ("incoming_samples", "diagnosis_reports")
+        )
+        return predict_with_labels(*inputs, Classifier(toy.NETWORK))
+
+    assert plan_of(query).count("ArrowEvalPython") == 1
+
+
+def test_a_stray_epoch_number_does_not_change_the_plan(plan_of):
+    def decisions(stray):
+        def query(spark, tables):
+            log = read_table(spark, tables, "epoch_log")
+            return stopping.decide(stopping.replay(log.replace(3, stray, "epoch")))
+
+        return plan_of(query).count("Exchange")
+
+    assert decisions(200_000) == decisions(3)
+
+
+def test_only_repeated_rows_are_shuffled_to_get_their_keys(plan_of):
+    def query(spark, tables):
+        return groups.with_row_key(read_table(spark, tables, "specimens").drop("row_id"))
+
+    unique, _, repeated = plan_of(query).partition("LeftAnti")
+    assert "Exchange" not in unique and "SortMergeJoin" not in unique + repeated
+    assert repeated.count("BroadcastHashJoin") == repeated.count("LeftSemi") > 0
