@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import bisect
 import itertools
+import json
 import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from pathlib import Path
 
 import ahocorasick
 
@@ -64,6 +66,16 @@ class Lexicon:
     exceptions: Sequence[str] = ()
     bias: float = -4.0
 
+    def save(self, path: str) -> None:
+        """Store the lexicon as a local JSON file, which a person can review and edit."""
+        Path(path).write_text(json.dumps(asdict(self), ensure_ascii=False, indent=1), "utf-8")
+
+    @classmethod
+    def load(cls, path: str) -> Lexicon:
+        """Read such a file."""
+        stored = json.loads(Path(path).read_text("utf-8"))
+        return cls(stored["weights"], tuple(stored["exceptions"]), stored["bias"])
+
 
 def fold(text: str) -> list[str]:
     """The words of a text in lower case, with look-alike letters and stand-ins undone.

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import binary_rows, bytes_of, mix, offsets_of, record
@@ -20,6 +20,7 @@ from assaynet.llm.expressions import text_of
 from assaynet.llm.fitting import labelled_sample, minimise, sigmoid
 from assaynet.llm.frames import map_slices, map_texts, with_fields
 from assaynet.llm.words import Words
+from assaynet.sources.storage import write_small_table
 
 MAX_RATED_ROWS = 8_000
 
@@ -41,6 +42,16 @@ class OrdinalModel:
     weights: np.ndarray
     thresholds: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet file."""
+        write_small_table(spark, pa.Table.from_pylist([vars(self)]), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> OrdinalModel:
+        """Read what :meth:`save` stored."""
+        row = spark.read.parquet(path).first()
+        return cls(np.array(row.weights), np.array(row.thresholds))
+
     def tail_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text, the chances of reaching grade 0, grade 1 and so on."""
         rows, columns, values = hashed_features(texts)

@@ -36,15 +36,18 @@ TOXIC_SCORE = 0.3
 
 def rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements, failed rules, and verdicts under two policies."""
-    docs = read_table(spark, data_dir, "documents")
-    ledger = quality_rules.write_ledger(docs, work_folder(spark, "ledger"))
-    return quality_rules.apply_policy(ledger).select(
+    return quality_rules.apply_policy(_ledger(spark, data_dir)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         (~quality_rules.BASE.keeps()).alias("base_failed"),
         *("kept", "failure_bits", "policy"),
     )
 
 
+def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many documents and words each policy would keep with any one rule switched off or on."""
+    return quality_rules.ablations(_ledger(spark, data_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is quoted from benchmark items, from which, and where."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -146,6 +149,11 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return main_text.with_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    docs = read_table(spark, data_dir, "documents")
+    return quality_rules.write_ledger(docs, work_folder(spark, "ledger"))
+
+
 def _sha256(values: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(value).hexdigest() for value in values.to_pylist()])
 

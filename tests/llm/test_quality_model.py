@@ -49,6 +49,12 @@ def test_odd_and_repeated_rows_get_proper_scores(spark, model):
     assert len({row.expected_grade for row in rows if not (row.text or "").strip()}) == 1
 
 
+def test_a_saved_model_comes_back_exactly(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model.parquet")
+    loaded = quality_model.OrdinalModel.load(spark, f"{tmp_path}/model.parquet")
+    assert (loaded.weights == model.weights).all() and (loaded.thresholds == model.thresholds).all()
+
+
 def test_without_ratings_all_grades_are_equally_likely(spark):
     empty = documents(spark, [])
     model = quality_model.fit(empty, empty.selectExpr("doc_id", "0 AS grade"), N_GRADES)

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
 )
 
-LEXICON = Lexicon({"dolt": 3.0, "nitwit*": 2.0, "get lost": 1.0}, ["get lost in", "nitwitch*"])
+LEXICON = Lexicon({"dolt": 3.0, "nitwit*": 2.0, "get lost": 1.0}, ("get lost in", "nitwitch*"))
 
 
 @pytest.mark.parametrize(
@@ -44,6 +44,11 @@ def test_numbers_are_not_read_as_words():
     assert fold("Room 455, $5 or 1337") == ["room", "455", "5", "or", "1337"]
 
 
+def test_a_saved_lexicon_comes_back(tmp_path):
+    LEXICON.save(f"{tmp_path}/lexicon.json")
+    assert Lexicon.load(f"{tmp_path}/lexicon.json") == LEXICON
+
+
 def test_scores_fall_with_length_and_odd_rows_get_the_base_score(spark):
     texts = [f"dolt dolt {prose(0, n_words)}" for n_words in (10, 100, 1000)] + ODD_TEXTS
     docs = with_clashing_columns(documents(spark, enumerate(texts)), "score")
