@@ -119,7 +119,7 @@ class _Reader:
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         self._in_link = "href" in values if tag == "a" else self._in_link
         names, marked = _names(tag, values)
-        if tag in _INLINE and not marked:
+        if tag in _INLINE and (not marked or self._open_tags["pre"]):
             return
         self.end_block()
         ended = _ENDS_OPEN.get(tag, set()) | (set() if tag in _INLINE | _EMBEDDED else {"p"})
@@ -146,9 +146,13 @@ class _Reader:
 
 
 def _names(tag: str, values: dict[str, str]) -> tuple[tuple[str, ...], frozenset[str]]:
-    """The words of an element's class, id and role, and whatever marks it as furniture."""
+    """The words of an element's class, id and role, and whatever marks it as furniture.
+
+    A heading's id is left out, since it usually just spells the heading.
+    """
     names: list[str] = []
-    for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
+    keys = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    for name in " ".join(values.get(key, "") for key in keys).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         names += words if _LAYOUT_WORDS.isdisjoint(words) else ()
     marked = {tag} & _FURNITURE_TAGS

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from assaynet.llm.expressions import let, text_of
 from assaynet.llm.frames import with_fields
-from assaynet.sources.storage import write_table
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
@@ -96,8 +95,10 @@ def with_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def write_ledger(
     docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Store one ledger row per input row, with the id but not the text, and return that table."""
-    return write_table(with_ledger(docs.select(id_col, text_col), text_col).drop(text_col), path)
+    """Store one ledger row per input row, with the id but not the text, in a new folder."""
+    ledger = with_ledger(docs.select(id_col, text_col), text_col).drop(text_col)
+    ledger.write.parquet(path)
+    return docs.sparkSession.read.schema(ledger.schema).parquet(path)
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT) -> DataFrame:

@@ -56,10 +56,11 @@ def test_only_the_article_is_kept(layout):
         ("<article><p>Cells:<table><tr><td>1<td>2</table></article>", ["Cells:", "1", "2"]),
         (f"<nav>{LINKS}</nav><article></article><footer>Imprint.</footer>", []),
         (LINKS, []),
+        ("<h2 id=related-work>Work</h2><pre>x <span class=comment># y</span>", ["Work", "x # y"]),
         (f"<p>&#{'9' * 5000};", ["�"]),
         (f"{'<div>' * 30_000}deep{'</span>' * 30_000}", ["deep"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_awkward_markup(page, expected):
     assert content_blocks(page) == expected

@@ -46,6 +46,7 @@ def test_removal_matches_brute_force(spark, sizes):
     texts = [
         *ODD_TEXTS * 2,
         *[base] * 20,
+        *(edited(prose(3, 20_000), seed, 50) for seed in range(2)),
         *(edited(base, seed, 1 + seed % 6) for seed in range(30)),
         *(
             f"{prose(10 + n, 9)} {' '.join(words[: 12 + n % 2])}\n{prose(50 + n, 9)}"
