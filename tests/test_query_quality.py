@@ -4,12 +4,16 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from assaynet.operators.evaluation import diagnostic_rates
 from assaynet.model import learning
 from assaynet.queries import networks, preparation, samples, scores, training
 from assaynet.queries.inputs import FEATURES, stored_network
 from assaynet.sources.model_store import load_network
+from assaynet.sources.tables import feature_names, read_table
 
 
 @pytest.fixture
@@ -164,3 +168,16 @@ def test_the_release_cycle_improves_on_months_that_it_has_not_seen(spark, busy_l
     objectives = 0.7 * months.sensitivity + 0.3 * months.specificity
     assert months.version.tolist() == [0, *months.released_version[:-1]]
     assert objectives[months.version > 0].mean() > objectives[months.version == 0].mean()
+
+
+def test_a_thousand_training_rows_suffice_beside_seven_thousand_for_validation(
+    spark, busy_lab_tables, tmp_path
+):
+    rows = read_table(spark, busy_lab_tables, "prepared_samples").dropna(subset=feature_names())
+    rows = rows.where("diagnosis IN (0, 1)").orderBy("row_id").limit(8000).toArrow()
+    splits = pa.array(["train"] * 1000 + ["valid"] * 7000)
+    table = rows.drop_columns("split").append_column("split", splits)
+    pq.write_table(table, tmp_path / "prepared_samples.parquet")
+    swept = training.class_weight_sweep(spark, str(tmp_path))
+    rates = diagnostic_rates(swept, ["class_weight"]).collect()
+    assert len(rates) == 3 and min(row.objective for row in rates) >= 0.85
