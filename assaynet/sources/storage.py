@@ -37,6 +37,14 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def is_small_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file of modest size, and not a folder."""
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location):
+        return False
+    return file_system.getFileStatus(location).getLen() <= MAX_SMALL_TABLE_BYTES
+
+
 def stored_paths(spark: SparkSession, prefix: str, pattern: str) -> list[str]:
     """Every path that consists of the literal ``prefix`` and a match of the glob ``pattern``."""
     literal_prefix = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", prefix)
