@@ -25,8 +25,8 @@ from assaynet.llm import (
 from assaynet.llm.arrays import binary_rows, flattened, record
 from assaynet.llm.chunks import vocabulary_path
 from assaynet.llm.frames import map_texts
-from assaynet.llm.tables import read_table
-from assaynet.runtime import fanned_out, work_folder
+from assaynet.llm.tables import read_table, read_texts
+from assaynet.runtime import work_folder
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -145,13 +145,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page, without everything that surrounds it."""
-    pages = fanned_out(read_table(spark, data_dir, "pages"))
+    pages = read_texts(spark, data_dir, "pages")
     return main_text.with_main_text(pages).select("page_id", "url", "text", "n_chars")
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = read_table(spark, data_dir, "documents")
-    return quality_rules.write_ledger(docs, work_folder(spark, "ledger"))
+    return quality_rules.write_ledger(_documents(spark, data_dir), work_folder(spark, "ledger"))
 
 
 def _sha256(values: pa.Array) -> pa.Array:
@@ -168,4 +167,4 @@ def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fanned_out(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return read_texts(spark, data_dir, "documents").select("doc_id", "text")

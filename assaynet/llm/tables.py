@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assaynet.sources.storage import is_small_file
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
@@ -21,3 +23,11 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row. One that is a single small file is spread out."""
+    table = read_table(spark, data_dir, name)
+    if is_small_file(spark, f"{data_dir}/{name}.parquet"):
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
