@@ -16,8 +16,7 @@ from assaynet.llm import bpe, decontamination, jaccard_join, quality_rules, secr
 from assaynet.llm.chunks import vocabulary_path
 from assaynet.llm.frames import scratch, stored
 from assaynet.llm.queries import RANKS_FILE
-from assaynet.llm.tables import read_table
-from assaynet.runtime import fanned_out
+from assaynet.llm.tables import read_table, read_texts
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +26,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id from each group of exact and near copies."""
-    return jaccard_join.drop_near_duplicates(fanned_out(docs))
+    return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, each reading the Parquet that the last wrote."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
     with scratch(spark, "corpus-stages") as store:
         for _, stage in cleaning:
