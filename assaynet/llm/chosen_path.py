@@ -159,32 +159,37 @@ def _finish(rows: DataFrame, search: ChosenPaths, depth: int) -> DataFrame:
 def _finish_buckets(
     search: ChosenPaths, first_depth: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Carry the recursion to its end, for all the buckets of a batch at once."""
+    """Carry the recursion to its end, for all the buckets of a batch at once.
+
+    All that is found below one bucket is merged, so a set leaves it in at most one group.
+    """
     for batch in _whole_buckets(batches):
-        ids, sketches = batch["id"].to_numpy(), _sketches(batch)
+        sketches, links = _sketches(batch), []
         rows, paths = np.arange(len(batch)), batch["path"].to_numpy()
         for depth in range(first_depth, search.max_depth + 1):
             if depth > first_depth:
                 rows, paths = search.split(sketches, rows, paths)
-                order = np.argsort(paths, kind="stable")
+                order = np.argsort(paths)
                 rows, paths = rows[order], paths[order]
             sizes = np.diff(run_starts(paths), append=len(paths))
             small = (sizes <= search.brute_force_rows).repeat(sizes)
-            roots = _brute_force(sketches[rows[small]], paths[small], search.min_agreement)
-            yield _groups(ids[rows[small]], roots)
+            close = _brute_force(sketches[rows[small]], paths[small], search.min_agreement)
+            links.append(rows[small][close])
             rows, paths = rows[~small], paths[~small]
-        yield _groups(ids[rows], np.searchsorted(paths, paths))
+        # Sets that no split could part are all candidates of each other.
+        links.append(np.array([rows, rows[np.searchsorted(paths, paths)]]))
+        yield _groups(batch["id"].to_numpy(), local_roots(len(batch), *np.hstack(links)))
 
 
 def _brute_force(sketches: np.ndarray, paths: np.ndarray, min_agreement: int) -> np.ndarray:
-    """Compare all sketches within each bucket, and give each row the first one it is linked to."""
+    """Compare all sketches within each bucket, and give the two rows of every close pair."""
     earlier = np.arange(len(paths))
     links = [np.empty((2, 0), np.int64)]
     for gap in itertools.count(1):
         earlier = earlier[earlier + gap < len(paths)]
         earlier = earlier[paths[earlier] == paths[earlier + gap]]
         if not len(earlier):
-            return local_roots(len(paths), *np.hstack(links))
+            return np.hstack(links)
         equal = (sketches[earlier] == sketches[earlier + gap]).view(np.uint64)
         close = earlier[np.bitwise_count(equal).sum(axis=1) >= min_agreement]
         links.append(np.array([close, close + gap]))

@@ -5,9 +5,10 @@
 2. The chosen-path search finds groups of candidates from the sketches alone.
 3. The candidates' texts are read again and compared exactly, so no link is false.
 
-For step 3, overlapping groups are dealt into *blocks* of bounded size, and a task compares the
-candidates of two blocks as one matrix product. Each pair has one such *tile*, so it is counted once
-however many runs found it, and a huge family of near copies is spread over many small tasks.
+For step 3, candidates with the same lowest group mate are dealt into *blocks* of bounded size. A
+task compares those candidates of two blocks that share a group, as one matrix product. Each pair
+has one such *tile*, so it is counted once however many runs found it, and a huge family of near
+copies is spread over many small tasks.
 """
 
 from __future__ import annotations
@@ -164,9 +165,8 @@ class _Join:
 
     def _tiles(self, groups: DataFrame) -> DataFrame:
         """Each candidate with its tiles: its own block paired with those of its group mates."""
-        clusters = components(groups.select("id", "leader"), self._store)
-        with_roots = clusters.union(clusters.select("root", "root").distinct())
-        members = self.representatives.drop("sketch", "paths").join(with_roots, "id")
+        roots = groups.groupBy("id").agg(F.min("leader").alias("root"))
+        members = self.representatives.drop("sketch", "paths").join(roots, "id")
         load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_DOC))
         counts = members.groupBy("root").agg(F.ceil(load / self._block_docs).alias("n_blocks"))
         block = F.xxhash64("root", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
