@@ -47,10 +47,10 @@ def minimise(
         if not step.any() or len(values) > 3 and values[-4] - value <= tolerance * abs(value):
             break
         new_value, new_gradient = objective(point + step)
-        if not new_value <= value + 1e-4 * (gradient @ step):
+        if not new_value <= value + 1e-4 * _dot(gradient, step):
             step = step / 3
             continue
-        if step @ (new_gradient - gradient) > 0:
+        if _dot(step, new_gradient - gradient) > 0:
             history.append((step, new_gradient - gradient))
         point, value, gradient = point + step, new_value, new_gradient
         values.append(value)
@@ -60,13 +60,18 @@ def minimise(
 
 def _descent(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return -gradient / max(np.linalg.norm(gradient), 1e-12)
+        return -gradient / max(_dot(gradient, gradient) ** 0.5, 1e-12)
     step, shares = -gradient, []
     for moved, change in reversed(history):
-        shares.append(moved @ step / (moved @ change))
+        shares.append(_dot(moved, step) / _dot(moved, change))
         step -= shares[-1] * change
     moved, change = history[-1]
-    step *= moved @ change / (change @ change)
+    step *= _dot(moved, change) / _dot(change, change)
     for (moved, change), share in zip(history, reversed(shares)):
-        step += (share - change @ step / (moved @ change)) * moved
+        step += (share - _dot(change, step) / _dot(moved, change)) * moved
     return step
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    """Without BLAS, whose threads take longer to wake on a busy machine than the product takes."""
+    return np.einsum("i,i", left, right)
