@@ -57,7 +57,7 @@ def fit_row_by_row(spark: SparkSession, data_dir: str) -> DataFrame:
     examples, output = prepared_examples(spark, data_dir), work_folder(spark, "row-by-row")
     trained, turns = train_row_by_row(examples, run, FEATURES, output, KEY)
     epochs = trained.history.select("epoch", "n_train", "train_loss", "val_loss")
-    return turns.join(epochs, "epoch").select(
+    return turns.join(F.broadcast(epochs), "epoch").select(
         "epoch", "row_id", "place", "n_train", "score", "train_loss", "val_loss"
     )
 

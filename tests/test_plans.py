@@ -4,12 +4,13 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date, datetime
 from math import log, nan
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from assaynet.model import Classifier, ModelError, Network, TrainingSettings
-from assaynet.operators import samples, scoring
+from assaynet.operators import samples, scoring, thresholds
 from assaynet.plans import deliveries, end_to_end, evaluate, experiments, prepare, retrain, train
 from assaynet.sources.model_store import load_model, save_model
 from assaynet.sources.tables import SCHEMAS
@@ -99,7 +100,9 @@ def test_evaluation_reports_and_previews_in_file_order(spark, toy_files):
 
 
 def test_tuning_decides_every_row_at_the_recommended_threshold(spark, toy_files):
-    result = evaluate.tune_model(spark, *toy_files, candidates=[0.6, 0.3, 0.25, 0.3])
+    with mock.patch.object(thresholds, "_trials", wraps=thresholds._trials) as sweeps:
+        result = evaluate.tune_model(spark, *toy_files, candidates=[0.6, 0.3, 0.25, 0.3])
+    assert sweeps.call_count == 1
     assert rows_of(result.sweep.where("is_best").select("pos", "threshold")) == [(1, 0.3)]
     assert result.evaluation.report.first()[:5] == (0.3, 4, 1, 2, 1)
     assert result.evaluation.predictions.where("prediction = 1").count() == 3

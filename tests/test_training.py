@@ -273,6 +273,9 @@ def test_site_tuning_is_exact_however_sites_are_cut(spark, segment_rows):
         parameters += [(site, *cell, value) for cell, value in cells.items()]
     assert_same_rows(rows_of(tuning.report), report)
     assert_same_rows(rows_of(tuning.parameters), parameters)
+    looped = [file for file in tuning.report.inputFiles() if "/state-" in file]
+    sites = spark.read.schema("site_id bigint").parquet(*looped)
+    assert rows_of(sites) == ([(1,)] if segment_rows == 5 else [])
 
 
 def test_row_by_row_training_follows_each_epoch_s_shuffle_across_segments(spark, tmp_path):
