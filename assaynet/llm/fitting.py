@@ -6,6 +6,7 @@ from collections import deque
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, id_col: str, text_col: str, max_rows: int
 ) -> DataFrame:
-    """The ``text`` and ``label`` for at most ``max_rows`` labels, drawn by a hash of the id.
+    """The ``id``, ``text`` and ``label`` for at most ``max_rows`` labels, drawn by a hash.
 
     Null labels and ids are left out. The bound lets the labels be broadcast, so no text is
     shuffled.
@@ -25,7 +26,15 @@ def labelled_sample(
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     drawn = known.dropna().distinct().orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-    return texts.join(F.broadcast(drawn), "id").drop("id")
+    return texts.join(F.broadcast(drawn), "id")
+
+
+def fetch_examples(examples: DataFrame) -> pa.Table:
+    """Fetch what was computed from a sample: one row per label, however many rows share its id."""
+    key = ["id", "label"]
+    first = F.min(F.struct(*examples.drop(*key).columns)).alias("first")
+    fetched = examples.groupBy(*key).agg(first).select(*key, "first.*").toArrow()
+    return fetched.sort_by([(name, "ascending") for name in key])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:

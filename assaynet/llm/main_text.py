@@ -75,8 +75,9 @@ def content_blocks(page: str, min_share: float = MIN_SHARE) -> list[str]:
 
 
 def _fused_ratios(blocks: list[Block]) -> tuple[dict[TagPath, float], dict[TagPath, float]]:
-    """Per path: the geometric mean of its unlinked text and its punctuation, both in all and per
-    block; and the share of its text that is links.
+    """Each path's score, and the share of its text that is links.
+
+    The score is the geometric mean of its unlinked text and its punctuation, in all and per block.
     """
     by_path = defaultdict(list)
     for block in blocks:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import binary_rows, bytes_of, mix, offsets_of, record
 from assaynet.llm.expressions import text_of
-from assaynet.llm.fitting import labelled_sample, minimise, sigmoid
+from assaynet.llm.fitting import fetch_examples, labelled_sample, minimise, sigmoid
 from assaynet.llm.frames import map_slices, map_texts, with_fields
 from assaynet.llm.words import Words
 from assaynet.sources.storage import write_small_table
@@ -56,7 +56,9 @@ class OrdinalModel:
         """For each text, the chances of reaching grade 0, grade 1 and so on."""
         rows, columns, values = hashed_features(texts)
         positions = np.bincount(rows, self.weights[columns] * values, len(texts))
-        return sigmoid(positions[:, None] - np.append(-np.inf, self.thresholds))
+        has_words = np.bincount(rows) > 1
+        above_lowest = sigmoid(positions[:, None] - self.thresholds) * has_words[:, None]
+        return np.column_stack([np.ones(len(texts)), above_lowest])
 
 
 def fit(
@@ -82,8 +84,9 @@ def fit(
         raise ValueError("an ordinal model needs two grades or more")
     valid = ratings.where(F.col(grade_col).between(0, n_grades - 1))
     sample = labelled_sample(docs, valid, grade_col, id_col, text_col, max_rows)
-    packed = map_slices(sample, _pack, "label int, columns binary, values binary")
-    examples = packed.toArrow().sort_by([(name, "ascending") for name in packed.columns])
+    named = sample.withColumn("id", F.col("id").cast("string"))
+    packed = map_slices(named, _pack, "id string, label int, columns binary, values binary")
+    examples = fetch_examples(packed)
     grades = np.append(examples["label"].to_numpy(), np.arange(n_grades))
     columns, offsets = bytes_of(examples["columns"].combine_chunks())
     columns, offsets = columns.view(np.int32).astype(np.intp), offsets // 4
@@ -113,10 +116,10 @@ def with_grades(
     min_probability: float = 0.5,
     text_col: str = "text",
 ) -> DataFrame:
-    """Add each text's ``expected_grade``, its ``tail_probability`` of reaching ``min_grade``, and
-    whether that is enough for it to be ``kept``.
+    """Add each text's ``expected_grade`` and its ``tail_probability`` of reaching ``min_grade``.
 
-    A null or empty text is scored by its length alone. Nothing is shuffled.
+    It is ``kept`` if that is at least ``min_probability``. A null text, or one without words, is
+    certain to have grade 0. Nothing is shuffled.
     """
     if not 0 <= min_grade <= len(model.thresholds):
         raise ValueError(f"the model has the grades 0 to {len(model.thresholds)}")
@@ -159,7 +162,7 @@ def _pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     rows, columns, values = hashed_features(batch["text"])
     offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
     packed = {"columns": binary_rows(columns, offsets), "values": binary_rows(values, offsets)}
-    return pa.record_batch({"label": batch["label"], **packed})
+    return pa.record_batch({"id": batch["id"], "label": batch["label"], **packed})
 
 
 def _model_at(point: np.ndarray) -> tuple[OrdinalModel, np.ndarray]:

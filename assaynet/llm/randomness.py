@@ -74,8 +74,9 @@ def overall_p_value(tests: Column) -> Column:
 
 
 def _symbol_uniformity(token: Column, alphabet: Column) -> Column:
-    """In a short token the counts are sparse and the statistic is more skewed than its limit, so it
-    is referred to the chi-squared law that has its exact mean, variance and skewness.
+    """Pearson's statistic, against the chi-squared law with its exact first three moments.
+
+    In a short token the counts are sparse, and the statistic is more skewed than in the limit.
     """
     n, k = F.octet_length(token).cast("double"), F.octet_length(alphabet)
     squares = F.transform(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assaynet.llm.arrays import flattened, record
 from assaynet.llm.expressions import text_of
-from assaynet.llm.fitting import labelled_sample, minimise, sigmoid
+from assaynet.llm.fitting import fetch_examples, labelled_sample, minimise, sigmoid
 from assaynet.llm.frames import map_texts, scratch, with_fields
 from assaynet.llm.lexicon import Lexicon, Matcher, fold
 
@@ -129,7 +129,7 @@ def _candidate_terms(vocabulary: DataFrame, lift: Column, max_terms: int) -> lis
 
 
 def _term_rates(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
-    """The distinct combinations of a label and hit rates, each with its number of texts."""
+    """Each example's label, and the hits per hundred words of the terms that it holds."""
     entry = pa.struct([("term", pa.int32()), ("rate", pa.float32())])
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
@@ -142,8 +142,7 @@ def _term_rates(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[st
         return lambda texts: pa.array(list(map(rates, texts.to_pylist())), pa.list_(entry))
 
     rates = map_texts(prepare, F.col("text"), "array<struct<term: int, rate: float>>")
-    counted = sample.select("label", rates.alias("rates")).groupBy("label", "rates").count()
-    return counted.orderBy("label", "rates").toArrow()
+    return fetch_examples(sample.select("id", "label", rates.alias("rates")))
 
 
 def _fit_weights(
@@ -153,7 +152,7 @@ def _fit_weights(
 
     A weak prior draws the bias towards that of a hand-made lexicon.
     """
-    labels, counts = examples["label"].to_numpy(), examples["count"].to_numpy()
+    labels = examples["label"].to_numpy()
     cells, offsets = flattened(examples["rates"].combine_chunks())
     rows = np.arange(len(labels)).repeat(np.diff(offsets))
     terms, rates = cells.field("term").to_numpy(), cells.field("rate").to_numpy()
@@ -161,9 +160,9 @@ def _fit_weights(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         drift, weights = point[0] - Lexicon.bias, point[1:] ** 2
         odds = point[0] + np.bincount(rows, weights[terms] * rates, len(labels))
-        loss = counts @ (np.logaddexp(0, odds) - labels * odds) + drift**2 / 2
+        loss = (np.logaddexp(0, odds) - labels * odds).sum() + drift**2 / 2
         loss += lasso * weights.sum() + ridge / 2 * (weights @ weights)
-        errors = counts * (sigmoid(odds) - labels)
+        errors = sigmoid(odds) - labels
         by_weight = np.bincount(terms, errors[rows] * rates, n_terms) + lasso + ridge * weights
         return loss, np.append(errors.sum() + drift, 2 * point[1:] * by_weight)
 

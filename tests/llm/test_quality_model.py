@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from assaynet.llm import quality_model, queries
-from assaynet.llm.fitting import labelled_sample, minimise
+from assaynet.llm.fitting import fetch_examples, labelled_sample, minimise
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -46,7 +46,7 @@ def test_odd_and_repeated_rows_get_proper_scores(spark, model):
     rows = quality_model.with_grades(docs, model).collect()
     assert len(rows) == 2 * len(ODD_TEXTS)
     assert all(0 <= row.tail_probability <= 1 and 0 <= row.expected_grade <= 3 for row in rows)
-    assert len({row.expected_grade for row in rows if not (row.text or "").strip()}) == 1
+    assert {row.expected_grade for row in rows if not (row.text or "").strip()} == {0}
 
 
 def test_a_saved_model_comes_back_exactly(spark, model, tmp_path):
@@ -71,6 +71,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
         for table in (labels, labels.union(labels).repartition(3))
     )
     assert len(first) == 7 and first == second
+    repeated = labelled_sample(docs.union(docs), labels, "grade", "doc_id", "text", max_rows=7)
+    assert fetch_examples(repeated).num_rows == 7
 
 
 def test_the_minimiser_follows_a_curved_valley():
