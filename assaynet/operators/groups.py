@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaynet.functions.scalars import ColumnOrName
-from assaynet.runtime import BROADCAST_ROWS, shuffle_partitions
+from assaynet.runtime import BROADCAST_ROWS, shuffle_partitions, work_folder
+from assaynet.sources.storage import write_table
 
 # No task numbers more copies of one row than this.
 COPIES_PER_TASK = 100_000
@@ -52,7 +53,8 @@ def with_row_key(frame: DataFrame, max_alike: int = 1) -> DataFrame:
 
     It hashes a row's content. Spark's hash skips nulls, so their places are hashed as well. Where
     more than ``max_alike`` rows are identical, each also hashes its number among them. Those are
-    found by counting the hashes, and only they are shuffled, unless they are too many to broadcast.
+    found by counting the hashes, and are numbered once and stored. The other rows are not shuffled,
+    unless the repeated hashes are too many to broadcast.
     """
     gaps = [
         F.transform(name, F.isnull) if kind.startswith("array") else F.isnull(name)
@@ -67,7 +69,8 @@ def with_row_key(frame: DataFrame, max_alike: int = 1) -> DataFrame:
         repeated = F.broadcast(frame.sparkSession.createDataFrame(known))
     copies = number_copies(keyed.join(repeated, "row_key", "left_semi"))
     renamed = copies.withColumn("row_key", F.xxhash64("row_key", "copy")).drop("copy")
-    return keyed.join(repeated, "row_key", "left_anti").unionByName(renamed).select(*keyed.columns)
+    stored = write_table(renamed, work_folder(frame.sparkSession, "copies"))
+    return keyed.join(repeated, "row_key", "left_anti").unionByName(stored).select(*keyed.columns)
 
 
 def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:

@@ -119,6 +119,5 @@ def test_only_repeated_rows_are_shuffled_to_get_their_keys(plan_of):
     def query(spark, tables):
         return groups.with_row_key(read_table(spark, tables, "specimens").drop("row_id"))
 
-    unique, _, repeated = plan_of(query).partition("LeftAnti")
-    assert "Exchange" not in unique and "SortMergeJoin" not in unique + repeated
-    assert repeated.count("BroadcastHashJoin") == repeated.count("LeftSemi") > 0
+    plan = plan_of(query)
+    assert "- Exchange " not in plan and plan.count("BroadcastHashJoin") == 1
