@@ -3,6 +3,8 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. A null text counts as an empty one, so the
 first stage drops it and the others pass it on.
+
+The stages that use Python workers lower the session's Arrow batch size, unless it has set its own.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from assaynet.llm.frames import scratch, stored
 from assaynet.llm.queries import RANKS_FILE
 from assaynet.llm.tables import read_table, read_texts
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the current policy accepts."""
@@ -26,11 +30,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the lowest id from each group of exact and near copies."""
+    _use_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that quote no benchmark item."""
+    _use_small_batches(spark)
     benchmark = read_table(spark, sf_dir, "benchmark")
     scanned = decontamination.with_contamination(_wrapped(docs), benchmark)
     return _rows_where(scanned, ~F.col("contaminated"))
@@ -43,6 +49,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text with its token ``ids`` and their number, ``n_tokens``."""
+    _use_small_batches(spark)
     encoded = bpe.encode(docs, bpe.read_ranks(vocabulary_path(RANKS_FILE)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
@@ -76,6 +83,15 @@ def main() -> None:
     run(spark, options.tables).write.parquet(options.output)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """A task holds several copies of a batch outside the heap, and the native stages fill the heap.
+
+    With Spark's stock batches of up to 64 MB, small executors have no room for both.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "3m")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside its whole row, where no column that an operator adds can replace another."""
     return docs.select(F.struct("*").alias("row"), "text")
