@@ -127,7 +127,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spelled, ",")
 
     kinds = ("assign", "access", "hex")
-    return secret_scan.with_secrets(read_table(spark, data_dir, "documents")).select(
+    return secret_scan.with_secrets(_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
