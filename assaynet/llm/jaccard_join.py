@@ -3,17 +3,12 @@
 1. One pass reduces each text to a digest and a sketch. Equal digests are copies, and only the copy
    with the lowest id, their *representative*, goes on.
 2. The chosen-path search finds groups of candidates from the sketches alone.
-3. The candidates' texts are read again and compared exactly, so no link is false.
-
-For step 3, candidates with the same lowest group mate are dealt into *blocks* of bounded size. A
-task compares those candidates of two blocks that share a group, as one matrix product. Each pair
-has one such *tile*, so it is counted once however many runs found it, and a huge family of near
-copies is spread over many small tasks.
+3. The candidates' texts are read again and compared exactly by :mod:`assaynet.llm.tiles`, so no
+   link is false.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,21 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assaynet.llm.arrays import binary_rows, bytes_of, list_rows, mix, offsets_of
+from assaynet.llm.arrays import binary_rows, list_rows, mix, offsets_of
 from assaynet.llm.chosen_path import SAMPLES, ChosenPaths, candidate_groups
-from assaynet.llm.components import components, local_roots
+from assaynet.llm.components import components
 from assaynet.llm.expressions import text_of
 from assaynet.llm.frames import Store, map_slices, scratch, stored
+from assaynet.llm.tiles import Verifier
 from assaynet.llm.words import Words
 from assaynet.runtime import broadcast_if_small
 
 SHINGLE_WORDS = 5
 BLOCK_DOCS = 512
 
-# A document counts as one more towards its block's size for every so many shingles.
-_SHINGLES_PER_DOC = 2048
-_MATRIX_CELLS = 4 << 20
-
 
 def jaccard_classes(
     docs: DataFrame,
@@ -44,11 +36,13 @@ def jaccard_classes(
     id_col: str = "doc_id",
     text_col: str = "text",
     block_docs: int = BLOCK_DOCS,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per integer id, with its ``class_id`` and its number of links, ``n_links``.
 
     Two documents are linked if their sets of ``width`` consecutive words reach the threshold of the
-    search. A class is all that links connect, and is named after its lowest id.
+    search. A class is all that links connect, and is named after its lowest id. Without
+    ``count_links`` there is no ``n_links``, and a large class needs far fewer comparisons.
 
     A text of fewer words has one shingle of them all, and one without words links to nothing. The
     ``n_rows`` rows that share an id are one document, judged by one of their texts. Rows without
@@ -56,7 +50,7 @@ def jaccard_classes(
     """
     with scratch(docs.sparkSession, "jaccard-join") as store:
         join = _Join(docs, search, width, id_col, text_col, block_docs, store)
-        partial_links = store(join.compare(_count_links, "id bigint, leader bigint, links bigint"))
+        partial_links = store(join.verifier.links(join.blocks, join.sets, count_links))
         roots = components(partial_links.select("id", "leader"), store)
         links = partial_links.groupBy("id").agg(F.sum("links").alias("links"))
         linked = store(
@@ -74,7 +68,7 @@ def jaccard_classes(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             "n_rows",
         )
-        return stored(classes, "jaccard-classes")
+        return stored(classes if count_links else classes.drop("n_links"), "jaccard-classes")
 
 
 def jaccard_pairs(
@@ -92,7 +86,7 @@ def jaccard_pairs(
     """
     with scratch(docs.sparkSession, "jaccard-join") as store:
         join = _Join(docs, search, width, id_col, text_col, block_docs, store)
-        pairs = join.compare(_list_links, "left_id bigint, right_id bigint, jaccard double")
+        pairs = join.verifier.pairs(join.blocks, join.sets)
         names = join.representatives.select("digest", F.col("id").alias("representative_id"))
         members = join.documents.join(names, "digest")
         members = members.select(F.col("id").alias(id_col), "representative_id")
@@ -107,7 +101,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """Keep one row of the lowest id in each class, and all rows that have no id."""
-    classes = jaccard_classes(docs, search, width, id_col, text_col)
+    classes = jaccard_classes(docs, search, width, id_col, text_col, count_links=False)
     stays, repeated = F.col(id_col) == F.col("class_id"), F.col("n_rows") > 1
     leaving = broadcast_if_small(classes.where(~stays | repeated).select(id_col))
     kept = docs.join(leaving, docs[id_col] == leaving[id_col], "left_anti")
@@ -133,11 +127,10 @@ class _Join:
     ) -> None:
         if width < 1 or block_docs < 1:
             raise ValueError("the shingle width and the block size must be positive")
-        self._search, self._width, self._block_docs, self._store = search, width, block_docs, store
         texts = docs.select(F.col(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
-        self._texts = texts.where("id IS NOT NULL")
+        texts = texts.where("id IS NOT NULL")
         sketched = map_slices(
-            self._texts,
+            texts,
             partial(_sketch, search, width),
             "id bigint, digest binary, size bigint, sketch binary, paths array<bigint>",
         )
@@ -146,46 +139,14 @@ class _Join:
         worded = self.documents.where("digest IS NOT NULL")
         self.representatives = store(_first_of_each(worded, "digest", ("id", *summary), "copies"))
 
-    def compare(self, report: Callable[..., pa.Table], schema: str) -> DataFrame:
-        """Find and verify the candidates, and have ``report`` describe the links of each tile."""
-        groups = candidate_groups(self.representatives, self._search, self._store)
-        tiled = self._store(self._tiles(groups))
-        wanted = self._texts.join(broadcast_if_small(tiled.select("id")), "id", "left_semi")
-        shingled = map_slices(
-            wanted, partial(_shingle_sets, self._width), "id bigint, digest binary, shingles binary"
-        )
-        threshold = self._search.threshold
-        return (
-            shingled.dropDuplicates(["id", "digest"])
-            .join(tiled, ["id", "digest"])
-            .select("id", "copies", "shingles", F.inline("tiles"))
-            .groupBy("first_block", "second_block")
-            .applyInArrow(lambda tile: report(*_exact_links(tile, threshold)), schema)
-        )
-
-    def _tiles(self, groups: DataFrame) -> DataFrame:
-        """Each candidate with its tiles: its own block paired with those of its group mates."""
-        roots = groups.groupBy("id").agg(F.min("leader").alias("root"))
-        members = self.representatives.drop("sketch", "paths").join(roots, "id")
-        load = F.sum(F.ceil(F.col("size") / _SHINGLES_PER_DOC))
-        counts = members.groupBy("root").agg(F.ceil(load / self._block_docs).alias("n_blocks"))
-        block = F.xxhash64("root", F.pmod(F.xxhash64("id"), F.col("n_blocks"))).alias("block")
-        blocks = self._store(members.join(counts, "root").select("id", "digest", "copies", block))
-
-        placed = groups.join(blocks.select("id", "block"), "id")
-        spans = placed.groupBy("group").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-        met = F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("met")
-        tiles = F.transform(
-            "met",
-            lambda other: F.struct(
-                F.least("block", other).alias("first_block"),
-                F.greatest("block", other).alias("second_block"),
-                (F.col("block") <= other).alias("in_first"),
-                (F.col("block") >= other).alias("in_second"),
-            ),
-        )
-        meetings = groups.join(spans, "group").groupBy("id").agg(met)
-        return blocks.join(meetings, "id").select("id", "digest", "copies", tiles.alias("tiles"))
+        groups = candidate_groups(self.representatives, search, store)
+        self.verifier = Verifier(groups, search.threshold, block_docs, store)
+        families = groups.groupBy("id").agg(F.min("leader").alias("family"))
+        self.blocks = self.verifier.deal(self.representatives.join(families, "id"))
+        wanted = texts.join(broadcast_if_small(self.blocks.select("id")), "id", "left_semi")
+        self.sets = map_slices(
+            wanted, partial(_shingle_sets, width), "id bigint, digest binary, shingles binary"
+        ).dropDuplicates(["id", "digest"])
 
 
 def _first_of_each(rows: DataFrame, key: str, values: tuple[str, ...], count: str) -> DataFrame:
@@ -224,47 +185,3 @@ def _shingle_sets(width: int, batch: pa.RecordBatch) -> pa.RecordBatch:
     sets = [np.unique(shingles[a:b]).tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
     ids = batch["id"].filter(worded)
     return pa.record_batch({"id": ids, "digest": digests, "shingles": pa.array(sets, pa.binary())})
-
-
-def _exact_links(
-    tile: pa.Table, threshold: float
-) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
-    """The tile in id order, the row numbers of both ends of its links, and their similarities."""
-    tile = tile.sort_by("id")
-    data, offsets = bytes_of(tile["shingles"].combine_chunks())
-    shingles, sizes = data.view(np.uint64), np.diff(offsets) // 8
-    first, second = (np.flatnonzero(tile[side].to_numpy()) for side in ("in_first", "in_second"))
-
-    order = np.argsort(shingles)
-    rows, shingles = np.arange(len(tile)).repeat(sizes)[order], shingles[order]
-    repeats = np.append(False, shingles[1:] == shingles[:-1])
-    shared = repeats | np.roll(repeats, -1)
-    rows, columns = rows[shared], np.cumsum(~repeats[shared]) - 1
-
-    common = np.zeros((len(first), len(second)))
-    n_columns, step = columns.max(initial=-1) + 1, max(_MATRIX_CELLS // len(tile), 1)
-    for lowest in range(0, n_columns, step):
-        cells = slice(*np.searchsorted(columns, [lowest, lowest + step]))
-        holds = np.zeros((len(tile), min(step, n_columns - lowest)), np.float32)
-        holds[rows[cells], columns[cells] - lowest] = 1
-        common += holds[first] @ holds[second].T
-    jaccard = common / (sizes[first, None] + sizes[second] - common)
-    linked = jaccard >= threshold
-    left, right = np.nonzero(np.triu(linked, 1) if np.array_equal(first, second) else linked)
-    return tile, first[left], second[right], jaccard[left, right]
-
-
-def _count_links(tile: pa.Table, left: np.ndarray, right: np.ndarray, _: np.ndarray) -> pa.Table:
-    """One row per linked document: its links, copies included, and the lowest id they reach."""
-    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-    leaders = ids[local_roots(len(ids), left, right)]
-    counted = pa.table({"id": ids, "leader": leaders, "links": links.astype(np.int64)})
-    return counted.filter(links > 0)
-
-
-def _list_links(
-    tile: pa.Table, left: np.ndarray, right: np.ndarray, jaccard: np.ndarray
-) -> pa.Table:
-    ends = np.sort(tile["id"].to_numpy()[[left, right]], axis=0)
-    return pa.table({"left_id": ends[0], "right_id": ends[1], "jaccard": jaccard})

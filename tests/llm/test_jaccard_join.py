@@ -1,11 +1,12 @@
 """The chosen-path join and its connected components, against comparing all pairs."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from assaynet.llm import queries
+from assaynet.llm import queries, tiles
 from assaynet.llm.chosen_path import ChosenPaths
 from assaynet.llm.components import components, local_roots
 from assaynet.llm.frames import scratch
@@ -50,6 +51,42 @@ def test_classes_and_link_counts_are_exact_when_buckets_and_blocks_overflow(spar
     assert classes_of(result) == brute_force.classes_and_links(texts)
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch) -> Counter:
+    """Counts how many tiles each document is sent to."""
+    sent, compare = Counter(), tiles.Verifier._compare
+
+    def counting(verifier, meetings, *others):
+        sent.update({row.id: len(row.met) for row in meetings.collect()})
+        return compare(verifier, meetings, *others)
+
+    monkeypatch.setattr(tiles.Verifier, "_compare", counting)
+    return sent
+
+
+def large_family(n_edits: int) -> dict[int, str]:
+    """240 near copies of one text, a few of them twice, after distant ones with the lowest ids."""
+    base = prose(1, 300)
+    fringe = [edited(base, 1000 + edits, edits) for edits in (11, 8, 6, 5)]
+    close = [edited(base, seed, 1 + seed % n_edits) for seed in range(240)]
+    return dict(enumerate([*fringe, *close, *close[:5]]))
+
+
+def test_links_in_a_tight_family_are_counted_without_comparing_all_of_it(spark, sent_to_tiles):
+    texts = large_family(n_edits=3)
+    result = jaccard_classes(documents(spark, texts.items()), block_docs=8)
+    assert classes_of(result) == brute_force.classes_and_links(texts)
+    assert sent_to_tiles.total() < 4 * len(texts)
+
+
+def test_classes_of_a_loose_family_are_found_without_comparing_all_of_it(spark, sent_to_tiles):
+    texts = large_family(n_edits=5)
+    result = jaccard_classes(documents(spark, texts.items()), block_docs=8, count_links=False)
+    expected = {doc_id: found[0] for doc_id, found in brute_force.classes_and_links(texts).items()}
+    assert dict(result.drop("n_rows").collect()) == expected
+    assert sent_to_tiles.total() < 8 * len(texts)
+
+
 def test_pairs_of_representatives_expand_to_all_links(spark):
     texts = families()
     pairs, members = jaccard_pairs(documents(spark, texts.items()), ChosenPaths(threshold=0.7))
