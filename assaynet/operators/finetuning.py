@@ -115,7 +115,7 @@ def _train(
         if job % segments == 0:
             segment = segment.join(large, "site_id", "left_semi")
         advanced = _advance(segment, state, network, one_pass)
-        state = write_table(advanced, f"{folder}/state-{job % 2}")
+        state = write_table(advanced, f"{folder}/state-{job}")
     return finished.union(state)
 
 

@@ -37,26 +37,29 @@ def train(
     Also stores and returns, for each ``epoch`` and training key, the row's ``place`` in the order
     and its ``score`` just before its update.
     """
+    spark = examples.sparkSession
     rows = examples.where(F.col("split") == TRAIN).select(*key, "label", "features")
     n_train, turns = rows.count(), []
     if not n_train:
         raise ValueError("there are no usable training rows")
-    with temporary_folder(examples.sparkSession, "segments") as folder:
+    with temporary_folder(spark, "turns") as folder:
         while not run.finished:
             epoch, network, loss = len(run.history), run.network, 0.0
             placed = with_places(rows.withColumn("epoch", F.lit(epoch)), key, run.settings.seed)
             cut = placed.withColumn("segment", F.expr(f"int(place div {segment_rows})"))
-            segments = write_table(cut.hint("rebalance", "segment"), f"{folder}/rows", ["segment"])
-            for number in range(math.ceil(n_train / segment_rows)):
-                turns.append(f"{folder}/turns-{epoch}-{number}")
-                segment = segments.where(F.col("segment") == number)
-                learned = write_table(_learn(segment, key, run, network), turns[-1])
-                [(state,)] = learned.where("state IS NOT NULL").select("state").collect()
-                network, loss = network.with_values(np.array(state[1:])), loss + state[0]
+            cut = cut.hint("rebalance", "segment")
+            with temporary_folder(spark, "segments") as epoch_folder:
+                segments = write_table(cut, f"{epoch_folder}/rows", ["segment"])
+                for number in range(math.ceil(n_train / segment_rows)):
+                    turns.append(f"{folder}/turns-{epoch}-{number}")
+                    segment = segments.where(F.col("segment") == number)
+                    learned = write_table(_learn(segment, key, run, network), turns[-1])
+                    [(state,)] = learned.where("state IS NOT NULL").select("state").collect()
+                    network, loss = network.with_values(np.array(state[1:])), loss + state[0]
             measures = _measures(examples, Classifier(network, run.scaler))
             record = Epoch(epoch, run.attempt, n_train, train_loss=loss / n_train, **measures)
             run = run.advanced(network, record)
-        all_turns = examples.sparkSession.read.parquet(*turns).drop("state")
+        all_turns = spark.read.parquet(*turns).drop("state")
         return run, write_table(all_turns, turns_path)
 
 

@@ -1,4 +1,5 @@
 """Batch jobs: operators put together with their inputs and a folder of outputs.
 
-A job writes only fixed names below its output path, and running it again replaces them.
+A job writes only fixed names below its output path, and running it again replaces them. The tables
+that it replaces are not deleted but kept in a folder ``_superseded`` beside them.
 """

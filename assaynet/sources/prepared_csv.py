@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from assaynet.functions.sql_text import quoted
+from assaynet.sources.storage import keep_aside
 
 LABEL_COLUMN = "diagnosis"
 
@@ -32,11 +33,11 @@ def write_splits(frame: DataFrame, features: Sequence[str], output_path: str) ->
     """Write one folder of CSV files per ``split`` in a single pass, replacing an earlier export.
 
     The files hold the diagnosis and then the features, at full precision and without any
-    identifier. Null and NaN become empty fields.
+    identifier. Null and NaN become empty fields. The earlier export is kept aside.
     """
     values = [f"nanvl({quoted(name)}, NULL) AS {quoted(name)}" for name in features]
     writer = frame.selectExpr("split", LABEL_COLUMN, *values).write.partitionBy("split")
-    writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+    keep_aside(frame.sparkSession, split_path(output_path))
     writer.csv(split_path(output_path), header=True)
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -14,17 +16,40 @@ from pyspark.sql import DataFrame, SparkSession
 from assaynet.runtime import work_folder
 
 MAX_SMALL_TABLE_BYTES = 256 << 20
+# Spark's readers skip a folder whose name begins with an underscore.
+SUPERSEDED = "_superseded"
 
 _TRUNCATION_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
 
+_log = logging.getLogger(__name__)
+
 
 def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return it as stored, which also cuts the lineage."""
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Write the table at ``path`` and return it as stored, which also cuts the lineage.
+
+    Whatever was there before is kept, by :func:`keep_aside`.
+    """
+    keep_aside(frame.sparkSession, path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def keep_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new output without destroying what lies at ``path``.
+
+    That may be an earlier result, half of one, or somebody else's files. It is kept whole in the
+    folder ``_superseded`` beside it, which this library never empties.
+    """
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    kept = f"{location.getParent().toString()}/{SUPERSEDED}/{location.getName()}-{uuid.uuid4().hex}"
+    _, target = _locate(spark, kept)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
+        raise OSError(f"{path} exists and cannot be kept as {kept}")
+    _log.info("kept the earlier %s as %s", path, kept)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """Make a new work folder for one block, and remove that folder when the block ends."""
@@ -62,12 +87,11 @@ def stored_numbers(spark: SparkSession, prefix: str, suffix: str = "") -> list[i
 def write_small_table(spark: SparkSession, table: pa.Table, path: str) -> None:
     """Store parameter-sized rows as one Parquet file, without the cost of a Spark job.
 
-    Only a table that Spark wrote there as a folder is replaced by way of Spark.
+    A file at ``path`` is rewritten in place, and a folder is kept aside.
     """
     file_system, location = _locate(spark, path)
     if file_system.isDirectory(location):
-        write_table(spark.createDataFrame(table).coalesce(1), path)
-        return
+        keep_aside(spark, path)
     buffer = pa.BufferOutputStream()
     pq.write_table(table, buffer)
     stream = file_system.create(location, True)

@@ -128,6 +128,17 @@ def test_an_unfinished_merge_is_invisible_and_is_redone(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 2)]
 
 
+def test_writing_a_table_again_keeps_all_that_was_there_out_of_sight(spark, tmp_path):
+    (tmp_path / "batch=0").mkdir()
+    (tmp_path / "batch=0" / "notes.txt").write_text("mine")
+    for size in (5, 2):
+        storage.write_table(spark.range(size), f"{tmp_path}/batch=0")
+    assert sorted(rows_of(spark.read.parquet(str(tmp_path)))) == [(0, 0), (1, 0)]
+    kept = tmp_path / storage.SUPERSEDED
+    [notes], [finished] = kept.glob("*/notes.txt"), kept.glob("*/_SUCCESS")
+    assert notes.read_text() == "mine" and spark.read.parquet(str(finished.parent)).count() == 5
+
+
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = (runtime.work_folder(spark, "job") for _ in range(2))
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
