@@ -13,11 +13,10 @@ from assaynet.llm.arrays import flattened, record
 from assaynet.llm.expressions import text_of
 from assaynet.llm.fitting import fetch_examples, labelled_sample, minimise, sigmoid
 from assaynet.llm.frames import map_texts, scratch, with_fields
+from assaynet.llm.jaccard_join import jaccard_classes
 from assaynet.llm.lexicon import Lexicon, Matcher, fold
 
 MAX_LABELLED_ROWS = 30_000
-MAX_TERMS = 500
-MAX_EXCEPTIONS = 5_000
 
 _STEM_CHARS = range(3, 11)
 # A term must be this many times as frequent in toxic texts as in others, on evidence of this many
@@ -60,47 +59,60 @@ def learn_lexicon(
     text_col: str = "text",
     label_col: str = "toxic",
     max_rows: int = MAX_LABELLED_ROWS,
-    max_terms: int = MAX_TERMS,
     exceptions: Sequence[str] = (),
 ) -> Lexicon:
     """Learn terms, exceptions and weights from at most ``max_rows`` labels that are 0 or 1.
 
-    Candidate terms are the words and stems that stand out most in toxic texts, whatever their
+    Candidate terms are all words and stems that stand out in toxic texts, whatever their
     language. Harmless words that begin with such a stem join the given ``exceptions``. A sparse
     logistic regression then sets the weights, which drops terms that others explain. Without any
     toxic example the lexicon is empty, and every text gets the same low score.
+
+    Exact and near copies that have the same label together count as one text. Otherwise every word
+    of a much copied toxic text would stand out.
     """
     valid = labels.where(F.col(label_col).isin(0, 1))
-    sample = labelled_sample(docs, valid, label_col, id_col, text_col, max_rows)
     with scratch(docs.sparkSession, "toxic-vocabulary") as store:
+        sample = store(labelled_sample(docs, valid, label_col, id_col, text_col, max_rows))
+        sample = _with_classes(sample)
         vocabulary = store(_vocabulary(sample))
-        n_toxic, n_clean = (n or 1 for n in vocabulary.agg(F.sum("toxic"), F.sum("clean")).first())
+        totals = vocabulary.agg(F.sum("toxic"), F.sum("clean")).first()
+        n_toxic, n_clean = (float(n or 1) for n in totals)
         lift = (F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean)
-        terms = _candidate_terms(vocabulary, lift, max_terms)
-        harmless = vocabulary.where(
-            (F.col("clean") >= _MIN_HARMLESS_TEXTS)
-            & (lift < _MIN_LIFT / 2)
-            & F.arrays_overlap(_stems(F.length("word")), F.lit(terms).cast("array<string>"))
-        )
-        commonest = harmless.orderBy(F.desc("clean"), "word").limit(MAX_EXCEPTIONS)
-        exceptions = (*exceptions, *(row.word for row in commonest.collect()))
-    bias, weights = _fit_weights(_term_rates(sample, terms, exceptions), len(terms))
+        terms = _candidate_terms(vocabulary, lift)
+        exceptions = (*exceptions, *_harmless_words(vocabulary, lift, terms))
+        examples = _term_rates(sample, terms, exceptions)
+    bias, weights = _fit_weights(examples, len(terms))
     kept = {term: float(weight) for term, weight in zip(terms, weights) if weight >= _MIN_WEIGHT}
     return Lexicon(kept, exceptions, bias)
 
 
+def _with_classes(sample: DataFrame) -> DataFrame:
+    """Add the ``class_id`` of exact and near copies, and how many ``copies`` share the label."""
+    keyed = sample.withColumn("text_id", F.xxhash64("text"))
+    classes = jaccard_classes(keyed, id_col="text_id", count_links=False)
+    classed = keyed.join(F.broadcast(classes), "text_id")
+    sizes = classed.groupBy("class_id", "label").agg(F.count("*").alias("copies"))
+    return classed.join(F.broadcast(sizes), ["class_id", "label"])
+
+
 def _vocabulary(sample: DataFrame) -> DataFrame:
-    """Each folded word, with the numbers of ``toxic`` and of ``clean`` texts that hold it."""
+    """Each folded word, with the numbers of ``toxic`` and of ``clean`` texts that hold it.
+
+    Each of n copies counts 1/n. The sums are decimal, so they do not depend on the order of rows.
+    """
 
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.array([" ".join(set(fold(text))) for text in texts.to_pylist()], pa.string())
 
     words = F.split(map_texts(lambda: distinct_words, F.col("text"), "string"), " ")
+    share = (1 / F.col("copies")).cast("decimal(15, 14)")
+    toxic, clean = (F.round(F.sum(share * n), 8) for n in (F.col("label"), 1 - F.col("label")))
     return (
-        sample.select("label", F.explode(words).alias("word"))
+        sample.select("label", "copies", F.explode(words).alias("word"))
         .where("word != ''")
         .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        .agg(toxic.alias("toxic"), clean.alias("clean"))
     )
 
 
@@ -111,8 +123,8 @@ def _stems(max_chars: Column) -> Column:
     return F.array_compact(F.array(*stems))
 
 
-def _candidate_terms(vocabulary: DataFrame, lift: Column, max_terms: int) -> list[str]:
-    """The best words and stems, without those stems that add nothing to a longer candidate."""
+def _candidate_terms(vocabulary: DataFrame, lift: Column) -> list[str]:
+    """All words and stems that stand out, without stems that add nothing to a longer candidate."""
     forms = F.array_append(_stems(F.length("word") - 1), F.col("word"))
     counts = (
         vocabulary.select(F.explode(forms).alias("term"), "toxic", "clean")
@@ -121,15 +133,29 @@ def _candidate_terms(vocabulary: DataFrame, lift: Column, max_terms: int) -> lis
         .withColumn("evidence", F.col("toxic") * F.log(lift))
         .where((F.col("evidence") >= _MIN_EVIDENCE) & (lift >= _MIN_LIFT))
     )
-    best = counts.orderBy(F.desc("evidence"), "term").limit(max_terms).collect()
+    best = counts.orderBy(F.desc("evidence"), "term").collect()
     redundant = {
         (f"{row.term[:n]}*", row.toxic) for row in best for n in range(len(row.term.rstrip("*")))
     }
     return [row.term for row in best if (row.term, row.toxic) not in redundant]
 
 
+def _harmless_words(vocabulary: DataFrame, lift: Column, terms: Sequence[str]) -> list[str]:
+    """The words that begin with a stem among ``terms``, but are at home in clean texts."""
+    spark = vocabulary.sparkSession
+    chosen = spark.createDataFrame(pa.table({"term": pa.array(terms, pa.string())}))
+    harmless = (
+        vocabulary.where((F.col("clean") >= _MIN_HARMLESS_TEXTS) & (lift < _MIN_LIFT / 2))
+        .select("word", "clean", F.explode(_stems(F.length("word"))).alias("term"))
+        .join(F.broadcast(chosen), "term", "left_semi")
+        .select("word", "clean")
+        .distinct()
+    )
+    return [row.word for row in harmless.orderBy(F.desc("clean"), "word").collect()]
+
+
 def _term_rates(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[str]) -> pa.Table:
-    """Each example's label, and the hits per hundred words of the terms that it holds."""
+    """Each example's label and class, and the hits per hundred words of the terms that it holds."""
     entry = pa.struct([("term", pa.int32()), ("rate", pa.float32())])
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
@@ -142,7 +168,7 @@ def _term_rates(sample: DataFrame, terms: Sequence[str], exceptions: Sequence[st
         return lambda texts: pa.array(list(map(rates, texts.to_pylist())), pa.list_(entry))
 
     rates = map_texts(prepare, F.col("text"), "array<struct<term: int, rate: float>>")
-    return fetch_examples(sample.select("id", "label", rates.alias("rates")))
+    return fetch_examples(sample.select("id", "label", "class_id", rates.alias("rates")))
 
 
 def _fit_weights(
@@ -150,9 +176,13 @@ def _fit_weights(
 ) -> tuple[float, np.ndarray]:
     """Elastic-net logistic regression. Weights are fitted as squares, so none is negative.
 
-    A weak prior draws the bias towards that of a hand-made lexicon.
+    A weak prior draws the bias towards that of a hand-made lexicon. The examples of one class and
+    label share the weight of a single one.
     """
     labels = examples["label"].to_numpy()
+    keys = np.column_stack([examples["class_id"].to_numpy(), labels])
+    _, groups, sizes = np.unique(keys, axis=0, return_inverse=True, return_counts=True)
+    shares = 1 / sizes[groups.ravel()]
     cells, offsets = flattened(examples["rates"].combine_chunks())
     rows = np.arange(len(labels)).repeat(np.diff(offsets))
     terms, rates = cells.field("term").to_numpy(), cells.field("rate").to_numpy()
@@ -160,9 +190,9 @@ def _fit_weights(
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         drift, weights = point[0] - Lexicon.bias, point[1:] ** 2
         odds = point[0] + np.bincount(rows, weights[terms] * rates, len(labels))
-        loss = (np.logaddexp(0, odds) - labels * odds).sum() + drift**2 / 2
+        loss = (shares * (np.logaddexp(0, odds) - labels * odds)).sum() + drift**2 / 2
         loss += lasso * weights.sum() + ridge / 2 * (weights @ weights)
-        errors = sigmoid(odds) - labels
+        errors = shares * (sigmoid(odds) - labels)
         by_weight = np.bincount(terms, errors[rows] * rates, n_terms) + lasso + ridge * weights
         return loss, np.append(errors.sum() + drift, 2 * point[1:] * by_weight)
 

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -12,6 +13,7 @@ from assaynet.llm.toxicity import learn_lexicon, with_toxicity
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
+    edited,
     prose,
     rows_by,
     stored_column,
@@ -21,6 +23,16 @@ from tests.llm.corpus import (
 LEXICON = Lexicon({"dolt": 3.0, "nitwit*": 2.0, "get lost": 1.0}, ("get lost in", "nitwitch*"))
 
 
+def learned(spark, examples: list[tuple[str, int]]) -> Lexicon:
+    docs = documents(spark, enumerate(text for text, _ in examples))
+    labels = list(enumerate(label for _, label in examples))
+    return learn_lexicon(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+
+
+def consonants(length: int) -> list[str]:
+    return list(map("".join, product("bcdfghjkm", repeat=length)))
+
+
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
@@ -73,6 +85,30 @@ def test_stems_and_their_harmless_words_are_learned(spark):
     assert all((result[i]["score"] >= 0.3) == (i % 5 == 0) for i in range(300, 400))
 
 
+def test_every_term_with_enough_evidence_is_learned(spark):
+    insults = consonants(3)[:600]
+    examples = [(f"{word} {prose(seed, 4, 200)}", 1) for seed, word in enumerate(insults * 8)]
+    examples += [(prose(seed, 30, 200), 0) for seed in range(5000, 8000)]
+    assert set(learned(spark, examples).weights) == set(insults)
+
+
+def test_every_harmless_word_under_a_stem_becomes_an_exception(spark):
+    harmless, insults = ([f"grum{end}" for end in consonants(length)] for length in (4, 3))
+    examples = [(word, 1) for word in insults]
+    examples += [(f"{word} {prose(seed, 20, 200)}", 0) for seed, word in enumerate(harmless * 3)]
+    assert set(learned(spark, examples).exceptions) == set(harmless)
+
+
+@pytest.mark.parametrize("n_edits", [0, 1])
+def test_copies_of_a_toxic_text_do_not_turn_its_other_words_into_terms(spark, n_edits):
+    insults = ["oaf", "cad", "cur"]
+    examples = [(f"{prose(seed, 40, 200)} {insults[seed % 3]}", 1) for seed in range(150)]
+    examples += [(prose(seed, 100, 200), 0) for seed in range(150, 1000)]
+    rant = " ".join(consonants(3))
+    examples += [(f"{edited(rant, seed, n_edits)} oaf", 1) for seed in range(200)]
+    assert set(learned(spark, examples).weights) == set(insults)
+
+
 def test_nothing_is_learned_from_empty_tables(spark):
     empty = documents(spark, [])
     lexicon = learn_lexicon(empty, empty.selectExpr("doc_id", "0 AS toxic"))
