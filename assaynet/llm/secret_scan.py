@@ -8,6 +8,8 @@ long tokens apart far better than short ones. Half of all random tokens have a p
 half and hardly any others do, which gives the number of random tokens (Storey, 2002), and so how
 many of them pass any cut-off. Whatever passes beyond that number is a false discovery. Each band
 takes the lowest cut-off at which the share of those is not clearly above the allowed rate.
+
+Each distinct token counts once, since its repeats share one p-value and are no further evidence.
 """
 
 from __future__ import annotations
@@ -45,9 +47,10 @@ _WELL_FILLED = 50
 def cut_offs(
     docs: DataFrame, text_col: str = "text", false_discovery_rate: float = FALSE_DISCOVERY_RATE
 ) -> DataFrame:
-    """Per ``band``: its tokens, the estimated number of random ones, and its ``cut_off``.
+    """Per ``band``: its distinct tokens, the estimated number of random ones, and its ``cut_off``.
 
     A band is an encoding and half an octave of lengths, so there are at most a few hundred rows.
+    Tokens are told apart by a hash, so that no secret is written to a shuffle file.
     """
     if not 0 <= false_discovery_rate < 1:
         raise ValueError("the false discovery rate must be at least 0 and below 1")
@@ -65,6 +68,8 @@ def cut_offs(
     )
     return (
         docs.select(F.inline(let(text_of(text_col), _tested_tokens)))
+        .select("band", F.xxhash64("value"), "p_value")
+        .distinct()
         .groupBy("band")
         .agg(
             F.count("*").alias("n_tokens"),
@@ -147,7 +152,7 @@ def _secrets(text: Column, limits: Mapping[str, float]) -> Column:
 
 
 def _tested_tokens(text: Column) -> Column:
-    """Each long token in a known encoding, with its place, ``band`` and ``p_value``."""
+    """Each long token in a known encoding, with its place, ``value``, ``band`` and ``p_value``."""
 
     def with_parts(tokens: Column) -> Column:
         both = F.concat(tokens, _matches(text, _TOKEN_PART))
@@ -162,6 +167,7 @@ def _tested_tokens(text: Column) -> Column:
         return F.struct(
             token.start.alias("start"),
             token.end.alias("end"),
+            token.value.alias("value"),
             F.concat_ws("/", token.encoding, half_octave).alias("band"),
             randomness.overall_p_value(randomness.battery(token.value, token.encoding)).alias(
                 "p_value"

@@ -86,6 +86,23 @@ def test_a_band_full_of_names_gets_a_stricter_cut_off(spark):
     assert sum(i < 200 for i in flagged) >= 190 and len(flagged) <= 260
 
 
+def test_a_repeated_key_is_found_everywhere_and_hides_no_other_key(spark):
+    keys = [drawn(seed, "base62", 40) for seed in range(100)]
+    once, token = documents(spark, enumerate(keys)), F.col("text")
+    encoding = randomness.encoding_of(token)
+    p_value = randomness.overall_p_value(randomness.battery(token, encoding))
+    _, key = min(once.where((encoding == "base62") & p_value.between(0.2, 0.4)).collect())
+    texts = [*keys, *(f"{key} in copy {number}" for number in range(1000)), f"{key} " * 50]
+    repeated = documents(spark, enumerate(texts))
+
+    before, after = (found(secret_scan.with_secrets(docs)) for docs in (once, repeated))
+    assert all(after[i] == [("random", 0, 40)] for i in range(100, 1100))
+    assert len(after[1100]) == 50 and {i: after[i] for i in before} == before
+    bands = [rows_by(secret_scan.cut_offs(docs), "band") for docs in (once, repeated)]
+    assert bands[0] == bands[1]
+    assert not any(key in row.text for row in secret_scan.redact(repeated).collect())
+
+
 def test_redaction_replaces_overlapping_findings_once_and_keeps_the_rest(spark):
     texts = [f"é😀 token={drawn(1, 'hex', 40)}\n{drawn(2, 'hex', 30)}", "plain", "plain", "", None]
     docs = documents(spark, [(None, text) for text in texts])
