@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assaynet.functions.scalars import ColumnOrName
@@ -48,19 +48,25 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], recency: Sequence[str]
     return top_per_group(frame, keys, order, 1, place="_place").drop("_place")
 
 
-def with_row_key(frame: DataFrame, max_alike: int = 1) -> DataFrame:
-    """Add ``row_key``, a 64-bit identity that no file layout or row order can change.
-
-    It hashes a row's content. Spark's hash skips nulls, so their places are hashed as well. Where
-    more than ``max_alike`` rows are identical, each also hashes its number among them. Those are
-    found by counting the hashes, and are numbered once and stored. The other rows are not shuffled,
-    unless the repeated hashes are too many to broadcast.
-    """
+def content_hash(frame: DataFrame) -> Column:
+    """A hash of the frame's columns. Spark's hash skips nulls, so their places are hashed too."""
     gaps = [
         F.transform(name, F.isnull) if kind.startswith("array") else F.isnull(name)
         for name, kind in frame.dtypes
     ]
-    keyed = frame.withColumn("row_key", F.xxhash64(*frame.columns, *gaps))
+    return F.xxhash64(*frame.columns, *gaps)
+
+
+def with_row_key(frame: DataFrame, max_alike: int = 1, *, hashed: bool = False) -> DataFrame:
+    """Add ``row_key``, a 64-bit identity that no file layout or row order can change.
+
+    It is a row's :func:`content_hash`. Where more than ``max_alike`` rows are identical, each also
+    hashes its number among them. Those are found by counting the hashes, and are numbered once and
+    stored. The other rows are not shuffled, unless the repeated hashes are too many to broadcast.
+
+    A ``hashed`` frame brings its content hash as ``row_key``, so that no pass computes it again.
+    """
+    keyed = frame if hashed else frame.withColumn("row_key", content_hash(frame))
     repeated = keyed.groupBy("row_key").count().where(F.col("count") > max_alike).select("row_key")
     known = repeated.limit(BROADCAST_ROWS + 1).toArrow()
     if not known.num_rows:

@@ -13,7 +13,7 @@ from assaynet.functions.labels import encode_label
 from assaynet.functions.vectors import assemble, spread
 from assaynet.model import Scaler
 from assaynet.operators import profiling, scaling
-from assaynet.operators.groups import with_row_key
+from assaynet.operators.groups import content_hash, with_row_key
 from assaynet.operators.splitting import TRAIN, stratified_split
 from assaynet.runtime import cached
 from assaynet.sources import prepared_csv, raw_csv
@@ -54,11 +54,10 @@ def prepare_dataset(
     features = feature_names(feature_count)
     lines = raw_csv.parse_lines(raw_csv.read_lines(spark, input_path), feature_count)
     lines = raw_csv.flag_untrainable(lines, allow_missing=allow_missing)
-    with cached(raw_csv.drop_accepted_text(lines)) as parsed:
+    with cached(_hashed_columns(raw_csv.drop_accepted_text(lines), features)) as parsed:
         quarantine = write_table(raw_csv.rejected(parsed, "file_name"), f"{output_path}/quarantine")
-        label = encode_label("diagnosis").alias("label")
-        keyed = with_row_key(raw_csv.accepted(parsed).select("id", label, "features"))
-        kept = keyed.select("row_key", "id", "label", *spread("features", features))
+        accepted = raw_csv.accepted(parsed).select("row_key", "id", "label", *features)
+        kept = with_row_key(accepted, hashed=True)
         scaled = split_and_scale(
             kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
         )
@@ -95,6 +94,14 @@ def prepared_scaler(spark: SparkSession, output_path: str) -> Scaler:
     return scaling.to_scaler(spark.read.parquet(f"{output_path}/scaler"))
 
 
+def _hashed_columns(lines: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Label, hash and spread the lines once, so that each later pass only picks its columns."""
+    labelled = lines.withColumn("label", encode_label("diagnosis"))
+    row_key = content_hash(labelled.select("id", "label", "features")).alias("row_key")
+    readings = spread("features", features)
+    return labelled.select("file_name", "line", "reason", row_key, "id", "label", *readings)
+
+
 def _report(rows: DataFrame, features: Sequence[str], quarantine: DataFrame) -> DataFrame:
     vector = assemble(features)
     per_split = profiling.class_counts(

@@ -34,6 +34,16 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def steps_of(frame: DataFrame) -> list[str]:
+    """The steps of a frame's optimised plan, without those that fill a cache."""
+    steps, nodes = [], [frame._jdf.queryExecution().optimizedPlan()]
+    while nodes:
+        node = nodes.pop()
+        steps.append(node.simpleString(100))
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+    return steps
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Both lists hold the same rows, allowing for rounding in floating-point values."""
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}: {actual[:10]}"
