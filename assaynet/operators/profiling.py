@@ -57,14 +57,25 @@ def unmapped_labels(frame: DataFrame) -> DataFrame:
     return values.select("diagnosis", "n_rows", _share_of(frame).alias("share"), "first_row_id")
 
 
-def class_counts(frame: DataFrame, by: Sequence[str], *extras: Column) -> DataFrame:
-    """Rows per ``label`` in each group, with 0 for an absent class, and any extra aggregates."""
+def class_counts(
+    frame: DataFrame, by: Sequence[str], *extras: Column, weight: str | None = None
+) -> DataFrame:
+    """Rows per ``label`` in each group, with 0 for an absent class, and any extra aggregates.
+
+    If the frame is a tally already, ``weight`` names the number of rows that each row stands for.
+    """
+
+    def count_if(condition: Column) -> Column:
+        if weight is None:
+            return F.count_if(condition)
+        return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))
+
     label = F.col("label")
     counts = frame.groupBy(*by).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(label == 0).alias("n_benign"),
-        F.count_if(label == 1).alias("n_malignant"),
-        F.count_if(label.isNull() | ~label.isin(0, 1)).alias("n_other"),
+        count_if(F.lit(True)).alias("n_rows"),
+        count_if(label == 0).alias("n_benign"),
+        count_if(label == 1).alias("n_malignant"),
+        count_if(label.isNull() | ~label.isin(0, 1)).alias("n_other"),
         *extras,
     )
     return _with_malignant_share(counts)

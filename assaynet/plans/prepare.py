@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from assaynet import defaults
@@ -14,12 +16,14 @@ from assaynet.functions.vectors import assemble, spread
 from assaynet.model import Scaler
 from assaynet.operators import profiling, scaling
 from assaynet.operators.groups import content_hash, with_row_key
-from assaynet.operators.splitting import TRAIN, stratified_split
+from assaynet.operators.splitting import TRAIN, VALID, stratified_split
 from assaynet.runtime import cached
 from assaynet.sources import prepared_csv, raw_csv
 from assaynet.sources.storage import write_table
 from assaynet.sources.tables import feature_names
 
+_TALLY_SCHEMA = "split string, label int, n bigint, lo double, hi double"
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -62,9 +66,10 @@ def prepare_dataset(
             kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
         )
         traced = scaled.select("id", "split", F.col("label").alias("diagnosis"), *features)
-        rows = write_table(traced, f"{output_path}/rows")
+        written = Observation()
+        rows = write_table(traced.observe(written, *_tallies(features)), f"{output_path}/rows")
     prepared_csv.write_splits(rows, features, output_path)
-    report = write_table(_report(rows, features, quarantine), f"{output_path}/report")
+    report = write_table(_report(written, features, quarantine), f"{output_path}/report")
     return Preparation(rows, report, quarantine)
 
 
@@ -102,13 +107,32 @@ def _hashed_columns(lines: DataFrame, features: Sequence[str]) -> DataFrame:
     return labelled.select("file_name", "line", "reason", row_key, "id", "label", *readings)
 
 
-def _report(rows: DataFrame, features: Sequence[str], quarantine: DataFrame) -> DataFrame:
-    vector = assemble(features)
+def _tallies(features: Sequence[str]) -> list[Column]:
+    """Size and scaled range of each split and class, to be taken while the rows are written."""
+    # Both functions skip the null, which only makes up their two arguments for a single feature.
+    lo, hi = F.least(*features, F.lit(None)), F.greatest(*features, F.lit(None))
+    tallies = []
+    for split, label in product((TRAIN, VALID), defaults.LABEL_CODES.values()):
+        inside = (F.col("split") == split) & (F.col("diagnosis") == label)
+        tally = F.struct(
+            F.lit(split).alias("split"),
+            F.lit(label).alias("label"),
+            F.count_if(inside).alias("n"),
+            F.min(F.when(inside, lo)).alias("lo"),
+            F.max(F.when(inside, hi)).alias("hi"),
+        )
+        tallies.append(tally.alias(f"{split}_{label}"))
+    return tallies
+
+
+def _report(written: Observation, features: Sequence[str], quarantine: DataFrame) -> DataFrame:
+    tallies = pa.Table.from_pylist([tally.asDict() for tally in written.get.values()])
     per_split = profiling.class_counts(
-        rows.withColumnRenamed("diagnosis", "label"),
+        quarantine.sparkSession.createDataFrame(tallies, _TALLY_SCHEMA).where("n > 0").coalesce(1),
         ["split"],
-        F.min(F.array_min(vector)).alias("scaled_min"),
-        F.max(F.array_max(vector)).alias("scaled_max"),
+        F.min("lo").alias("scaled_min"),
+        F.max("hi").alias("scaled_max"),
+        weight="n",
     )
     left_out = quarantine.selectExpr(
         "struct(count(*) AS n_quarantined, count_if(reason = 'unmapped') AS n_unmapped)"

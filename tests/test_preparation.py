@@ -1,10 +1,11 @@
 """What preparing a dataset reads and computes, and what it makes of awkward lines."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from assaynet.functions.labels import encode_label
 from assaynet.functions.vectors import spread
-from assaynet.operators import groups
+from assaynet.operators import groups, profiling
 from assaynet.plans import prepare
 from assaynet.sources import raw_csv
 from assaynet.sources.storage import write_table
@@ -51,6 +52,41 @@ def test_no_later_pass_hashes_or_unpacks_the_readings(plans, table):
     assert not [step for step in plans[table] if "InMemory" in step and "features#" in step]
 
 
+def test_the_report_does_not_read_the_rows_again(plans):
+    assert not [step for step in plans["report"] if "feature_0" in step]
+
+
+@pytest.mark.parametrize(
+    "lines",
+    [LINES, [], ["", "1,X,1,2,3"], ["1,B,,,"] * 5, ["1,B,1,2,3"] * 48 + ["2,M,0,,9"] * 2],
+    ids=["awkward", "empty", "all_left_out", "no_readings", "class_absent_from_a_split"],
+)
+def test_the_report_describes_the_stored_rows(spark, tmp_path, lines):
+    result = prepare.prepare_dataset(spark, upload(tmp_path / "in", lines), f"{tmp_path}/out", 3)
+    reasons = [reason for (reason,) in rows_of(result.quarantine.select("reason"))]
+    expected = profiling.class_counts(
+        result.rows.withColumnRenamed("diagnosis", "label"),
+        ["split"],
+        F.min(F.least(*FEATURES)).alias("scaled_min"),
+        F.max(F.greatest(*FEATURES)).alias("scaled_max"),
+    ).withColumns(
+        {
+            "n_columns": F.lit(4),
+            "n_quarantined": F.lit(len(reasons)).cast("long"),
+            "n_unmapped": F.lit(reasons.count("unmapped")).cast("long"),
+        }
+    )
+    assert result.report.dtypes == expected.drop("n_other").dtypes
+    assert_same_rows(rows_of(result.report), rows_of(expected.drop("n_other")))
+
+
+def test_a_single_feature_is_reported(spark, tmp_path):
+    uploads = upload(tmp_path / "in", [f"{n},B,{n % 2}" for n in range(20)])
+    report = prepare.prepare_dataset(spark, uploads, f"{tmp_path}/out", 1).report
+    train = report.where("split = 'train'").select("n_rows", "scaled_min", "scaled_max")
+    assert rows_of(train) == [(16, 0, 1)]
+
+
 @pytest.mark.parametrize("fit_on_train", [False, True])
 def test_awkward_lines_are_split_and_scaled_by_their_content(
     spark, uploads, tmp_path, fit_on_train
