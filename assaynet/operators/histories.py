learning_curve: shuffle each run once

Symptom: The query shuffled 62 MB for an epoch log of 25 MB.
Evidence: Every row was shuffled twice, by run and epoch to drop repeats (34 MB) and then by run for the running minimum (28 MB).
Fix: Shuffle by run once and drop repeats in the sort that the window needs anyway; only runs too large for a task still drop repeats first and are cut into blocks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 271 -> 220 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 134 -> 84 MB; at 6 GB of input CPU 664 -> 452 s, shuffle 3.85 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.16 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 201 MB; with hot keys, at 1 GB of input CPU 253 -> 238 s, shuffle 0.64 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 134 -> 84 MB.

@@ -7,6 +7,7 @@ order; only the epoch number orders them. Measures that are not finite are repor
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +20,20 @@ from assaynet.operators.running import BLOCK_ROWS, GroupOrder, earlier_min
 MEASURES = ("train_loss", "val_loss", "train_acc", "val_acc")
 
 
-def distinct_epochs(log: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
-    """One row per run and epoch. Repeats are dropped before the shuffle as well as after it."""
+def distinct_epochs(
+    log: DataFrame, measures: Sequence[str] = MEASURES, *, by_run: bool = False
+) -> DataFrame:
+    """One row per run and epoch. Repeats are dropped before the shuffle as well as after it.
+
+    ``by_run`` is for runs that are known to fit a task. It drops the repeats only after the
+    shuffle, but leaves each run together and sorted, so a window over it needs no second one.
+    """
     cleaned = log.select("run_id", "epoch", *[finite(name).alias(name) for name in measures])
-    return cleaned.dropDuplicates(["run_id", "epoch"])
+    if not by_run:
+        return cleaned.dropDuplicates(["run_id", "epoch"])
+    # This shares the window's sort, where dropDuplicates would hold a hash table beside it.
+    firsts = top_per_group(cleaned.repartition("run_id"), ["run_id", "epoch"], ["epoch"], 1)
+    return firsts.select(*cleaned.columns)
 
 
 def epoch_order(log: DataFrame, block_rows: int = BLOCK_ROWS) -> GroupOrder:
@@ -32,9 +43,11 @@ def epoch_order(log: DataFrame, block_rows: int = BLOCK_ROWS) -> GroupOrder:
 
 def learning_curve(log: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each epoch's measures, the best earlier validation loss, and the improvement on it."""
-    curve = epoch_order(log, block_rows).accumulate(
-        distinct_epochs(log), best_earlier=earlier_min("val_loss")
-    )
+    parts = []
+    for runs, order in epoch_order(log, block_rows).separate(log):
+        epochs = distinct_epochs(runs, by_run=order.cut is None)
+        parts.append(order.accumulate(epochs, best_earlier=earlier_min("val_loss")))
+    curve = reduce(DataFrame.unionByName, parts)
     return curve.withColumn("improvement", F.col("best_earlier") - F.col("val_loss"))
 
 

@@ -21,6 +21,9 @@ from assaynet.runtime import shuffle_partitions
 # A group up to this size is left to a plain window.
 BLOCK_ROWS = 100_000
 
+# If more groups than this are large, their keys are not broadcast and all groups are cut.
+_MAX_LARGE_GROUPS = 10_000
+
 _BLOCKS_PER_PARTITION = 4
 _SAMPLES_PER_BLOCK = 50
 _BLOCK = "_block"
@@ -75,12 +78,13 @@ class GroupOrder:
     """Groups named by ``keys``, ordered by a numeric column that is unique within a group.
 
     ``cut`` adds a block number that never falls along the order. It is None once a size check has
-    shown that every group fits a task.
+    shown that every group fits a task. ``large`` has the keys of the groups that do not, if known.
     """
 
     keys: Sequence[str]
     order: str
     cut: Callable[[DataFrame], DataFrame] | None = None
+    large: DataFrame | None = None
 
     @classmethod
     def by_quantiles(
@@ -107,11 +111,14 @@ class GroupOrder:
         cls, frame: DataFrame, keys: Sequence[str], order: str, block_rows: int = BLOCK_ROWS
     ) -> GroupOrder:
         """For an integer order: count the groups, and if one is large, cut every ``block_rows``."""
-        (largest,) = frame.groupBy(*keys).count().agg(F.max("count")).first()
-        if not largest or largest <= block_rows:
+        oversized = frame.groupBy(*keys).count().where(F.col("count") > block_rows)
+        known = oversized.limit(_MAX_LARGE_GROUPS + 1).toArrow()
+        if not known.num_rows:
             return cls(keys, order)
+        are_few = known.num_rows <= _MAX_LARGE_GROUPS
+        large = F.broadcast(frame.sparkSession.createDataFrame(known)) if are_few else None
         block = F.floor(F.col(order) / block_rows)
-        return cls(keys, order, lambda rows: rows.withColumn(_BLOCK, block))
+        return cls(keys, order, lambda rows: rows.withColumn(_BLOCK, block), large)
 
     @classmethod
     def by_hash(cls, frame: DataFrame, keys: Sequence[str], order: str) -> GroupOrder:
@@ -119,6 +126,16 @@ class GroupOrder:
         block = F.shiftright(order, 64 - _useful_blocks(frame).bit_length())
         return cls(keys, order, lambda rows: rows.withColumn(_BLOCK, block))
 
+    def separate(self, frame: DataFrame) -> list[tuple[DataFrame, GroupOrder]]:
+        """The rows in parts, each with the order that it needs: only the large groups are cut."""
+        if self.large is None or not self.keys:
+            return [(frame, self)]
+        same_group = [frame[key].eqNullSafe(self.large[key]) for key in self.keys]
+        return [
+            (frame.join(self.large, same_group, "left_anti"), GroupOrder(self.keys, self.order)),
+            (frame.join(self.large, same_group, "left_semi"), self),
+        ]
+
     def accumulate(self, frame: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure. Nulls are skipped, as in any aggregate."""
         if self.cut is None:

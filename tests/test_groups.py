@@ -47,6 +47,16 @@ def test_accumulation_matches_brute_force(frame, rows, plan, block_rows):
     assert_same_rows(rows_of(result), expected)
 
 
+@pytest.mark.parametrize(
+    ("most", "parts"),
+    [(1, [({"a", "b", None}, False), ({"hot"}, True)]), (0, [({"a", "b", None, "hot"}, True)])],
+)
+def test_only_large_groups_are_cut_unless_they_are_too_many(frame, monkeypatch, most, parts):
+    monkeypatch.setattr(running, "_MAX_LARGE_GROUPS", most)
+    found = GroupOrder.by_span(frame, ["key"], "position", 200).separate(frame)
+    assert [({row[0] for row in rows_of(part)}, bool(order.cut)) for part, order in found] == parts
+
+
 def test_a_dominant_group_is_cut_evenly_even_if_its_values_crowd_together(spark):
     crowded = spark.range(20_000).selectExpr("0 AS key", "1 - pow(id / 2e4, 4) / 1e3 AS score")
     blocks = GroupOrder.by_quantiles(crowded, ["key"], "score", 1000).cut(crowded)

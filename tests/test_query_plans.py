@@ -37,6 +37,7 @@ SHUFFLES = {
     scores.threshold_sweep: 1,
     scores.best_threshold: 1,
     histories.early_stop_decision: 2,
+    histories.learning_curve: 1,
 }
 
 
@@ -115,6 +116,11 @@ def test_a_stray_epoch_number_does_not_change_the_plan(plan_of):
     assert decisions(200_000) == decisions(3)
 
 
+def test_a_learning_curve_sorts_once_and_holds_no_hash_table(plan_of):
+    plan = plan_of(histories.learning_curve)
+    assert plan.count("- Sort ") == 1 and "Aggregate" not in plan
+
+
 def test_only_repeated_rows_are_shuffled_to_get_their_keys(plan_of):
     def query(spark, tables):
         return groups.with_row_key(read_table(spark, tables, "specimens").drop("row_id"))

@@ -96,3 +96,27 @@ def test_learning_curves_do_not_depend_on_how_runs_are_cut(spark, odd_rows):
     assert_same_rows(
         rows_of(histories.learning_curve(log, block_rows=4)), rows_of(histories.learning_curve(log))
     )
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 5, 100_000])
+def test_learning_curves_of_repeated_and_incomplete_rows(spark, block_rows):
+    logged = [(1, 2, 0.25), (1, 0, 0.5), (1, 0, 0.5), (1, 3, 1.0), (1, 1, nan), (1, 2, 0.25)]
+    logged += [(None, 1, 0.5), (None, None, 0.75), (None, None, 0.75), (None, 1, 0.5)]
+    logged += [(2, 4, -inf), (2, 9, 0.5), (3, 0, None)]
+    log = spark.createDataFrame(logged, "run_id bigint, epoch int, val_loss double")
+    log = log.withColumns({name: log.val_loss for name in histories.MEASURES})
+    curve = histories.learning_curve(log, block_rows)
+    assert_same_rows(
+        rows_of(curve.select("run_id", "epoch", "val_loss", "best_earlier", "improvement")),
+        [
+            (1, 0, 0.5, None, None),
+            (1, 1, None, 0.5, None),
+            (1, 2, 0.25, 0.5, 0.25),
+            (1, 3, 1.0, 0.25, -0.75),
+            (None, None, 0.75, None, None),
+            (None, 1, 0.5, 0.75, 0.25),
+            (2, 4, None, None, None),
+            (2, 9, 0.5, None, None),
+            (3, 0, None, None, None),
+        ],
+    )
