@@ -67,33 +67,37 @@ def with_row_key(frame: DataFrame, max_alike: int = 1, *, hashed: bool = False)
     A ``hashed`` frame brings its content hash as ``row_key``, so that no pass computes it again.
     """
     keyed = frame if hashed else frame.withColumn("row_key", content_hash(frame))
-    repeated = keyed.groupBy("row_key").count().where(F.col("count") > max_alike).select("row_key")
-    known = repeated.limit(BROADCAST_ROWS + 1).toArrow()
+    counts = keyed.groupBy("row_key").count().where(F.col("count") > max_alike)
+    is_rare = (F.col("count") <= COPIES_PER_TASK).alias("is_rare")
+    known = counts.select("row_key", is_rare).limit(BROADCAST_ROWS + 1).toArrow()
     if not known.num_rows:
         return keyed
+    repeated, all_rare = counts.select("row_key"), False
     if known.num_rows <= BROADCAST_ROWS:
-        repeated = F.broadcast(frame.sparkSession.createDataFrame(known))
-    copies = number_copies(keyed.join(repeated, "row_key", "left_semi"))
+        repeated = F.broadcast(frame.sparkSession.createDataFrame(known.select(["row_key"])))
+        all_rare = all(known["is_rare"].to_pylist())
+    copies = number_copies(keyed.join(repeated, "row_key", "left_semi"), all_rare=all_rare)
     renamed = copies.withColumn("row_key", F.xxhash64("row_key", "copy")).drop("copy")
     stored = write_table(renamed, work_folder(frame.sparkSession, "copies"))
     return keyed.join(repeated, "row_key", "left_anti").unionByName(stored).select(*keyed.columns)
 
 
-def number_copies(frame: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+def number_copies(
+    frame: DataFrame, copies_per_task: int = COPIES_PER_TASK, *, all_rare: bool = False
+) -> DataFrame:
     """Add ``copy``, which counts identical rows from 0.
 
     Copies are counted before the shuffle, and a very frequent row is expanded again by many tasks.
+    ``all_rare`` promises that there is no such row, which saves dealing out the counted rows.
     """
     copies, first = F.col("_copies"), F.col("_first")
     counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
-    rare = counted.where(copies <= copies_per_task).withColumn("_first", F.lit(0))
-    frequent = (
-        counted.where(copies > copies_per_task)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(copies_per_task))))
-        .repartition(shuffle_partitions(frame.sparkSession), *frame.columns, "_first")
-    )
+    firsts = F.sequence(F.lit(0), copies - 1, F.lit(copies_per_task))
+    slices = counted.withColumn("_first", F.explode(firsts))
+    if not all_rare:
+        slices = slices.repartition(shuffle_partitions(frame.sparkSession), *frame.columns, first)
     numbers = F.sequence(first, F.least(first + copies_per_task, copies) - 1)
-    return rare.unionByName(frequent).select(*frame.columns, F.explode(numbers).alias("copy"))
+    return slices.select(*frame.columns, F.explode(numbers).alias("copy"))
 
 
 def look_up(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,18 @@ def test_copies_and_rows_that_differ_only_in_their_gaps_get_different_keys(spark
     assert keyed.select("row_key").distinct().count() == len(rows)
 
 
+@pytest.mark.parametrize("limit", ["COPIES_PER_TASK", "BROADCAST_ROWS"])
+def test_frequent_or_many_repeated_rows_are_dealt_out_and_get_the_same_keys(
+    spark, monkeypatch, limit
+):
+    frame = spark.createDataFrame([("hot",)] * 9 + [(None,)] * 2 + [("rare",)], "key string")
+    expected = rows_of(groups.with_row_key(frame))
+    monkeypatch.setattr(groups, limit, 1)
+    with mock.patch.object(groups, "number_copies", wraps=groups.number_copies) as numbering:
+        assert_same_rows(rows_of(groups.with_row_key(frame)), expected)
+    assert not numbering.call_args.kwargs["all_rare"]
+
+
 def test_a_salted_lookup_is_a_left_join(spark, frame):
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("unused", 3)], "key string, extra int")
     assert_same_rows(

@@ -52,6 +52,11 @@ def test_no_later_pass_hashes_or_unpacks_the_readings(plans, table):
     assert not [step for step in plans[table] if "InMemory" in step and "features#" in step]
 
 
+def test_repeated_lines_are_numbered_in_one_scan_and_one_shuffle(plans):
+    kinds = [step.split()[0] for step in plans["copies"]]
+    assert kinds.count("InMemoryRelation") == 1 and "RepartitionByExpression" not in kinds
+
+
 def test_the_report_does_not_read_the_rows_again(plans):
     assert not [step for step in plans["report"] if "feature_0" in step]
 
