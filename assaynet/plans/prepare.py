@@ -63,7 +63,7 @@ def prepare_dataset(
         accepted = raw_csv.accepted(parsed).select("row_key", "id", "label", *features)
         kept = with_row_key(accepted, hashed=True)
         scaled = split_and_scale(
-            kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train
+            kept, ["row_key"], features, output_path, valid_share, seed, fit_on_train, accepted
         )
         traced = scaled.select("id", "split", F.col("label").alias("diagnosis"), *features)
         written = Observation()
@@ -81,14 +81,17 @@ def split_and_scale(
     valid_share: float = defaults.VALID_SHARE,
     seed: int = defaults.SEED,
     fit_on_train: bool = False,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``split`` to a labelled table, scale its features, and save their ranges as ``scaler``.
 
     The ranges come from all rows, or with ``fit_on_train`` from the training rows alone. Nothing
-    then leaks from the validation rows, whose values may leave [0, 1].
+    then leaks from the validation rows, whose values may leave [0, 1]. If the keys are costly to
+    compute, give the rows' ``source``, from which the ranges of all rows are then read.
     """
     rows = stratified_split(labelled, key, valid_share, seed)
-    basis = rows.where(F.col("split") == TRAIN) if fit_on_train else labelled
+    all_rows = labelled if source is None else source
+    basis = rows.where(F.col("split") == TRAIN) if fit_on_train else all_rows
     ranges = scaling.feature_ranges(basis, assemble(features), len(features))
     stored = write_table(ranges, f"{output_path}/scaler")
     return scaling.scale_columns(rows, features, scaling.to_scaler(stored))

@@ -57,6 +57,10 @@ def test_repeated_lines_are_numbered_in_one_scan_and_one_shuffle(plans):
     assert kinds.count("InMemoryRelation") == 1 and "RepartitionByExpression" not in kinds
 
 
+def test_the_ranges_need_neither_a_join_nor_the_numbered_copies(plans):
+    assert not [step for step in plans["scaler"] if step.startswith(("Join", "Relation"))]
+
+
 def test_the_report_does_not_read_the_rows_again(plans):
     assert not [step for step in plans["report"] if "feature_0" in step]
 
